@@ -22,6 +22,10 @@ class Folder:
         self._fs.mkdirs(self._hadoop_path)
         return self
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
+
     def partition_values(self, column: str) -> list[str]:
         """The values of the ``column=value`` folders directly inside this one."""
         names = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))

@@ -11,7 +11,6 @@ from tagtide.operators.ranking import rank_tags
 from tagtide.operators.windows import sliding_counts
 from tagtide.settings import DEFAULTS, BoardSettings
 
-GLOBAL_BOARD_SCHEMA = "window_end timestamp, rank int, tag string, n bigint"
 LANG_BOARD_SCHEMA = "window_end timestamp, lang string, rank int, tag string, n bigint"
 
 
@@ -42,6 +41,12 @@ def as_lists(boards: DataFrame, keys: Sequence[str]) -> DataFrame:
     return boards.groupBy(*keys).agg(in_order["entry"].alias("entries"))
 
 
+def single_board(counts: DataFrame, k: int) -> DataFrame:
+    """Exactly one row, with the ``entries`` of the one board over ``tag, n`` counts; an empty list if there are none."""
+    best = counts.orderBy(F.desc("n"), "tag").limit(k)
+    return as_lists(best.withColumn("rank", -F.col("n")), [])
+
+
 def merge_boards(entries: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """One board per group from the ``tag, n`` entries of partial boards.
 

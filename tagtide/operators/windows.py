@@ -38,6 +38,11 @@ class WindowRange:
     def __bool__(self) -> bool:
         return self.first <= self.last
 
+    @property
+    def last_pane(self) -> int:
+        """The pane with which the last window starts: for ``holding``, the newest pane that has a row."""
+        return self.last - self.settings.panes
+
     def start(self) -> Column:
         """Where the first window starts."""
         return self._time(self.first - self.settings.panes)

@@ -2,40 +2,50 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tagtide.folders import Folder
+from tagtide.functions.clock import shifted
 from tagtide.sinks.batches import BatchTable
 
-Merge = Callable[[DataFrame], DataFrame]
+Rewrite = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def keep_last(seconds: int, time: str) -> Rewrite:
+    """An expiry rule: keep the rows whose ``time`` is at most ``seconds`` before the newest."""
+    return lambda rows: rows.where(F.col(time) >= shifted(rows.agg(F.max(time)).scalar(), -seconds))
 
 
 class StateTable:
     """A snapshot and the batches of changes since, merged when read.
 
-    ``merge`` folds the rows of each key into one and must not care in how many stages it is applied; without it, rows
-    simply add up. An upsert writes only its own changes. Every ``compact_every`` batches they are folded into a new
-    snapshot, which bounds the number of files that a reader opens.
+    ``merge`` folds the rows of each key into one and must not care in how many stages it is applied. An upsert writes
+    only its own changes. They are folded into a new snapshot, less the rows that ``expire`` drops, once they are many
+    and amount to a fair share of the old one, so the cost of rewriting stays in proportion to what has been added.
     """
 
-    def __init__(self, folder: Folder, schema: str, merge: Merge | None = None, compact_every: int = 16) -> None:
+    compact_every = 16
+    compact_share = 0.25
+
+    def __init__(self, folder: Folder, schema: str, merge: Rewrite = unchanged, expire: Rewrite = unchanged) -> None:
         self._changes = BatchTable(folder / "changes", schema)
         self._snapshots = BatchTable(folder / "snapshots", schema)
-        self._merge = merge or (lambda rows: rows)
-        self._compact_every = compact_every
+        self._merge = merge
+        self._expire = expire
         self._made_here: list[tuple[int, Folder]] = []
 
-    def upsert(self, changes: DataFrame, batch_id: int, keep: Column | None = None) -> None:
-        """Merge a batch in; the same number a second time changes nothing.
-
-        ``keep`` says which rows of earlier batches are still needed. The others expire at the next compaction.
-        """
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Merge a batch in. Numbers must rise, except that the last one may come again and then changes nothing."""
         self._write(self._changes, self._merge(changes), batch_id)
+        # The batch itself stays out of any new snapshot, so that its replay can still read the state before it.
         snapshot, pending = self._parts(before=batch_id)
-        if len(pending) >= self._compact_every:
-            # The batch itself stays out of the snapshot, so that its replay can still read the state before it.
-            earlier = self.read(before=batch_id)
-            self._write(self._snapshots, earlier if keep is None else earlier.where(keep), pending[-1])
+        if self._is_due(snapshot, pending):
+            self._write(self._snapshots, self._expire(self.read(before=batch_id)), pending[-1])
             self._remove_own_folders(before=snapshot)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -60,6 +70,12 @@ class StateTable:
         snapshot = max((batch_id for batch_id in self._snapshots.batch_ids() if batch_id < limit), default=-1)
         return snapshot, [batch_id for batch_id in self._changes.batch_ids() if snapshot < batch_id < limit]
 
+    def _is_due(self, snapshot: int, pending: list[int]) -> bool:
+        if not pending or len(pending) % self.compact_every:
+            return False
+        added = sum(self._changes.batch_folder(batch_id).size() for batch_id in pending)
+        return snapshot < 0 or added >= self.compact_share * self._snapshots.batch_folder(snapshot).size()
+
     def _write(self, table: BatchTable, rows: DataFrame, batch_id: int) -> None:
         if table.write(rows, batch_id):
             self._made_here.append((batch_id, table.batch_folder(batch_id)))

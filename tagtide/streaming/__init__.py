@@ -1 +1,7 @@
-"""Streams."""
+"""Structured Streaming jobs.
+
+Each job is a ``StreamJob`` class, which can be started, stopped and resumed on any stream with the right columns.
+Beside it stands a function of the same purpose that streams a stored table through it to the end and returns the
+result. Jobs expect batches in order of arrival, unless they say that order does not matter; the rows within a batch
+may come in any order.
+"""

@@ -8,9 +8,10 @@ from collections.abc import Callable
 from importlib.resources import files
 
 
-def sql_definition(query: Callable) -> str:
-    """The statement for a query function, complete in itself, over views named after the input tables."""
-    package = query.__module__.rpartition(".")[0]
-    common = (files("tagtide") / "common_relations.sql").read_text(encoding="utf-8")
-    own = (files(package) / "sql" / f"{query.__name__}.sql").read_text(encoding="utf-8")
-    return f"{common}\nSELECT * FROM (\n{own})"
+def sql_definition(query: Callable) -> str | None:
+    """A query's statement, complete in itself, over views named after the input tables; None if it has none."""
+    own = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    if not own.is_file():
+        return None
+    common = files("tagtide") / "common_relations.sql"
+    return f"{common.read_text(encoding='utf-8')}\nSELECT * FROM (\n{own.read_text(encoding='utf-8')})"

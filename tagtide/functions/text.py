@@ -23,9 +23,9 @@ def tags(text: Column | str, prefix: str = "#") -> Column:
     return F.regexp_extract_all(text, F.lit(_word_start(prefix) + r"\S*"), 0)
 
 
-def plain_words(text: Column | str) -> Column:
-    """The words of ``text`` that do not start with '#'."""
-    return F.regexp_extract_all(text, F.lit(r"(?<!\S)[^#\s]\S*"), 0)
+def plain_words(text: Column | str, prefix: str = "#") -> Column:
+    """The words of ``text`` that do not start with ``prefix``."""
+    return F.regexp_extract_all(text, F.lit(rf"(?<!\S)(?!{re.escape(prefix)})\S+"), 0)
 
 
 def is_blank(text: Column | str) -> Column:

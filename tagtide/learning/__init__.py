@@ -1 +1,5 @@
-"""Models learned from the messages."""
+"""Models learned from the messages.
+
+The predictive ones train on everything before the table's last hour and return their predictions for that hour, so
+every run can be checked against what really happened.
+"""

@@ -1,0 +1,19 @@
+"""The words around each use of a tag, from which models learn what the tag is about."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tagtide.functions.text import words
+
+# Words on either side of a tag that count as its context: all of a short message, and the passage in a long one.
+CONTEXT_WORDS = 20
+
+
+def tag_contexts(messages: DataFrame, *columns: Column | str, prefix: str = "#") -> DataFrame:
+    """``columns, tag, word`` for every occurrence of a tag and each lower-cased word near it that is no tag."""
+    split = messages.select(*columns, words("text").alias("words"))
+    uses = split.select("*", F.posexplode("words").alias("index", "tag")).where(F.col("tag").startswith(prefix))
+    first = F.greatest(F.col("index") - CONTEXT_WORDS, F.lit(0))
+    around = F.array_distinct(F.slice("words", first + 1, F.col("index") - first + 1 + CONTEXT_WORDS))
+    near = uses.withColumn("word", F.explode(around)).where(~F.col("word").startswith(prefix))
+    return near.withColumn("word", F.lower("word")).drop("words", "index")

@@ -44,3 +44,12 @@ def rank_tags(counts: DataFrame, keys: Sequence[str], k: int, by: str = "n", ite
     """
     others = [column for column in counts.columns if column not in (*keys, item)]
     return top_k(counts, keys, [F.desc(by), item], k).select(*keys, "rank", item, *others)
+
+
+def most_used(item: str, n: str) -> Column:
+    """An aggregate: the group's ``item`` with the largest ``n``, the smallest on ties, as ``struct<item, n>``.
+
+    Null items are passed over. Unlike ``max_by`` this does not leave ties to chance.
+    """
+    best = F.min(F.when(F.col(item).isNotNull(), F.struct((-F.col(n)).alias("minus_n"), F.col(item).alias("item"))))
+    return F.struct(best["item"].alias("item"), (-best["minus_n"]).alias("n"))

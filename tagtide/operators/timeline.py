@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import HOUR, tick
+from tagtide.functions.clock import DAY, HOUR, shifted, tick
 
 _BEFORE, _OWN, _AFTER = -1, 0, 1
 
@@ -58,6 +58,27 @@ def along_timeline(
     return sliced.withColumns(results).where(F.col("_place") == _OWN).drop("_slice", "_place")
 
 
+def nearby_sums(
+    rows: DataFrame, keys: Sequence[str], time: str, step_s: int, sums: Mapping[str, tuple[Column | str, int, int]]
+) -> DataFrame:
+    """Add sums over each key's rows near in time, given one row per key and step of ``step_s`` seconds.
+
+    ``sums`` goes from a new column's name to a value and the first and last step to add, counted from the row's own:
+    ``("n", -3, -1)`` adds ``n`` over the three steps before. Missing steps count as 0. Each key is walked one day at a
+    time, and the rows near midnight are lent to the neighbouring day.
+    """
+    back_s = -min(0, *(first for _, first, _ in sums.values())) * step_s
+    ahead_s = max(0, *(last for _, _, last in sums.values())) * step_s
+    days = F.sequence(tick(shifted(time, -ahead_s), DAY), tick(shifted(time, back_s), DAY))
+    in_day = Window.partitionBy(*keys, "_day").orderBy("_step")
+    added = {
+        name: F.coalesce(F.sum(value).over(in_day.rangeBetween(first, last)), F.lit(0))
+        for name, (value, first, last) in sums.items()
+    }
+    lent = rows.select("*", tick(time, step_s).alias("_step"), F.explode(days).alias("_day"))
+    return lent.withColumns(added).where(F.col("_day") == tick(time, DAY)).drop("_step", "_day")
+
+
 def every_second(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """Repeat each row for every epoch second from ``first`` to ``last``, as the timestamp column ``name``.
 

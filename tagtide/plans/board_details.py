@@ -8,7 +8,7 @@ from tagtide.functions.text import tags
 from tagtide.operators.boards import in_both_scopes, message_boards, sliding_boards
 from tagtide.operators.joins import join_on
 from tagtide.operators.messages import arrival_period, first_deliveries, tag_counts, tag_uses
-from tagtide.operators.ranking import rank_tags, top_k
+from tagtide.operators.ranking import most_used, rank_tags, top_k
 from tagtide.operators.windows import sliding_counts
 from tagtide.settings import DEFAULTS, BoardSettings
 from tagtide.sinks.scratch import store
@@ -62,14 +62,13 @@ def top_tag_amplification(spark: SparkSession, data_dir: str, settings: BoardSet
     per_author = uses.groupBy("period_start", "tag", "author_id").agg(
         F.count("*").alias("uses"), F.count("repost_of").alias("reposted")
     )
-    standing = F.struct((-F.col("uses")).alias("minus_uses"), "author_id")
-    busiest = F.min(F.when(F.col("author_id").isNotNull(), standing))
+    busiest = most_used("author_id", "uses")
     per_tag = per_author.groupBy("period_start", "tag").agg(
         F.sum("uses").alias("n"),
         F.sum("reposted").alias("repost_n"),
         F.count("author_id").alias("authors"),
-        busiest["author_id"].alias("top_author_id"),
-        (-busiest["minus_uses"]).alias("top_author_n"),
+        busiest["item"].alias("top_author_id"),
+        busiest["n"].alias("top_author_n"),
     )
     return rank_tags(per_tag, ["period_start"], settings.k)
 

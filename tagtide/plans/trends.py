@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import DAY, MICROS_PER_SECOND, MINUTE, TEN_MINUTES, micros_between, shifted, tick
+from tagtide.functions.clock import MICROS_PER_SECOND, MINUTE, TEN_MINUTES, micros_between, shifted, tick
 from tagtide.functions.text import canonical_form
 from tagtide.operators.messages import arrival_minute, first_arrival, last_arrival, tag_counts, tag_uses
-from tagtide.operators.ranking import rank_tags
+from tagtide.operators.ranking import most_used, rank_tags
+from tagtide.operators.timeline import nearby_sums
 from tagtide.operators.windows import sliding_peaks, sliding_sums
 from tagtide.settings import DEFAULTS, BoardSettings
 from tagtide.sources.tables import read_messages
@@ -38,16 +39,10 @@ def tag_bursts(spark: SparkSession, data_dir: str, settings: BoardSettings = DEF
     ``score`` is the excess in Poisson standard deviations. The table's first quarter hour has no baseline to judge by.
     """
     messages = read_messages(spark, data_dir)
-    minute, own_day = tick("minute_start", MINUTE), tick("minute_start", DAY)
-    # Tags are walked one day at a time; a day's last minutes are lent to the next day as its first baseline.
-    days = F.sequence(own_day, tick(shifted("minute_start", BURST_BASELINE_MINUTES * MINUTE), DAY))
-    baseline = Window.partitionBy("tag", "day").orderBy(minute).rangeBetween(-BURST_BASELINE_MINUTES, -1)
-    judged = (
-        tag_counts(messages, arrival_minute(), prefix=settings.prefix)
-        .withColumn("day", F.explode(days))
-        .withColumn("prior_n", F.coalesce(F.sum("n").over(baseline), F.lit(0)))
-        .where((F.col("day") == own_day) & (minute >= tick(first_arrival(messages), MINUTE) + BURST_BASELINE_MINUTES))
-    )
+    counts = tag_counts(messages, arrival_minute(), prefix=settings.prefix)
+    compared = nearby_sums(counts, ["tag"], "minute_start", MINUTE, {"prior_n": ("n", -BURST_BASELINE_MINUTES, -1)})
+    minutes_in = tick("minute_start", MINUTE) - tick(first_arrival(messages), MINUTE)
+    judged = compared.where(minutes_in >= BURST_BASELINE_MINUTES)
     n, prior_n = F.col("n"), F.col("prior_n")
     mean = prior_n / BURST_BASELINE_MINUTES
     bursts = judged.where((n >= BURST_MIN_USES) & (n * BURST_BASELINE_MINUTES > prior_n * BURST_FACTOR))
@@ -81,11 +76,11 @@ def tag_spelling_variants(spark: SparkSession, data_dir: str, settings: BoardSet
     """The tags whose count is split over several spellings, with the most used of them."""
     counts = tag_counts(read_messages(spark, data_dir), prefix=settings.prefix).withColumnRenamed("n", "uses")
     spellings = counts.withColumn("canonical", canonical_form("tag", settings.prefix)).dropna(subset="canonical")
-    main = F.min(F.struct((-F.col("uses")).alias("minus_uses"), "tag"))
+    main = most_used("tag", "uses")
     families = spellings.groupBy("canonical").agg(
         F.count("*").alias("spellings"),
         F.sum("uses").alias("n"),
-        main["tag"].alias("main_spelling"),
-        (-main["minus_uses"]).alias("main_n"),
+        main["item"].alias("main_spelling"),
+        main["n"].alias("main_n"),
     )
     return families.where(F.col("spellings") > 1)

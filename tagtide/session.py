@@ -5,6 +5,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Settings that Spark reads once, when it starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A stream runs the same plans in every batch. These two let it keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind every expression doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -14,9 +24,9 @@ SQL_DEFAULTS = {
 
 
 def build_session(app_name: str = "tagtide", config: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults for whatever ``config`` and the cluster leave unset."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(config or {})).getOrCreate()
-    _fill_in(spark, SQL_DEFAULTS)
+    """A session with the library's settings. ``config`` overrides any of them, and the cluster the SQL defaults."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(config or {})}).getOrCreate()
+    _fill_in(spark, {**SQL_DEFAULTS, **local_defaults(spark)})
     return spark
 
 
@@ -25,6 +35,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """Every state partition commits files in every batch, so one machine should not get Spark's default of 200."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+
+
 @contextmanager
 def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``defaults`` that the session leaves unset."""

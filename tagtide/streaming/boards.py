@@ -27,6 +27,7 @@ class EventTimeBoards(BoardJob):
     A row is late by its own two timestamps, not by what else shared its batch, so batching cannot change the result.
     """
 
+    name = "event_time_boards_stream"
     time = "created_at"
     lateness_s = 10
 
@@ -47,6 +48,7 @@ class EventTimeBoards(BoardJob):
 class DeduplicatedBoards(RemembersKeys, BoardJob):
     """The global board with each message counted once, at its first delivery. Seen ids survive restarts."""
 
+    name = "deduplicated_boards_stream"
     keys = ()
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -62,6 +64,7 @@ class DeduplicatedBoards(RemembersKeys, BoardJob):
 class UnblockedBoards(BoardJob):
     """The global board without the messages of the languages that are blocked when the job starts."""
 
+    name = "unblocked_board_stream"
     keys = ()
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -71,6 +74,7 @@ class UnblockedBoards(BoardJob):
 class BoardEntryAlerts(SlidingJob):
     """Writes to ``alerts`` when a tag reaches a language's board that it has not been on for ``quiet_s`` seconds."""
 
+    name = "board_entry_alerts_stream"
     quiet_s = 300
 
     @cached_property

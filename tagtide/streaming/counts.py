@@ -24,6 +24,8 @@ SUMMARY_SCHEMA = "period_start timestamp, lang string, tag string, n bigint, sla
 class WindowCounts(SlidingJob):
     """Writes the count of every tag per language in every complete window to ``counts``."""
 
+    name = "lang_tag_window_counts"
+
     @cached_property
     def counts(self) -> BatchTable:
         return BatchTable(self.folder / "counts", self.keyed_schema("window_end", "tag string, n bigint"))
@@ -41,6 +43,7 @@ class ArrivalClockCounts(WindowCounts):
     Spark records each batch's time in the checkpoint, so a replayed batch lands in the same windows.
     """
 
+    name = "arrival_clock_counts_stream"
     keys = ()
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -57,6 +60,8 @@ class ArrivalClockCounts(WindowCounts):
 class PaneCountsStore(WatermarkJob):
     """Writes each pane's counts per language to ``panes``, by UTC date, once the watermark has passed the pane."""
 
+    name = "pane_counts_store"
+
     @cached_property
     def panes(self) -> DatedTable:
         return DatedTable(self.folder / "panes", PANE_SCHEMA, "pane_date")
@@ -80,6 +85,8 @@ class PaneCountsStore(WatermarkJob):
 class RunningTagTotals(StreamJob):
     """Upserts each batch's counts into the all-time ``totals`` per language and tag. Order does not matter."""
 
+    name = "running_tag_totals_stream"
+
     @cached_property
     def totals(self) -> StateTable:
         return StateTable(self.folder / "totals", TOTAL_SCHEMA, _add_totals)
@@ -102,6 +109,7 @@ class ApproxLangBoards(StreamJob):
     board's total divided by that number.
     """
 
+    name = "approx_lang_boards"
     counters = 200
 
     @cached_property

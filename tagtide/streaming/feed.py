@@ -33,6 +33,7 @@ class FeedIngest(StreamJob):
     keep-alives, ``quarantine`` the invalid lines as they came, and ``line_counts`` each batch's lines per kind.
     """
 
+    name = "feed_ingest"
     source = "feed_lines"
 
     @cached_property
@@ -74,6 +75,7 @@ class FeedIngest(StreamJob):
 class FeedToBoards(BoardJob):
     """Boards per language straight from raw lines. Invalid lines go to ``quarantine``; notices change nothing."""
 
+    name = "feed_to_boards"
     source = "feed_lines"
 
     @cached_property
@@ -96,6 +98,7 @@ class MessageArchive(StreamJob):
     A delete notice wipes a message's content and leaves only its id, so that no later delivery can bring it back.
     """
 
+    name = "message_archive_merge"
     source = "feed_lines"
 
     @cached_property

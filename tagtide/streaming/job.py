@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tagtide.session import defaults_applied, is_local
+from tagtide.session import defaults_applied, local_defaults
 from tagtide.settings import DEFAULTS, BoardSettings
 from tagtide.sinks.scratch import job_folder
 from tagtide.sources.tables import stream_table
@@ -23,7 +23,10 @@ class StreamJob(ABC):
     cut short, and the tables of ``tagtide.sinks`` take each batch once, so nothing is lost or repeated.
     """
 
+    name: str
     source = "messages"
+    # Whether output waits until later rows move the clock, so that a silent feed needs a heartbeat.
+    follows_clock = False
     output_mode = "append"
     spark_defaults: Mapping[str, str] = {}
 
@@ -33,7 +36,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
-        self.folder = job_folder(spark, output_dir, type(self).__name__.lower()).create()
+        self.folder = job_folder(spark, output_dir, self.name).create()
         self.checkpoint = self.folder / "checkpoint"
         self._finished = self.folder / "_finished"
 
@@ -67,7 +70,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.checkpoint.path)
             .trigger(**trigger)
         )
-        with defaults_applied(self.spark, {**self._local_defaults(), **self.spark_defaults}):
+        with defaults_applied(self.spark, {**local_defaults(self.spark), **self.spark_defaults}):
             return writer.start()
 
     def catch_up(self, stream: DataFrame | None = None) -> None:
@@ -94,15 +97,12 @@ class StreamJob(ABC):
             raise RuntimeError(f"the job in {self.folder.path} was finished; new input needs a new output folder")
         self.process(batch, batch_id)
 
-    def _local_defaults(self) -> dict[str, str]:
-        """Every state partition commits files in every batch, so one machine should not get Spark's default 200."""
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        return {"spark.sql.shuffle.partitions": cores} if is_local(self.spark) else {}
-
 
 class WatermarkJob(StreamJob):
     """A job whose ``transform`` ends in an aggregation that Spark releases group by group as the watermark passes."""
 
+    follows_clock = True
+
     @abstractmethod
     def from_state(self, state: DataFrame) -> DataFrame:
         """Turn the ``key`` and ``value`` of the groups in the state store into rows like those of ``transform``."""

@@ -27,6 +27,7 @@ class TrendingBoardsApp(SlidingJob):
     such as ``print`` to see those lines as they are published.
     """
 
+    name = "trending_boards_app"
     echo: Callable[[str], None] | None = None
 
     @cached_property
@@ -64,6 +65,7 @@ class TrendingBoardsApp(SlidingJob):
 class GlobalBoardPublisher(SlidingJob):
     """Writes the global board of every slide to ``topTags`` as one JSON message, ``[]`` when there is nothing."""
 
+    name = "global_board_publisher"
     keys = ()
 
     @cached_property
@@ -80,6 +82,8 @@ class GlobalBoardPublisher(SlidingJob):
 class LangBoardPublisher(SlidingJob):
     """Writes the boards of all languages to ``topTagByLangs`` as one nested JSON message per slide."""
 
+    name = "lang_board_publisher"
+
     @cached_property
     def messages(self) -> BatchTable:
         return BatchTable(self.folder / LANG_EVENT, LANG_MESSAGE_SCHEMA)

@@ -25,6 +25,7 @@ class RelayForwarding(StreamJob):
     kept in ``counters`` for the next batch.
     """
 
+    name = "relay_forwarding"
     source = "relay_log"
 
     @cached_property

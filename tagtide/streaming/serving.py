@@ -65,6 +65,8 @@ class ServingJob(SlidingJob):
 class LatestBoards(ServingJob):
     """Each language's newest board, with the seconds by which it trails the last window published."""
 
+    name = "latest_board_upsert"
+
     def result(self) -> DataFrame:
         current = self.serving.read()
         age_s = seconds_between("window_end", current.agg(F.max("window_end")).scalar()).alias("age_s")
@@ -78,6 +80,8 @@ class TablePage(ServingJob):
     Names and blocks are applied when the page is read, so a change to either shows at once.
     """
 
+    name = "messages_to_table_page"
+
     def result(self) -> DataFrame:
         languages, blocked = (read_table(self.spark, self.data_dir, name) for name in ("languages", "blocked_langs"))
         current = self.serving.read().where((F.col("scope") == "global") | F.col("lang").isNotNull())

@@ -29,6 +29,7 @@ logger = logging.getLogger(__name__)
 class SlidingJob(StreamJob):
     """Counts tags per ``keys`` on the clock ``time``. A window is complete once the clock is ``lateness_s`` past it."""
 
+    follows_clock = True
     keys: Sequence[str] = ("lang",)
     time = "received_at"
     lateness_s = 0

@@ -23,6 +23,8 @@ CREDIT_SCHEMA = "minute_start timestamp, tag string, credited_n bigint, lost_n b
 class FirstTagUses(RemembersKeys):
     """Writes each tag to ``first_uses`` the first time it is ever seen. Seen tags survive restarts."""
 
+    name = "first_tag_use_stream"
+
     @cached_property
     def first_uses(self) -> BatchTable:
         return BatchTable(self.folder / "first_uses", FIRST_USE_SCHEMA)
@@ -42,6 +44,7 @@ class FirstTagUses(RemembersKeys):
 class TagSessions(WatermarkJob):
     """Writes a tag's episode to ``episodes`` once more than ``silence_s`` seconds have passed without the tag."""
 
+    name = "tag_sessions_stream"
     silence_s = MINUTE
     # Episodes are merged in every task before the shuffle, so a hot tag sends episodes rather than uses.
     spark_defaults = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -78,6 +81,7 @@ class RepostTagCredit(RemembersKeys):
     the repost's own, shortened text would not have earned.
     """
 
+    name = "repost_tag_credit_stream"
     reach_s = TEN_MINUTES
 
     @cached_property

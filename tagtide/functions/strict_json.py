@@ -8,16 +8,16 @@ each leaf then counts only if it has the expected JSON type. Nothing raises: wha
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END = "end of document"
-
 
 def parse(document: Column | str, shape: str) -> Column:
     """``document`` as the SQL type ``shape``; null unless it is exactly one valid JSON value of that kind."""
-    # The parser stops after one value. A marker behind the document shows whether anything else lay between.
-    framed = F.try_parse_json(F.concat(F.lit("["), document, F.lit(f',"{_END}"]')))
+    # The parser stops after one value. A marker behind the document shows whether anything else lay between; being
+    # the document's own hash, it cannot be forged from inside.
+    marker = F.xxhash64(document)
+    framed = F.try_parse_json(F.concat(F.lit("["), document, F.lit(","), marker.cast("string"), F.lit("]")))
 
     def unframe(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "string") == _END, F.try_variant_get(pair, "$[0]", shape))
+        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == marker, F.try_variant_get(pair, "$[0]", shape))
 
     return F.transform(F.array(framed), unframe)[0]
 

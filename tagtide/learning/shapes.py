@@ -32,7 +32,8 @@ def trend_shape_clusters(
     if shapes.isEmpty():
         clustered = shapes.withColumn("cluster", F.lit(0))
     else:
-        k_means = KMeans(predictionCol="cluster", k=CLUSTERS, maxIter=50, tol=1e-3, seed=1)
+        # The other solver fails when there are fewer distinct shapes than clusters.
+        k_means = KMeans(predictionCol="cluster", k=CLUSTERS, solver="row", maxIter=50, tol=1e-3, seed=1)
         vectors = shapes.withColumn("features", array_to_vector("shape"))
         clustered = k_means.fit(vectors).transform(vectors)
 

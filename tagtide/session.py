@@ -1,5 +1,6 @@
 """Spark session settings that suit the jobs."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -22,6 +23,8 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(app_name: str = "tagtide", config: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. ``config`` overrides any of them, and the cluster the SQL defaults."""
@@ -43,12 +46,13 @@ def local_defaults(spark: SparkSession) -> dict[str, str]:
 @contextmanager
 def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``defaults`` that the session leaves unset."""
-    filled = _fill_in(spark, defaults)
-    try:
-        yield
-    finally:
-        for key in filled:
-            spark.conf.unset(key)
+    with _SETTINGS_LOCK:
+        filled = _fill_in(spark, defaults)
+        try:
+            yield
+        finally:
+            for key in filled:
+                spark.conf.unset(key)
 
 
 def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:

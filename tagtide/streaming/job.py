@@ -63,15 +63,15 @@ class StreamJob(ABC):
         """
         stream = stream_table(self.spark, self.data_dir, self.source) if stream is None else stream
         trigger = {"availableNow": True} if every_s is None else {"processingTime": f"{every_s} seconds"}
-        writer = (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._process_unless_finished)
-            .option("checkpointLocation", self.checkpoint.path)
-            .trigger(**trigger)
-        )
         with defaults_applied(self.spark, {**local_defaults(self.spark), **self.spark_defaults}):
-            return writer.start()
+            return (
+                self.transform(stream)
+                .writeStream.outputMode(self.output_mode)
+                .foreachBatch(self._process_unless_finished)
+                .option("checkpointLocation", self.checkpoint.path)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self, stream: DataFrame | None = None) -> None:
         """Process the input that is there now and stop. Open windows stay open for the next start."""

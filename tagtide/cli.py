@@ -60,7 +60,8 @@ def _check(args: argparse.Namespace, settings: BoardSettings) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace, settings: BoardSettings) -> None:
     query = catalog.queries()[args.name]
     options = {"output_dir": args.output, "settings": settings}
-    result = query(spark, args.data, **{key: options[key] for key in inspect.signature(query).parameters if key in options})
+    accepted = inspect.signature(query).parameters
+    result = query(spark, args.data, **{key: value for key, value in options.items() if key in accepted})
     if args.output:
         results = BatchTable(Folder(spark, args.output) / "result", result.schema.toDDL())
         results.add(result)

@@ -1,4 +1,4 @@
-"""The split by time between the rows that a model learns from and those that it is judged on."""
+"""The split by time between the rows that a model learns from and those that it is tested on."""
 
 from dataclasses import dataclass
 

@@ -36,12 +36,13 @@ def board_entry_prediction(spark: SparkSession, data_dir: str, settings: BoardSe
     messages = read_messages(spark, data_dir)
     margins = [F.log((F.col(level) + 0.5) / (F.col("bar") + 0.5)) for level in _LEVELS]
     examples = tag_minutes(messages, settings).withColumn("label", F.col("on_next").cast("double"))
-    training, judged = _split(examples, [F.col("on_board"), *margins], Holdout.of(messages))
+    training, held_out = _split(examples, [F.col("on_board"), *margins], Holdout.of(messages))
     if training.isEmpty():
-        predicted = judged.withColumn("probability", F.col("on_board").cast("double"))
+        predicted = held_out.withColumn("probability", F.col("on_board").cast("double"))
     else:
         model = LogisticRegression(regParam=1e-5, tol=1e-4, probabilityCol="chances").fit(training)
-        predicted = model.transform(judged).withColumn("probability", F.zeroifnull(F.get(vector_to_array("chances"), 1)))
+        chance = F.zeroifnull(F.get(vector_to_array("chances"), 1))
+        predicted = model.transform(held_out).withColumn("probability", chance)
     return predicted.select("minute_start", "tag", "n", "on_board", "on_next", "probability")
 
 
@@ -52,13 +53,14 @@ def tag_count_forecast(spark: SparkSession, data_dir: str, settings: BoardSettin
     """
     messages = read_messages(spark, data_dir)
     examples = tag_minutes(messages, settings).where("on_board").withColumn("weight", 1 / (F.col("level_2") + 1))
-    training, judged = _split(examples, [F.col(name) for name in ("n", *_LEVELS)], Holdout.of(messages))
+    training, held_out = _split(examples, [F.col(name) for name in ("n", *_LEVELS)], Holdout.of(messages))
     if training.isEmpty():
-        predicted = judged.withColumn("prediction", F.col("n"))
+        predicted = held_out.withColumn("prediction", F.col("n"))
     else:
         regression = LinearRegression(labelCol="next_n", weightCol="weight", regParam=1e-3, solver="normal")
-        predicted = regression.fit(training).transform(judged)
-    return predicted.select("minute_start", "tag", "n", "next_n", F.greatest("prediction", F.lit(0.0)).alias("forecast"))
+        predicted = regression.fit(training).transform(held_out)
+    forecast = F.greatest("prediction", F.lit(0.0)).alias("forecast")
+    return predicted.select("minute_start", "tag", "n", "next_n", forecast)
 
 
 def tag_minutes(messages: DataFrame, settings: BoardSettings = DEFAULTS) -> DataFrame:

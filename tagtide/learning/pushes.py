@@ -22,6 +22,7 @@ SIGNAL_WEIGHTS = {"authorship": 0.5, "timing": 0.25, "repetition": 0.25}
 PUSHED_FROM = 0.25
 
 _TREND = ["hour_start", "tag"]
+_LEADING_LETTERS = r"(?<!\S)(?!https?:)\p{L}[\p{L}\p{M}]*"
 
 
 def pushed_tag_detection(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
@@ -59,7 +60,7 @@ def pushed_tag_detection(spark: SparkSession, data_dir: str, settings: BoardSett
 
 def _uses(messages: DataFrame, prefix: str) -> DataFrame:
     """One row per message and tag. ``wording`` stands for an original's letters outside tags, mentions and links."""
-    letters = F.lower(F.array_join(F.regexp_extract_all("text", F.lit(r"(?<!\S)(?!https?:)\p{L}[\p{L}\p{M}]*"), 0), " "))
+    letters = F.lower(F.array_join(F.regexp_extract_all("text", F.lit(_LEADING_LETTERS), 0), " "))
     wording = F.when(F.col("repost_of").isNull() & (letters != ""), F.xxhash64(letters)).alias("wording")
     own_tags = F.array_distinct(tags("text", prefix)).alias("tags")
     return first_deliveries(messages, "lang", "author_id", wording, own_tags).select(

@@ -50,7 +50,8 @@ def tag_shapes(messages: DataFrame, prefix: str = "#") -> DataFrame:
     first, last = (F.lit(value).cast("bigint") for value in messages.agg(F.min(arrival), F.max(arrival)).first())
     own_bin = F.when(arrival < last, F.call_function("div", (arrival - first) * BINS, last - first)).otherwise(BINS - 1)
     counts = F.array([F.count_if(F.col("bin") == index) for index in range(BINS)]).alias("counts")
-    per_tag = tag_uses(messages, own_bin.alias("bin"), prefix=prefix).groupBy("tag").agg(F.count("*").alias("n"), counts)
+    uses = tag_uses(messages, own_bin.alias("bin"), prefix=prefix)
+    per_tag = uses.groupBy("tag").agg(F.count("*").alias("n"), counts)
     return per_tag.where(F.col("n") >= MIN_USES).select(
         "tag",
         "n",

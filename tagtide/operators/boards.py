@@ -42,7 +42,7 @@ def as_lists(boards: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def single_board(counts: DataFrame, k: int) -> DataFrame:
-    """Exactly one row, with the ``entries`` of the one board over ``tag, n`` counts; an empty list if there are none."""
+    """Exactly one row, with the ``entries`` of the one board over ``tag, n`` counts; an empty list without any."""
     best = counts.orderBy(F.desc("n"), "tag").limit(k)
     return as_lists(best.withColumn("rank", -F.col("n")), [])
 

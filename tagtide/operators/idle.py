@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import tick
 from tagtide.functions.folds import states_before
 from tagtide.operators.joins import join_on
 
@@ -17,24 +16,22 @@ PATIENCE = 3
 
 
 def apply_idle_rule(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_s: int, counters: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], counters: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``stop`` and ``blanks``, the counter after the row, to each key's rows in ``order`` (a timestamp first).
+    """Add ``stop`` and ``blanks``, the counter after the row, to each key's rows in ``order``.
 
     The column ``empty`` describes each board; it is null for rows that are no board and leave the counter alone.
     ``counters`` (``keys`` and ``blanks``) continues from an earlier batch.
 
-    The rule is sequential, but the counter has few values. Every slice of ``slice_s`` seconds therefore works out
-    where each of them would lead; chaining those few numbers per key tells every slice its true starting value.
+    The rule is sequential, but the counter has few values. Every ``slice`` (see ``timeline.in_slices``) therefore works
+    out where each of them would lead; chaining those few numbers per key tells every slice its true starting value.
     """
-    others = [column for column in rows.columns if column not in (*keys, *order)]
-    slices = rows.groupBy(*keys, tick(order[0], slice_s).alias("slice")).agg(
-        F.sort_array(F.collect_list(F.struct(*order, *others))).alias("rows")
-    )
+    others = [column for column in rows.columns if column not in (*keys, "slice", *order)]
+    slices = rows.groupBy(*keys, "slice").agg(F.sort_array(F.collect_list(F.struct(*order, *others))).alias("rows"))
     started = join_on(slices, _starting_counters(slices, keys, counters), [*keys, "slice"])
     found = states_before(F.col("rows.empty"), F.col("start"), _advance).alias("found")
-    walked = started.select(*keys, F.inline(F.arrays_zip("rows", found))).select(*keys, "rows.*", "found")
-    return walked.select(
+    walked = started.select(*keys, "slice", F.inline(F.arrays_zip("rows", found)))
+    return walked.select(*keys, "slice", "rows.*", "found").select(
         *rows.columns,
         (F.col("empty").isNotNull() & (F.col("found") > PATIENCE)).alias("stop"),
         _advance(F.col("found"), F.col("empty")).alias("blanks"),

@@ -1,6 +1,6 @@
 """Running totals and neighbouring values along a timeline, however many rows one key has.
 
-A window function ordered over a whole key runs in a single task. Here each key's rows are cut into slices of time.
+A window function ordered over a whole key runs in a single task. Here each key's rows are cut into consecutive slices.
 Only one summary row per slice is walked per key; it tells the slice what lies before and after it, and the slices
 then run side by side.
 """
@@ -10,31 +10,45 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import DAY, HOUR, shifted, tick
+from tagtide.functions.clock import DAY, HOUR, MINUTE, shifted, tick
+from tagtide.sinks.scratch import store
+
+SLICE_ROWS = 1 << 16
 
 _BEFORE, _OWN, _AFTER = -1, 0, 1
 
 
+def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``slice``: a number that rises along ``order`` and that at most ``SLICE_ROWS`` rows of a key share.
+
+    Slices are minutes if that is enough. If some minute is too crowded, all rows are sorted and cut by position.
+    """
+    by_minute = rows.withColumn("slice", tick(order[0], MINUTE))
+    if by_minute.groupBy(*keys, "slice").count().where(F.col("count") > SLICE_ROWS).isEmpty():
+        return by_minute
+    by_position = F.call_function("div", F.monotonically_increasing_id(), F.lit(SLICE_ROWS))
+    return store(rows.orderBy(*keys, *order).withColumn("slice", by_position))
+
+
 def along_timeline(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    slice_s: int,
+    slices: Column,
     *,
     totals: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add columns that depend on each key's rows in ``order``, which must be unique and start with a timestamp.
+    """Add columns that depend on each key's rows in ``order``, which must be unique.
 
     Each mapping goes from a new column's name to a value per row: ``totals`` are sums up to and including the row,
-    ``previous`` and ``following`` are the values of its neighbours. ``rows`` is read more than once, so store it first
-    if it is costly.
+    ``previous`` and ``following`` are the values of its neighbours. ``slices`` numbers the slices: a span of time where
+    a key has one row per step of time, else the column that ``in_slices`` adds. ``rows`` is read more than once, so
+    store it first if it is costly.
     """
     totals, previous, following = totals or {}, previous or {}, following or {}
-    sliced = rows.withColumns(
-        {**totals, **previous, **following, "_slice": tick(order[0], slice_s), "_place": F.lit(_OWN)}
-    )
+    sliced = rows.withColumns({**totals, **previous, **following, "_slice": slices, "_place": F.lit(_OWN)})
     position = F.struct(*order)
     summaries = sliced.groupBy(*keys, "_slice").agg(
         *[F.sum(name).alias(name) for name in totals],

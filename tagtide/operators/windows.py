@@ -19,6 +19,7 @@ from tagtide.functions.clock import tick, tick_time
 from tagtide.settings import BoardSettings
 
 _WIDEST_BLOCK = 12
+_WINDOWS_PER_TASK = 256
 
 
 @dataclass(frozen=True)
@@ -35,8 +36,8 @@ class WindowRange:
         first, last = rows.agg(tick(F.min(time), settings.slide_s), tick(F.max(time), settings.slide_s)).first()
         return cls(0, -1, settings) if first is None else cls(first + 1, last + settings.panes, settings)
 
-    def __bool__(self) -> bool:
-        return self.first <= self.last
+    def __len__(self) -> int:
+        return max(0, self.last - self.first + 1)
 
     @property
     def last_pane(self) -> int:
@@ -55,7 +56,8 @@ class WindowRange:
 
     def ends(self, spark: SparkSession) -> DataFrame:
         """One ``window_end`` row per window, to give empty windows a row as well."""
-        numbers = spark.range(self.first, self.last + 1)
+        tasks = min(len(self) // _WINDOWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+        numbers = spark.range(self.first, self.last + 1, numPartitions=tasks)
         return numbers.select(tick_time(F.col("id"), self.settings.slide_s).alias("window_end"))
 
     def _time(self, number: int) -> Column:

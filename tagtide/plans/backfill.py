@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import utc_date
+from tagtide.folders import Folder
 from tagtide.functions.text import tags
 from tagtide.operators.boards import LANG_BOARD_SCHEMA, sliding_boards
 from tagtide.operators.messages import dating_fault, first_deliveries
@@ -42,10 +42,10 @@ def board_history_backfill(
     uses = messages.where(F.col("reason").isNull()).select("created_at", "lang", F.explode("tags").alias("tag"))
     boards = sliding_boards(uses, ["lang"], settings, time="created_at")
     history = history_table(spark, folder.path)
-    history.replace_dates(boards.withColumn("window_date", utc_date("window_end")))
+    history.replace_dates(boards, regroup=True)
     return history.read_current()
 
 
 def history_table(spark: SparkSession, output_dir: str) -> DatedTable:
     """The history that backfills have written to ``output_dir``; ``read_current`` gives its rows."""
-    return DatedTable(job_folder(spark, output_dir, "board-history") / "history", LANG_BOARD_SCHEMA, "window_date")
+    return DatedTable(Folder(spark, output_dir) / "history", LANG_BOARD_SCHEMA, "window_end")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import DAY, HOUR, seconds_between, tick
+from tagtide.functions.clock import HOUR, seconds_between, tick
 from tagtide.operators.boards import board_changes, message_boards
 from tagtide.operators.timeline import along_timeline
 from tagtide.settings import DEFAULTS, BoardSettings
@@ -42,8 +42,9 @@ def leader_changes(spark: SparkSession, data_dir: str, settings: BoardSettings =
     """Every change of a language's number-one tag, and the seconds until the next. Silences change no leader."""
     boards = message_boards(read_messages(spark, data_dir), ["lang"], settings)
     leaders = store(boards.where(F.col("rank") == 1).drop("rank"))
-    compared = along_timeline(leaders, ["lang"], ["window_end"], HOUR, previous={"previous_tag": F.col("tag")})
+    order, hour = ["window_end"], tick("window_end", HOUR)
+    compared = along_timeline(leaders, ["lang"], order, hour, previous={"previous_tag": F.col("tag")})
     changes = compared.where(~F.col("tag").eqNullSafe(F.col("previous_tag")))
-    reigns = along_timeline(changes, ["lang"], ["window_end"], DAY, following={"ousted_at": F.col("window_end")})
+    reigns = along_timeline(changes, ["lang"], order, hour, following={"ousted_at": F.col("window_end")})
     held_s = seconds_between("window_end", "ousted_at").alias("held_s")
     return reigns.select("lang", "window_end", "tag", "n", "previous_tag", held_s)

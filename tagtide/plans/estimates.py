@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import HOUR, floor_time, micros_between, utc_date
+from tagtide.functions.clock import HOUR, floor_time, micros_between
 from tagtide.functions.text import tags
 from tagtide.operators.messages import arrival_minute, arrival_period, first_deliveries, tag_counts, tag_uses
 from tagtide.operators.ranking import rank_tags
@@ -54,8 +54,8 @@ def approx_tag_reach(
         .groupBy("minute_start", "tag")
         .agg(F.count("*").alias("n"), F.hll_sketch_agg("author_id", HLL_BITS).alias("authors"))
     )
-    summaries = DatedTable(job_folder(spark, output_dir, "tag-reach") / "reach", REACH_SCHEMA, "minute_date")
-    summaries.replace_dates(minutes.withColumn("minute_date", utc_date("minute_start")))
+    summaries = DatedTable(job_folder(spark, output_dir, "tag-reach") / "reach", REACH_SCHEMA, "minute_start")
+    summaries.replace_dates(minutes, regroup=True)
     return reach_per_period(summaries.read_current(), HOUR).withColumnRenamed("period_start", "hour_start")
 
 

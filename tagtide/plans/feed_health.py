@@ -28,8 +28,9 @@ def window_activity(spark: SparkSession, data_dir: str, settings: BoardSettings
 def feed_idle_stops(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
     """Every stop that the idle rule would signal if a relay watched this feed, with the tags ``n`` in its window."""
     windows = _traffic(read_messages(spark, data_dir), settings).select("window_end", "n")
-    ruled = apply_idle_rule(windows.withColumn("empty", F.col("n") == 0), [], ["window_end"], HOUR)
-    stops = along_timeline(store(ruled.where("stop")), [], ["window_end"], DAY, totals={"stop_no": F.lit(1)})
+    boards = windows.withColumns({"empty": F.col("n") == 0, "slice": tick("window_end", HOUR)})
+    stops = store(apply_idle_rule(boards, [], ["window_end"]).where("stop"))
+    stops = along_timeline(stops, [], ["window_end"], F.col("slice"), totals={"stop_no": F.lit(1)})
     return stops.select("stop_no", "window_end", "n")
 
 
@@ -40,7 +41,7 @@ def feed_outages(spark: SparkSession, data_dir: str, outage_s: int = OUTAGE_S) -
     spans = messages.groupBy(tick("received_at", outage_s).alias("span")).agg(
         F.min("received_at").alias("gap_end"), F.max("received_at").alias("last_arrival")
     )
-    gaps = along_timeline(spans, [], ["gap_end"], DAY, previous={"gap_start": F.col("last_arrival")})
+    gaps = along_timeline(spans, [], ["gap_end"], tick("gap_end", DAY), previous={"gap_start": F.col("last_arrival")})
     gaps = gaps.select("gap_start", "gap_end", micros_between("gap_start", "gap_end").alias("gap_us"))
     outages = store(gaps.where(F.col("gap_us") > outage_s * MICROS_PER_SECOND))
 

@@ -60,9 +60,8 @@ def distinctive_lang_tags(spark: SparkSession, data_dir: str, settings: BoardSet
     counts = tag_counts(read_messages(spark, data_dir), "lang", prefix=settings.prefix)
     candidates = counts.withColumn("tag_n", F.sum("n").over(Window.partitionBy("tag")))
     tag_share = F.col("n") / F.col("tag_n")
-    best = top_k(
-        candidates.where(F.col("n") >= DISTINCTIVE_MIN_USES), ["lang"], [tag_share.desc(), F.desc("n"), "tag"], settings.k
-    )
+    order = [tag_share.desc(), F.desc("n"), "tag"]
+    best = top_k(candidates.where(F.col("n") >= DISTINCTIVE_MIN_USES), ["lang"], order, settings.k)
     lang_totals = counts.groupBy("lang").agg(F.sum("n").alias("lang_n"))
     lang_share = F.col("lang_n") / lang_totals.agg(F.sum("lang_n")).scalar()
     return join_on(best, lang_totals, ["lang"]).select(

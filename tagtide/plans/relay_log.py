@@ -1,15 +1,14 @@
 """Audits of the relay log: what was published, whether it was well formed, and when jobs ran."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions import lists
-from tagtide.functions.clock import MINUTE, utc_date
 from tagtide.functions.strict_json import once
 from tagtide.operators.idle import PATIENCE, apply_idle_rule
-from tagtide.operators.timeline import along_timeline
+from tagtide.operators.timeline import along_timeline, in_slices
 from tagtide.settings import DEFAULTS, BoardSettings
 from tagtide.sinks.batches import DatedTable
 from tagtide.sinks.scratch import job_folder, store
@@ -27,8 +26,8 @@ def relay_payload_entries(spark: SparkSession, data_dir: str, output_dir: str |
     The rows go to ``entries``, laid out by date of arrival; a rerun replaces the dates that its log covers.
     """
     entries = relay.read_lists(spark, data_dir).select("*", lists.ranked(F.col("entries")))
-    history = DatedTable(job_folder(spark, output_dir, "relay-entries") / "entries", ENTRY_SCHEMA, "arrival_date")
-    history.replace_dates(entries.withColumn("arrival_date", utc_date("received_at")))
+    history = DatedTable(job_folder(spark, output_dir, "relay-entries") / "entries", ENTRY_SCHEMA, "received_at")
+    history.replace_dates(entries)
     return history.read_current()
 
 
@@ -60,7 +59,7 @@ def first_idle_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         relay.is_global_board().alias("is_board"),
         relay.is_empty_global_board().cast("int").alias("empty"),
     )
-    counted = along_timeline(rows, ["relay_id"], relay.ROW_ORDER, MINUTE, totals={"empties": F.col("empty")})
+    counted = _with_totals(_in_slices(rows), relay.ROW_ORDER, empties=F.col("empty"))
     is_armed = F.col("empties") - F.col("empty") > PATIENCE
     stop = F.min(F.when(F.col("is_board") & is_armed, F.struct(*relay.ROW_ORDER)))
     return counted.groupBy("relay_id").agg(
@@ -78,21 +77,30 @@ def relay_run_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     is_visit, is_stop = F.col("event") == relay.VISIT_EVENT, F.col("stop")
     log = read_table(spark, data_dir, "relay_log").where(F.col("event").isin(relay.GLOBAL_EVENT, relay.VISIT_EVENT))
     rows = log.select("relay_id", *relay.ROW_ORDER, "event", relay.emptiness().alias("empty"))
-    ruled = store(apply_idle_rule(rows, ["relay_id"], relay.ROW_ORDER, MINUTE))
-    running = {"stops": is_stop.cast("int"), "passed_on": (F.col("empty").isNotNull() & ~is_stop).cast("int")}
+    ruled = store(apply_idle_rule(_in_slices(rows), ["relay_id"], relay.ROW_ORDER))
+    is_passed_on = F.col("empty").isNotNull() & ~is_stop
     stretches = (
-        along_timeline(ruled, ["relay_id"], relay.ROW_ORDER, MINUTE, totals=running)
+        _with_totals(ruled, relay.ROW_ORDER, stops=is_stop.cast("int"), passed_on=is_passed_on.cast("int"))
         .groupBy("relay_id", (F.col("stops") - is_stop.cast("int")).alias("stretch"))
         .agg(
             F.min(F.when(is_visit, F.col("received_at"))).alias("started_at"),
+            F.min(F.when(is_visit, F.col("slice"))).alias("slice"),
             F.max(F.when(is_stop, F.col("received_at"))).alias("stopped_at"),
             F.count_if(is_visit).alias("visits"),
             (F.max("passed_on") - F.min(F.when(is_visit, F.col("passed_on")))).alias("boards"),
         )
     )
-    runs = stretches.where(F.col("visits") > 0)
-    numbered = along_timeline(store(runs), ["relay_id"], ["started_at", "stretch"], MINUTE, totals={"run_no": F.lit(1)})
-    return numbered.select("relay_id", "run_no", "started_at", "stopped_at", "visits", "boards")
+    runs = _with_totals(store(stretches.where(F.col("visits") > 0)), ["stretch"], run_no=F.lit(1))
+    return runs.select("relay_id", "run_no", "started_at", "stopped_at", "visits", "boards")
+
+
+def _in_slices(rows: DataFrame) -> DataFrame:
+    return in_slices(rows, ["relay_id"], relay.ROW_ORDER)
+
+
+def _with_totals(rows: DataFrame, order: Sequence[str], **totals: Column) -> DataFrame:
+    """Add running totals per relay to rows that have a ``slice``."""
+    return along_timeline(rows, ["relay_id"], order, F.col("slice"), totals=totals)
 
 
 def _ever_rises(counts: Column) -> Column:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tagtide.folders import Folder
 from tagtide.functions import lists
-from tagtide.functions.clock import HOUR, MINUTE, ceil_second
+from tagtide.functions.clock import HOUR, ceil_second, tick
 from tagtide.operators.boards import with_status
 from tagtide.operators.joins import join_on
 from tagtide.operators.pages import WORLD_PANEL, chart_panel, table_panels
 from tagtide.operators.ranking import last_row
-from tagtide.operators.timeline import along_timeline, every_second
+from tagtide.operators.timeline import along_timeline, every_second, in_slices
 from tagtide.settings import DEFAULTS, BoardSettings
 from tagtide.sinks.scratch import job_folder, store
 from tagtide.sinks.state import StateTable
@@ -59,7 +59,12 @@ def chart_transitions(spark: SparkSession, data_dir: str, settings: BoardSetting
     keys = ["relay_id", "panel"]
     drawn = _drawn_lists(spark, data_dir, settings.k).select(*keys, *LIST_ORDER, F.col("entries.tag").alias("tags"))
     frames = along_timeline(
-        store(drawn), keys, LIST_ORDER, MINUTE, totals={"frame": F.lit(1)}, previous={"old_tags": F.col("tags")}
+        in_slices(store(drawn), keys, LIST_ORDER),
+        keys,
+        LIST_ORDER,
+        F.col("slice"),
+        totals={"frame": F.lit(1)},
+        previous={"old_tags": F.col("tags")},
     )
     either = F.array_compact(F.array_union("tags", F.coalesce("old_tags", "tags")))
     changes = frames.withColumn("tag", F.explode(either)).withColumns(
@@ -86,7 +91,7 @@ def board_sum_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     steps = store(last_row(sums.where(F.col("series").isNotNull()), [*keys, "since"], LIST_ORDER).drop(*LIST_ORDER))
     ends = read_table(spark, data_dir, "relay_log").groupBy("relay_id").agg(F.max("received_at").alias("log_end"))
-    held = along_timeline(steps, keys, ["since"], HOUR, following={"until": F.col("since")})
+    held = along_timeline(steps, keys, ["since"], tick("since", HOUR), following={"until": F.col("since")})
     last_second = F.coalesce(F.unix_seconds("until") - 1, F.unix_seconds("log_end"))
     seconds = every_second(join_on(held, ends, ["relay_id"]), F.unix_seconds("since"), last_second, "t")
     return seconds.select(*keys, "t", "value")

@@ -8,7 +8,10 @@ SELECT log_id, relay_id, 'unsorted'
 FROM sent_entries
 QUALIFY n > lag(n) OVER (PARTITION BY log_id, element_no ORDER BY rank)
 UNION
-SELECT log_id, relay_id, 'repeated_tag' FROM sent_entries GROUP BY log_id, relay_id, element_no, tag HAVING count(tag) > 1
+SELECT log_id, relay_id, 'repeated_tag'
+FROM sent_entries
+GROUP BY log_id, relay_id, element_no, tag
+HAVING count(tag) > 1
 UNION
 SELECT log_id, relay_id, 'incomplete_entry' FROM sent_entries WHERE tag IS NULL OR n IS NULL
 UNION

@@ -1,6 +1,6 @@
 """Measures of a tag beyond its plain count: growth, bursts, life span, ageing and spelling."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import MICROS_PER_SECOND, MINUTE, TEN_MINUTES, micros_between, shifted, tick
@@ -36,7 +36,7 @@ def rising_tags(spark: SparkSession, data_dir: str, settings: BoardSettings = DE
 def tag_bursts(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
     """The minutes in which a tag is used more than three times its mean of the quarter hour before.
 
-    ``score`` is the excess in Poisson standard deviations. The table's first quarter hour has no baseline to judge by.
+    ``score`` is the excess in Poisson standard deviations. The first quarter hour has no baseline and is skipped.
     """
     messages = read_messages(spark, data_dir)
     counts = tag_counts(messages, arrival_minute(), prefix=settings.prefix)

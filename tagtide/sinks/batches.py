@@ -6,12 +6,16 @@ checkpoints, this relies on the file system's atomic rename.
 """
 
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtide.folders import Folder
+from tagtide.functions.clock import utc_date
 
 
 class _Table:
@@ -69,37 +73,53 @@ class BatchTable(_Table):
 
 
 class DatedTable(_Table):
-    """A table laid out as ``<date column>=<date>/batch=<number>``, for reading and expiring by date."""
+    """A table laid out as ``date=<UTC date of the column time>/batch=<number>``, for reading and expiring by date."""
 
-    def __init__(self, folder: Folder, schema: str, date_column: str) -> None:
-        super().__init__(folder, f"{schema}, {date_column} date")
-        self._date_column = date_column
+    def __init__(self, folder: Folder, schema: str, time: str) -> None:
+        super().__init__(folder, f"{schema}, date date")
+        self._time = time
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch to each of its dates that does not have it yet."""
-        staging = self._stage(rows, self._date_column)
-        for date in self._dates(staging):
+    def write(self, rows: DataFrame, batch_id: int, regroup: bool = False) -> None:
+        """Add a batch to each of its dates that does not have it yet.
+
+        After a shuffle every task holds a little of every date; ``regroup`` avoids the small files that would give.
+        """
+        dated = rows.withColumn("date", utc_date(self._time))
+        staging = self._stage(dated.hint("rebalance", "date") if regroup else dated, "date")
+        for date in _dates(staging):
             target = (self.folder / date).create() / f"batch={batch_id}"
             if not target.exists():
                 (staging / date).move_to(target)
         staging.remove()
 
-    def replace_dates(self, rows: DataFrame) -> None:
+    def replace_dates(self, rows: DataFrame, regroup: bool = False) -> None:
         """Make ``rows`` the current content of their dates. Other dates stay, and no earlier file is deleted."""
-        self.write(rows, max(self._newest_batches().values(), default=-1) + 1)
+        self.write(rows, max(self._newest_batches().values(), default=-1) + 1, regroup)
 
     def read_current(self) -> DataFrame:
         """Each date's newest batch: the table as ``replace_dates`` has left it."""
         paths = [f"{self.folder.path}/{date}/batch={batch_id}" for date, batch_id in self._newest_batches().items()]
-        return self.read_paths(paths).drop(self._date_column)
-
-    def _dates(self, folder: Folder) -> list[str]:
-        return [f"{self._date_column}={value}" for value in folder.partition_values(self._date_column)]
+        return self.read_paths(paths).drop("date")
 
     def _newest_batches(self) -> dict[str, int]:
-        batches = {date: _batch_ids(self.folder / date) for date in self._dates(self.folder)}
+        batches = {date: _batch_ids(self.folder / date) for date in _dates(self.folder)}
         return {date: ids[-1] for date, ids in batches.items() if ids}
 
 
+def write_all(outputs: Mapping[BatchTable | DatedTable, DataFrame], batch_id: int) -> None:
+    """Write one batch to several tables at the same time, so that a short batch does not wait for each in turn."""
+    with ThreadPoolExecutor(len(outputs)) as pool:
+        writes = [
+            pool.submit(inheritable_thread_target(rows.sparkSession)(table.write), rows, batch_id)
+            for table, rows in outputs.items()
+        ]
+    for write in writes:
+        write.result()
+
+
+def _dates(folder: Folder) -> list[str]:
+    return [f"date={value}" for value in folder.partition_values("date")]
+
+
 def _batch_ids(folder: Folder) -> list[int]:
     return sorted(int(value) for value in folder.partition_values("batch"))

@@ -58,8 +58,8 @@ class StateTable:
         return self._merge(rows) if len(paths) > 1 else rows
 
     def changes(self, batch_id: int) -> DataFrame:
-        """What a recent batch brought."""
-        return self._changes.read_batch(batch_id)
+        """What a recent batch brought; nothing for the one before the first."""
+        return self._changes.read_batch(batch_id) if batch_id >= 0 else self._changes.read_paths([])
 
     def next_batch_id(self) -> int:
         return max(self._changes.batch_ids(), default=-1) + 1

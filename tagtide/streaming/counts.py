@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import TEN_MINUTES, utc_date
+from tagtide.functions.clock import TEN_MINUTES
 from tagtide.functions.text import tags
 from tagtide.operators.messages import arrival_period, tag_uses
 from tagtide.operators.sketches import FrequentTags
@@ -64,7 +64,7 @@ class PaneCountsStore(WatermarkJob):
 
     @cached_property
     def panes(self) -> DatedTable:
-        return DatedTable(self.folder / "panes", PANE_SCHEMA, "pane_date")
+        return DatedTable(self.folder / "panes", PANE_SCHEMA, "pane_start")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         timed = stream.withWatermark("received_at", "0 seconds")
@@ -76,10 +76,10 @@ class PaneCountsStore(WatermarkJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         panes = batch.select(F.col("window.start").alias("pane_start"), "lang", "tag", F.col("count").alias("n"))
-        self.panes.write(panes.withColumn("pane_date", utc_date("pane_start")), batch_id)
+        self.panes.write(panes, batch_id)
 
     def result(self) -> DataFrame:
-        return self.panes.read().drop("pane_date")
+        return self.panes.read().drop("date")
 
 
 class RunningTagTotals(StreamJob):

@@ -5,10 +5,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import utc_date
 from tagtide.functions.text import tags
 from tagtide.settings import DEFAULTS, BoardSettings
-from tagtide.sinks.batches import BatchTable, DatedTable
+from tagtide.sinks.batches import BatchTable, DatedTable, write_all
 from tagtide.sinks.state import StateTable
 from tagtide.sources.feed import decode_lines
 from tagtide.sources.tables import SCHEMAS
@@ -38,7 +37,7 @@ class FeedIngest(StreamJob):
 
     @cached_property
     def messages(self) -> DatedTable:
-        return DatedTable(self.folder / "messages", MESSAGE_SCHEMA, "arrival_date")
+        return DatedTable(self.folder / "messages", MESSAGE_SCHEMA, "received_at")
 
     @cached_property
     def notices(self) -> BatchTable:
@@ -58,12 +57,14 @@ class FeedIngest(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         kind = F.col("kind")
         with shared(batch):
-            dated = batch.withColumn("arrival_date", utc_date("received_at"))
+            self.messages.write(batch.where(kind == "message"), batch_id)
             per_kind = batch.groupBy(kind).agg(F.count("*").alias("lines"), F.max("received_at").alias("until"))
-            self.messages.write(dated.where(kind == "message"), batch_id)
-            self.notices.write(batch.where(kind.isin("delete", "limit", "blank")), batch_id)
-            self.quarantine.write(batch.where(kind == "invalid"), batch_id)
-            self.line_counts.write(per_kind, batch_id)
+            others = {
+                self.notices: batch.where(kind.isin("delete", "limit", "blank")),
+                self.quarantine: batch.where(kind == "invalid"),
+                self.line_counts: per_kind,
+            }
+            write_all(others, batch_id)
 
     def result(self) -> DataFrame:
         lines = self.messages.read().withColumn("kind", F.lit("message"))

@@ -39,6 +39,7 @@ class StreamJob(ABC):
         self.folder = job_folder(spark, output_dir, self.name).create()
         self.checkpoint = self.folder / "checkpoint"
         self._finished = self.folder / "_finished"
+        self._claim_folder()
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -92,6 +93,15 @@ class StreamJob(ABC):
         self.finish()
         return self.result()
 
+    def _claim_folder(self) -> None:
+        """Refuse the state of another job, window or prefix, which would silently spoil the counts."""
+        settings = self.settings
+        own = f"{self.name}-{settings.window_s}s-by-{settings.slide_s}s-prefix-{settings.prefix.encode().hex()}"
+        others = set(self.folder.partition_values("_job")) - {own}
+        if others:
+            raise ValueError(f"{self.folder.path} belongs to {others.pop()}, which cannot continue as {own}")
+        (self.folder / f"_job={own}").create()
+
     def _process_unless_finished(self, batch: DataFrame, batch_id: int) -> None:
         if self._finished.exists():
             raise RuntimeError(f"the job in {self.folder.path} was finished; new input needs a new output folder")

@@ -10,7 +10,7 @@ from tagtide.operators.boards import in_both_scopes
 from tagtide.operators.pages import console_lines, console_text, global_messages, lang_messages
 from tagtide.operators.windows import WindowRange
 from tagtide.settings import DEFAULTS, BoardSettings
-from tagtide.sinks.batches import BatchTable
+from tagtide.sinks.batches import BatchTable, write_all
 from tagtide.sources.relay import GLOBAL_EVENT, LANG_EVENT
 from tagtide.streaming.sliding import SlidingJob
 
@@ -50,12 +50,14 @@ class TrendingBoardsApp(SlidingJob):
         self.boards.write(self.window_boards(in_both_scopes(panes), ["scope", "lang"], windows), batch_id)
         boards = self.boards.read_batch(batch_id)
         overall, by_lang = boards.where(F.col("scope") == "global"), boards.where(F.col("scope") == "lang")
-        text = console_text(console_lines(by_lang))
-        self.global_messages.write(global_messages(overall, windows), batch_id)
-        self.lang_messages.write(lang_messages(by_lang, windows), batch_id)
-        self.console.write(text, batch_id)
+        outputs = {
+            self.global_messages: global_messages(overall, windows),
+            self.lang_messages: lang_messages(by_lang, windows),
+            self.console: console_text(console_lines(by_lang)),
+        }
+        write_all(outputs, batch_id)
         if self.echo:
-            for row in text.toLocalIterator():
+            for row in self.console.read_batch(batch_id).toLocalIterator():
                 self.echo(row.value)
 
     def result(self) -> DataFrame:

@@ -5,10 +5,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import MINUTE
 from tagtide.operators.idle import apply_idle_rule
 from tagtide.operators.ranking import last_row
-from tagtide.sinks.batches import BatchTable
+from tagtide.operators.timeline import in_slices
+from tagtide.sinks.batches import BatchTable, write_all
 from tagtide.sinks.state import StateTable
 from tagtide.sources.relay import GLOBAL_EVENT, ROW_ORDER, is_board_event, is_empty_global_board, is_readable
 from tagtide.sources.tables import SCHEMAS
@@ -22,7 +22,7 @@ class RelayForwarding(StreamJob):
 
     ``forwarded`` gets the messages that viewers receive, unchanged; ``stops`` the stop signals; ``quarantine`` the
     payloads that are no JSON array; ``decisions`` what was done with each readable message. Each relay's counter is
-    kept in ``counters`` for the next batch.
+    kept in ``counters`` for the next batch; a row that comes in a later batch than its successors is applied then.
     """
 
     name = "relay_forwarding"
@@ -46,8 +46,11 @@ class RelayForwarding(StreamJob):
 
     @cached_property
     def counters(self) -> StateTable:
-        schema = f"{POSITION_SCHEMA}, blanks int"
-        return StateTable(self.folder / "counters", schema, lambda rows: last_row(rows, ["relay_id"], ROW_ORDER))
+        return StateTable(
+            self.folder / "counters",
+            f"{POSITION_SCHEMA}, batch_id bigint, blanks int",
+            lambda rows: last_row(rows, ["relay_id"], ["batch_id", *ROW_ORDER]),
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_board_event()).withColumn("readable", is_readable())
@@ -58,10 +61,13 @@ class RelayForwarding(StreamJob):
             self.decisions.write(self._decide(readable, batch_id), batch_id)
             decisions = self.decisions.read_batch(batch_id)
             stops = decisions.where(F.col("action") == "stop")
-            self.forwarded.write(readable.join(stops, "log_id", "left_anti"), batch_id)
-            self.stops.write(stops, batch_id)
-            self.quarantine.write(batch.where(~F.col("readable")), batch_id)
-            self.counters.upsert(decisions, batch_id)
+            outputs = {
+                self.forwarded: readable.join(stops, "log_id", "left_anti"),
+                self.stops: stops,
+                self.quarantine: batch.where("NOT readable"),
+            }
+            write_all(outputs, batch_id)
+            self.counters.upsert(decisions.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def result(self) -> DataFrame:
         return self.decisions.read().drop("received_at")
@@ -70,7 +76,7 @@ class RelayForwarding(StreamJob):
         empty = F.when(F.col("event") == GLOBAL_EVENT, is_empty_global_board()).alias("empty")
         rows = messages.select("relay_id", *ROW_ORDER, "event", empty)
         counters = self.counters.read(before=batch_id).select("relay_id", "blanks")
-        ruled = apply_idle_rule(rows, ["relay_id"], ROW_ORDER, MINUTE, counters)
+        ruled = apply_idle_rule(in_slices(rows, ["relay_id"], ROW_ORDER), ["relay_id"], ROW_ORDER, counters)
         return ruled.withColumn("action", F.when(F.col("stop"), "stop").otherwise("forward"))
 
 

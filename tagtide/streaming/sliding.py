@@ -10,6 +10,7 @@ import logging
 import math
 from abc import abstractmethod
 from collections.abc import Sequence
+from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -81,13 +82,9 @@ class SlidingJob(StreamJob):
 
     @cached_property
     def _panes(self) -> StateTable:
-        shape = f"{self.settings.window_s}s-by-{self.settings.slide_s}s"
-        others = set(self.folder.partition_values("panes")) - {shape}
-        if others:
-            raise ValueError(f"{self.folder.path} holds windows of {others.pop()}, which cannot continue as {shape}")
         needed_s = self.settings.window_s + self.settings.slide_s + self.lateness_s
         schema = self.keyed_schema("pane_start", "tag string, n bigint")
-        return StateTable(self.folder / f"panes={shape}", schema, expire=keep_last(needed_s, "pane_start"))
+        return StateTable(self.folder / "recent_panes", schema, expire=keep_last(needed_s, "pane_start"))
 
     def _count_panes(self, batch: DataFrame) -> DataFrame:
         """Messages without tags are counted under a null tag, because they move the clock too."""
@@ -111,6 +108,8 @@ class SlidingJob(StreamJob):
         if windows:
             inside = (F.col("pane_start") >= windows.start()) & (F.col("pane_start") < windows.last_end())
             self.publish(self._panes.read().where(inside & F.col("tag").isNotNull()), windows, batch_id)
+            last_end = datetime.fromtimestamp(last * self.settings.slide_s, timezone.utc)
+            logger.info("%s published %d windows, up to %s", self.name, len(windows), last_end)
 
 
 class BoardJob(SlidingJob):

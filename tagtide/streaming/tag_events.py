@@ -7,39 +7,65 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.clock import MINUTE, TEN_MINUTES, shifted
 from tagtide.functions.text import tags
-from tagtide.operators.messages import arrival_minute, tag_uses
+from tagtide.operators.messages import arrival_minute, first_arrival, tag_uses
+from tagtide.operators.ranking import first_row
 from tagtide.settings import DEFAULTS, BoardSettings
 from tagtide.sinks.batches import BatchTable
 from tagtide.sinks.state import StateTable, keep_last
-from tagtide.streaming.job import WatermarkJob
+from tagtide.streaming.job import WatermarkJob, shared
 from tagtide.streaming.sightings import RemembersKeys, sightings
 
 FIRST_USE_SCHEMA = "tag string, first_seen timestamp, message_id bigint, author_id bigint, lang string"
 EPISODE_SCHEMA = "tag string, started_at timestamp, last_at timestamp, n bigint"
-RECENT_MESSAGE_SCHEMA = "message_id bigint, received_at timestamp, repost_of bigint, tags array<string>"
+RECENT_SCHEMA = "message_id bigint, received_at timestamp, repost_of bigint, tags array<string>, batch_id bigint"
 CREDIT_SCHEMA = "minute_start timestamp, tag string, credited_n bigint, lost_n bigint"
 
 
 class FirstTagUses(RemembersKeys):
-    """Writes each tag to ``first_uses`` the first time it is ever seen. Seen tags survive restarts."""
+    """Writes each tag to ``first_uses`` the first time it is ever seen. Seen tags survive restarts.
+
+    A use at the stream's very latest instant waits for the clock to move on, because the next batch may bring a message
+    of the same instant with a smaller id.
+    """
 
     name = "first_tag_use_stream"
+    follows_clock = True
+
+    _order = ("first_seen", "message_id")
 
     @cached_property
     def first_uses(self) -> BatchTable:
         return BatchTable(self.folder / "first_uses", FIRST_USE_SCHEMA)
 
+    @cached_property
+    def _candidates(self) -> StateTable:
+        schema = f"{FIRST_USE_SCHEMA}, is_settled boolean"
+        return StateTable(self.folder / "candidates", schema, expire=keep_last(0, "first_seen"))
+
     def transform(self, stream: DataFrame) -> DataFrame:
-        first_seen = F.col("received_at").alias("first_seen")
-        uses = tag_uses(stream, first_seen, "message_id", "author_id", "lang", prefix=self.settings.prefix)
-        return sightings(uses, "tag", ["first_seen", "message_id"]).where("is_new")
+        # Messages without tags stay, under a null tag, because they move the clock too.
+        tag = F.explode_outer(tags("text", self.settings.prefix)).alias("tag")
+        uses = stream.select(F.col("received_at").alias("first_seen"), "message_id", "author_id", "lang", tag)
+        return sightings(uses, "tag", self._order)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.first_uses.write(batch, batch_id)
+        waiting = self._waiting(before=batch_id)
+        with shared(batch):
+            rivals = batch.where("is_new AND tag IS NOT NULL").union(batch.join(waiting, "tag", "left_semi"))
+            firsts = first_row(rivals.select(waiting.columns).union(waiting), ["tag"], self._order)
+            is_settled = (F.col("first_seen") < batch.agg(F.max("last_seen")).scalar()).eqNullSafe(True)
+            self._candidates.upsert(firsts.withColumn("is_settled", is_settled), batch_id)
+        self.first_uses.write(self._candidates.changes(batch_id).where("is_settled"), batch_id)
+
+    def flush(self, batch_id: int) -> None:
+        self.first_uses.write(self._waiting(before=self._candidates.next_batch_id()), batch_id)
 
     def result(self) -> DataFrame:
         return self.first_uses.read()
 
+    def _waiting(self, before: int) -> DataFrame:
+        return self._candidates.changes(before - 1).where("NOT is_settled").drop("is_settled")
+
 
 class TagSessions(WatermarkJob):
     """Writes a tag's episode to ``episodes`` once more than ``silence_s`` seconds have passed without the tag."""
@@ -90,24 +116,28 @@ class RepostTagCredit(RemembersKeys):
 
     @cached_property
     def _recent(self) -> StateTable:
-        return StateTable(self.folder / "recent", RECENT_MESSAGE_SCHEMA, expire=keep_last(self.reach_s, "received_at"))
+        return StateTable(self.folder / "recent", RECENT_SCHEMA, expire=keep_last(self.reach_s, "received_at"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         own_tags = tags("text", self.settings.prefix).alias("tags")
-        seen = sightings(stream.select("message_id", "received_at", "repost_of", own_tags), "message_id", ["received_at"])
+        deliveries = stream.select("message_id", "received_at", "repost_of", own_tags)
+        seen = sightings(deliveries, "message_id", ["received_at"])
         return seen.where(F.col("is_new") & (F.col("repost_of").isNotNull() | (F.size("tags") > 0)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._recent.upsert(batch, batch_id)
-        reposts = self._recent.changes(batch_id).where(F.col("repost_of") != F.col("message_id"))
-        originals = self._recent.read().selectExpr(
-            "message_id AS repost_of", "received_at AS original_at", "tags AS original_tags"
+        self._recent.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        recent, batch_start = self._recent.read(), first_arrival(self._recent.changes(batch_id))
+        # Reposts of the batch's first instant may have come a batch before their originals, so they are tried again.
+        reposts = recent.where((F.col("repost_of") != F.col("message_id")) & (F.col("received_at") >= batch_start))
+        originals = recent.selectExpr(
+            "message_id AS repost_of", "received_at AS original_at", "tags AS original_tags", "batch_id AS original_in"
         )
+        is_new_match = F.greatest("batch_id", "original_in") == batch_id
         in_reach = F.col("received_at").between(F.col("original_at"), shifted("original_at", self.reach_s))
         is_kept = F.array_contains("tags", F.col("tag")).eqNullSafe(True)
         credits = (
             reposts.join(originals, "repost_of")
-            .where(in_reach)
+            .where(is_new_match & in_reach)
             .withColumn("tag", F.explode("original_tags"))
             .groupBy(arrival_minute(), "tag")
             .agg(F.count("*").alias("credited_n"), F.count_if(~is_kept).alias("lost_n"))

@@ -13,6 +13,7 @@ TAGS = [f"#t{number}" for number in range(24)] + [
 WORDS = ["alpha", "Beta", "x#a", "＃wide", "@ann", "@bob", "$X.Y", "https://lnk.invalid/1", "日本語", "a\u3000#b"]
 SEPARATORS = [" ", " ", " ", "  ", "\t", "\n", "\r\n", "\x0b", "\x0c"]
 LANGS = ["en", "en", "en", "ja", "ja", "de", "pt", "und", "EN", "en ", "", "glob", "null", None]
+LISTED_LANGS = ["en", "ja", "de", "pt", "xx"]
 ODD_DATES = [None, datetime(1970, 1, 1, tzinfo=timezone.utc), datetime(1969, 12, 31, 23, 59, 54, 5, timezone.utc)]
 # Bursts of traffic as (first second, length, rows). One crosses midnight, and silences lie between them.
 BURSTS = [(-4300, 40, 60), (-3000, 700, 150), (-700, 90, 120), (-70, 150, 350), (200, 20, 30), (530, 400, 120)]
@@ -25,7 +26,7 @@ def awkward_tables():
         "feed_lines": _feed_lines(chance),
         "relay_log": _relay_log(chance),
         "shard_boards": _shard_boards(chance),
-        "languages": [{"code": code, "status": "beta", "name": code.title()} for code in ("en", "ja", "de", "pt", "xx")],
+        "languages": [{"code": code, "status": "beta", "name": code.title()} for code in LISTED_LANGS],
         "blocked_langs": [{"code": code} for code in ("pt", "pt", "JA", "und", "qq")],
         "board_specs": _board_specs(),
     }
@@ -70,6 +71,8 @@ def _messages(chance):
     deliveries += [message(2100 + step, 100, f"#c{step // 2:02} #c{step // 2 + 1:02}", "it") for step in range(40)]
     deliveries += [message(2200 + step, 300, None, reply_to=2199 + step) for step in range(70)]
     deliveries.append(message(2300, 20, "word " * 5000 + "#far"))
+    deliveries += [message(2400, 0, "#tied"), message(2401, 0, "#tied", repost_of=2400), message(2402, 0, "#tied")]
+    deliveries.append(message(2500, 1700, "#last"))
     chance.shuffle(deliveries)
     return deliveries
 

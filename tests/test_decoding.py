@@ -43,11 +43,11 @@ def test_each_line_gets_the_first_kind_that_fits(spark, data_folder):
 
 
 def test_an_unreadable_member_is_null_and_spoils_nothing_else(spark, data_folder):
-    whole = '{"user":{"id":2},"lang":"fr","text":"caf\\u00e9 \\ud83d\\ude00","created_at":"2025-03-01T00:00:05Z","id":1}'
+    whole = '{"user":{"id":2},"lang":"fr","text":"\\u00e9 \\ud83d\\ude00","created_at":"2025-03-01T00:00:05Z","id":1}'
     damaged = '{"id":1,"text":"x","lang":3,"user":[2],"created_at":"2025-02-30T00:00:00Z"}'
     decoded = decode(spark, data_folder, [whole, damaged])
     members = ("text", "lang", "author_id", "created_at")
-    assert [decoded[whole][name] for name in members] == ["café \U0001f600", "fr", 2, at(5)]
+    assert [decoded[whole][name] for name in members] == ["é \U0001f600", "fr", 2, at(5)]
     assert [decoded[damaged][name] for name in members] == ["x", None, None, None]
 
 

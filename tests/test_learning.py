@@ -1,4 +1,4 @@
-"""The models, judged on rows that they have not seen and on patterns planted in made-up messages."""
+"""The models, measured on rows that they have not seen and on patterns planted in made-up messages."""
 
 import random
 from collections import Counter, defaultdict
@@ -16,7 +16,19 @@ from tagtide.learning.similarity import similar_tags
 from tagtide.learning.suggestions import tag_suggestion
 from tagtide.operators.neighbours import nearest_neighbours
 from tagtide.sinks.scratch import store
-from tests.tables import bag, earliest, frame_of, message, period_of, read_records, records, rows, tags_of, top, words_of
+from tests.tables import (
+    bag,
+    earliest,
+    frame_of,
+    message,
+    period_of,
+    read_records,
+    records,
+    rows,
+    tags_of,
+    top,
+    words_of,
+)
 
 MINUTE = timedelta(minutes=1)
 
@@ -25,8 +37,8 @@ def cut_of(deliveries):
     return period_of(max(row["received_at"] for row in deliveries), 60) - 60 * MINUTE
 
 
-def judged_minutes(deliveries):
-    """``(minute, tag, n, on_board, on_next, next_n)`` for the minutes on which predictions are judged."""
+def held_out_minutes(deliveries):
+    """``(minute, tag, n, on_board, on_next, next_n)`` for the minutes that are held out."""
     counts = defaultdict(Counter)
     for row in deliveries:
         counts[period_of(row["received_at"], 60)].update(tags_of(row["text"]))
@@ -68,7 +80,7 @@ def test_board_entry_prediction(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     result = records(board_entry_prediction(spark, data_dir))
     assert bag(*[tuple(row.values())[:5] for row in result]) == bag(
-        *[row[:5] for row in judged_minutes(read_records(data_dir))]
+        *[row[:5] for row in held_out_minutes(read_records(data_dir))]
     )
     assert all(0 <= row["probability"] <= 1 for row in result)
     if tables == "sample_dir":
@@ -82,7 +94,7 @@ def test_count_forecast(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     result = records(tag_count_forecast(spark, data_dir))
     assert bag(*[tuple(row.values())[:4] for row in result]) == bag(
-        *[(*row[:3], row[5]) for row in judged_minutes(read_records(data_dir)) if row[3]]
+        *[(*row[:3], row[5]) for row in held_out_minutes(read_records(data_dir)) if row[3]]
     )
     assert all(0 <= row["forecast"] < float("inf") for row in result)
     if tables == "sample_dir":
@@ -149,7 +161,8 @@ def test_clusters_fit_the_shapes(spark, request, tables, tmp_path):
             counts[tag][min(11, (row["received_at"] - first) * 12 // (last - first))] += 1
 
     result = sorted(rows(trend_shape_clusters(spark, data_dir, str(tmp_path))).elements())
-    assert [row[:3] for row in result] == sorted((tag, n.sum(), n.argmax()) for tag, n in counts.items() if n.sum() >= 10)
+    expected = sorted((tag, n.sum(), n.argmax()) for tag, n in counts.items() if n.sum() >= 10)
+    assert [row[:3] for row in result] == expected
     shapes, clusters = np.array([counts[row[0]] / row[1] for row in result]), np.array([row[3] for row in result])
     means = {row["cluster"]: row["mean_shape"] for row in records(spark.read.parquet(str(tmp_path / "clusters")))}
     for cluster in set(clusters):
@@ -186,7 +199,8 @@ def test_hashed_neighbours_are_mostly_the_true_ones_and_a_crowd_loses_nobody(spa
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     items = [(str(number), vector) for number, vector in enumerate(matrix.tolist())]
     vectors = store(frame_of(spark, "item string, vector array<float>", items))
-    found = [(int(item), int(other), cosine) for item, _, other, cosine in rows(nearest_neighbours(vectors, 3, 12, 256))]
+    result = rows(nearest_neighbours(vectors, 3, block_size=256))
+    found = [(int(item), int(other), cosine) for item, _, other, cosine in result]
 
     cosines = matrix @ matrix.T - 2 * np.eye(len(matrix))
     third_best = np.sort(cosines, axis=1)[:, -3]

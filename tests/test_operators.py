@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide import BoardSettings
+from tagtide.functions.clock import tick
+from tagtide.operators import timeline
 from tagtide.operators.boards import merge_boards
 from tagtide.operators.idle import apply_idle_rule
 from tagtide.operators.ranking import rank_tags
-from tagtide.operators.timeline import along_timeline, every_second, nearby_sums
+from tagtide.operators.timeline import along_timeline, every_second, in_slices, nearby_sums
 from tagtide.operators.windows import sliding_counts, sliding_distinct
 from tests.tables import at, bag, frame_of, rows, top
 
@@ -55,9 +57,9 @@ def test_merging_the_boards_of_disjoint_shards_gives_the_board_of_the_whole(spar
 
 
 def test_the_idle_rule_counts_empty_boards_in_total(spark):
-    boards = [(at(5 * number), size == 0) for number, size in enumerate([0, 0, 5, 0, 0, 7, 0])]
-    ruled = apply_idle_rule(frame_of(spark, "time timestamp, empty boolean", boards), [], ["time"], 10)
-    stops, blanks = zip(*[row[2:] for row in sorted(rows(ruled))])
+    boards = [(number // 2, number, size == 0) for number, size in enumerate([0, 0, 5, 0, 0, 7, 0])]
+    ruled = apply_idle_rule(frame_of(spark, "slice int, number int, empty boolean", boards), [], ["number"])
+    stops, blanks = zip(*[row[3:] for row in sorted(rows(ruled))])
     assert stops == (False, False, False, False, False, True, False)
     assert blanks == (1, 2, 2, 3, 4, 0, 1)
 
@@ -72,16 +74,24 @@ def test_the_idle_rule_does_not_depend_on_its_slices(spark, slice_s):
         expected.append((key, at(second + second // 300 * 100_000), empty, stop, counters[key]))
     log = frame_of(spark, "key string, time timestamp, empty boolean", [row[:3] for row in expected])
     carried = frame_of(spark, "key string, blanks int", [("a", 4), ("gone", 2)])
-    assert rows(apply_idle_rule(log, ["key"], ["time"], slice_s, carried)) == bag(*expected)
+    ruled = apply_idle_rule(log.withColumn("slice", tick("time", slice_s)), ["key"], ["time"], carried)
+    assert rows(ruled.drop("slice")) == bag(*expected)
+
+
+def test_a_crowded_instant_is_cut_into_bounded_slices(spark):
+    crowd = spark.range(3 * timeline.SLICE_ROWS).selectExpr("1 AS key", "timestamp_seconds(0) AS time", "-id AS id")
+    slices = in_slices(crowd, ["key"], ["time", "id"]).groupBy("slice").agg(F.min("id"), F.max("id"), F.count("*"))
+    _, firsts, lasts, sizes = zip(*sorted(rows(slices)))
+    assert sum(sizes) == 3 * timeline.SLICE_ROWS and max(sizes) <= timeline.SLICE_ROWS
+    assert all(last < first for last, first in zip(lasts, firsts[1:]))
 
 
 def test_a_timeline_carries_totals_and_neighbours_across_slices(spark):
     seconds = sorted(random.Random(1).sample(range(2000), 150))
     frame = frame_of(spark, "key string, time timestamp, value long", [(None, at(value), value) for value in seconds])
     value = F.col("value")
-    walked = along_timeline(
-        frame, ["key"], ["time"], 30, totals={"sum": value}, previous={"before": value}, following={"after": value}
-    )
+    wanted = {"totals": {"sum": value}, "previous": {"before": value}, "following": {"after": value}}
+    walked = along_timeline(frame, ["key"], ["time"], tick("time", 30), **wanted)
     expected = zip(seconds, accumulate(seconds), [None, *seconds], [*seconds[1:], None])
     assert rows(walked.select("value", "sum", "before", "after")) == bag(*expected)
 

@@ -52,9 +52,11 @@ def _check(args: argparse.Namespace, settings: BoardSettings) -> None:
     """Refuse the options that the query would ignore."""
     if settings != DEFAULTS and "settings" not in inspect.signature(catalog.queries()[args.name]).parameters:
         raise ValueError(f"{args.name} takes no board settings")
-    if args.command == "stream" and args.heartbeat is not None:
-        if args.once or not catalog.stream_jobs()[args.name].follows_clock:
-            raise ValueError("--heartbeat is for running jobs that wait for the clock to close their windows")
+    if args.command == "stream" and (args.heartbeat, args.lateness_s) != (None, None):
+        if not catalog.stream_jobs()[args.name].follows_clock:
+            raise ValueError(f"{args.name} never waits for the clock, so it takes no --heartbeat or --lateness-s")
+        if args.heartbeat is not None and (args.once or args.files_per_batch):
+            raise ValueError("--heartbeat follows the wall clock, so it does not go with --once or --files-per-batch")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace, settings: BoardSettings) -> None:
@@ -74,6 +76,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace, settings: BoardSettin
     job = catalog.stream_jobs()[args.name](spark, args.data, args.output, settings)
     if isinstance(job, TrendingBoardsApp) and not args.quiet:
         job.echo = print
+    if args.lateness_s is not None:
+        job.lateness_s = args.lateness_s
     stream = stream_table(spark, args.data, job.source, args.format, args.files_per_batch)
     if args.heartbeat is not None:
         stream = with_heartbeat(stream, args.heartbeat)
@@ -139,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument(
         "--heartbeat", type=int, metavar="GRACE_S", help="keep publishing in a silence, this far behind the wall clock"
     )
+    stream.add_argument("--lateness-s", type=int, help="wait this long for rows that come out of order")
     ending = stream.add_mutually_exclusive_group()
     ending.add_argument("--once", action="store_true", help="stop after the input that is there now")
     ending.add_argument("--duration", type=float, default=float("inf"), metavar="SECONDS", help="stop after this time")

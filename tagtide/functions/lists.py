@@ -17,10 +17,10 @@ def padded(entries: Column, k: int) -> Column:
     return F.inline(F.transform(F.sequence(F.lit(1), F.lit(k)), lambda rank: _row(rank, F.get(entries, rank - 1))))
 
 
-def total(entries: Column) -> Column:
-    """The sum of the known counts; 0 for an empty or missing list."""
+def total(counts: Column) -> Column:
+    """The sum of a list's known counts; 0 for an empty or missing list."""
     zero = F.lit(0).cast("bigint")
-    return F.coalesce(F.aggregate(entries["n"], zero, lambda so_far, n: so_far + F.coalesce(n, zero)), zero)
+    return F.coalesce(F.aggregate(counts, zero, lambda so_far, n: so_far + F.coalesce(n, zero)), zero)
 
 
 def axis_max(entries: Column) -> Column:
@@ -34,8 +34,8 @@ def wire_entries(entries: Column) -> Column:
 
 
 def json_array(elements: Column) -> Column:
-    """Compact JSON for an array; a missing one is ``[]``. Null members are left out."""
-    return F.coalesce(F.to_json(elements, {"ignoreNullFields": "true"}), F.lit("[]"))
+    """Compact JSON for an array. Null members are left out."""
+    return F.to_json(elements, {"ignoreNullFields": "true"})
 
 
 def console_header(lang: Column) -> Column:

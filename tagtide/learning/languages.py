@@ -1,21 +1,36 @@
-"""Telling a message's language from its text."""
+"""Telling a message's language from its text, by naive Bayes over hashed runs of characters.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+The runs are hashed with numpy a batch at a time; a string per run, as ``HashingTF`` needs, is many times slower.
+"""
+
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.text import is_blank, words
+from tagtide.functions.text import is_blank
 from tagtide.learning.holdout import Holdout
 from tagtide.operators.messages import first_deliveries
 from tagtide.sinks.scratch import store
-from tagtide.sources.tables import read_messages, read_table, use_all_cores
+from tagtide.sources.tables import read_messages, read_table
+
+# The helpers below travel with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+RUN_LENGTHS = (1, 3, 5)
 # The model has this many weights per listed language, whatever the size of the vocabulary.
-FEATURE_BUCKETS = 1 << 16
+BUCKET_BITS = 16
 SMOOTHING = 0.01
 
+_BUCKETS = 1 << BUCKET_BITS
+# The multiplier of Fibonacci hashing: 2 ** 64 divided by the golden ratio.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted language for every message with text that was not used for training. Each message counts once.
@@ -32,28 +47,71 @@ def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     texts = first_deliveries(messages, "lang", "text").where(~is_blank("text"))
     texts = store(texts.join(listed, "lang", "left").select("message_id", role.alias("role"), "lang", "text"))
-    examples = use_all_cores(texts).withColumn("clues", language_clues("text"))
-
-    training, others = examples.where(F.col("role") == "training"), examples.where(F.col("role") != "training")
-    if texts.where(F.col("role") == "training").isEmpty():
-        predicted = others.withColumn("predicted_lang", F.lit(None).cast("string"))
-    else:
-        predicted = fit_language_model(training).transform(others)
-    return predicted.select("message_id", "role", "lang", "predicted_lang")
-
-
-def language_clues(text: Column | str) -> Column:
-    """The characters, runs of three characters and words of a whole text, without its links and mentions."""
-    own = F.lower(F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), r"\s(?:@|https?://)\S*|[\s#]", " "))
-    return F.concat(F.split(own, ""), F.regexp_extract_all(own, F.lit("(?=(...))."), 1), words(own))
-
-
-def fit_language_model(examples: DataFrame) -> PipelineModel:
-    """Naive Bayes from ``clues`` to ``lang``. The model adds ``predicted_lang`` to rows with ``clues``."""
-    labels = StringIndexer(inputCol="lang", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-    stages = [
-        HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURE_BUCKETS, binary=True),
-        NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_lang", labels=labels.labels),
-    ]
-    return Pipeline(stages=stages).fit(labels.transform(examples))
+    model = LanguageModel.fit(texts.where(F.col("role") == "training"))
+    return model.transform(texts.where(F.col("role") != "training")).drop("text")
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """``weights`` has one row per language with the log-probability of each bucket."""
+
+    langs: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def fit(cls, examples: DataFrame) -> "LanguageModel":
+        """Learn from ``lang, text`` rows. Spark adds the counts up; only the model's own cells are collected."""
+        texts = examples.select("lang", _own_words("text"))
+        partial = texts.mapInPandas(_count_runs, "lang string, bucket int, n bigint")
+        cells = partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+        rows, langs = pd.factorize(cells["lang"], sort=True)
+        counts = np.full((len(langs), _BUCKETS), SMOOTHING)
+        counts[rows, cells["bucket"]] += cells["n"]
+        return cls(langs.to_numpy(), np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32))
+
+    def transform(self, messages: DataFrame) -> DataFrame:
+        """Add ``predicted_lang`` from each whole ``text``; null if the model has seen no examples."""
+        if not len(self.langs):
+            return messages.withColumn("predicted_lang", F.lit(None).cast("string"))
+        langs, weights = self.langs, messages.sparkSession.sparkContext.broadcast(self.weights)
+
+        @F.pandas_udf("string")
+        def likeliest(texts: pd.Series) -> pd.Series:
+            owners, buckets = _hashed_runs(texts)
+            scores = [np.bincount(owners, row[buckets], len(texts)) for row in weights.value]
+            return pd.Series(langs[np.argmax(scores, axis=0)])
+
+        return messages.withColumn("predicted_lang", likeliest(_own_words("text")))
+
+
+def _own_words(text: str) -> Column:
+    """A text's words in lower case between single spaces, without links, mentions and tag signs."""
+    padded = F.concat_ws("", F.lit(" "), text, F.lit(" "))
+    own = F.regexp_replace(padded, r"\s(?:@|https?://)\S*", "")
+    return F.lower(F.regexp_replace(own, r"[\s#]+", " ")).alias("text")
+
+
+def _hashed_runs(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """For every run of characters in a batch: the position of its text and its bucket."""
+    characters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    text_of = np.repeat(np.arange(len(texts)), texts.str.len())
+    hashes, owners, buckets = np.zeros(len(characters) + 1, np.uint64), [], []
+    for length in range(1, max(RUN_LENGTHS) + 1):
+        hashes = (hashes[:-1] + characters[length - 1 :]) * _MULTIPLIER
+        if length in RUN_LENGTHS:
+            starts_in = text_of[: len(hashes)]
+            is_whole = starts_in == text_of[length - 1 :]
+            owners.append(starts_in[is_whole])
+            buckets.append(hashes[is_whole] >> np.uint64(64 - BUCKET_BITS))
+    return np.concatenate(owners), np.concatenate(buckets).astype(np.intp)
+
+
+def _count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One task's ``lang, bucket, n``."""
+    totals = {}
+    for batch in batches:
+        for lang, texts in batch.groupby("lang")["text"]:
+            totals[lang] = totals.get(lang, 0) + np.bincount(_hashed_runs(texts)[1], minlength=_BUCKETS)
+    for lang, counts in totals.items():
+        used = np.flatnonzero(counts).astype(np.int32)
+        yield pd.DataFrame({"lang": lang, "bucket": used, "n": counts[used]})

@@ -4,9 +4,8 @@ Both models see a tag through its recent "levels": its share of all tag use over
 usual traffic. Unlike a plain count, a level does not collapse in an outage or leap with the backlog after it.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +39,8 @@ def board_entry_prediction(spark: SparkSession, data_dir: str, settings: BoardSe
     if training.isEmpty():
         predicted = held_out.withColumn("probability", F.col("on_board").cast("double"))
     else:
-        model = LogisticRegression(regParam=1e-5, tol=1e-4, probabilityCol="chances").fit(training)
-        chance = F.zeroifnull(F.get(vector_to_array("chances"), 1))
-        predicted = model.transform(held_out).withColumn("probability", chance)
+        logistic = GeneralizedLinearRegression(family="binomial", predictionCol="probability", regParam=1e-3, tol=0.01)
+        predicted = logistic.fit(training).transform(held_out)
     return predicted.select("minute_start", "tag", "n", "on_board", "on_next", "probability")
 
 

@@ -20,6 +20,7 @@ from tagtide.sources.tables import read_messages, use_all_cores
 SUGGESTIONS = 5
 # A cue's shares add up to less than 1, so this also means that no cue has more than 50 rules.
 MIN_SHARE = 0.02
+MIN_SUPPORT = 2
 # Shares are reckoned as if the cue had been in this many more messages, so that a rare cue is trusted less.
 PRIOR_MESSAGES = 3
 # Weights are whole millionths: their sums, and with them the ranking, do not depend on the order of addition.
@@ -44,11 +45,12 @@ def learn_rules(messages: DataFrame, prefix: str = "#") -> DataFrame:
     vote = F.ceil(_WHOLE / F.size("tags")).alias("vote")
     by_word = tag_contexts(voters, vote, prefix=prefix).withColumnRenamed("word", "cue")
     by_lang = voters.select(vote, F.explode("tags").alias("tag"), _language_cue().alias("cue"))
-    votes = by_word.unionByName(by_lang).groupBy("cue", "tag").agg(F.sum("vote").alias("votes"))
+    ballots = by_word.unionByName(by_lang)
+    votes = store(ballots.groupBy("cue", "tag").agg(F.sum("vote").alias("votes"), F.count("*").alias("support")))
 
     totals = votes.groupBy("cue").agg((F.sum("votes") + PRIOR_MESSAGES * _WHOLE).alias("total"))
     share = F.col("votes") / F.col("total")
-    rules = join_on(votes, totals, ["cue"]).where(share >= MIN_SHARE)
+    rules = join_on(votes.where(F.col("support") >= MIN_SUPPORT), totals, ["cue"]).where(share >= MIN_SHARE)
 
     held = voters.select(F.explode(F.array_distinct("tags")).alias("tag")).groupBy("tag").count()
     favourites = held.orderBy(F.desc("count"), "tag").limit(SUGGESTIONS).selectExpr("tag", "0L AS weight")

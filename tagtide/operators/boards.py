@@ -36,8 +36,12 @@ def in_both_scopes(uses: DataFrame) -> DataFrame:
 
 
 def as_lists(boards: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``keys`` and ``entries``: each board, already cut to its length, as one list in rank order."""
-    in_order = F.sort_array(F.collect_list(F.struct("rank", F.struct("tag", "n").alias("entry"))))
+    """``keys`` and ``entries``: each board, already cut to its length, as one list in rank order.
+
+    A row without a rank stands for a board that may be empty.
+    """
+    entry = F.struct("rank", F.struct("tag", "n").alias("entry"))
+    in_order = F.sort_array(F.collect_list(F.when(F.col("rank").isNotNull(), entry)))
     return boards.groupBy(*keys).agg(in_order["entry"].alias("entries"))
 
 

@@ -85,25 +85,32 @@ def chain_roots(parents: DataFrame) -> DataFrame:
     """``node, root, depth`` from a stored ``node, parent`` table. A root is a parent that has no row of its own.
 
     By pointer jumping: each pass multiplies the distance that a node has covered. Depths have no gaps, so once a pass
-    brings no node to its root, the others lead into cycles; they are left out.
+    brings no node to its root, the others lead into cycles; they are left out. Nodes without children, which are most
+    of any crowd, sit the passes out and take their parent's result in one last hop.
     """
-    known = moving = parents.selectExpr("node", "parent AS root", "1L AS depth", "false AS arrived")
+    everyone = parents.selectExpr("node", "parent AS root", "1L AS depth", "false AS arrived")
+    known = moving = store(everyone.join(parents.selectExpr("parent AS node").distinct(), "node", "left_semi"))
     settled, remaining = known.limit(0), None
     while True:
-        onward = known.toDF("root", "next_root", "further", "next_arrived")
         for _ in range(_HOPS_PER_PASS):
-            moving = join_on(moving, onward, ["root"], "left").select(
-                "node",
-                F.coalesce("next_root", "root").alias("root"),
-                (F.col("depth") + F.zeroifnull("further")).alias("depth"),
-                F.coalesce("next_arrived", F.lit(True)).alias("arrived"),
-            )
+            moving = _hop(moving, known)
         moved = store(moving)
         settled, moving = settled.unionByName(moved.where("arrived")), moved.where("NOT arrived")
+        known = settled.unionByName(moving)
         before, remaining = remaining, moving.count()
         if remaining in (0, before):
-            return settled.drop("arrived")
-        known = settled.unionByName(moving)
+            return _hop(everyone, known).where("arrived").drop("arrived")
+
+
+def _hop(moving: DataFrame, known: DataFrame) -> DataFrame:
+    """Take each node on to wherever the node that it has reached has got to."""
+    onward = known.toDF("root", "next_root", "further", "next_arrived")
+    return join_on(moving, onward, ["root"], "left").select(
+        "node",
+        F.coalesce("next_root", "root").alias("root"),
+        (F.col("depth") + F.zeroifnull("further")).alias("depth"),
+        F.coalesce("next_arrived", F.lit(True)).alias("arrived"),
+    )
 
 
 def _contract(links: DataFrame, choose: Callable[[DataFrame, int], DataFrame]) -> DataFrame:

@@ -42,23 +42,18 @@ def table_panels(languages: DataFrame, blocked: DataFrame) -> DataFrame:
 
 def global_messages(boards: DataFrame, windows: WindowRange) -> DataFrame:
     """``window_end, entries, payload``: the 'topTags' message of every window, ``[]`` where it has no board."""
-    entries = F.col("entries")
-    per_window = windows.ends(boards.sparkSession).join(as_lists(boards, ["window_end"]), "window_end", "left")
-    return per_window.select(
-        "window_end", _length(entries).alias("entries"), lists.json_array(lists.wire_entries(entries)).alias("payload")
-    )
+    payload = lists.json_array(lists.wire_entries(F.col("entries"))).alias("payload")
+    per_window = as_lists(_with_every_window(boards, windows), ["window_end"])
+    return per_window.select("window_end", F.size("entries").alias("entries"), payload)
 
 
 def lang_messages(boards: DataFrame, windows: WindowRange) -> DataFrame:
     """``window_end, langs, payload``: the 'topTagByLangs' message of every window, languages in UTF-8 order."""
-    element = F.struct("lang", lists.wire_entries(F.col("entries")).alias("topTags"))
-    per_lang = as_lists(boards.repartition("window_end"), ["window_end", "lang"])
-    filled = per_lang.groupBy("window_end").agg(F.sort_array(F.collect_list(element)).alias("elements"))
-    elements = F.col("elements")
-    per_window = windows.ends(boards.sparkSession).join(filled, "window_end", "left")
-    return per_window.select(
-        "window_end", _length(elements).alias("langs"), lists.json_array(elements).alias("payload")
-    )
+    element = F.when(F.size("entries") > 0, F.struct("lang", lists.wire_entries(F.col("entries")).alias("topTags")))
+    per_lang = as_lists(_with_every_window(boards, windows).repartition("window_end"), ["window_end", "lang"])
+    elements = F.sort_array(F.collect_list(element))
+    payload = lists.json_array(elements).alias("payload")
+    return per_lang.groupBy("window_end").agg(F.size(elements).alias("langs"), payload)
 
 
 def console_lines(boards: DataFrame) -> DataFrame:
@@ -76,5 +71,5 @@ def console_text(lines: DataFrame) -> DataFrame:
     return lines.sortWithinPartitions("window_end", "lang").select(F.concat_ws("\n", "header", "line").alias("value"))
 
 
-def _length(elements: Column) -> Column:
-    return F.coalesce(F.array_size(elements), F.lit(0))
+def _with_every_window(boards: DataFrame, windows: WindowRange) -> DataFrame:
+    return boards.unionByName(windows.ends(boards.sparkSession), allowMissingColumns=True)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import tick, tick_time
+from tagtide.operators.ranking import most_used
 from tagtide.settings import BoardSettings
 
 _WIDEST_BLOCK = 12
@@ -72,10 +73,19 @@ def window_ends(time: Column | str, window_s: Column | int, slide_s: Column | in
 
 
 def sliding_sums(
-    rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column], settings: BoardSettings, time: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, Column],
+    settings: BoardSettings,
+    time: str,
+    only: WindowRange | None = None,
 ) -> DataFrame:
-    """``window_end``, ``keys`` and the sum of each measure, wherever the first measure's sum is positive."""
-    return _windows_of(_block_sums(rows, keys, measures, settings, time), keys, list(measures), settings)
+    """``window_end``, ``keys`` and the sum of each measure, wherever the first measure's sum is positive.
+
+    With ``only``, just those windows are added up: a live stream's single new window costs one plain aggregation.
+    """
+    blocks = _Blocks(settings, only)
+    return blocks.windows(blocks.sums(rows, keys, measures, time), keys, list(measures))
 
 
 def sliding_counts(
@@ -89,58 +99,65 @@ def sliding_distinct(
     rows: DataFrame, keys: Sequence[str], member: str, name: str, settings: BoardSettings, time: str = "received_at"
 ) -> DataFrame:
     """``window_end``, ``keys``, the number of distinct ``member`` values as ``name``, and the number of rows ``n``."""
-    per_member = _block_sums(rows, [*keys, member], {"n": F.lit(1)}, settings, time)
-    slots = range(_block_width(settings))
+    blocks = _Blocks(settings)
+    per_member = blocks.sums(rows, [*keys, member], {"n": F.lit(1)}, time)
     per_key = per_member.groupBy("_block", *keys).agg(
-        _array_of([f"count_if(n[{slot}] > 0)" for slot in slots]).alias(name),
-        _array_of([f"sum(n[{slot}])" for slot in slots]).alias("n"),
+        _array_of([f"count_if(n[{slot}] > 0)" for slot in range(blocks.width)]).alias(name),
+        _array_of([f"sum(n[{slot}])" for slot in range(blocks.width)]).alias("n"),
     )
-    return _windows_of(per_key, keys, [name, "n"], settings)
+    return blocks.windows(per_key, keys, [name, "n"])
 
 
 def sliding_peaks(
     rows: DataFrame, keys: Sequence[str], settings: BoardSettings, time: str = "received_at"
 ) -> DataFrame:
     """``keys``, the most rows ``peak_n`` that any window holds, and the end ``peak_end`` of the first such window."""
-    blocks = _block_sums(rows, keys, {"n": F.lit(1)}, settings, time)
-    peak_end = _window_end(F.array_position("n", F.array_max("n")) - 1, settings)
-    best = F.min(F.struct((-F.array_max("n")).alias("minus_n"), peak_end.alias("end")))
-    return blocks.groupBy(*keys).agg((-best["minus_n"]).alias("peak_n"), best["end"].alias("peak_end"))
-
-
-def _block_width(settings: BoardSettings) -> int:
-    return min(settings.panes, _WIDEST_BLOCK)
-
-
-def _block_sums(
-    rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column], settings: BoardSettings, time: str
-) -> DataFrame:
-    """``_block``, ``keys`` and, for each measure, an array with its sum in each window ("slot") of the block."""
-    width, panes = _block_width(settings), settings.panes
-    values = [value.alias(name) for name, value in measures.items()]
-    in_blocks = (
-        rows.select(*keys, *values, tick(time, settings.slide_s).alias("_pane"))
-        .selectExpr("*", f"explode(sequence(floor((_pane + 1) / {width}), floor((_pane + {panes}) / {width}))) _block")
-        .selectExpr("*", f"_pane - _block * {width} AS _offset")
-    )
-    in_slot = [f"_offset >= {slot - panes} AND _offset < {slot}" for slot in range(width)]
-    sums = [_array_of([f"sum(if({held}, `{name}`, 0))" for held in in_slot]).alias(name) for name in measures]
-    return in_blocks.groupBy("_block", *keys).agg(*sums)
-
-
-def _windows_of(blocks: DataFrame, keys: Sequence[str], measures: Sequence[str], settings: BoardSettings) -> DataFrame:
-    leading, *others = measures
-    slots = blocks.select("_block", *keys, *others, F.posexplode(leading).alias("_slot", leading))
-    return slots.where(F.col(leading) > 0).select(
-        _window_end(F.col("_slot"), settings).alias("window_end"),
-        *keys,
-        leading,
-        *[F.get(name, F.col("_slot")).alias(name) for name in others],
+    blocks = _Blocks(settings)
+    peaks = blocks.sums(rows, keys, {"n": F.lit(1)}, time).withColumns(
+        {"n": F.array_max("n"), "end": blocks.window_end(F.array_position("n", F.array_max("n")) - 1)}
     )
-
-
-def _window_end(slot: Column, settings: BoardSettings) -> Column:
-    return tick_time(F.col("_block") * _block_width(settings) + slot, settings.slide_s)
+    best = most_used("end", "n")
+    return peaks.groupBy(*keys).agg(best["n"].alias("peak_n"), best["item"].alias("peak_end"))
+
+
+class _Blocks:
+    """Windows in blocks of ``width``, counted from the window ``origin``. A place in a block is a slot."""
+
+    def __init__(self, settings: BoardSettings, only: WindowRange | None = None) -> None:
+        self.settings, self.only = settings, only
+        self.origin = only.first if only else 0
+        self.width = min(settings.panes, _WIDEST_BLOCK, len(only) if only else _WIDEST_BLOCK)
+
+    def sums(self, rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column], time: str) -> DataFrame:
+        """``_block``, ``keys`` and, for each measure, an array with its sum in each slot."""
+        width, panes = self.width, self.settings.panes
+        pane = tick(time, self.settings.slide_s) - self.origin
+        placed = rows.select(*keys, *[value.alias(name) for name, value in measures.items()], pane.alias("_pane"))
+        first, last = "_pane + 1", f"_pane + {panes}"
+        if self.only is not None:
+            first, last = f"greatest({first}, 0)", f"least({last}, {len(self.only) - 1})"
+            placed = placed.where(f"{first} <= {last}")
+        own_blocks = f"explode(sequence(floor(({first}) / {width}), floor(({last}) / {width}))) AS _block"
+        in_blocks = placed.selectExpr("*", own_blocks).selectExpr("*", f"_pane - _block * {width} AS _offset")
+        in_slot = [f"_offset >= {slot - panes} AND _offset < {slot}" for slot in range(width)]
+        sums = [_array_of([f"sum(if({held}, `{name}`, 0))" for held in in_slot]).alias(name) for name in measures]
+        return in_blocks.groupBy("_block", *keys).agg(*sums)
+
+    def windows(self, sums: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+        """One row per slot in which the first measure is positive."""
+        leading, *others = measures
+        slots = sums.select("_block", *keys, *others, F.posexplode(leading).alias("_slot", leading))
+        windows = slots.where(F.col(leading) > 0).select(
+            self.window_end(F.col("_slot")).alias("window_end"),
+            *keys,
+            leading,
+            *[F.get(name, F.col("_slot")).alias(name) for name in others],
+        )
+        overhangs = self.only and len(self.only) % self.width
+        return windows.where(F.col("window_end") <= self.only.last_end()) if overhangs else windows
+
+    def window_end(self, slot: Column) -> Column:
+        return tick_time(F.col("_block") * self.width + slot + self.origin, self.settings.slide_s)
 
 
 def _array_of(expressions: Sequence[str]) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import TEN_MINUTES, shifted
+from tagtide.functions.lists import json_array
 from tagtide.functions.text import tags
 from tagtide.operators.boards import in_both_scopes, message_boards, sliding_boards
 from tagtide.operators.joins import join_on
@@ -55,6 +56,21 @@ def top_langs_by_tag(spark: SparkSession, data_dir: str, settings: BoardSettings
     return shares.select("window_end", "tag", "lang", "rank", "n", lang_rank, "lang_n")
 
 
+def top_langs_payloads(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
+    """The global board's breakdown by language as one JSON message per window with tags.
+
+    The form is ``[{"tag": ..., "topLangs": [{"lang": ..., "count": ...}, ...]}, ...]``, both levels in rank order.
+    """
+    share = F.struct("lang_rank", F.struct("lang", F.col("lang_n").alias("count")).alias("share"))
+    per_tag = (
+        top_langs_by_tag(spark, data_dir, settings)
+        .groupBy("window_end", "rank", "tag")
+        .agg(F.sort_array(F.collect_list(share))["share"].alias("topLangs"))
+    )
+    elements = F.sort_array(F.collect_list(F.struct("rank", F.struct("tag", "topLangs").alias("element"))))["element"]
+    return per_tag.groupBy("window_end").agg(json_array(elements).alias("payload"))
+
+
 def top_tag_amplification(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
     """The global board of each ten minutes, with how much of each count comes from reposts and the busiest account."""
     messages = read_messages(spark, data_dir)

@@ -5,8 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions import lists
-from tagtide.functions.strict_json import once
+from tagtide.functions.strict_json import as_integer, as_string, once
 from tagtide.operators.idle import PATIENCE, apply_idle_rule
 from tagtide.operators.timeline import along_timeline, in_slices
 from tagtide.settings import DEFAULTS, BoardSettings
@@ -25,7 +24,10 @@ def relay_payload_entries(spark: SparkSession, data_dir: str, output_dir: str |
 
     The rows go to ``entries``, laid out by date of arrival; a rerun replaces the dates that its log covers.
     """
-    entries = relay.read_lists(spark, data_dir).select("*", lists.ranked(F.col("entries")))
+    sent = relay.read_lists(spark, data_dir).select("*", F.posexplode("raw").alias("index", "entry"))
+    entries = sent.withColumns(
+        {"rank": F.col("index") + 1, "tag": as_string(F.col("entry.tag")), "n": as_integer(F.col("entry.count"))}
+    )
     history = DatedTable(job_folder(spark, output_dir, "relay-entries") / "entries", ENTRY_SCHEMA, "received_at")
     history.replace_dates(entries)
     return history.read_current()

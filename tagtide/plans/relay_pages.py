@@ -1,11 +1,14 @@
 """The dashboard pages, worked out from the messages that each relay really received."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.folders import Folder
 from tagtide.functions import lists
 from tagtide.functions.clock import HOUR, ceil_second, tick
+from tagtide.functions.strict_json import as_integer, as_string
 from tagtide.operators.boards import with_status
 from tagtide.operators.joins import join_on
 from tagtide.operators.pages import WORLD_PANEL, chart_panel, table_panels
@@ -14,7 +17,7 @@ from tagtide.operators.timeline import along_timeline, every_second, in_slices
 from tagtide.settings import DEFAULTS, BoardSettings
 from tagtide.sinks.scratch import job_folder, store
 from tagtide.sinks.state import StateTable
-from tagtide.sources.relay import LIST_ORDER, is_global_list, read_lists
+from tagtide.sources.relay import LIST_ORDER, entries, is_global_list, read_lists
 from tagtide.sources.tables import read_table
 
 
@@ -45,10 +48,8 @@ def chart_page_state(
     """What each relay's chart page shows: every panel's last full list, upserted into ``chart_drawings``."""
     folder = job_folder(spark, output_dir, "chart-page") / "chart_drawings"
     current = _upsert_newest(folder, _drawn_lists(spark, data_dir, settings.k), "panel")
-    entries = F.col("entries")
-    return current.select(
-        "relay_id", "panel", lists.ranked(entries), lists.axis_max(entries).alias("axis_max"), "log_id"
-    )
+    drawn = F.col("entries")
+    return current.select("relay_id", "panel", lists.ranked(drawn), lists.axis_max(drawn).alias("axis_max"), "log_id")
 
 
 def chart_transitions(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
@@ -57,7 +58,8 @@ def chart_transitions(spark: SparkSession, data_dir: str, settings: BoardSetting
     A tag listed twice has its first position.
     """
     keys = ["relay_id", "panel"]
-    drawn = _drawn_lists(spark, data_dir, settings.k).select(*keys, *LIST_ORDER, F.col("entries.tag").alias("tags"))
+    tags = F.transform("raw.tag", as_string).alias("tags")
+    drawn = _drawn_lists(spark, data_dir, settings.k).select(*keys, *LIST_ORDER, tags)
     frames = along_timeline(
         in_slices(store(drawn), keys, LIST_ORDER),
         keys,
@@ -86,7 +88,7 @@ def board_sum_series(spark: SparkSession, data_dir: str) -> DataFrame:
         "relay_id",
         F.when(is_global_list(), WORLD_PANEL).otherwise(F.col("lang")).alias("series"),
         ceil_second("received_at").alias("since"),
-        lists.total(F.col("entries")).alias("value"),
+        lists.total(F.transform("raw.count", as_integer)).alias("value"),
         *LIST_ORDER,
     )
     steps = store(last_row(sums.where(F.col("series").isNotNull()), [*keys, "since"], LIST_ORDER).drop(*LIST_ORDER))
@@ -100,7 +102,7 @@ def board_sum_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def _drawn_lists(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
     """The lists that a chart ``panel`` draws: those with exactly ``k`` entries."""
     sent = read_lists(spark, data_dir).withColumn("panel", chart_panel(is_global_list(), F.col("lang")))
-    return sent.where(F.col("panel").isNotNull() & (F.col("length") == k))
+    return sent.where(F.col("panel").isNotNull() & (F.size("raw") == k))
 
 
 def _upsert_newest(folder: Folder, sent: DataFrame, panel: str) -> DataFrame:
@@ -109,6 +111,7 @@ def _upsert_newest(folder: Folder, sent: DataFrame, panel: str) -> DataFrame:
         f"relay_id bigint, {panel} string, received_at timestamp, log_id bigint, element_no int,"
         f" entries {lists.LIST_TYPE}"
     )
-    table = StateTable(folder, schema, lambda rows: last_row(rows, ["relay_id", panel], LIST_ORDER))
-    table.upsert(sent, table.next_batch_id())
+    newest = partial(last_row, keys=["relay_id", panel], order=LIST_ORDER)
+    table = StateTable(folder, schema, newest)
+    table.upsert(newest(sent).withColumn("entries", entries(F.col("raw"))), table.next_batch_id())
     return table.read()

@@ -22,7 +22,7 @@ def reply_thread_tags(spark: SparkSession, data_dir: str, settings: BoardSetting
     messages = store(first_deliveries(read_messages(spark, data_dir), "reply_to", own_tags).drop("received_at"))
     replies = messages.selectExpr("message_id AS node", "reply_to AS parent")
     parents = replies.join(messages.selectExpr("message_id AS parent"), "parent", "left_semi")
-    chains = chain_roots(store(parents)).toDF("message_id", "root_id", "depth")
+    chains = store(chain_roots(store(parents)).toDF("message_id", "root_id", "depth"))
 
     threads = chains.groupBy("root_id").agg((F.count("*") + 1).alias("messages"), F.max("depth").alias("depth"))
     members = chains.drop("depth").unionByName(threads.selectExpr("root_id AS message_id", "root_id"))

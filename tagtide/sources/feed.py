@@ -2,14 +2,17 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagtide.functions.strict_json import as_integer, as_string, once, parse
 from tagtide.functions.text import is_blank
+from tagtide.sources.tables import SCHEMAS
 
 LINE_SHAPE = (
     "struct<id:variant, text:variant, lang:variant, created_at:variant, user:struct<id:variant>,"
     " delete:struct<id:variant>, limit:struct<missed:variant>>"
 )
+_OFFSET_BITS = 48
 _UTC_SECOND = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
 
@@ -42,6 +45,19 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("kind", kind).withColumns(members).drop("body")
 
 
+def lines_from_records(records: DataFrame) -> DataFrame:
+    """Raw lines from the records of one topic as Spark's Kafka source gives them, dated by their ``timestamp``."""
+    line_id = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
+    return records.select(
+        line_id.alias("line_id"), F.col("timestamp").alias("received_at"), F.col("value").cast("string").alias("line")
+    )
+
+
+def messages_from_lines(lines: DataFrame) -> DataFrame:
+    """The messages among raw lines, shaped like the ``messages`` table, so that any job can run on a raw feed."""
+    return decode_lines(lines).where(F.col("kind") == "message").to(StructType.fromDDL(SCHEMAS["messages"]))
+
+
 def _instant(value: Column) -> Column:
     """Read the form 2025-01-31T23:59:59Z and no other."""
     return F.regexp_extract(value, _UTC_SECOND, 0).try_cast("timestamp")

@@ -74,12 +74,12 @@ def entries(raw: Column) -> Column:
 
 
 def decode_lists(log: DataFrame) -> DataFrame:
-    """One row per list in the log: ``log_id, relay_id, received_at, element_no, lang, length, entries``.
+    """One row per list in the log: ``log_id, relay_id, received_at, element_no, lang, raw``.
 
-    ``length`` and ``entries`` are null where an element has no list.
+    ``raw`` is null where an element has no list. Giving types to its members costs more than the parsing, so it is left
+    to the caller, for the lists and members that it keeps.
     """
-    sent = log.select("log_id", "relay_id", "received_at", F.inline(sent_lists()))
-    return sent.withColumns({"length": F.array_size("raw"), "entries": entries(F.col("raw"))}).drop("raw")
+    return log.select("log_id", "relay_id", "received_at", F.inline(sent_lists()))
 
 
 def is_global_list() -> Column:

@@ -37,12 +37,15 @@ class EventTimeBoards(BoardJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         is_late = F.col("created_at") < shifted("received_at", -self.lateness_s)
-        return stream.withColumn("reason", F.coalesce(dating_fault(), F.when(is_late, "late")))
+        checked = stream.withColumn("reason", F.coalesce(dating_fault(), F.when(is_late, "late")))
+        # Only rejected rows stay whole, which keeps the cached batch small.
+        rejected = F.when(F.col("reason").isNotNull(), F.struct(checked.columns)).alias("rejected")
+        return checked.select(self.time, *self.keys, tags("text", self.settings.prefix).alias("tags"), rejected)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with shared(batch):
-            self.rejected.write(batch.where(F.col("reason").isNotNull()), batch_id)
-            super().process(super().transform(batch.where(F.col("reason").isNull())), batch_id)
+            self.rejected.write(batch.where(F.col("rejected").isNotNull()).select("rejected.*"), batch_id)
+            super().process(batch.where(F.col("rejected").isNull()), batch_id)
 
 
 class DeduplicatedBoards(RemembersKeys, BoardJob):

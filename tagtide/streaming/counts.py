@@ -67,7 +67,7 @@ class PaneCountsStore(WatermarkJob):
         return DatedTable(self.folder / "panes", PANE_SCHEMA, "pane_start")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        timed = stream.withWatermark("received_at", "0 seconds")
+        timed = stream.withWatermark("received_at", f"{self.lateness_s} seconds")
         uses = tag_uses(timed, "received_at", "lang", prefix=self.settings.prefix)
         return uses.groupBy(F.window("received_at", f"{self.settings.slide_s} seconds"), "lang", "tag").count()
 

@@ -27,6 +27,8 @@ class StreamJob(ABC):
     source = "messages"
     # Whether output waits until later rows move the clock, so that a silent feed needs a heartbeat.
     follows_clock = False
+    # How far behind the newest row seen a row of a later batch may be. Output waits this much longer.
+    lateness_s = 0
     output_mode = "append"
     spark_defaults: Mapping[str, str] = {}
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.clock import floor_time
 from tagtide.functions.text import tags
 from tagtide.operators.ranking import rank_tags
-from tagtide.operators.windows import WindowRange, sliding_counts
+from tagtide.operators.windows import WindowRange, sliding_sums
 from tagtide.sinks.batches import BatchTable
 from tagtide.sinks.state import StateTable, keep_last
 from tagtide.streaming.job import StreamJob
@@ -33,7 +33,6 @@ class SlidingJob(StreamJob):
     follows_clock = True
     keys: Sequence[str] = ("lang",)
     time = "received_at"
-    lateness_s = 0
 
     # The last batch that this object processed, and the newest pane up to it.
     _clock: tuple[int, int | None] | None = None
@@ -69,8 +68,7 @@ class SlidingJob(StreamJob):
 
     def window_counts(self, panes: DataFrame, keys: Sequence[str], windows: WindowRange) -> DataFrame:
         """``window_end, <keys>, tag, n`` for ``windows``."""
-        counts = sliding_counts(panes, [*keys, "tag"], self.settings, time="pane_start", weight="n")
-        return counts.where(F.col("window_end").between(windows.first_end(), windows.last_end()))
+        return sliding_sums(panes, [*keys, "tag"], {"n": F.col("n")}, self.settings, "pane_start", only=windows)
 
     def window_boards(self, panes: DataFrame, keys: Sequence[str], windows: WindowRange) -> DataFrame:
         """``window_end, <keys>, rank, tag, n`` for ``windows``."""

@@ -53,7 +53,8 @@ class FirstTagUses(RemembersKeys):
         with shared(batch):
             rivals = batch.where("is_new AND tag IS NOT NULL").union(batch.join(waiting, "tag", "left_semi"))
             firsts = first_row(rivals.select(waiting.columns).union(waiting), ["tag"], self._order)
-            is_settled = (F.col("first_seen") < batch.agg(F.max("last_seen")).scalar()).eqNullSafe(True)
+            clock = batch.agg(F.max("last_seen")).scalar()
+            is_settled = (shifted("first_seen", self.lateness_s) < clock).eqNullSafe(True)
             self._candidates.upsert(firsts.withColumn("is_settled", is_settled), batch_id)
         self.first_uses.write(self._candidates.changes(batch_id).where("is_settled"), batch_id)
 
@@ -80,8 +81,9 @@ class TagSessions(WatermarkJob):
         return BatchTable(self.folder / "episodes", EPISODE_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # The delay keeps an episode open for a use that comes exactly at the end of the silence.
-        uses = tag_uses(stream.withWatermark("received_at", "1 second"), "received_at", prefix=self.settings.prefix)
+        # The extra second keeps an episode open for a use that comes exactly at the end of the silence.
+        timed = stream.withWatermark("received_at", f"{self.lateness_s + 1} seconds")
+        uses = tag_uses(timed, "received_at", prefix=self.settings.prefix)
         return uses.groupBy(F.session_window("received_at", f"{self.silence_s} seconds"), "tag").count()
 
     def from_state(self, state: DataFrame) -> DataFrame:
@@ -127,7 +129,7 @@ class RepostTagCredit(RemembersKeys):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._recent.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         recent, batch_start = self._recent.read(), first_arrival(self._recent.changes(batch_id))
-        # Reposts of the batch's first instant may have come a batch before their originals, so they are tried again.
+        # A repost can come a batch before its original, so those not older than this batch are tried again.
         reposts = recent.where((F.col("repost_of") != F.col("message_id")) & (F.col("received_at") >= batch_start))
         originals = recent.selectExpr(
             "message_id AS repost_of", "received_at AS original_at", "tags AS original_tags", "batch_id AS original_in"

@@ -1,11 +1,12 @@
 """Raw lines and payloads. The broken ones here are made up for the tests."""
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
-from tagtide.sources.feed import decode_lines
-from tagtide.sources.relay import read_lists
+from tagtide.sources.feed import decode_lines, lines_from_records, messages_from_lines
+from tagtide.sources.relay import entries, read_lists
 from tagtide.sources.tables import read_table
-from tests.tables import at, records
+from tests.tables import at, frame_of, records
 
 
 def decode(spark, data_folder, lines):
@@ -51,10 +52,20 @@ def test_an_unreadable_member_is_null_and_spoils_nothing_else(spark, data_folder
     assert [decoded[damaged][name] for name in members] == ["x", None, None, None]
 
 
+def test_broker_records_become_messages(spark):
+    values = [(0, 7, b'{"id":5,"text":"#a","lang":"en"}'), (1, 7, b"\xff\xfe"), (1, 8, None)]
+    schema = "partition int, offset long, value binary, timestamp timestamp"
+    lines = lines_from_records(frame_of(spark, schema, [(*value, at(3)) for value in values]))
+    assert lines.select("line_id").distinct().count() == 3
+    known = {"message_id": 5, "received_at": at(3), "lang": "en", "text": "#a"}
+    unknown = dict.fromkeys(["created_at", "author_id", "repost_of", "reply_to", "place"])
+    assert records(messages_from_lines(lines)) == [known | unknown]
+
+
 def test_lists_are_kept_as_sent(spark, data_folder):
     payload = '[7,{"lang":"en","topTags":[{"count":1,"tag":"#a"},null,{"tag":1,"count":9},{"tag":"#a","count":"2"}]}]'
     log = [{"log_id": 1, "relay_id": 1, "received_at": at(0), "event": "topTagByLangs", "payload": payload}]
-    sent = read_lists(spark, data_folder(relay_log=log)).select("element_no", "lang", "entries")
+    sent = read_lists(spark, data_folder(relay_log=log)).select("element_no", "lang", entries(F.col("raw")))
     assert sorted(sent.collect()) == [
         (1, None, None),
         (2, "en", [Row("#a", 1), Row(None, None), Row(None, 9), Row("#a", None)]),

@@ -14,7 +14,7 @@ from tagtide.operators.boards import merge_boards
 from tagtide.operators.idle import apply_idle_rule
 from tagtide.operators.ranking import rank_tags
 from tagtide.operators.timeline import along_timeline, every_second, in_slices, nearby_sums
-from tagtide.operators.windows import sliding_counts, sliding_distinct
+from tagtide.operators.windows import WindowRange, sliding_counts, sliding_distinct, sliding_sums
 from tests.tables import at, bag, frame_of, rows, top
 
 
@@ -38,6 +38,14 @@ def test_sliding_aggregates_equal_sparks_own_windows(spark, window_s, slide_s):
     assert rows(sliding_distinct(uses, ["tag"], "author", "authors", settings)) == rows(direct)
 
 
+@pytest.mark.parametrize("first, last", [(3, 3), (-2, 4), (-7, 30), (5, 4)])
+def test_adding_up_only_some_windows_gives_the_same_sums(spark, first, last):
+    uses = spark.range(-200, 200).selectExpr("timestamp_seconds(id) AS received_at", "pmod(hash(id), 9) AS tag")
+    settings = BoardSettings()
+    some = sliding_sums(uses, ["tag"], {"n": F.lit(1)}, settings, "received_at", WindowRange(first, last, settings))
+    assert rows(some) == rows(sliding_counts(uses, ["tag"], settings).where(tick("window_end", 5).between(first, last)))
+
+
 def test_ties_go_by_utf8_order_and_never_lengthen_a_board(spark):
     counts = frame_of(spark, "board int, tag string, n long", [(1, tag, 1) for tag in "\U0001f600～éaZ"])
     assert rows(rank_tags(counts, ["board"], 4).select("rank", "tag")) == bag(*enumerate("Zaé～", 1))

@@ -78,6 +78,15 @@ def test_a_heartbeat_keeps_a_silent_feed_publishing(spark, tmp_path):
     assert {later - earlier for earlier, later in zip(ends, ends[1:])} == {timedelta(seconds=1)}
 
 
+def test_allowed_lateness_waits_for_rows_of_the_next_batch(spark, tmp_path):
+    job = GlobalBoardPublisher(spark, str(tmp_path), settings=SHORT)
+    job.lateness_s = 5
+    for batch in ([message(1, 1, "#a"), message(2, 12, "#b")], [message(3, 8, "#a"), message(4, 21, None)]):
+        deliver(tmp_path, "messages", batch)
+        job.catch_up()
+    assert rows(job.result()) == bag((at(10), 1, '[{"tag":"#a","count":2}]'))
+
+
 def test_the_jobs_own_clock_counts_every_row_once(spark, tmp_path):
     data_dir, output_dir = str(tmp_path / "in"), str(tmp_path / "out")
     deliver(data_dir, "messages", [message(1, 9999, "#a #a #b"), message(2, 0, None)])

@@ -6,12 +6,10 @@ import inspect
 import logging
 import signal
 import threading
-import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tagtide import catalog
 from tagtide.folders import Folder
@@ -22,8 +20,6 @@ from tagtide.sources.heartbeat import with_heartbeat
 from tagtide.sources.tables import stream_table
 from tagtide.streaming.publishers import TrendingBoardsApp
 
-_POLL_S = 0.5
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -52,7 +48,11 @@ def _check(args: argparse.Namespace, settings: BoardSettings) -> None:
     """Refuse the options that the query would ignore."""
     if settings != DEFAULTS and "settings" not in inspect.signature(catalog.queries()[args.name]).parameters:
         raise ValueError(f"{args.name} takes no board settings")
-    if args.command == "stream" and (args.heartbeat, args.lateness_s) != (None, None):
+    if args.command != "stream":
+        return
+    if args.stop_when_idle and args.name != TrendingBoardsApp.name:
+        raise ValueError(f"only {TrendingBoardsApp.name} takes --stop-when-idle")
+    if (args.heartbeat, args.lateness_s) != (None, None):
         if not catalog.stream_jobs()[args.name].follows_clock:
             raise ValueError(f"{args.name} never waits for the clock, so it takes no --heartbeat or --lateness-s")
         if args.heartbeat is not None and (args.once or args.files_per_batch):
@@ -73,39 +73,31 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: BoardSettings)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace, settings: BoardSettings) -> None:
-    job = catalog.stream_jobs()[args.name](spark, args.data, args.output, settings)
-    if isinstance(job, TrendingBoardsApp) and not args.quiet:
-        job.echo = print
+    job, stop = catalog.stream_jobs()[args.name](spark, args.data, args.output, settings), threading.Event()
+    if isinstance(job, TrendingBoardsApp):
+        job.echo = None if args.quiet else print
+        job.on_idle = stop.set if args.stop_when_idle else None
     if args.lateness_s is not None:
         job.lateness_s = args.lateness_s
     stream = stream_table(spark, args.data, job.source, args.format, args.files_per_batch)
     if args.heartbeat is not None:
         stream = with_heartbeat(stream, args.heartbeat)
+
     if args.once:
         job.catch_up(stream)
     else:
-        _await_stop(job.start(stream, every_s=settings.slide_s), args.duration)
+        with _set_by_signals(stop):
+            job.follow(stop, stream, args.duration)
     if args.finish:
         job.finish()
 
 
-def _await_stop(query: StreamingQuery, duration_s: float) -> None:
-    """Wait until the query fails, its time is up or the process is told to end, and stop it."""
-    deadline = time.monotonic() + duration_s
-    with _stop_requests() as requested:
-        try:
-            while not (query.awaitTermination(_POLL_S) or requested.is_set() or time.monotonic() > deadline):
-                pass
-        finally:
-            query.stop()
-
-
 @contextmanager
-def _stop_requests() -> Iterator[threading.Event]:
-    requested = threading.Event()
-    earlier = {kind: signal.signal(kind, lambda *_: requested.set()) for kind in (signal.SIGINT, signal.SIGTERM)}
+def _set_by_signals(event: threading.Event) -> Iterator[None]:
+    """Have Ctrl-C and SIGTERM set ``event`` instead of ending the process."""
+    earlier = {kind: signal.signal(kind, lambda *_: event.set()) for kind in (signal.SIGINT, signal.SIGTERM)}
     try:
-        yield requested
+        yield
     finally:
         for kind, handler in earlier.items():
             signal.signal(kind, handler)
@@ -148,5 +140,6 @@ def _parser() -> argparse.ArgumentParser:
     ending.add_argument("--once", action="store_true", help="stop after the input that is there now")
     ending.add_argument("--duration", type=float, default=float("inf"), metavar="SECONDS", help="stop after this time")
     stream.add_argument("--finish", action="store_true", help="then publish the open windows and end the job for good")
+    stream.add_argument("--stop-when-idle", action="store_true", help="stop the application after four empty boards")
     stream.add_argument("--quiet", action="store_true", help="do not print the boards")
     return parser

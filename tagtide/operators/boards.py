@@ -8,30 +8,37 @@ from pyspark.sql import functions as F
 from tagtide.functions.clock import shifted
 from tagtide.operators.messages import tag_uses
 from tagtide.operators.ranking import rank_tags
-from tagtide.operators.windows import sliding_counts
+from tagtide.operators.windows import WindowRange, pane_counts, sliding_contenders
 from tagtide.settings import DEFAULTS, BoardSettings
 
 LANG_BOARD_SCHEMA = "window_end timestamp, lang string, rank int, tag string, n bigint"
 
 
-def sliding_boards(
-    uses: DataFrame, keys: Sequence[str], settings: BoardSettings, time: str = "received_at", weight: str | None = None
+def message_panes(
+    messages: DataFrame, keys: Sequence[str], settings: BoardSettings, time: str = "received_at"
 ) -> DataFrame:
-    """``window_end, <keys>, rank, tag, n``: one board per window and group from uses, or weighted counts, of tags."""
-    counts = sliding_counts(uses, [*keys, "tag"], settings, time, weight)
+    """``pane_start, <keys>, tag, n`` of any table with a ``text`` and a time column."""
+    return pane_counts(tag_uses(messages, time, *keys, prefix=settings.prefix), [*keys, "tag"], settings, time)
+
+
+def pane_boards(
+    panes: DataFrame, keys: Sequence[str], settings: BoardSettings, only: WindowRange | None = None
+) -> DataFrame:
+    """``window_end, <keys>, rank, tag, n``: one board per window and group from counts per pane."""
+    counts = sliding_contenders(panes, keys, {"n": F.col("n")}, settings, only)
     return rank_tags(counts, ["window_end", *keys], settings.k)
 
 
 def message_boards(
     messages: DataFrame, keys: Sequence[str] = (), settings: BoardSettings = DEFAULTS, time: str = "received_at"
 ) -> DataFrame:
-    """``sliding_boards`` of any table with a ``text`` and a time column."""
-    return sliding_boards(tag_uses(messages, time, *keys, prefix=settings.prefix), keys, settings, time)
+    """``pane_boards`` of any table with a ``text`` and a time column."""
+    return pane_boards(message_panes(messages, keys, settings, time), keys, settings)
 
 
-def in_both_scopes(uses: DataFrame) -> DataFrame:
+def in_both_scopes(counts: DataFrame) -> DataFrame:
     """Each row for the global board (``scope`` 'global', ``lang`` null) and again for its language's ('lang')."""
-    scoped = uses.withColumn("scope", F.explode(F.array(F.lit("global"), F.lit("lang"))))
+    scoped = counts.withColumn("scope", F.explode(F.array(F.lit("global"), F.lit("lang"))))
     return scoped.withColumn("lang", F.when(F.col("scope") == "lang", F.col("lang")))
 
 

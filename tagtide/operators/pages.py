@@ -17,9 +17,9 @@ def chart_panel(is_world: Column, lang: Column) -> Column:
     return F.when(is_world, WORLD_PANEL).when(lang.isin(*CHART_LANGUAGES), lang)
 
 
-def in_chart_panels(uses: DataFrame) -> DataFrame:
+def in_chart_panels(counts: DataFrame) -> DataFrame:
     """Each row once for every chart ``panel`` that counts it."""
-    twice = uses.withColumn("is_world", F.explode(F.array(F.lit(True), F.lit(False))))
+    twice = counts.withColumn("is_world", F.explode(F.array(F.lit(True), F.lit(False))))
     panelled = twice.withColumn("panel", chart_panel(F.col("is_world"), F.col("lang")))
     return panelled.where(F.col("panel").isNotNull()).drop("is_world")
 

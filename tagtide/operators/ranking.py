@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _SALTS = 64
+_FEWEST_PARTS = 4
+_TASKS_PER_PART = 16
 
 
 def top_k(
@@ -27,6 +29,17 @@ def top_k(
     return cut(rows, keys)
 
 
+def in_parts(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
+    """Shuffle each group of pre-aggregated rows into a few parts by ``item``, numbered in the column ``part``.
+
+    A limit before the shuffle cuts nothing while a group is scattered over thousands of tasks. In a sixteenth as many
+    parts as there are tasks it is cut well, and a hot group is still spread widely.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64(item), F.lit(max(_FEWEST_PARTS, tasks // _TASKS_PER_PART)))
+    return rows.withColumn("part", part).repartition(*keys, "part")
+
+
 def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each group in ``order``."""
     return top_k(rows, keys, order, 1, rank="_position").drop("_position")

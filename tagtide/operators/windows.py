@@ -12,11 +12,11 @@ windows ``p + 1`` to ``p + panes``.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import tick, tick_time
-from tagtide.operators.ranking import most_used
+from tagtide.functions.clock import floor_time, tick, tick_time
+from tagtide.operators.ranking import in_parts, most_used
 from tagtide.settings import BoardSettings
 
 _WIDEST_BLOCK = 12
@@ -65,11 +65,16 @@ class WindowRange:
         return F.timestamp_seconds(F.lit(number * self.settings.slide_s))
 
 
-def window_ends(time: Column | str, window_s: Column | int, slide_s: Column | int) -> Column:
+def pane_counts(rows: DataFrame, keys: Sequence[str], settings: BoardSettings, time: str = "received_at") -> DataFrame:
+    """``pane_start``, ``keys`` and the number of rows ``n`` in every slide-long pane."""
+    return rows.groupBy(floor_time(time, settings.slide_s).alias("pane_start"), *keys).agg(F.count("*").alias("n"))
+
+
+def window_ends(time: Column | str, settings: BoardSettings) -> Column:
     """A generator of the ``window_end`` of every window that holds ``time``; meant for rows already summed by pane."""
-    pane_start = tick(time, slide_s) * slide_s
-    seconds = F.sequence(pane_start + slide_s, pane_start + window_s, F.lit(slide_s).cast("bigint"))
-    return F.explode(F.transform(seconds, F.timestamp_seconds)).alias("window_end")
+    pane = tick(time, settings.slide_s)
+    ends = F.transform(F.sequence(pane + 1, pane + settings.panes), lambda end: tick_time(end, settings.slide_s))
+    return F.explode(ends).alias("window_end")
 
 
 def sliding_sums(
@@ -85,35 +90,61 @@ def sliding_sums(
     With ``only``, just those windows are added up: a live stream's single new window costs one plain aggregation.
     """
     blocks = _Blocks(settings, only)
-    return blocks.windows(blocks.sums(rows, keys, measures, time), keys, list(measures))
+    return blocks.windows(blocks.sums(blocks.place(rows, keys, measures, time), keys, measures), keys, list(measures))
+
 
+def sliding_counts(rows: DataFrame, keys: Sequence[str], settings: BoardSettings) -> DataFrame:
+    """``window_end``, ``keys`` and the number of rows ``n`` that arrived in the window."""
+    return sliding_sums(rows, keys, {"n": F.lit(1)}, settings, "received_at")
 
-def sliding_counts(
-    rows: DataFrame, keys: Sequence[str], settings: BoardSettings, time: str = "received_at", weight: str | None = None
+
+def sliding_contenders(
+    panes: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, Column],
+    settings: BoardSettings,
+    only: WindowRange | None = None,
 ) -> DataFrame:
-    """``window_end``, ``keys`` and ``n``: the number of rows, or the sum of their ``weight``."""
-    return sliding_sums(rows, keys, {"n": F.col(weight) if weight else F.lit(1)}, settings, time)
+    """``sliding_sums`` per ``keys`` and ``tag`` over pane counts, for the tags that may lead by the first measure.
+
+    If ``k`` tags stay at or above some level through a whole block, a tag that never reaches it is on none of the
+    block's boards. In dense traffic that rules out nearly all tags before they become one row per window.
+    """
+    blocks, tagged = _Blocks(settings, only), [*keys, "tag"]
+    if blocks.width == 1:
+        return sliding_sums(panes, tagged, measures, settings, "pane_start", only)
+
+    placed = in_parts(blocks.place(panes, tagged, measures, "pane_start"), ["_block", *keys], "tag")
+    sums, leading = blocks.sums(placed, [*tagged, "part"], measures), next(iter(measures))
+    steadiest_first = Window.partitionBy("_block", *keys, "part").orderBy(F.desc("_least"))
+    level = F.nth_value("_least", settings.k).over(steadiest_first.rowsBetween(Window.unboundedPreceding, 0))
+    levelled = sums.withColumn("_least", F.array_min(leading)).withColumn("_level", level)
+    contenders = levelled.where(F.col("_level").isNull() | (F.array_max(leading) >= F.col("_level")))
+    return blocks.windows(contenders, tagged, list(measures))
 
 
 def sliding_distinct(
-    rows: DataFrame, keys: Sequence[str], member: str, name: str, settings: BoardSettings, time: str = "received_at"
+    rows: DataFrame, keys: Sequence[str], member: str, name: str, settings: BoardSettings, ranked: str | None = None
 ) -> DataFrame:
-    """``window_end``, ``keys``, the number of distinct ``member`` values as ``name``, and the number of rows ``n``."""
-    blocks = _Blocks(settings)
-    per_member = blocks.sums(rows, [*keys, member], {"n": F.lit(1)}, time)
+    """``window_end``, ``keys``, the number of distinct ``member`` values as ``name``, and the number of rows ``n``.
+
+    If one of the keys is going to be ``ranked``, naming it lays the rows out for that.
+    """
+    blocks, each, one = _Blocks(settings), [*keys, member], {"n": F.lit(1)}
+    per_member = blocks.sums(blocks.place(rows, each, one, "received_at"), each, one)
     per_key = per_member.groupBy("_block", *keys).agg(
         _array_of([f"count_if(n[{slot}] > 0)" for slot in range(blocks.width)]).alias(name),
         _array_of([f"sum(n[{slot}])" for slot in range(blocks.width)]).alias("n"),
     )
+    if ranked:
+        per_key = in_parts(per_key, ["_block", *[key for key in keys if key != ranked]], ranked)
     return blocks.windows(per_key, keys, [name, "n"])
 
 
-def sliding_peaks(
-    rows: DataFrame, keys: Sequence[str], settings: BoardSettings, time: str = "received_at"
-) -> DataFrame:
-    """``keys``, the most rows ``peak_n`` that any window holds, and the end ``peak_end`` of the first such window."""
-    blocks = _Blocks(settings)
-    peaks = blocks.sums(rows, keys, {"n": F.lit(1)}, time).withColumns(
+def sliding_peaks(panes: DataFrame, keys: Sequence[str], settings: BoardSettings) -> DataFrame:
+    """``keys``, the largest sum ``peak_n`` of pane counts in any window, and the end ``peak_end`` of the first such."""
+    blocks, count = _Blocks(settings), {"n": F.col("n")}
+    peaks = blocks.sums(blocks.place(panes, keys, count, "pane_start"), keys, count).withColumns(
         {"n": F.array_max("n"), "end": blocks.window_end(F.array_position("n", F.array_max("n")) - 1)}
     )
     best = most_used("end", "n")
@@ -128,20 +159,22 @@ class _Blocks:
         self.origin = only.first if only else 0
         self.width = min(settings.panes, _WIDEST_BLOCK, len(only) if only else _WIDEST_BLOCK)
 
-    def sums(self, rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column], time: str) -> DataFrame:
-        """``_block``, ``keys`` and, for each measure, an array with its sum in each slot."""
-        width, panes = self.width, self.settings.panes
+    def place(self, rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column], time: str) -> DataFrame:
+        """Each row's keys and measures in every ``_block`` that it touches, with its pane's ``_offset`` there."""
         pane = tick(time, self.settings.slide_s) - self.origin
         placed = rows.select(*keys, *[value.alias(name) for name, value in measures.items()], pane.alias("_pane"))
-        first, last = "_pane + 1", f"_pane + {panes}"
+        first, last = "_pane + 1", f"_pane + {self.settings.panes}"
         if self.only is not None:
             first, last = f"greatest({first}, 0)", f"least({last}, {len(self.only) - 1})"
             placed = placed.where(f"{first} <= {last}")
-        own_blocks = f"explode(sequence(floor(({first}) / {width}), floor(({last}) / {width}))) AS _block"
-        in_blocks = placed.selectExpr("*", own_blocks).selectExpr("*", f"_pane - _block * {width} AS _offset")
-        in_slot = [f"_offset >= {slot - panes} AND _offset < {slot}" for slot in range(width)]
+        blocks = f"explode(sequence(floor(({first}) / {self.width}), floor(({last}) / {self.width}))) AS _block"
+        return placed.selectExpr("*", blocks).selectExpr("*", f"int(_pane - _block * {self.width}) AS _offset")
+
+    def sums(self, placed: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+        """``_block``, ``keys`` and, for each measure, an array with its sum in each slot."""
+        in_slot = [f"_offset >= {slot - self.settings.panes} AND _offset < {slot}" for slot in range(self.width)]
         sums = [_array_of([f"sum(if({held}, `{name}`, 0))" for held in in_slot]).alias(name) for name in measures]
-        return in_blocks.groupBy("_block", *keys).agg(*sums)
+        return placed.groupBy("_block", *keys).agg(*sums)
 
     def windows(self, sums: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
         """One row per slot in which the first measure is positive."""

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tagtide.folders import Folder
 from tagtide.functions.text import tags
-from tagtide.operators.boards import LANG_BOARD_SCHEMA, sliding_boards
+from tagtide.operators.boards import LANG_BOARD_SCHEMA, pane_boards
 from tagtide.operators.messages import dating_fault, first_deliveries
+from tagtide.operators.windows import pane_counts
 from tagtide.settings import DEFAULTS, BoardSettings
 from tagtide.sinks.batches import BatchTable, DatedTable
 from tagtide.sinks.scratch import job_folder, store
@@ -40,7 +41,7 @@ def board_history_backfill(
     BatchTable(folder / "quarantine", QUARANTINE_SCHEMA).add(messages.where(F.col("reason").isNotNull()))
 
     uses = messages.where(F.col("reason").isNull()).select("created_at", "lang", F.explode("tags").alias("tag"))
-    boards = sliding_boards(uses, ["lang"], settings, time="created_at")
+    boards = pane_boards(pane_counts(uses, ["lang", "tag"], settings, "created_at"), ["lang"], settings)
     history = history_table(spark, folder.path)
     history.replace_dates(boards, regroup=True)
     return history.read_current()

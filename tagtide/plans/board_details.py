@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tagtide.functions.clock import TEN_MINUTES, shifted
 from tagtide.functions.lists import json_array
 from tagtide.functions.text import tags
-from tagtide.operators.boards import in_both_scopes, message_boards, sliding_boards
+from tagtide.operators.boards import in_both_scopes, message_boards, message_panes, pane_boards
 from tagtide.operators.joins import join_on
-from tagtide.operators.messages import arrival_period, first_deliveries, tag_counts, tag_uses
+from tagtide.operators.messages import arrival_period, first_deliveries, tag_uses
 from tagtide.operators.ranking import most_used, rank_tags, top_k
-from tagtide.operators.windows import sliding_counts
+from tagtide.operators.windows import sliding_sums
 from tagtide.settings import DEFAULTS, BoardSettings
 from tagtide.sinks.scratch import store
 from tagtide.sources.tables import read_messages
@@ -21,12 +21,10 @@ EXAMPLES_PER_TAG = 3
 def board_totals(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
     """Each global and per-language board's size, the sum of its counts and the share of all tag use that it covers."""
     keys = ["window_end", "scope", "lang"]
-    uses = in_both_scopes(tag_uses(read_messages(spark, data_dir), "received_at", "lang", prefix=settings.prefix))
-    counts = sliding_counts(uses, ["scope", "lang", "tag"], settings)
-    everything = counts.groupBy(keys).agg(F.sum("n").alias("all_n"))
-    listed = rank_tags(counts, keys, settings.k).groupBy(keys).agg(
-        F.max("rank").alias("entries"), F.sum("n").alias("board_sum")
-    )
+    panes = in_both_scopes(message_panes(read_messages(spark, data_dir), ["lang"], settings))
+    everything = sliding_sums(panes, ["scope", "lang"], {"all_n": F.col("n")}, settings, "pane_start")
+    boards = pane_boards(panes, ["scope", "lang"], settings)
+    listed = boards.groupBy(keys).agg(F.max("rank").alias("entries"), F.sum("n").alias("board_sum"))
     return join_on(listed, everything, keys).select(
         *keys,
         "entries",
@@ -41,9 +39,8 @@ def top_langs_by_tag(spark: SparkSession, data_dir: str, settings: BoardSettings
 
     Each entry looks up the panes of its window, so only the tags on a board are ever added up per language.
     """
-    pane_start = arrival_period(settings.slide_s, "pane_start")
-    panes = tag_counts(read_messages(spark, data_dir), pane_start, "lang", prefix=settings.prefix)
-    boards = sliding_boards(panes, [], settings, time="pane_start", weight="n")
+    panes = message_panes(read_messages(spark, data_dir), ["lang"], settings)
+    boards = pane_boards(panes, [], settings)
     own_panes = [shifted("window_end", -back * settings.slide_s) for back in range(1, settings.panes + 1)]
     lookups = boards.withColumn("pane_start", F.explode(F.array(own_panes)))
     shares = (

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.clock import DAY, HOUR, MINUTE, TEN_MINUTES, floor_time
 from tagtide.functions.text import canonical_tags
-from tagtide.operators.boards import merge_boards, message_boards, sliding_boards
+from tagtide.operators.boards import merge_boards, message_boards, pane_boards
 from tagtide.operators.messages import arrival_minute, tag_counts, tag_uses
 from tagtide.operators.ranking import rank_tags, top_k
-from tagtide.operators.windows import sliding_counts, sliding_distinct
+from tagtide.operators.windows import pane_counts, sliding_counts, sliding_distinct
 from tagtide.settings import DEFAULTS, BoardSettings
 from tagtide.sources.tables import read_messages, read_table
 
@@ -44,14 +44,15 @@ def top_four_lang_boards(spark: SparkSession, data_dir: str, settings: BoardSett
 def normalized_tag_boards(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
     """Boards per language on which spellings that differ in case, encoding or trailing punctuation are one tag."""
     tag = F.explode(canonical_tags("text", settings.prefix)).alias("tag")
-    return sliding_boards(read_messages(spark, data_dir).select("received_at", "lang", tag), ["lang"], settings)
+    uses = read_messages(spark, data_dir).select("received_at", "lang", tag)
+    return pane_boards(pane_counts(uses, ["lang", "tag"], settings), ["lang"], settings)
 
 
 def distinct_author_boards(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
     """Boards per language ranked by the number of accounts that use a tag, which one account cannot flood."""
     messages = read_messages(spark, data_dir).where(F.col("author_id").isNotNull())
     uses = tag_uses(messages, "received_at", "lang", "author_id", prefix=settings.prefix)
-    counts = sliding_distinct(uses, ["lang", "tag"], "author_id", "authors", settings)
+    counts = sliding_distinct(uses, ["lang", "tag"], "author_id", "authors", settings, ranked="tag")
     return rank_tags(counts, ["window_end", "lang"], settings.k, by="authors")
 
 

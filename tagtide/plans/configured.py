@@ -5,10 +5,9 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import floor_time
+from tagtide.functions.clock import tick, tick_time
 from tagtide.functions.text import words
-from tagtide.operators.ranking import rank_tags
-from tagtide.operators.windows import window_ends
+from tagtide.operators.ranking import in_parts, rank_tags
 from tagtide.sinks.batches import BatchTable
 from tagtide.sinks.scratch import job_folder
 from tagtide.sources.tables import SCHEMAS, read_messages, read_table
@@ -59,10 +58,17 @@ def _window_counts(messages: DataFrame, specs: DataFrame) -> DataFrame:
         & term.startswith(prefix)
         & (lang.isNull() | (lang == F.col("message_lang")))
     )
-    pane_start = floor_time("received_at", F.col("slide_s")).alias("pane_start")
-    panes = terms.join(specs, is_counted).groupBy("spec_id", "k", "window_s", "slide_s", pane_start, "term").count()
+    slide_s, pane, length, block = F.col("slide_s"), F.col("pane"), F.col("length"), F.col("block")
+    shape = ["spec_id", "k", "slide_s", (F.col("window_s") / slide_s).cast("bigint").alias("length")]
+    panes = terms.join(specs, is_counted).groupBy(*shape, tick("received_at", slide_s).alias("pane"), "term").count()
+
+    # As in operators.windows, a pane is shuffled once per block of windows and meets its windows only afterwards.
+    own_blocks = F.sequence(F.floor((pane + 1) / length), F.floor((pane + length) / length))
+    own_windows = F.sequence(F.greatest(pane + 1, block * length), F.least(pane + 1, block * length) + length - 1)
     return (
-        panes.select("spec_id", "k", window_ends("pane_start", F.col("window_s"), F.col("slide_s")), "term", "count")
-        .groupBy("spec_id", "k", "window_end", "term")
+        in_parts(panes.withColumn("block", F.explode(own_blocks)), ["spec_id", "block"], "term")
+        .withColumn("window", F.explode(own_windows))
+        .groupBy("spec_id", "block", "part", "k", tick_time(F.col("window"), slide_s).alias("window_end"), "term")
         .agg(F.sum("count").alias("n"))
+        .drop("block", "part")
     )

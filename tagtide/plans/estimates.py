@@ -11,7 +11,7 @@ from tagtide.operators.sketches import CountMin
 from tagtide.operators.windows import window_ends
 from tagtide.settings import DEFAULTS, BoardSettings
 from tagtide.sinks.batches import BatchTable, DatedTable
-from tagtide.sinks.scratch import job_folder
+from tagtide.sinks.scratch import job_folder, store
 from tagtide.sources.tables import read_messages
 
 # HyperLogLog sketches have 2 ** 13 registers: at most 8 KB each, with a standard error of about 1.2%.
@@ -34,7 +34,7 @@ def approx_distinct_tags(spark: SparkSession, data_dir: str, settings: BoardSett
         .agg(F.count("*").alias("n"), F.hll_sketch_agg("tag", HLL_BITS).alias("tags"))
     )
     return (
-        panes.select(window_ends("pane_start", settings.window_s, settings.slide_s), "lang", "n", "tags")
+        panes.select(window_ends("pane_start", settings), "lang", "n", "tags")
         .groupBy("window_end", "lang")
         .agg(F.sum("n").alias("n"), F.hll_sketch_estimate(F.hll_union_agg("tags")).alias("tags_estimate"))
     )
@@ -70,7 +70,7 @@ def approx_tag_frequencies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoardSettings = DEFAULTS
 ) -> DataFrame:
     """How often every tag occurred, never too low, as answered by a count-min sketch written to ``sketch``."""
-    counts, count_min = tag_counts(read_messages(spark, data_dir), prefix=settings.prefix), CountMin()
+    counts, count_min = store(tag_counts(read_messages(spark, data_dir), prefix=settings.prefix)), CountMin()
     sketches = BatchTable(job_folder(spark, output_dir, "tag-frequencies") / "sketch", CountMin.SCHEMA)
     return count_min.estimate(sketches.add(count_min.build(counts)), counts)
 

@@ -1,12 +1,14 @@
 """How steadily the message feed flows, and what its silences and delays do to the boards."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import DAY, HOUR, MICROS_PER_SECOND, MINUTE, floor_time, micros_between, tick
 from tagtide.functions.text import tags
 from tagtide.operators.idle import apply_idle_rule
-from tagtide.operators.messages import tag_uses
+from tagtide.operators.messages import arrival_period, tag_uses
 from tagtide.operators.ranking import rank_tags
 from tagtide.operators.timeline import along_timeline
 from tagtide.operators.windows import WindowRange, sliding_distinct, sliding_sums
@@ -19,15 +21,24 @@ OUTAGE_S = 20
 
 def window_activity(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
     """Messages, messages with tags, tag occurrences and distinct tags of every window, empty ones included."""
-    messages = read_messages(spark, data_dir)
-    uses = tag_uses(messages, "received_at", prefix=settings.prefix)
-    variety = sliding_distinct(uses, [], "tag", "tags", settings).drop("n")
-    return _traffic(messages, settings).join(variety, "window_end", "left").fillna(0)
+    # A message is counted with its first tag, or with a null one, so that one pass over the texts gives all figures.
+    each_tag = F.posexplode_outer(tags("text", settings.prefix)).alias("index", "tag")
+    panes = store(
+        read_messages(spark, data_dir)
+        .select(arrival_period(settings.slide_s, "received_at"), each_tag)
+        .groupBy("received_at", "tag")
+        .agg(F.count_if(F.zeroifnull("index") == 0).alias("messages"), F.count("tag").alias("n"))
+    )
+    is_tag = F.col("tag").isNotNull()
+    measures = {"messages": F.col("messages"), "tagged": F.when(is_tag, F.col("messages")), "n": F.col("n")}
+    variety = sliding_distinct(panes.where(is_tag), [], "tag", "tags", settings).drop("n")
+    return _in_every_window(panes, measures, settings).join(variety, "window_end", "left").fillna(0)
 
 
 def feed_idle_stops(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
     """Every stop that the idle rule would signal if a relay watched this feed, with the tags ``n`` in its window."""
-    windows = _traffic(read_messages(spark, data_dir), settings).select("window_end", "n")
+    uses = F.array_size(tags("text", settings.prefix))
+    windows = _in_every_window(read_messages(spark, data_dir), {"n": uses}, settings)
     boards = windows.withColumns({"empty": F.col("n") == 0, "slice": tick("window_end", HOUR)})
     stops = store(apply_idle_rule(boards, [], ["window_end"]).where("stop"))
     stops = along_timeline(stops, [], ["window_end"], F.col("slice"), totals={"stop_no": F.lit(1)})
@@ -87,10 +98,7 @@ def arrival_vs_event_boards(spark: SparkSession, data_dir: str, settings: BoardS
     )
 
 
-def _traffic(messages: DataFrame, settings: BoardSettings) -> DataFrame:
-    """``window_end, messages, tagged, n`` from the first to the last window with a message, 0 where there is none."""
-    sized = messages.select("received_at", F.array_size(tags("text", settings.prefix)).alias("uses")).fillna(0)
-    measures = {"messages": F.lit(1), "tagged": (F.col("uses") > 0).cast("int"), "n": F.col("uses")}
-    sums = sliding_sums(sized, [], measures, settings, "received_at")
-    all_windows = WindowRange.holding(messages, "received_at", settings).ends(messages.sparkSession)
-    return all_windows.join(sums, "window_end", "left").fillna(0)
+def _in_every_window(rows: DataFrame, measures: Mapping[str, Column], settings: BoardSettings) -> DataFrame:
+    """The measures' sums from the first to the last window that holds a row, 0 where there is nothing."""
+    all_windows = WindowRange.holding(rows, "received_at", settings).ends(rows.sparkSession)
+    return all_windows.join(sliding_sums(rows, [], measures, settings, "received_at"), "window_end", "left").fillna(0)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tagtide.functions import lists
 from tagtide.functions.clock import shifted
-from tagtide.operators.boards import as_lists, message_boards, sliding_boards
-from tagtide.operators.messages import last_arrival, tag_uses
+from tagtide.operators.boards import as_lists, message_boards, message_panes, pane_boards
+from tagtide.operators.messages import last_arrival
 from tagtide.operators.pages import console_lines, console_text, in_chart_panels, shown_languages
 from tagtide.operators.ranking import last_row
 from tagtide.settings import DEFAULTS, BoardSettings
@@ -49,6 +49,6 @@ def messages_to_chart_page(spark: SparkSession, data_dir: str, settings: BoardSe
 
 def _chart_frames(messages: DataFrame, settings: BoardSettings) -> DataFrame:
     """``window_end, panel, entries, axis_max`` of the full boards; the chart ignores shorter ones."""
-    uses = in_chart_panels(tag_uses(messages, "received_at", "lang", prefix=settings.prefix))
-    boards = as_lists(sliding_boards(uses, ["panel"], settings), ["window_end", "panel"])
+    panes = in_chart_panels(message_panes(messages, ["lang"], settings))
+    boards = as_lists(pane_boards(panes, ["panel"], settings), ["window_end", "panel"])
     return boards.where(F.size("entries") == settings.k).withColumn("axis_max", lists.axis_max(F.col("entries")))

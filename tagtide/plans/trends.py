@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.clock import MICROS_PER_SECOND, MINUTE, TEN_MINUTES, micros_between, shifted, tick
 from tagtide.functions.text import canonical_form
-from tagtide.operators.messages import arrival_minute, first_arrival, last_arrival, tag_counts, tag_uses
+from tagtide.operators.boards import message_panes
+from tagtide.operators.messages import arrival_minute, arrival_period, first_arrival, last_arrival, tag_counts, tag_uses
 from tagtide.operators.ranking import most_used, rank_tags
 from tagtide.operators.timeline import nearby_sums
-from tagtide.operators.windows import sliding_peaks, sliding_sums
+from tagtide.operators.windows import sliding_contenders, sliding_peaks
 from tagtide.settings import DEFAULTS, BoardSettings
+from tagtide.sinks.scratch import store
 from tagtide.sources.tables import read_messages
 
 BURST_BASELINE_MINUTES = 15
@@ -20,17 +22,18 @@ BURST_MIN_USES = 3
 def rising_tags(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
     """The tags that gained most over the window before, so that new trends rank above the ever popular.
 
-    Each use is counted a second time, one window later, as that window's past; no join is needed.
+    Each pane is counted a second time, one window later, as that window's past; no join is needed.
     """
-    is_past = F.col("is_past")
-    uses = (
-        tag_uses(read_messages(spark, data_dir), "received_at", prefix=settings.prefix)
+    is_past, n = F.col("is_past"), F.col("n")
+    counted_at = F.when(is_past, shifted("pane_start", settings.window_s)).otherwise(F.col("pane_start"))
+    panes = (
+        message_panes(read_messages(spark, data_dir), [], settings)
         .withColumn("is_past", F.explode(F.array(F.lit(False), F.lit(True))))
-        .withColumn("time", F.when(is_past, shifted("received_at", settings.window_s)).otherwise(F.col("received_at")))
+        .withColumn("pane_start", counted_at)
     )
-    measures = {"n": (~is_past).cast("int"), "previous_n": is_past.cast("int")}
-    gains = sliding_sums(uses, ["tag"], measures, settings, "time").withColumn("gain", F.col("n") - F.col("previous_n"))
-    return rank_tags(gains.where(F.col("gain") > 0), ["window_end"], settings.k, by="gain")
+    measures = {"gain": F.when(is_past, -n).otherwise(n), "n": F.when(is_past, 0).otherwise(n)}
+    boards = rank_tags(sliding_contenders(panes, [], measures, settings), ["window_end"], settings.k, by="gain")
+    return boards.select("window_end", "rank", "tag", "n", (n - F.col("gain")).alias("previous_n"), "gain")
 
 
 def tag_bursts(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
@@ -51,14 +54,19 @@ def tag_bursts(spark: SparkSession, data_dir: str, settings: BoardSettings = DEF
 
 def tag_lifecycle(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
     """Every tag's total, first and last use, number of languages and busiest window."""
-    uses = tag_uses(read_messages(spark, data_dir), "received_at", "lang", prefix=settings.prefix)
-    lives = uses.groupBy("tag").agg(
-        F.count("*").alias("n"),
-        F.min("received_at").alias("first_seen"),
-        F.max("received_at").alias("last_seen"),
+    pane_start = arrival_period(settings.slide_s, "pane_start")
+    panes = store(
+        tag_uses(read_messages(spark, data_dir), "received_at", "lang", prefix=settings.prefix)
+        .groupBy(pane_start, "lang", "tag")
+        .agg(F.count("*").alias("n"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    )
+    lives = panes.groupBy("tag").agg(
+        F.sum("n").alias("n"),
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
         F.count_distinct(F.struct("lang")).alias("langs"),
     )
-    return lives.join(sliding_peaks(uses, ["tag"], settings), "tag")
+    return lives.join(sliding_peaks(panes, ["tag"], settings), "tag")
 
 
 def decayed_tag_scores(

@@ -9,7 +9,7 @@ from tagtide.functions.clock import TEN_MINUTES
 from tagtide.functions.text import tags
 from tagtide.operators.messages import arrival_period, tag_uses
 from tagtide.operators.sketches import FrequentTags
-from tagtide.operators.windows import WindowRange
+from tagtide.operators.windows import WindowRange, sliding_sums
 from tagtide.settings import DEFAULTS, BoardSettings
 from tagtide.sinks.batches import BatchTable, DatedTable
 from tagtide.sinks.state import StateTable
@@ -31,7 +31,8 @@ class WindowCounts(SlidingJob):
         return BatchTable(self.folder / "counts", self.keyed_schema("window_end", "tag string, n bigint"))
 
     def publish(self, panes: DataFrame, windows: WindowRange, batch_id: int) -> None:
-        self.counts.write(self.window_counts(panes, self.keys, windows), batch_id)
+        counts = sliding_sums(panes, [*self.keys, "tag"], {"n": F.col("n")}, self.settings, "pane_start", only=windows)
+        self.counts.write(counts, batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -1,7 +1,10 @@
 """The life cycle that all streaming jobs share."""
 
+import math
+import threading
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,17 @@ from tagtide.sources.tables import stream_table
 # The number under which ``finish`` writes whatever was still open; no stream reaches it.
 FINAL_BATCH = 999_999_999
 
+_POLL_S = 0.2
+_STOP_GRACE_S = 20
+
+# Spark's default state store lives on the executors' heaps, which one long backlog can fill.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """One streaming query with its checkpoint, state and outputs in one folder.
@@ -40,7 +54,6 @@ class StreamJob(ABC):
         self.settings = settings
         self.folder = job_folder(spark, output_dir, self.name).create()
         self.checkpoint = self.folder / "checkpoint"
-        self._finished = self.folder / "_finished"
         self._claim_folder()
 
     @abstractmethod
@@ -84,9 +97,18 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
+    def follow(self, stop: threading.Event, stream: DataFrame | None = None, duration_s: float = math.inf) -> None:
+        """Take a batch every slide until ``stop`` is set or the time is up. A running batch gets a while to end."""
+        query = self.start(stream, every_s=self.settings.slide_s)
+        try:
+            _wait(query, stop.is_set, duration_s)
+            _wait(query, lambda: not query.status["isTriggerActive"], _STOP_GRACE_S)
+        finally:
+            query.stop()
+
     def finish(self) -> None:
         """Declare, with the query stopped, that the input has ended for good, and write out what is still open."""
-        self._finished.create()
+        self.end_with(FINAL_BATCH)
         self.flush(FINAL_BATCH)
 
     def run(self) -> DataFrame:
@@ -95,6 +117,14 @@ class StreamJob(ABC):
         self.finish()
         return self.result()
 
+    def end_with(self, batch_id: int) -> None:
+        """Record that no batch may follow this one."""
+        (self.folder / f"_last_batch={batch_id}").create()
+
+    def last_batch(self) -> int | None:
+        """The batch that ends the job, once that is settled."""
+        return min(map(int, self.folder.partition_values("_last_batch")), default=None)
+
     def _claim_folder(self) -> None:
         """Refuse the state of another job, window or prefix, which would silently spoil the counts."""
         settings = self.settings
@@ -105,7 +135,7 @@ class StreamJob(ABC):
         (self.folder / f"_job={own}").create()
 
     def _process_unless_finished(self, batch: DataFrame, batch_id: int) -> None:
-        if self._finished.exists():
+        if self.last_batch() not in (None, batch_id):
             raise RuntimeError(f"the job in {self.folder.path} was finished; new input needs a new output folder")
         self.process(batch, batch_id)
 
@@ -114,6 +144,7 @@ class WatermarkJob(StreamJob):
     """A job whose ``transform`` ends in an aggregation that Spark releases group by group as the watermark passes."""
 
     follows_clock = True
+    spark_defaults = STATE_ON_DISK
 
     @abstractmethod
     def from_state(self, state: DataFrame) -> DataFrame:
@@ -132,3 +163,11 @@ def shared(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch
     finally:
         batch.unpersist()
+
+
+def _wait(query: StreamingQuery, is_done: Callable[[], bool], limit_s: float) -> None:
+    """Wait until ``is_done``, for at most ``limit_s`` seconds. If the query fails meanwhile, raise its error."""
+    deadline = time.monotonic() + limit_s
+    while not query.awaitTermination(_POLL_S):
+        if is_done() or time.monotonic() > deadline:
+            return

@@ -5,20 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.streaming.job import StreamJob
-
-_STATE_STORE = "spark.sql.streaming.stateStore"
+from tagtide.streaming.job import STATE_ON_DISK, StreamJob
 
 
 class RemembersKeys(StreamJob):
     """The settings of a job that uses ``sightings``: keys are never forgotten, so the state lives on disk."""
 
     output_mode = "update"
-    spark_defaults = {
-        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    }
+    spark_defaults = STATE_ON_DISK
 
 
 def sightings(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -16,10 +16,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import floor_time
 from tagtide.functions.text import tags
-from tagtide.operators.ranking import rank_tags
-from tagtide.operators.windows import WindowRange, sliding_sums
+from tagtide.operators.boards import pane_boards
+from tagtide.operators.windows import WindowRange, pane_counts
 from tagtide.sinks.batches import BatchTable
 from tagtide.sinks.state import StateTable, keep_last
 from tagtide.streaming.job import StreamJob
@@ -52,43 +51,52 @@ class SlidingJob(StreamJob):
         if touched:
             first = touched.first if before is None else self._complete_through(before) + 1
             if touched.first < first:
-                logger.warning("batch %d has rows for windows already published; they count in later ones", batch_id)
+                self._report_late(WindowRange(touched.first, first - 1, self.settings), batch_id)
             newest = touched.last_pane if before is None else max(before, touched.last_pane)
-            self._publish_range(first, self._complete_through(newest), batch_id)
+            last = newest + self.closing_windows() if batch_id == self.last_batch() else self._complete_through(newest)
+            self._publish_range(first, last, batch_id)
         self._clock = (batch_id, newest)
 
     def flush(self, batch_id: int) -> None:
         newest = self._newest_pane(before=self._panes.next_batch_id())
-        if newest is not None:
+        if newest is not None and batch_id == self.last_batch():
             self._publish_range(self._complete_through(newest) + 1, newest + self.closing_windows(), batch_id)
 
+    def run(self) -> DataFrame:
+        """A new job gets the whole table as its first batch, which can therefore close the open windows itself."""
+        if not self.checkpoint.exists():
+            self.end_with(0)
+        return super().run()
+
     def closing_windows(self) -> int:
-        """How many of the windows that hold the last message ``finish`` publishes."""
+        """How many of the windows that hold the last message are published at the end."""
         return self.settings.panes
 
-    def window_counts(self, panes: DataFrame, keys: Sequence[str], windows: WindowRange) -> DataFrame:
-        """``window_end, <keys>, tag, n`` for ``windows``."""
-        return sliding_sums(panes, [*keys, "tag"], {"n": F.col("n")}, self.settings, "pane_start", only=windows)
-
     def window_boards(self, panes: DataFrame, keys: Sequence[str], windows: WindowRange) -> DataFrame:
         """``window_end, <keys>, rank, tag, n`` for ``windows``."""
-        return rank_tags(self.window_counts(panes, keys, windows), ["window_end", *keys], self.settings.k)
+        return pane_boards(panes, keys, self.settings, windows)
 
     def keyed_schema(self, time: str, rest: str) -> str:
         """A table schema with the job's keys between a timestamp and the ``rest``."""
         return ", ".join([f"{time} timestamp", *[f"{key} string" for key in self.keys], rest])
 
+    @cached_property
+    def late_counts(self) -> BatchTable:
+        """The counts that came after some of their windows were published. They still count in the others."""
+        return BatchTable(self.folder / "late_counts", self._pane_schema())
+
+    def _pane_schema(self) -> str:
+        return self.keyed_schema("pane_start", "tag string, n bigint")
+
     @cached_property
     def _panes(self) -> StateTable:
         needed_s = self.settings.window_s + self.settings.slide_s + self.lateness_s
-        schema = self.keyed_schema("pane_start", "tag string, n bigint")
-        return StateTable(self.folder / "recent_panes", schema, expire=keep_last(needed_s, "pane_start"))
+        return StateTable(self.folder / "recent_panes", self._pane_schema(), expire=keep_last(needed_s, "pane_start"))
 
     def _count_panes(self, batch: DataFrame) -> DataFrame:
         """Messages without tags are counted under a null tag, because they move the clock too."""
-        pane_start = floor_time(self.time, self.settings.slide_s).alias("pane_start")
-        uses = batch.select(pane_start, *self.keys, F.explode_outer("tags").alias("tag"))
-        return uses.groupBy(uses.columns).agg(F.count("*").alias("n"))
+        uses = batch.withColumn("tag", F.explode_outer("tags"))
+        return pane_counts(uses, [*self.keys, "tag"], self.settings, self.time)
 
     def _newest_pane(self, before: int) -> int | None:
         if before == 0:
@@ -101,6 +109,12 @@ class SlidingJob(StreamJob):
     def _complete_through(self, newest_pane: int) -> int:
         return newest_pane - math.ceil(self.lateness_s / self.settings.slide_s)
 
+    def _report_late(self, published: WindowRange, batch_id: int) -> None:
+        late = self._panes.changes(batch_id).where(F.col("pane_start") < published.last_end()).dropna(subset="tag")
+        if not late.isEmpty():
+            self.late_counts.write(late, batch_id)
+            logger.warning("batch %d came too late for some windows; see %s", batch_id, self.late_counts.folder.path)
+
     def _publish_range(self, first: int, last: int, batch_id: int) -> None:
         windows = WindowRange(first, last, self.settings)
         if windows:

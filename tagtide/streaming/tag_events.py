@@ -12,7 +12,7 @@ from tagtide.operators.ranking import first_row
 from tagtide.settings import DEFAULTS, BoardSettings
 from tagtide.sinks.batches import BatchTable
 from tagtide.sinks.state import StateTable, keep_last
-from tagtide.streaming.job import WatermarkJob, shared
+from tagtide.streaming.job import STATE_ON_DISK, WatermarkJob, shared
 from tagtide.streaming.sightings import RemembersKeys, sightings
 
 FIRST_USE_SCHEMA = "tag string, first_seen timestamp, message_id bigint, author_id bigint, lang string"
@@ -74,7 +74,7 @@ class TagSessions(WatermarkJob):
     name = "tag_sessions_stream"
     silence_s = MINUTE
     # Episodes are merged in every task before the shuffle, so a hot tag sends episodes rather than uses.
-    spark_defaults = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    spark_defaults = STATE_ON_DISK | {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
     @cached_property
     def episodes(self) -> BatchTable:

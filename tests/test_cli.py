@@ -1,12 +1,13 @@
 """The command line."""
 
 import json
+import time
 
 import pytest
 
 from tagtide import catalog
 from tagtide.cli import main
-from tests.tables import at, bag, message, rows
+from tests.tables import at, bag, deliver, message, rows
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -25,6 +26,7 @@ def test_every_query_is_listed_with_its_purpose(capsys):
         "run global_boards --data in --conf no-value",
         "stream global_boards --data in --output out",
         "stream feed_ingest --data in --output out --heartbeat 5",
+        "stream feed_ingest --data in --output out --stop-when-idle",
         "stream trending_boards_app --data in",
     ],
 )
@@ -51,3 +53,11 @@ def test_stream_resumes_after_a_timed_run_and_prints_the_boards(spark, tmp_path,
     (inbox / "0.json").write_text(json.dumps(message(1, 0, "#a #a"), default=str))
     main([*common, "--once", "--finish"])
     assert capsys.readouterr().out == "en :\n (#a,2)\n"
+
+
+def test_the_application_stops_by_itself_when_its_boards_stay_empty(spark, tmp_path):
+    deliver(tmp_path, "messages", [message(1, 0, "no tags"), message(2, 25, None)])
+    folders, started = ["--data", str(tmp_path), "--output", str(tmp_path / "out")], time.monotonic()
+    main(["stream", "trending_boards_app", *folders, "--stop-when-idle", "--duration", "120"])
+    assert time.monotonic() - started < 120
+    assert rows(spark.read.parquet(str(tmp_path / "out" / "topTags")).select("payload")) == {("[]",): 5}

@@ -1,4 +1,7 @@
-"""Every query against its SQL statement: on the sample tables, on awkward ones and on empty ones."""
+"""Every query against its SQL statement and its documentation: on sample, awkward and empty tables."""
+
+import re
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +12,7 @@ from tests.tables import assert_matches_definition
 QUERIES = catalog.queries()
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 OTHERS = [name for name in QUERIES if name not in DEFINED]
+GUIDE = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
 
 
 @pytest.fixture(scope="module")
@@ -34,3 +38,9 @@ def test_query_returns_what_its_statement_says(case, results, folders):
 @pytest.mark.parametrize("case", [(name, "empty") for name in OTHERS], ids="-".join)
 def test_no_input_gives_no_rows(case, results):
     assert results[case].result().num_rows == 0
+
+
+@pytest.mark.parametrize("case", [(name, "empty") for name in QUERIES], ids="-".join)
+def test_the_guide_lists_the_columns(case, results):
+    (listed,) = re.findall(rf"^\| `{case[0]}` \|.*\| (.*) \|$", GUIDE, re.MULTILINE)
+    assert listed.split(", ") == results[case].result().column_names

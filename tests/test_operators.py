@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagtide import BoardSettings
 from tagtide.functions.clock import tick
 from tagtide.operators import timeline
-from tagtide.operators.boards import merge_boards
+from tagtide.operators.boards import merge_boards, message_boards
 from tagtide.operators.idle import apply_idle_rule
 from tagtide.operators.ranking import rank_tags
 from tagtide.operators.timeline import along_timeline, every_second, in_slices, nearby_sums
@@ -46,6 +46,17 @@ def test_adding_up_only_some_windows_gives_the_same_sums(spark, first, last):
     assert rows(some) == rows(sliding_counts(uses, ["tag"], settings).where(tick("window_end", 5).between(first, last)))
 
 
+@pytest.mark.parametrize("k, window_s, slide_s", [(1, 60, 5), (3, 35, 7), (2, 300, 4), (3, 10, 10)])
+def test_ruling_out_tags_in_dense_traffic_changes_no_board(spark, k, window_s, slide_s):
+    # A few steady tags, a long tail, and one tag that flares up in each stretch.
+    tag = "if(id % 9 = 0, concat('f', id div 700), string(int(300 / (1 + pmod(hash(id), 300)))))"
+    messages = spark.range(-9000, 9000).selectExpr("timestamp_millis(id * 25) received_at", f"concat('#', {tag}) text")
+    window_end = F.window("received_at", f"{window_s} seconds", f"{slide_s} seconds")["end"].alias("window_end")
+    counts = messages.groupBy(window_end, F.col("text").alias("tag")).agg(F.count("*").alias("n"))
+    boards = message_boards(messages, [], BoardSettings(k, window_s, slide_s))
+    assert rows(boards) == rows(rank_tags(counts, ["window_end"], k))
+
+
 def test_ties_go_by_utf8_order_and_never_lengthen_a_board(spark):
     counts = frame_of(spark, "board int, tag string, n long", [(1, tag, 1) for tag in "\U0001f600～éaZ"])
     assert rows(rank_tags(counts, ["board"], 4).select("rank", "tag")) == bag(*enumerate("Zaé～", 1))

@@ -105,6 +105,7 @@ def test_a_late_batch_never_brings_back_an_older_board(spark, tmp_path):
         job.catch_up()
     job.finish()
     assert rows(job.result()) == bag(("en", 1, "#c", 1, at(110), 0), ("ja", 1, "#x", 1, at(20), 90))
+    assert rows(job.late_counts.read()) == bag((at(0), "en", "#old", 1))
 
 
 def test_badly_dated_rows_are_kept_with_their_reason(spark, data_folder):

@@ -19,10 +19,10 @@ def plan_of(capsys):
     return explain
 
 
-def test_a_board_takes_one_scan_and_two_shuffles_and_is_cut_before_the_second(spark, sample_dir, plan_of):
-    steps = re.findall(r"FileScan|Exchange|partial_sum|Partial$", plan_of(lang_boards(spark, sample_dir)), re.MULTILINE)
-    assert [step for step in steps if step != "partial_sum"] == ["Exchange", "Partial", "Exchange", "FileScan"]
-    assert steps[-2] == "partial_sum"
+def test_a_board_reads_once_combines_before_its_first_shuffle_and_is_cut_before_its_last(spark, sample_dir, plan_of):
+    plan = plan_of(lang_boards(spark, sample_dir))
+    steps = re.findall(r"FileScan|Exchange|partial_count|Partial$", plan, re.MULTILINE)[::-1]
+    assert steps == ["FileScan", "partial_count", "Exchange", "Exchange", "Partial", "Exchange"]
 
 
 def test_columns_and_filters_reach_the_scan(spark, sample_dir, plan_of):

@@ -73,12 +73,11 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: BoardSettings)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace, settings: BoardSettings) -> None:
-    job, stop = catalog.stream_jobs()[args.name](spark, args.data, args.output, settings), threading.Event()
+    job = catalog.stream_jobs()[args.name](spark, args.data, args.output, settings, args.lateness_s)
+    stop = threading.Event()
     if isinstance(job, TrendingBoardsApp):
         job.echo = None if args.quiet else print
         job.on_idle = stop.set if args.stop_when_idle else None
-    if args.lateness_s is not None:
-        job.lateness_s = args.lateness_s
     stream = stream_table(spark, args.data, job.source, args.format, args.files_per_batch)
     if args.heartbeat is not None:
         stream = with_heartbeat(stream, args.heartbeat)
@@ -110,6 +109,12 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _seconds(text: str) -> int:
+    if not text.isdigit():
+        raise argparse.ArgumentTypeError(f"expected a whole number of seconds, got {text!r}")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, help="folder with the input tables")
@@ -132,10 +137,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--output", required=True, help="folder for the job's outputs, state and checkpoint")
     stream.add_argument("--format", default="parquet", choices=("parquet", "json", "orc"), help="input file format")
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog this many files at a time")
-    stream.add_argument(
-        "--heartbeat", type=int, metavar="GRACE_S", help="keep publishing in a silence, this far behind the wall clock"
-    )
-    stream.add_argument("--lateness-s", type=int, help="wait this long for rows that come out of order")
+    stream.add_argument("--heartbeat", type=_seconds, help="keep publishing in a silence, this long after the clock")
+    stream.add_argument("--lateness-s", type=_seconds, help="wait this long for rows that come out of order")
     ending = stream.add_mutually_exclusive_group()
     ending.add_argument("--once", action="store_true", help="stop after the input that is there now")
     ending.add_argument("--duration", type=float, default=float("inf"), metavar="SECONDS", help="stop after this time")

@@ -26,10 +26,14 @@ class Folder:
         """The bytes in all files below the folder."""
         return self._fs.getContentSummary(self._hadoop_path).getLength()
 
+    def names(self) -> list[str]:
+        """The files and folders directly inside this one; none if it does not exist."""
+        statuses = self._fs.listStatus(self._hadoop_path) if self.exists() else []
+        return [status.getPath().getName() for status in statuses]
+
     def partition_values(self, column: str) -> list[str]:
         """The values of the ``column=value`` folders directly inside this one."""
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
-        return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
+        return [name.partition("=")[2] for name in self.names() if name.startswith(f"{column}=")]
 
     def move_to(self, target: "Folder") -> None:
         if not self._fs.rename(self._hadoop_path, target._hadoop_path):

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import HOUR, MINUTE, shifted, tick, tick_time
+from tagtide.functions.clock import HOUR, MINUTE, floor_time, shifted
+from tagtide.operators.messages import instant_of
 
 
 @dataclass(frozen=True, eq=False)
@@ -17,6 +18,5 @@ class Holdout:
 
     @classmethod
     def of(cls, messages: DataFrame) -> "Holdout":
-        number = messages.agg(tick(F.max("received_at"), MINUTE)).first()[0]
-        last_minute = tick_time(F.lit(number).cast("bigint"), MINUTE)
+        last_minute = floor_time(instant_of(messages, F.max("received_at")), MINUTE)
         return cls(shifted(last_minute, -HOUR), last_minute)

@@ -1,7 +1,8 @@
 """What the next minute's global board will look like.
 
-Both models see a tag through its recent "levels": its share of all tag use over the last 1 to 32 minutes, times the
-usual traffic. Unlike a plain count, a level does not collapse in an outage or leap with the backlog after it.
+Both models see a tag through its recent "levels": its mean share of all tag use over the last 1 to 32 minutes, times
+the usual traffic. Unlike a plain count, a level does not collapse in an outage or leap with the backlog after it.
+Floods are left out of training, where a single one would outweigh all else; they are predicted like any other minute.
 """
 
 from pyspark.ml.functions import array_to_vector
@@ -23,6 +24,8 @@ LEVEL_MINUTES = (1, 2, 4, 8, 16, 32)
 # The spans, both among those above, that define the usual traffic and the usual count at the foot of the board.
 _USUAL_MINUTES = 16
 _BAR_MINUTES = 8
+# A flood is a minute with more than this many times the usual traffic.
+_FLOOD_FACTOR = 3
 
 _LEVELS = [f"level_{span}" for span in LEVEL_MINUTES]
 
@@ -52,10 +55,12 @@ def tag_count_forecast(spark: SparkSession, data_dir: str, settings: BoardSettin
     messages = read_messages(spark, data_dir)
     examples = tag_minutes(messages, settings).where("on_board").withColumn("weight", 1 / (F.col("level_2") + 1))
     training, held_out = _split(examples, [F.col(name) for name in ("n", *_LEVELS)], Holdout.of(messages))
-    if training.isEmpty():
+    spread = training.agg(F.stddev_pop("next_n")).first()[0]
+    if spread is None:
         predicted = held_out.withColumn("prediction", F.col("n"))
     else:
-        regression = LinearRegression(labelCol="next_n", weightCol="weight", regParam=1e-3, solver="normal")
+        # The levels are nearly collinear and need a ridge penalty, which Spark takes in the label's units.
+        regression = LinearRegression(labelCol="next_n", weightCol="weight", regParam=0.01 * spread, solver="normal")
         predicted = regression.fit(training).transform(held_out)
     forecast = F.greatest("prediction", F.lit(0.0)).alias("forecast")
     return predicted.select("minute_start", "tag", "n", "next_n", forecast)
@@ -65,38 +70,43 @@ def tag_minutes(messages: DataFrame, settings: BoardSettings = DEFAULTS) -> Data
     """One row per minute and tag used in it.
 
     ``n``, ``on_board``, ``bar`` and the levels are known at the minute's end; ``next_n`` and ``on_next`` are what the
-    following minute brought.
+    following minute brought. ``is_ordinary`` says that there is history enough to tell that neither was a flood.
     """
     counts = store(tag_counts(messages, arrival_minute(), prefix=settings.prefix))
     boards = rank_tags(counts, ["minute_start"], settings.k).drop("n")
     ranked = counts.join(boards, ["minute_start", "tag"], "left")
+    shares = join_on(ranked, _traffic(ranked, settings.k), ["minute_start"]).selectExpr("*", "n / all_n AS share")
 
-    recent = {f"n_{span}": ("n", 1 - span, 0) for span in LEVEL_MINUTES}
+    recent = {f"shares_{span}": ("share", 1 - span, 0) for span in LEVEL_MINUTES}
     following = {"next_n": ("n", 1, 1), "next_rank": ("rank", 1, 1)}
-    histories = nearby_sums(ranked, ["tag"], "minute_start", MINUTE, recent | following)
-
-    def level(count: str, span: int) -> Column:
-        return F.col(count) / F.col(f"all_{span}") * F.col(f"all_{_USUAL_MINUTES}") / F.col("busy_minutes")
-
-    return join_on(histories, _traffic(ranked, settings.k), ["minute_start"]).select(
+    return nearby_sums(shares, ["tag"], "minute_start", MINUTE, recent | following).selectExpr(
         "minute_start",
         "tag",
         "n",
-        F.col("rank").isNotNull().alias("on_board"),
-        level("bars", _BAR_MINUTES).alias("bar"),
-        *[level(f"n_{span}", span).alias(name) for span, name in zip(LEVEL_MINUTES, _LEVELS)],
+        "rank IS NOT NULL AS on_board",
+        f"usual * bar_shares / minutes_{_BAR_MINUTES} AS bar",
+        *[f"usual * shares_{span} / minutes_{span} AS level_{span}" for span in LEVEL_MINUTES],
         "next_n",
-        (F.col("next_rank") > 0).alias("on_next"),
+        "next_rank > 0 AS on_next",
+        "is_ordinary",
     )
 
 
 def _traffic(ranked: DataFrame, k: int) -> DataFrame:
-    """Per minute: the recent sums of all tag use and of the board's last count, and how many minutes had tags."""
+    """Per minute: all tag use, its ``usual`` size, and recent sums of busy minutes and of the last rank's share."""
     last_count = F.max(F.when(F.col("rank") == k, F.col("n")).otherwise(1))
     minutes = ranked.groupBy("minute_start").agg(F.sum("n").alias("all_n"), last_count.alias("last_count"))
-    sums = {f"all_{span}": ("all_n", 1 - span, 0) for span in LEVEL_MINUTES}
-    sums |= {"bars": ("last_count", 1 - _BAR_MINUTES, 0), "busy_minutes": (F.lit(1), 1 - _USUAL_MINUTES, 0)}
-    return nearby_sums(minutes, [], "minute_start", MINUTE, sums)
+    sums = {f"minutes_{span}": (F.lit(1), 1 - span, 0) for span in LEVEL_MINUTES} | {
+        "logs": (F.log("all_n"), 1 - _USUAL_MINUTES, 0),
+        "bar_shares": (F.col("last_count") / F.col("all_n"), 1 - _BAR_MINUTES, 0),
+        "next_all_n": ("all_n", 1, 1),
+    }
+    # A geometric mean, which one flood barely moves.
+    history = F.col(f"minutes_{_USUAL_MINUTES}")
+    usual = F.exp(F.col("logs") / history)
+    is_ordinary = (history >= _USUAL_MINUTES // 2) & (F.greatest("all_n", "next_all_n") <= _FLOOD_FACTOR * usual)
+    summed = nearby_sums(minutes, [], "minute_start", MINUTE, sums)
+    return summed.withColumns({"usual": usual, "is_ordinary": is_ordinary})
 
 
 def _split(examples: DataFrame, features: list[Column], holdout: Holdout) -> tuple[DataFrame, DataFrame]:
@@ -104,6 +114,6 @@ def _split(examples: DataFrame, features: list[Column], holdout: Holdout) -> tup
     vectors = array_to_vector(F.array([feature.cast("double") for feature in features]))
     examples, minute = store(examples).withColumn("features", vectors), F.col("minute_start")
     return (
-        examples.where(shifted(minute, 2 * MINUTE) <= holdout.cut),
+        examples.where(F.col("is_ordinary") & (shifted(minute, 2 * MINUTE) <= holdout.cut)),
         examples.where((minute >= holdout.cut) & (minute < holdout.last_minute)),
     )

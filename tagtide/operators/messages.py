@@ -51,3 +51,8 @@ def first_arrival(messages: DataFrame) -> Column:
 def last_arrival(messages: DataFrame) -> Column:
     """The table's latest ``received_at``, as a scalar subquery."""
     return messages.agg(F.max("received_at")).scalar()
+
+
+def instant_of(rows: DataFrame, aggregate: Column) -> Column:
+    """A timestamp aggregate worked out now, as a literal that later steps can use without reading ``rows`` again."""
+    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(aggregate)).first()[0]).cast("bigint"))

@@ -9,11 +9,13 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.joins import join_on
 from tagtide.operators.ranking import rank_tags
+from tagtide.sinks.scratch import store
 
 
 def nearest_neighbours(vectors: DataFrame, k: int, hashings: int = 12, block_size: int = 1024) -> DataFrame:
@@ -23,26 +25,30 @@ def nearest_neighbours(vectors: DataFrame, k: int, hashings: int = 12, block_siz
     """
     bits = max(0, math.ceil(math.log2(max(vectors.count(), 1) * 2 / block_size)))
     buckets = _buckets(F.col("vector"), hashings, bits) if bits else F.array(F.lit(0))
-    hashed = vectors.select("item", "vector", F.posexplode(buckets).alias("hashing", "bucket"))
+    bucketed = store(vectors.withColumn("buckets", buckets))
+    hashed = bucketed.select("item", "vector", F.posexplode("buckets").alias("hashing", "bucket"))
     crowds = hashed.groupBy("hashing", "bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     blocks = join_on(hashed, crowds, ["hashing", "bucket"]).withColumn(
         "block", F.pmod(F.xxhash64("hashing", "item"), F.col("blocks"))
     )
 
-    def best_in_block(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("item")
-        items, matrix = block["item"].to_numpy(), np.stack(block["vector"])
+    def best_in_block(block: pa.Table) -> pa.Table:
+        items, own_vectors = (column.combine_chunks() for column in block.select(["item", "vector"]).sort_by("item"))
+        matrix, everyone = own_vectors.flatten().to_numpy().reshape(len(items), -1), np.arange(len(items))
         cosines = matrix @ matrix.T
-        np.fill_diagonal(cosines, -np.inf)
         kept = min(k, len(items) - 1)
-        own = np.repeat(np.arange(len(items)), kept)
-        other = np.argpartition(-cosines, kept, axis=1)[:, :kept].ravel()
-        return pd.DataFrame({"item": items[own], "other": items[other], "similarity": cosines[own, other].clip(-1, 1)})
+        others, similarities, taken = np.empty((kept, len(items)), int), np.empty((kept, len(items))), everyone
+        for place in range(kept):
+            cosines[everyone, taken] = -np.inf
+            others[place] = taken = cosines.argmax(axis=1)
+            similarities[place] = cosines[everyone, taken].clip(-1, 1)
+        columns = [items.take(np.tile(everyone, kept)), items.take(others.ravel()), similarities.ravel()]
+        return pa.table(columns, ["item", "other", "similarity"])
 
-    found = blocks.groupBy("hashing", "bucket", "block").applyInPandas(
+    found = blocks.groupBy("hashing", "bucket", "block").applyInArrow(
         best_in_block, "item string, other string, similarity double"
     )
-    pairs = found.groupBy("item", "other").agg(F.max("similarity").alias("similarity"))
+    pairs = found.repartition("item").groupBy("item", "other").agg(F.max("similarity").alias("similarity"))
     return rank_tags(pairs, ["item"], k, by="similarity", item="other")
 
 

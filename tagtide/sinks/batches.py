@@ -37,7 +37,11 @@ class _Table:
 
     def _stage(self, rows: DataFrame, partition_by: str | None = None) -> Folder:
         staging = self.folder / f"_staging-{uuid.uuid4().hex}"
-        rows.select(self._schema.names).write.save(staging.path, self._format, partitionBy=partition_by)
+        try:
+            rows.select(self._schema.names).write.save(staging.path, self._format, partitionBy=partition_by)
+        except Exception:
+            staging.remove()
+            raise
         return staging
 
 

@@ -47,11 +47,17 @@ class StreamJob(ABC):
     spark_defaults: Mapping[str, str] = {}
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoardSettings = DEFAULTS
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        settings: BoardSettings = DEFAULTS,
+        lateness_s: int | None = None,
     ) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
+        self.lateness_s = self.lateness_s if lateness_s is None else lateness_s
         self.folder = job_folder(spark, output_dir, self.name).create()
         self.checkpoint = self.folder / "checkpoint"
         self._claim_folder()
@@ -108,6 +114,8 @@ class StreamJob(ABC):
 
     def finish(self) -> None:
         """Declare, with the query stopped, that the input has ended for good, and write out what is still open."""
+        if self._logged_batch("offsets") != self._logged_batch("commits"):
+            raise RuntimeError(f"the job in {self.folder.path} stopped within a batch; let it catch up first")
         self.end_with(FINAL_BATCH)
         self.flush(FINAL_BATCH)
 
@@ -125,10 +133,14 @@ class StreamJob(ABC):
         """The batch that ends the job, once that is settled."""
         return min(map(int, self.folder.partition_values("_last_batch")), default=None)
 
+    def _logged_batch(self, log: str) -> int:
+        """The newest batch that the checkpoint has down as begun ('offsets') or as done ('commits')."""
+        return max((int(name) for name in (self.checkpoint / log).names() if name.isdigit()), default=-1)
+
     def _claim_folder(self) -> None:
-        """Refuse the state of another job, window or prefix, which would silently spoil the counts."""
-        settings = self.settings
-        own = f"{self.name}-{settings.window_s}s-by-{settings.slide_s}s-prefix-{settings.prefix.encode().hex()}"
+        """Refuse the state of another job, window, lateness or prefix, which would silently spoil the output."""
+        timing = f"{self.settings.window_s}s-by-{self.settings.slide_s}s-late-{self.lateness_s}s"
+        own = f"{self.name}-{timing}-prefix-{self.settings.prefix.encode().hex()}"
         others = set(self.folder.partition_values("_job")) - {own}
         if others:
             raise ValueError(f"{self.folder.path} belongs to {others.pop()}, which cannot continue as {own}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.clock import MINUTE, TEN_MINUTES, shifted
 from tagtide.functions.text import tags
-from tagtide.operators.messages import arrival_minute, first_arrival, tag_uses
+from tagtide.operators.messages import arrival_minute, first_arrival, instant_of, tag_uses
 from tagtide.operators.ranking import first_row
 from tagtide.settings import DEFAULTS, BoardSettings
 from tagtide.sinks.batches import BatchTable
@@ -51,9 +51,9 @@ class FirstTagUses(RemembersKeys):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         waiting = self._waiting(before=batch_id)
         with shared(batch):
+            clock = instant_of(batch, F.max("last_seen"))
             rivals = batch.where("is_new AND tag IS NOT NULL").union(batch.join(waiting, "tag", "left_semi"))
             firsts = first_row(rivals.select(waiting.columns).union(waiting), ["tag"], self._order)
-            clock = batch.agg(F.max("last_seen")).scalar()
             is_settled = (shifted("first_seen", self.lateness_s) < clock).eqNullSafe(True)
             self._candidates.upsert(firsts.withColumn("is_settled", is_settled), batch_id)
         self.first_uses.write(self._candidates.changes(batch_id).where("is_settled"), batch_id)

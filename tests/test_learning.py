@@ -101,6 +101,15 @@ def test_count_forecast(spark, request, tables):
         assert squared_error(result, "forecast", "next_n") < 0.8 * squared_error(result, "n", "next_n")
 
 
+@pytest.mark.parametrize("minutes_in", [0, 100])
+def test_a_flood_in_the_training_time_does_not_spoil_the_forecast(spark, sample_dir, data_folder, minutes_in):
+    deliveries = read_records(sample_dir)
+    arrival = min(row["received_at"] for row in deliveries) + minutes_in * MINUTE
+    flood = [message(number, 0, "#flood " * 10, received_at=arrival) for number in range(len(deliveries) // 2)]
+    result = records(tag_count_forecast(spark, data_folder(messages=deliveries + flood)))
+    assert squared_error(result, "forecast", "next_n") < 0.6 * squared_error(result, "n", "next_n")
+
+
 @pytest.mark.parametrize("query, guess", [(board_entry_prediction, "probability"), (tag_count_forecast, "forecast")])
 def test_a_prediction_cannot_see_the_minute_that_it_predicts(spark, sample_dir, data_folder, query, guess):
     deliveries = read_records(sample_dir)

@@ -57,6 +57,8 @@ def test_a_job_refuses_other_settings_and_input_after_its_end(spark, tmp_path):
             GlobalBoardPublisher(spark, data_dir, output_dir, others)
     with pytest.raises(ValueError, match="cannot continue"):
         TrendingBoardsApp(spark, data_dir, output_dir, SHORT)
+    with pytest.raises(ValueError, match="cannot continue"):
+        GlobalBoardPublisher(spark, data_dir, output_dir, SHORT, lateness_s=30)
 
     deliver(data_dir, "messages", [message(2, 2, "#b")])
     with pytest.raises(StreamingQueryException, match="was finished"):
@@ -79,8 +81,7 @@ def test_a_heartbeat_keeps_a_silent_feed_publishing(spark, tmp_path):
 
 
 def test_allowed_lateness_waits_for_rows_of_the_next_batch(spark, tmp_path):
-    job = GlobalBoardPublisher(spark, str(tmp_path), settings=SHORT)
-    job.lateness_s = 5
+    job = GlobalBoardPublisher(spark, str(tmp_path), settings=SHORT, lateness_s=5)
     for batch in ([message(1, 1, "#a"), message(2, 12, "#b")], [message(3, 8, "#a"), message(4, 21, None)]):
         deliver(tmp_path, "messages", batch)
         job.catch_up()

@@ -47,6 +47,8 @@ def results(spark, awkward_dir, side_by_side, tmp_path_factory):
             if number == 2:
                 with pytest.raises(StreamingQueryException, match="crash on purpose"):
                     resume(crashing(job_class))
+                with pytest.raises(RuntimeError, match="catch up first"):
+                    job_class(spark, awkward_dir, output).finish()
             resume(job_class)
         job = job_class(spark, awkward_dir, output)
         job.finish()

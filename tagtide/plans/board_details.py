@@ -106,7 +106,7 @@ def board_example_messages(spark: SparkSession, data_dir: str, settings: BoardSe
 def tag_rank_at_arrival(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
     """Each message's tags with their place on the language's board that was showing when it first arrived.
 
-    A null rank marks a use from before the tag was trending.
+    A null rank marks a use from before the tag was trending. The window in the join key spreads a hot tag over time.
     """
     messages = read_messages(spark, data_dir)
     unique = first_deliveries(messages, "lang", F.array_distinct(tags("text", settings.prefix)).alias("tags"))

@@ -38,15 +38,15 @@ class StateTable:
         self._merge = merge
         self._expire = expire
         self._made_here: list[tuple[int, Folder]] = []
+        self._next_look = 0
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Merge a batch in. Numbers must rise, except that the last one may come again and then changes nothing."""
         self._write(self._changes, self._merge(changes), batch_id)
-        # The batch itself stays out of any new snapshot, so that its replay can still read the state before it.
-        snapshot, pending = self._parts(before=batch_id)
-        if self._is_due(snapshot, pending):
-            self._write(self._snapshots, self._expire(self.read(before=batch_id)), pending[-1])
-            self._remove_own_folders(before=snapshot)
+        if batch_id >= self._next_look:
+            left = self._compact_if_due(before=batch_id)
+            # Looking costs a call per pending batch, so once there are many it waits for their number to double.
+            self._next_look = batch_id + (self.compact_every - left if left < self.compact_every else left)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before batch ``before``."""
@@ -70,9 +70,16 @@ class StateTable:
         snapshot = max((batch_id for batch_id in self._snapshots.batch_ids() if batch_id < limit), default=-1)
         return snapshot, [batch_id for batch_id in self._changes.batch_ids() if snapshot < batch_id < limit]
 
-    def _is_due(self, snapshot: int, pending: list[int]) -> bool:
-        if not pending or len(pending) % self.compact_every:
-            return False
+    def _compact_if_due(self, before: int) -> int:
+        """Returns how many batches are still pending. Batch ``before`` stays out, so that it can be replayed."""
+        snapshot, pending = self._parts(before)
+        if len(pending) < self.compact_every or not self._is_worth_folding(snapshot, pending):
+            return len(pending)
+        self._write(self._snapshots, self._expire(self.read(before)), pending[-1])
+        self._remove_own_folders(before=snapshot)
+        return 0
+
+    def _is_worth_folding(self, snapshot: int, pending: list[int]) -> bool:
         added = sum(self._changes.batch_folder(batch_id).size() for batch_id in pending)
         return snapshot < 0 or added >= self.compact_share * self._snapshots.batch_folder(snapshot).size()
 

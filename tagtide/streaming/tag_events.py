@@ -107,6 +107,9 @@ class RepostTagCredit(RemembersKeys):
 
     Each message counts once. ``credits`` gets each batch's share of a minute; ``lost_n`` is the part of the credit that
     the repost's own, shortened text would not have earned.
+
+    A stream-stream join would send all reposts of a viral message to one task. Joining each batch to the ``recent``
+    messages lets adaptive execution split them.
     """
 
     name = "repost_tag_credit_stream"

@@ -31,12 +31,12 @@ def test_a_replayed_batch_changes_nothing(spark, folder):
     assert rows(table.read()) == bag((0,), (1,), (5,))
 
 
-def test_a_failed_write_is_reported_and_shows_nothing(spark, folder):
+def test_a_failed_write_is_reported_and_leaves_nothing(spark, folder):
     good, bad = BatchTable(folder / "good", "id long"), BatchTable(folder / "bad", "id long")
     failing = spark.range(100).selectExpr("if(id = 99, raise_error('fails on purpose'), id) AS id")
     with pytest.raises(PySparkException, match="fails on purpose"):
         write_all({good: spark.range(1), bad: failing}, 0)
-    assert not rows(bad.read())
+    assert not bad.folder.names()
     write_all({good: spark.range(1), bad: spark.range(1)}, 0)
     assert rows(good.read()) == rows(bad.read()) == bag((0,))
 

@@ -7,17 +7,26 @@ A message with ``w`` tags has about ``w * w / 2`` pairs, but a pair is of intere
   pairs of its widest stuffed set; pairs found elsewhere look that set up afterwards. The widest message of all lists no
   pairs, nor does a tag that only one stuffed message holds.
 * What remains of a stuffed set is cut into tiles, which different tasks work on.
+
+That leaves a "crowd": a huge set that several messages have, so that all its pairs count. A pair that is found nowhere
+else is held by exactly the crowd's copies, which is all that ``JointUse`` needs to know of it.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import tags
 from tagtide.operators.joins import join_on
 from tagtide.operators.messages import first_deliveries
+from tagtide.operators.ranking import top_k
 
 # A set of more tags than this is "stuffed".
 ORDINARY_TAGS = 16
+# A set of more tags than this is a crowd if it has copies.
+CROWD_TAGS = 128
 _TILE_TAGS = 64
 
 
@@ -33,26 +42,66 @@ def holders(sets: DataFrame) -> DataFrame:
     return sets.select(F.explode("tags").alias("tag"), "copies").groupBy("tag").agg(F.sum("copies").alias("held"))
 
 
-def joint_uses(sets: DataFrame) -> DataFrame:
-    """``tag, other, together`` for the pairs that at least two messages hold, in both directions.
+@dataclass(frozen=True)
+class JointUse:
+    """The links between tags: the pairs that at least two messages hold, weighted by the number of those messages.
 
-    ``sets`` comes from ``tag_sets`` and is read several times, so store it first.
+    ``pairs`` has ``tag, other, together`` once per pair, and the part ``by_crowd`` of that number that was looked up in
+    a crowd. It lacks the pairs that only a crowd holds; ``crowds`` has their members, or is None if there are none.
     """
-    width = F.size("tags")
-    members = sets.where(width > ORDINARY_TAGS).select(
-        F.struct(width.alias("width"), "set_id").alias("set"), "copies", F.explode("tags").alias("tag")
-    )
-    # In a set with copies every pair counts, so only the others can be left to a lookup.
-    single = members.where(F.col("copies") == 1)
-    widest = single.groupBy("tag").agg(F.max("set").alias("set"))
 
-    ordinary = _pairs_within(sets.where(width <= ORDINARY_TAGS))
-    stuffed = _tiled_pairs(members.join(widest, ["tag", "set"], "left_anti"))
-    listed = ordinary.unionByName(stuffed).groupBy("tag", "other").agg(F.sum("copies").alias("together"))
-    pairs = _with_widest_sets(listed, widest, single).where(F.col("together") > 1)
+    pairs: DataFrame
+    crowds: DataFrame | None
 
-    mirrored = F.struct(F.col("other").alias("tag"), F.col("tag").alias("other"))
-    return pairs.select(F.inline(F.array(F.struct("tag", "other"), mirrored)), "together")
+    @classmethod
+    def of(cls, sets: DataFrame) -> "JointUse":
+        """``sets`` comes from ``tag_sets`` and is read several times, so store it first."""
+        width, copies = F.size("tags"), F.col("copies")
+        members = sets.where(width > ORDINARY_TAGS).select(
+            F.struct(width.alias("width"), "set_id").alias("set"), copies, F.explode("tags").alias("tag")
+        )
+        for_lookup = members.where((copies == 1) | (F.col("set.width") > CROWD_TAGS))
+        widest = for_lookup.groupBy("tag").agg(F.max("set").alias("set"))
+
+        ordinary = _pairs_within(sets.where(width <= ORDINARY_TAGS))
+        stuffed = _tiled_pairs(members.join(widest, ["tag", "set"], "left_anti"))
+        listed = ordinary.unionByName(stuffed).groupBy("tag", "other").agg(F.sum(copies).alias("together"))
+        pairs = _with_widest_sets(listed, widest, for_lookup).where(F.col("together") > 1)
+        if sets.where((width > CROWD_TAGS) & (copies > 1)).isEmpty():
+            return cls(pairs, None)
+        crowds = join_on(for_lookup.where(copies > 1), widest.toDF("tag", "widest").join(holders(sets), "tag"), ["tag"])
+        return cls(pairs, crowds.selectExpr("set.set_id", "copies", "tag", "held", "set <> widest AS is_listed"))
+
+    def anchored_links(self, anchors: int, order: Sequence[str]) -> DataFrame:
+        """``node, neighbour, weight`` in both directions, every weight exact.
+
+        Of the pairs that only a crowd holds, which all weigh the same, it has those with one of the crowd's first
+        ``anchors`` tags in ``order`` (of ``tag`` and ``held``).
+        """
+        if self.crowds is None:
+            return _both_ways(self.pairs)
+        firsts = top_k(self.crowds, ["set_id"], order, anchors).selectExpr("set_id", "tag AS other")
+        spokes = (
+            join_on(self.crowds, firsts, ["set_id"])
+            .where("tag <> other")
+            .selectExpr("least(tag, other) AS tag", "greatest(tag, other) AS other", "copies AS together")
+        )
+        known = self.pairs.drop("by_crowd").unionByName(spokes)
+        return _both_ways(known.groupBy("tag", "other").agg(F.max("together").alias("together")))
+
+    def links_and_cliques(self) -> tuple[DataFrame, DataFrame | None]:
+        """The whole network as the sum of plain links and cliques, in the form that ``graph.pagerank`` takes."""
+        links = _both_ways(self.pairs.withColumn("together", F.col("together") - F.col("by_crowd")))
+        if self.crowds is None:
+            return links, None
+        # The pairs among a crowd's listed tags are in the links already, so a negative clique takes them out again.
+        signed = self.crowds.selectExpr("*", "explode(if(is_listed, array(1, -1), array(1))) AS sign")
+        return links, signed.selectExpr("struct(set_id, sign) AS clique", "tag AS node", "sign * copies AS weight")
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    ends = F.stack(F.lit(2), "tag", "other", "other", "tag").alias("node", "neighbour")
+    return pairs.select(ends, F.col("together").alias("weight"))
 
 
 def _pairs_within(sets: DataFrame) -> DataFrame:
@@ -83,7 +132,7 @@ def _tiled_pairs(members: DataFrame) -> DataFrame:
 
 
 def _with_widest_sets(listed: DataFrame, widest: DataFrame, members: DataFrame) -> DataFrame:
-    """Add the one message that a listed pair can have missed: the narrower of its two tags' widest sets."""
+    """Add the one set that a listed pair can have missed: the narrower of its two tags' widest sets."""
     placed = listed
     for side in ("tag", "other"):
         placed = join_on(placed, widest.toDF(side, f"{side}_set"), [side], "left")
@@ -94,4 +143,6 @@ def _with_widest_sets(listed: DataFrame, widest: DataFrame, members: DataFrame)
         F.when(by_tag, F.col("other")).otherwise(F.col("tag")).alias("member"),
     )
     found = lookups.join(members.selectExpr("set.set_id", "tag AS member", "copies"), ["set_id", "member"], "left")
-    return found.select("tag", "other", (F.col("together") + F.zeroifnull("copies")).alias("together"))
+    return found.selectExpr(
+        "tag", "other", "together + zeroifnull(copies) AS together", "if(copies > 1, copies, 0) AS by_crowd"
+    )

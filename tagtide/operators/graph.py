@@ -57,14 +57,22 @@ def dense_communities(links: DataFrame, resolution: float, min_share: float) ->
     return _contract(links, best_host)
 
 
-def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+def pagerank(
+    links: DataFrame, cliques: DataFrame | None = None, damping: float = 0.85, tolerance: float = 0.01
+) -> DataFrame:
     """``node, weight, score``: each node's total weight and its PageRank, every score within ``tolerance`` of its own.
 
     The iteration ends when no node's equation is off by more than ``tolerance`` times its constant term, which bounds
     the relative error of every score. Symmetric links allow Chebyshev acceleration (Golub and Varga, 1961), which gets
     there in about a third of the steps of plain iteration.
+
+    ``cliques`` (``clique, node, weight``) adds its weight between every two members of a clique without listing them.
     """
-    volumes = links.groupBy("node").agg(F.sum("weight").alias("volume"))
+    weights = links.drop("neighbour")
+    if cliques is not None:
+        cliques = store(cliques)
+        weights = weights.union(_within_cliques(cliques.withColumn("share", F.lit(0))).drop("flow"))
+    volumes = weights.groupBy("node").agg(F.sum("weight").alias("volume"))
     nodes, mean_volume = volumes.agg(F.count("*"), F.avg("volume")).first()
     # A weightless link to itself brings each node its own scores, which saves a second join in every step.
     edges = store(links.unionByName(volumes.selectExpr("node", "node AS neighbour", "0L AS weight")))
@@ -73,9 +81,11 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     guess = 1 - damping + damping * F.col("volume") / F.lit(mean_volume)
     state, factors = volumes.withColumns({"score": guess, "previous": guess}), _chebyshev_factors(damping)
     is_off = F.abs(F.col("pulled") - F.col("previous")) > tolerance * (1 - damping)
+    # With cliques a step reads the scores more than once, so a chain of steps would multiply the plan.
+    steps = _RANK_STEPS_PER_PASS if cliques is None else 1
     while True:
-        for factor in itertools.islice(factors, _RANK_STEPS_PER_PASS):
-            state = _rank_step(edges, state, damping, factor)
+        for factor in itertools.islice(factors, steps):
+            state = _rank_step(edges, cliques, state, damping, factor)
         state = store(state)
         if state.where(is_off).isEmpty():
             return state.select("node", F.col("volume").alias("weight"), (F.col("pulled") / nodes).alias("score"))
@@ -137,17 +147,27 @@ def _chebyshev_factors(damping: float) -> Iterator[float]:
         yield factor
 
 
-def _rank_step(edges: DataFrame, state: DataFrame, damping: float, factor: float) -> DataFrame:
+def _within_cliques(members: DataFrame) -> DataFrame:
+    """``neighbour, weight, flow``: what each member gets from all the others, as their total less its own part."""
+    totals = members.groupBy("clique").agg(F.count("*").alias("size"), F.sum("share").alias("shares"))
+    return join_on(members, totals, ["clique"]).selectExpr(
+        "node AS neighbour", "weight * (size - 1) AS weight", "weight * (shares - share) AS flow"
+    )
+
+
+def _rank_step(
+    edges: DataFrame, cliques: DataFrame | None, state: DataFrame, damping: float, factor: float
+) -> DataFrame:
     """``pulled`` is the plain PageRank update of the old scores; the new ``score`` overshoots it by ``factor``."""
-    pulled = f"{1 - damping}D + {damping}D * sum(weight * score / volume)"
+    state = state.selectExpr("node", "score", "previous", "score / volume AS share")
+    flows = join_on(edges, state, ["node"]).selectExpr("*", "weight * share AS flow")
+    if cliques is not None:
+        flows = flows.unionByName(_within_cliques(join_on(cliques, state, ["node"])), allowMissingColumns=True)
+    pulled = f"{1 - damping}D + {damping}D * sum(flow)"
     score, previous = (f"max(if(node = neighbour, {name}, NULL))" for name in ("score", "previous"))
-    return (
-        join_on(edges, state, ["node"])
-        .groupBy(F.col("neighbour").alias("node"))
-        .agg(
-            F.expr("sum(weight) AS volume"),
-            F.expr(f"{pulled} AS pulled"),
-            F.expr(f"{previous} + {factor}D * ({pulled} - {previous}) AS score"),
-            F.expr(f"{score} AS previous"),
-        )
+    return flows.groupBy(F.col("neighbour").alias("node")).agg(
+        F.expr("sum(weight) AS volume"),
+        F.expr(f"{pulled} AS pulled"),
+        F.expr(f"{previous} + {factor}D * ({pulled} - {previous}) AS score"),
+        F.expr(f"{score} AS previous"),
     )

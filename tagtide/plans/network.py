@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import TEN_MINUTES
-from tagtide.operators.cooccurrence import holders, joint_uses, tag_sets
+from tagtide.operators.cooccurrence import JointUse, holders, tag_sets
 from tagtide.operators.graph import connected_components, dense_communities, pagerank
 from tagtide.operators.joins import join_on
 from tagtide.operators.messages import arrival_period, tag_counts
@@ -28,7 +28,9 @@ TOPIC_MIN_SHARE = 0.1
 def related_tags(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
     """For every tag, the five that most often share a message with it, and the share of its messages that they do."""
     sets = _read_sets(spark, data_dir, settings)
-    best = rank_tags(joint_uses(sets), ["tag"], RELATED_PER_TAG, by="together", item="other")
+    # Ties go by UTF-8 order, so a crowd's later tags can beat its first ones only if they are also met elsewhere.
+    links = JointUse.of(sets).anchored_links(RELATED_PER_TAG + 1, ["tag"]).toDF("tag", "other", "together")
+    best = rank_tags(links, ["tag"], RELATED_PER_TAG, by="together", item="other")
     confidence = (F.col("together") / F.col("held")).alias("confidence")
     return best.join(holders(sets), "tag").select("tag", "rank", "other", "together", confidence)
 
@@ -39,7 +41,7 @@ def tag_groups(spark: SparkSession, data_dir: str, settings: BoardSettings = DEF
     A group is named after its first tag in UTF-8 order.
     """
     sets = _read_sets(spark, data_dir, settings)
-    links, held = _links(sets), holders(sets)
+    links, held = _connecting_links(sets), holders(sets)
     for end in ("node", "neighbour"):
         links = join_on(links, held.toDF(end, f"{end}_held"), [end])
     either = F.col("node_held") + F.col("neighbour_held") - F.col("weight")
@@ -51,7 +53,8 @@ def tag_groups(spark: SparkSession, data_dir: str, settings: BoardSettings = DEF
 
 def tag_centrality(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
     """Every linked tag's PageRank ``score``, within 1%, and the total ``weight`` of its links."""
-    return pagerank(store(_links(_read_sets(spark, data_dir, settings)))).withColumnRenamed("node", "tag")
+    links, cliques = JointUse.of(_read_sets(spark, data_dir, settings)).links_and_cliques()
+    return pagerank(store(links), cliques).withColumnRenamed("node", "tag")
 
 
 def tag_communities(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
@@ -61,7 +64,7 @@ def tag_communities(spark: SparkSession, data_dir: str, settings: BoardSettings
     that hold the tag itself.
     """
     sets = _read_sets(spark, data_dir, settings)
-    found = dense_communities(store(_links(sets)), TOPIC_RESOLUTION, TOPIC_MIN_SHARE)
+    found = dense_communities(store(_connecting_links(sets)), TOPIC_RESOLUTION, TOPIC_MIN_SHARE)
     members = store(found.toDF("tag", "group").join(holders(sets), "tag"))
     topics = members.groupBy("group").agg(
         most_used("tag", "held")["item"].alias("topic"), F.count("*").alias("topic_size")
@@ -88,5 +91,6 @@ def _read_sets(spark: SparkSession, data_dir: str, settings: BoardSettings) -> D
     return store(tag_sets(read_messages(spark, data_dir), settings.prefix))
 
 
-def _links(sets: DataFrame) -> DataFrame:
-    return joint_uses(sets).toDF("node", "neighbour", "weight")
+def _connecting_links(sets: DataFrame) -> DataFrame:
+    """Two tags that a crowd alone links are each linked at least as strongly to its rarest tag, which connects them."""
+    return JointUse.of(sets).anchored_links(1, ["held", "tag"])

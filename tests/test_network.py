@@ -7,12 +7,23 @@ from itertools import combinations, permutations
 import numpy as np
 import pytest
 
-from tagtide.operators.cooccurrence import joint_uses, tag_sets
+from tagtide.operators.cooccurrence import JointUse, tag_sets
 from tagtide.operators.graph import chain_roots, connected_components, pagerank
-from tagtide.plans.network import tag_centrality, tag_communities, topic_boards
+from tagtide.plans.network import related_tags, tag_centrality, tag_communities, tag_groups, topic_boards
 from tagtide.sinks.scratch import store
 from tagtide.sources.tables import read_messages
-from tests.tables import at, bag, earliest, frame_of, message, read_records, records, rows, tags_of
+from tests.tables import (
+    assert_matches_definition,
+    at,
+    bag,
+    earliest,
+    frame_of,
+    message,
+    read_records,
+    records,
+    rows,
+    tags_of,
+)
 
 
 def messages_with(tag_lists):
@@ -56,14 +67,39 @@ def test_stuffed_messages_count_in_full(spark, data_folder):
     tag_lists = [chance.sample(pool, size) for size in [2, 3, 16, 17, 17, 64, 65, 200, 200, 300] + [4] * 200]
     deliveries = messages_with(tag_lists + tag_lists[3:7:3])
     sets = store(tag_sets(read_messages(spark, data_folder(messages=deliveries + deliveries[:20]))))
-    assert rows(joint_uses(sets)) == bag(*links_of(deliveries))
+    assert rows(JointUse.of(sets).anchored_links(1, ["tag"])) == bag(*links_of(deliveries))
 
 
 def test_a_message_with_a_billion_pairs_is_never_paired_out(spark, data_folder):
     pool = [f"#{number}" for number in range(50_000)]
     couples = list(zip(pool[::2], pool[1::2]))
     sets = store(tag_sets(read_messages(spark, data_folder(messages=messages_with([pool, *couples])))))
-    assert rows(joint_uses(sets)) == bag(*both_ways((*couple, 2) for couple in couples))
+    assert rows(JointUse.of(sets).anchored_links(1, ["tag"])) == bag(*both_ways((*couple, 2) for couple in couples))
+
+
+@pytest.fixture(scope="module")
+def crowded_dir(data_folder):
+    """Overlapping crowds, wider and narrower single messages, and short messages that make some tags common."""
+    chance, pool = random.Random(8), [f"#{number}" for number in range(520)]
+    crowds = [pool[:130]] * 2 + [pool[110:250]] * 3 + [pool[380:510]] * 2
+    singles = [chance.sample(pool[:380], size) for size in (40, 135, 150)]
+    common = chance.sample(pool, 60)
+    short = [chance.sample(common, 2) for _ in range(400)] + [chance.sample(pool, 3) for _ in range(150)]
+    return data_folder(messages=messages_with(crowds + singles + short + [[tag] for tag in common[:20]] * 30))
+
+
+@pytest.mark.parametrize("query", [related_tags, tag_groups])
+def test_crowds_count_in_full(spark, crowded_dir, query):
+    assert_matches_definition(query(spark, crowded_dir).toArrow(), query, crowded_dir)
+
+
+def test_a_repeated_message_with_a_billion_pairs_is_never_paired_out(spark, data_folder):
+    pool = sorted(f"#{number}" for number in range(50_000))
+    data_dir = data_folder(messages=messages_with([pool] * 3))
+    last = rows(related_tags(spark, data_dir).where(f"tag = '{pool[-1]}'"))
+    assert last == bag(*[(pool[-1], rank, other, 3, 1.0) for rank, other in enumerate(pool[:5], 1)])
+    scores = [(row["weight"], row["score"]) for row in records(tag_centrality(spark, data_dir))]
+    assert scores == [(3 * 49_999, pytest.approx(1 / 50_000))] * 50_000
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
@@ -80,7 +116,7 @@ def test_pagerank_is_within_one_percent_on_graphs_that_converge_slowly(spark):
     assert_is_pagerank(rows(pagerank(stored_links(spark, links))), links)
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+@pytest.mark.parametrize("tables", ["awkward_dir", "crowded_dir", "sample_dir"])
 def test_centrality_solves_its_equations(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     assert_is_pagerank(rows(tag_centrality(spark, data_dir)), links_of(read_records(data_dir)))

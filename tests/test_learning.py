@@ -238,3 +238,24 @@ def test_a_ring_is_flagged_but_not_a_crowd_a_repost_wave_or_an_account_that_floo
     assert len(result) == 6 and all(0 <= row["score"] <= 1 for row in result.values())
     assert (result["#ring"]["messages"], result["#ring"]["authors"], result["#ring"]["repetition"]) == (130, 5, 0)
     assert result["#script"]["repetition"] == pytest.approx(99 / 140)
+
+
+def test_push_signals_match_brute_force(spark, awkward_dir):
+    holders, boards, activity = defaultdict(list), defaultdict(Counter), defaultdict(Counter)
+    for row in earliest(read_records(awkward_dir)):
+        hour = period_of(row["received_at"], 3600)
+        for tag in set(tags_of(row["text"])):
+            holders[hour, tag].append((row["author_id"], period_of(row["received_at"], 300)))
+            boards[hour, row["lang"]][tag] += 1
+            activity[hour][row["author_id"]] += 1
+
+    result = rows(pushed_tag_detection(spark, awkward_dir))
+    trending = {(hour, tag) for (hour, _), counts in boards.items() for tag, _ in top(counts)}
+    assert bag(*[row[:2] for row in result.elements()]) == bag(*trending)
+    for hour, tag, messages, authors, authorship, timing, *_ in result:
+        known = [use for use in holders[hour, tag] if use[0] is not None]
+        accounts, usual = Counter(author for author, _ in known), messages / activity[hour].total()
+        surplus = sum(max(0, n - 1 - activity[hour][author] * usual) for author, n in top(accounts))
+        assert (messages, authors) == (len(holders[hour, tag]), len(accounts))
+        assert authorship == pytest.approx(surplus / (messages + 10))
+        assert timing == pytest.approx((len(known) - len(set(known))) / (messages + 10))

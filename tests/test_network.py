@@ -19,10 +19,12 @@ from tests.tables import (
     earliest,
     frame_of,
     message,
+    period_of,
     read_records,
     records,
     rows,
     tags_of,
+    top,
 )
 
 
@@ -147,6 +149,17 @@ def test_a_topic_takes_one_place_on_a_board(spark, planted_topics):
     assert len({topic[:2] for _, _, _, topic, *_ in board[2:]}) == 8
 
 
+def test_topic_boards_add_up_the_same_topics_every_time(spark, awkward_dir):
+    topic = {row["tag"]: row["topic"] for row in records(tag_communities(spark, awkward_dir))}
+    deliveries, counts = read_records(awkward_dir), defaultdict(Counter)
+    assert topic.keys() == {tag for tag, _, _ in links_of(deliveries)}
+    for row in deliveries:
+        own = [topic.get(tag, tag) for tag in tags_of(row["text"])]
+        counts[period_of(row["received_at"], 600), row["lang"]].update(own)
+    expected = [(*key, rank, *entry) for key in counts for rank, entry in enumerate(top(counts[key]), 1)]
+    assert rows(topic_boards(spark, awkward_dir).drop("tags", "lead_tag")) == bag(*expected)
+
+
 def test_topics_of_the_sample_have_high_modularity(spark, sample_dir):
     topic = {row["tag"]: row["topic"] for row in records(tag_communities(spark, sample_dir))}
     links, volumes = links_of(read_records(sample_dir)), Counter()

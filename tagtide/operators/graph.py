@@ -37,22 +37,23 @@ def dense_communities(links: DataFrame, resolution: float, min_share: float) ->
 
     A group joins the heavier neighbour with which it gains most modularity, if their link is more than ``resolution``
     times what chance would give and at least ``min_share`` of the group's weight. The second condition keeps unrelated
-    small groups apart in a huge graph, where any link beats chance. A group that is about to move takes in no others.
+    small groups apart in a huge graph, where any link beats chance.
+
+    A group cannot move and take in others in the same pass. If it could do both it tosses a seeded coin, so that a
+    chain of wishes shrinks all along its length rather than from one end.
     """
     total = links.agg(F.sum("weight")).first()[0]
     weight, volume, facing = F.col("weight"), F.col("volume"), F.col("facing")
 
-    def best_host(current: DataFrame, _: int) -> DataFrame:
+    def best_host(current: DataFrame, seed: int) -> DataFrame:
         volumes = current.groupBy("node").agg(F.sum(weight).alias("volume"))
         sized = join_on(join_on(current, volumes, ["node"]), volumes.toDF("neighbour", "facing"), ["neighbour"])
         gain = weight - resolution * (volume / F.lit(total)) * facing
         is_close = (F.col("node") != F.col("neighbour")) & (gain > 0) & (weight >= min_share * F.least(volume, facing))
         is_heavier = (facing > volume) | ((facing == volume) & (F.col("neighbour") > F.col("node")))
         best = F.max(F.when(is_close, F.struct(gain, is_heavier.alias("is_heavier"), "neighbour")))
-        wishes = sized.groupBy("node").agg(F.when(best["is_heavier"], best["neighbour"]).alias("host"))
-        leaving = wishes.where(F.col("host").isNotNull()).toDF("host", "hosts_host")
-        checked = join_on(wishes.withColumn("host", F.coalesce("host", "node")), leaving, ["host"], "left")
-        return checked.select("node", F.nvl2("hosts_host", "node", "host").alias("group"))
+        host = F.when(best["is_heavier"], best["neighbour"]).alias("host")
+        return _grant(sized.groupBy("node").agg(host), seed)
 
     return _contract(links, best_host)
 
@@ -139,6 +140,16 @@ def _contract(links: DataFrame, choose: Callable[[DataFrame, int], DataFrame]) -
     return groups
 
 
+def _grant(wishes: DataFrame, seed: int) -> DataFrame:
+    """``node, group`` from the ``host`` that each node wishes to join, if any. No node both moves and is joined."""
+    roles = wishes.selectExpr("stack(2, node, host, false, host, NULL, true) AS (node, host, is_wanted)")
+    stays = F.bool_or("is_wanted") & (F.xxhash64(F.lit(seed), "node") < 0)
+    plans = roles.dropna(subset="node").groupBy("node").agg(F.when(~stays, F.max("host")).alias("host"))
+    targets = plans.withColumn("host", F.coalesce("host", "node"))
+    checked = join_on(targets, plans.toDF("host", "hosts_host"), ["host"], "left")
+    return checked.select("node", F.nvl2("hosts_host", "node", "host").alias("group"))
+
+
 def _chebyshev_factors(damping: float) -> Iterator[float]:
     yield 1.0
     factor = 2.0

@@ -7,8 +7,9 @@ from itertools import combinations, permutations
 import numpy as np
 import pytest
 
+from tagtide.operators import graph
 from tagtide.operators.cooccurrence import JointUse, tag_sets
-from tagtide.operators.graph import chain_roots, connected_components, pagerank
+from tagtide.operators.graph import chain_roots, connected_components, dense_communities, pagerank
 from tagtide.plans.network import related_tags, tag_centrality, tag_communities, tag_groups, topic_boards
 from tagtide.sinks.scratch import store
 from tagtide.sources.tables import read_messages
@@ -111,6 +112,15 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert partition(rows(found)) == {frozenset(range(301)), frozenset(range(1000, 1500)), frozenset({-1, -2})}
 
 
+def test_a_long_chain_falls_into_stretches_in_few_passes(spark, monkeypatch):
+    links, steps = stored_links(spark, both_ways((node, node + 1, 2) for node in range(1000))), []
+    monkeypatch.setattr(graph, "store", lambda frame: steps.append(frame) or store(frame))
+    groups = partition(rows(dense_communities(links, 1.0, 0.1)))
+    assert sum(map(len, groups)) == 1001
+    assert all(1 < len(group) == max(group) - min(group) + 1 for group in groups)
+    assert len(steps) < 40
+
+
 def test_pagerank_is_within_one_percent_on_graphs_that_converge_slowly(spark):
     chain = [(node, node + 1, 2**node) for node in range(40)]
     star = [(0, leaf, 2) for leaf in range(100, 600)]

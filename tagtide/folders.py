@@ -42,6 +42,7 @@ class Folder:
     def remove(self) -> None:
         """Remove the folder. Only for folders that the caller made itself in this run."""
         self._fs.delete(self._hadoop_path, True)
+        self._fs.cancelDeleteOnExit(self._hadoop_path)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends. Only for folders that the caller made itself in this run."""

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.joins import join_on
+from tagtide.operators.joins import join_on, with_group_totals
 from tagtide.sinks.scratch import store
 
 _RANK_STEPS_PER_PASS = 8
@@ -19,17 +19,20 @@ _HOPS_PER_PASS = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node, group``, where two nodes have the same ``group`` exactly if a chain of links joins them.
+    """``node, group`` for every linked node, where ``group`` is the smallest node that a chain of links leads to.
 
-    By randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name with the lowest hash around
-    it. The graph shrinks by a constant factor in each pass, however long its chains are.
+    One direction of each link is enough. By alternating stars (Kiveris and others, 2014): links are moved towards
+    smaller nodes until every component is one star. Their number never grows, and long chains take few passes.
     """
-
-    def lowest_around(current: DataFrame, seed: int) -> DataFrame:
-        ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in ("node", "neighbour")]
-        return current.groupBy("node").agg(F.min(F.least(*ends))["name"].alias("group"))
-
-    return _contract(links, lowest_around)
+    ends = F.greatest("node", "neighbour").alias("node"), F.least("node", "neighbour").alias("neighbour")
+    downhill = store(links.select(*ends).where("node > neighbour").distinct())
+    while not _are_stars(downhill):
+        raised = _with_lowest(_both_ways(downhill)).where("neighbour > node").select("neighbour", "lowest")
+        lowered = _with_lowest(raised.toDF("node", "neighbour")).selectExpr(
+            "if(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour"
+        )
+        downhill = store(lowered.distinct(), replacing=[downhill])
+    return downhill.union(downhill.select("neighbour", "neighbour").distinct()).toDF("node", "group")
 
 
 def dense_communities(links: DataFrame, resolution: float, min_share: float) -> DataFrame:
@@ -113,6 +116,20 @@ def chain_roots(parents: DataFrame) -> DataFrame:
             return _hop(everyone, known).where("arrived").drop("arrived")
 
 
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+
+
+def _with_lowest(links: DataFrame) -> DataFrame:
+    return with_group_totals(links, ["node"], ["neighbour"], lowest=F.min(F.least("node", "neighbour")))
+
+
+def _are_stars(downhill: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other."""
+    around = _both_ways(downhill).groupBy("node").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("links"))
+    return around.where("lowest < node AND links > 1").count() == 0
+
+
 def _hop(moving: DataFrame, known: DataFrame) -> DataFrame:
     """Take each node on to wherever the node that it has reached has got to."""
     onward = known.toDF("root", "next_root", "further", "next_arrived")

@@ -1,10 +1,12 @@
-"""Joins in which null is a key like any other, as it is in ``groupBy``."""
+"""Joins that bear hot keys, and in which null is a key like any other, as it is in ``groupBy``."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SALTS = 64
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on equal ``keys``, null matching null, that keeps one copy of the key columns.
@@ -15,3 +17,21 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: Column) -> DataFrame:
+    """``rows`` with aggregates over their group, as a window would give them, but without a group meeting in one task.
+
+    Rows are salted by ``spread_by``. The totals are combined before the shuffle and copied only to the salts that
+    occur in their group. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
+    named = [total.alias(name) for name, total in totals.items()]
+    groups = salted.groupBy(*keys).agg(*named, F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"))
+    salts = F.expr(f"explode(filter(sequence(0, {_SALTS - 1}), salt -> getbit(_salts, salt) = 1)) AS _salt")
+    return join_on(salted, groups.select(*keys, *totals, salts), [*keys, "_salt"]).drop("_salt")
+
+
+def broadcast_if_few(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Stored rows of a small, fixed width as a join side: broadcast if they are counted to be few, else shuffled."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows

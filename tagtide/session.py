@@ -1,6 +1,7 @@
 """Spark session settings that suit the jobs."""
 
 import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -23,7 +24,9 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-_SETTINGS_LOCK = threading.RLock()
+_SETTINGS_LOCK = threading.Lock()
+# How many open blocks rely on each default that was filled in, by session and key.
+_BORROWERS: Counter[tuple[int, str]] = Counter()
 
 
 def build_session(app_name: str = "tagtide", config: Mapping[str, str] | None = None) -> SparkSession:
@@ -45,14 +48,19 @@ def local_defaults(spark: SparkSession) -> dict[str, str]:
 
 @contextmanager
 def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``defaults`` that the session leaves unset."""
+    """Apply those of ``defaults`` that the session leaves unset, until the last block that asks for them has ended."""
     with _SETTINGS_LOCK:
-        filled = _fill_in(spark, defaults)
-        try:
-            yield
-        finally:
-            for key in filled:
-                spark.conf.unset(key)
+        borrowed = {key for key in defaults if _BORROWERS[id(spark), key]}.union(_fill_in(spark, defaults))
+        _BORROWERS.update((id(spark), key) for key in borrowed)
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            for key in borrowed:
+                _BORROWERS[id(spark), key] -= 1
+                if not _BORROWERS[id(spark), key]:
+                    del _BORROWERS[id(spark), key]
+                    spark.conf.unset(key)
 
 
 def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:

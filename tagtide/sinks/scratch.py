@@ -2,11 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.folders import Folder
-from tagtide.session import is_local
+from tagtide.session import defaults_applied, is_local
+
+# Nothing reads a step's shuffle files once its result is stored, so they need not wait for garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_FOLDERS: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame] | None] = ContextVar("stored_in_scope", default=None)
 
 
 def job_folder(spark: SparkSession, output_dir: str | None, label: str) -> Folder:
@@ -14,16 +24,42 @@ def job_folder(spark: SparkSession, output_dir: str | None, label: str) -> Folde
     return Folder(spark, output_dir or f"{_shared_root(spark)}/tagtide-{label}-{uuid.uuid4().hex}")
 
 
-def store(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a shared table that lasts until the application ends.
+def store(frame: DataFrame, replacing: Iterable[DataFrame] = ()) -> DataFrame:
+    """Compute ``frame`` once into a shared table, then free the stored tables that it is ``replacing``.
 
     That cuts its lineage in a way that survives lost executors, and gives the planner its true size, so that it is
-    broadcast in a join only when it is small.
+    broadcast in a join only when it is small. The table lasts until it is released or the application ends.
     """
-    folder = job_folder(frame.sparkSession, None, "step")
-    frame.write.parquet(folder.path)
+    spark = frame.sparkSession
+    folder = job_folder(spark, None, "step")
+    with defaults_applied(spark, _FREE_SHUFFLES):
+        frame.write.parquet(folder.path)
     folder.remove_at_exit()
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
+    stored = spark.read.schema(frame.schema).parquet(folder.path)
+    _FOLDERS[stored] = folder
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(stored)
+    release(*replacing)
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free tables that ``store`` returned and that nothing will read again. Any other frame is left alone."""
+    for frame in frames:
+        if folder := _FOLDERS.pop(frame, None):
+            folder.remove()
+
+
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Free every table that this thread stores inside the block when the block ends."""
+    stored: list[DataFrame] = []
+    token = _SCOPE.set(stored)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        release(*stored)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -1,33 +1,31 @@
 """Which tags are used together, counted exactly without listing every pair of every message.
 
-A message with ``w`` tags has about ``w * w / 2`` pairs, but a pair is of interest only if two messages hold it:
+A message with ``w`` tags has about ``w * w / 2`` pairs. Only short messages list theirs:
 
 * Messages with equal tags become one weighted set, so a flood of copies costs as much as one message.
-* A pair that two sets hold is also in a set that is not the widest of either tag. A tag therefore takes no part in the
-  pairs of its widest stuffed set; pairs found elsewhere look that set up afterwards. The widest message of all lists no
-  pairs, nor does a tag that only one stuffed message holds.
+* Tags that exactly the same stuffed sets hold are interchangeable in them. They form a *kind*, and stuffed sets pair
+  kinds rather than tags: two huge messages that differ in one tag each have three kinds.
+* A pair is of interest only if two messages hold it, and then it is also in a set that is not the widest of either
+  side. So a kind takes no part in the pairs of its widest single message, which pairs found elsewhere look up later.
 * What remains of a stuffed set is cut into tiles, which different tasks work on.
 
-That leaves a "crowd": a huge set that several messages have, so that all its pairs count. A pair that is found nowhere
-else is held by exactly the crowd's copies, which is all that ``JointUse`` needs to know of it.
+The constants below only choose how the work is done; no result depends on them.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import tags
-from tagtide.operators.joins import join_on
+from tagtide.operators.joins import join_on, with_group_totals
 from tagtide.operators.messages import first_deliveries
-from tagtide.operators.ranking import top_k
+from tagtide.operators.network import Network, set_name
+from tagtide.sinks.scratch import release, store
 
 # A set of more tags than this is "stuffed".
-ORDINARY_TAGS = 16
-# A set of more tags than this is a crowd if it has copies.
-CROWD_TAGS = 128
-_TILE_TAGS = 64
+ORDINARY_TAGS = 32
+# A kind of at most this many tags is cheaper to list tag by tag.
+LISTED_KIND_TAGS = 16
+_TILE_KINDS = 64
 
 
 def tag_sets(messages: DataFrame, prefix: str = "#") -> DataFrame:
@@ -42,107 +40,111 @@ def holders(sets: DataFrame) -> DataFrame:
     return sets.select(F.explode("tags").alias("tag"), "copies").groupBy("tag").agg(F.sum("copies").alias("held"))
 
 
-@dataclass(frozen=True)
-class JointUse:
-    """The links between tags: the pairs that at least two messages hold, weighted by the number of those messages.
+def joint_use(sets: DataFrame) -> Network:
+    """The pairs of tags that at least two messages hold, weighted by the number of those messages.
 
-    ``pairs`` has ``tag, other, together`` once per pair, and the part ``by_crowd`` of that number that was looked up in
-    a crowd. It lacks the pairs that only a crowd holds; ``crowds`` has their members, or is None if there are none.
+    ``sets`` comes from ``tag_sets`` and is read several times, so store it first.
     """
+    is_stuffed = F.size("tags") > ORDINARY_TAGS
+    held = sets.where(is_stuffed).select("set_id", "copies", F.explode("tags").alias("tag"))
+    kinds = store(_kinds(held))
+    pairs = _pairs_within(sets.where(~is_stuffed))
+    for side, kind in (("tag", "kind"), ("other", "other_kind")):
+        pairs = join_on(pairs, kinds.select("tag", "kind").toDF(side, kind), [side], "left")
+    pairs, have_kinds = store(pairs), F.expr("kind IS NOT NULL AND other_kind IS NOT NULL")
+    ordered = {"kind": F.least("kind", "other_kind"), "other_kind": F.greatest("kind", "other_kind")}
+    asking = pairs.where(have_kinds).withColumns(ordered)
+    names = kinds.where("tag = kind").drop("tag")
+    shared = _kind_pairs(join_on(held.withColumnRenamed("tag", "kind"), names, ["kind"]), asking, names)
+
+    is_block, is_link = F.col("is_large") & (F.col("shared") > 1), ~F.col("is_large") & (F.col("shared") > 1)
+    # A single stuffed message makes no link of its own, but adds to a pair that an ordinary message holds.
+    helped = join_on(asking, shared, ["kind", "other_kind"]).where("together + shared > 1")
+    listed = (
+        pairs.where(~have_kinds & (F.col("together") > 1))
+        .select("tag", "other", "together")
+        .union(helped.selectExpr("tag", "other", "together + if(shared = 1, 1, 0)"))
+        .union(shared.where(is_link).where("kind <> other_kind").select("kind", "other_kind", "shared"))
+    )
+    links = store(_both_ways(listed.groupBy("tag", "other").sum(), "node", "neighbour"), replacing=[pairs])
+    network = Network(links)
+    if not shared.where(is_block).isEmpty():
+        blocks = store(_both_ways(shared.where(is_block).select("kind", "other_kind", "shared"), "kind", "other_kind"))
+        members = kinds.join(blocks.select("kind").distinct(), "kind").selectExpr("tag AS node", "kind")
+        network = Network(links, store(members), blocks)
+    release(kinds, shared)
+    return network
 
-    pairs: DataFrame
-    crowds: DataFrame | None
 
-    @classmethod
-    def of(cls, sets: DataFrame) -> "JointUse":
-        """``sets`` comes from ``tag_sets`` and is read several times, so store it first."""
-        width, copies = F.size("tags"), F.col("copies")
-        members = sets.where(width > ORDINARY_TAGS).select(
-            F.struct(width.alias("width"), "set_id").alias("set"), copies, F.explode("tags").alias("tag")
-        )
-        for_lookup = members.where((copies == 1) | (F.col("set.width") > CROWD_TAGS))
-        widest = for_lookup.groupBy("tag").agg(F.max("set").alias("set"))
-
-        ordinary = _pairs_within(sets.where(width <= ORDINARY_TAGS))
-        stuffed = _tiled_pairs(members.join(widest, ["tag", "set"], "left_anti"))
-        listed = ordinary.unionByName(stuffed).groupBy("tag", "other").agg(F.sum(copies).alias("together"))
-        pairs = _with_widest_sets(listed, widest, for_lookup).where(F.col("together") > 1)
-        if sets.where((width > CROWD_TAGS) & (copies > 1)).isEmpty():
-            return cls(pairs, None)
-        crowds = join_on(for_lookup.where(copies > 1), widest.toDF("tag", "widest").join(holders(sets), "tag"), ["tag"])
-        return cls(pairs, crowds.selectExpr("set.set_id", "copies", "tag", "held", "set <> widest AS is_listed"))
-
-    def anchored_links(self, anchors: int, order: Sequence[str]) -> DataFrame:
-        """``node, neighbour, weight`` in both directions, every weight exact.
-
-        Of the pairs that only a crowd holds, which all weigh the same, it has those with one of the crowd's first
-        ``anchors`` tags in ``order`` (of ``tag`` and ``held``).
-        """
-        if self.crowds is None:
-            return _both_ways(self.pairs)
-        firsts = top_k(self.crowds, ["set_id"], order, anchors).selectExpr("set_id", "tag AS other")
-        spokes = (
-            join_on(self.crowds, firsts, ["set_id"])
-            .where("tag <> other")
-            .selectExpr("least(tag, other) AS tag", "greatest(tag, other) AS other", "copies AS together")
-        )
-        known = self.pairs.drop("by_crowd").unionByName(spokes)
-        return _both_ways(known.groupBy("tag", "other").agg(F.max("together").alias("together")))
+def _both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
+    """Weighted pairs in both directions, but once if both ends are the same."""
+    ends = pairs.toDF("a", "b", "weight").withColumn("end", F.explode(F.array_distinct(F.array("a", "b"))))
+    return ends.selectExpr("end", "if(end = a, b, a)", "weight").toDF(first, second, "weight")
 
-    def links_and_cliques(self) -> tuple[DataFrame, DataFrame | None]:
-        """The whole network as the sum of plain links and cliques, in the form that ``graph.pagerank`` takes."""
-        links = _both_ways(self.pairs.withColumn("together", F.col("together") - F.col("by_crowd")))
-        if self.crowds is None:
-            return links, None
-        # The pairs among a crowd's listed tags are in the links already, so a negative clique takes them out again.
-        signed = self.crowds.selectExpr("*", "explode(if(is_listed, array(1, -1), array(1))) AS sign")
-        return links, signed.selectExpr("struct(set_id, sign) AS clique", "tag AS node", "sign * copies AS weight")
 
+def _pairs_within(sets: DataFrame) -> DataFrame:
+    firsts = sets.select("tags", "copies", F.posexplode("tags").alias("index", "tag"))
+    pairs = firsts.withColumn("other", F.explode(F.slice("tags", F.col("index") + 2, ORDINARY_TAGS)))
+    return pairs.groupBy("tag", "other").agg(F.sum("copies").alias("together"))
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    ends = F.stack(F.lit(2), "tag", "other", "other", "tag").alias("node", "neighbour")
-    return pairs.select(ends, F.col("together").alias("weight"))
 
+def _kinds(held: DataFrame) -> DataFrame:
+    """``tag, kind, is_large, holders`` for the tags of stuffed sets. A kind is named after its first tag."""
+    signed = held.groupBy("tag").agg(set_name("set_id").alias("sets"), F.sum("copies").alias("holders"))
+    is_large = F.count("*") > LISTED_KIND_TAGS
+    alike = with_group_totals(signed, ["sets"], ["tag"], first=F.min("tag"), is_large=is_large)
+    return alike.selectExpr("tag", "if(is_large, first, tag) AS kind", "is_large", "holders")
 
-def _pairs_within(sets: DataFrame) -> DataFrame:
-    firsts = sets.select("tags", "copies", F.posexplode("tags").alias("index", "tag"))
-    later = F.slice("tags", F.col("index") + 2, ORDINARY_TAGS)
-    return firsts.select("tag", F.explode(later).alias("other"), "copies")
+
+def _kind_pairs(held: DataFrame, asking: DataFrame, names: DataFrame) -> DataFrame:
+    """``kind, other_kind, shared, is_large``, stored: how many stuffed messages hold both, and if either is large.
+
+    It has every pair that two such messages hold or that ``asking`` has, with the first kind not after the second.
+    """
+    sized = with_group_totals(held, ["set_id"], ["kind"], width=F.count("*"))
+    members = store(sized.select(F.struct("width", "set_id").alias("set"), "copies", "kind"))
+    singles = members.where("copies = 1")
+    widest = singles.groupBy("kind").agg(F.max("set").alias("set"))
+    listed = (
+        _tiled_pairs(members.join(widest, ["kind", "set"], "left_anti"))
+        .union(asking.selectExpr("kind", "other_kind", "0L"))
+        .union(names.selectExpr("kind", "kind", "0L"))
+        .groupBy("kind", "other_kind")
+        .agg(F.sum("copies").alias("listed"))
+    )
+    about = names.join(widest, "kind", "left").select("kind", F.struct("is_large", "holders", "set"))
+    placed = join_on(join_on(listed, about.toDF("kind", "a"), ["kind"]), about.toDF("other_kind", "b"), ["other_kind"])
+    # The one set that a pair can have missed is the narrower of its two kinds' widest.
+    lookups = placed.selectExpr(
+        "*",
+        "CASE WHEN a.set <= b.set THEN a.set WHEN a.set > b.set THEN b.set END AS set",
+        "if(a.set <= b.set, other_kind, kind) AS member",
+    )
+    found = lookups.join(singles.withColumnRenamed("kind", "member"), ["set", "member"], "left").selectExpr(
+        "kind",
+        "other_kind",
+        "if(kind = other_kind, a.holders, listed + zeroifnull(copies)) AS shared",
+        "a.is_large OR b.is_large AS is_large",
+    )
+    return store(found, replacing=[members])
 
 
 def _tiled_pairs(members: DataFrame) -> DataFrame:
-    """A set's tags are hashed into bands. Each tile pairs two bands, so its size does not depend on the set's."""
-    bands = F.ceil(F.col("set.width") / _TILE_TAGS)
+    """A set's kinds are hashed into bands. Each tile pairs two bands, so its size does not depend on the set's."""
+    bands = F.ceil(F.col("set.width") / _TILE_KINDS)
     own, facing, a, b = F.col("own"), F.col("facing"), F.col("a"), F.col("b")
     tiles = (
-        members.withColumn("own", F.pmod(F.xxhash64("tag"), bands))
+        members.withColumn("own", F.pmod(F.xxhash64("kind"), bands))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), bands - 1)))
         .groupBy("set", "copies", F.least(own, facing).alias("row"), F.greatest(own, facing).alias("column"))
         .agg(
-            F.collect_list(F.when(own <= facing, F.col("tag"))).alias("a"),
-            F.collect_list(F.when(own >= facing, F.col("tag"))).alias("b"),
+            F.collect_list(F.when(own <= facing, F.col("kind"))).alias("a"),
+            F.collect_list(F.when(own >= facing, F.col("kind"))).alias("b"),
         )
     )
     return (
         tiles.withColumn("a", F.explode(a))
         .withColumn("b", F.explode(b))
         .where((F.col("row") < F.col("column")) | (a < b))
-        .select(F.least(a, b).alias("tag"), F.greatest(a, b).alias("other"), "copies")
-    )
-
-
-def _with_widest_sets(listed: DataFrame, widest: DataFrame, members: DataFrame) -> DataFrame:
-    """Add the one set that a listed pair can have missed: the narrower of its two tags' widest sets."""
-    placed = listed
-    for side in ("tag", "other"):
-        placed = join_on(placed, widest.toDF(side, f"{side}_set"), [side], "left")
-    by_tag = F.col("tag_set") <= F.col("other_set")
-    lookups = placed.select(
-        *listed.columns,
-        F.when(by_tag, F.col("tag_set")).when(~by_tag, F.col("other_set"))["set_id"].alias("set_id"),
-        F.when(by_tag, F.col("other")).otherwise(F.col("tag")).alias("member"),
-    )
-    found = lookups.join(members.selectExpr("set.set_id", "tag AS member", "copies"), ["set_id", "member"], "left")
-    return found.selectExpr(
-        "tag", "other", "together + zeroifnull(copies) AS together", "if(copies > 1, copies, 0) AS by_crowd"
+        .select(F.least(a, b).alias("kind"), F.greatest(a, b).alias("other_kind"), "copies")
     )

@@ -1,18 +1,19 @@
 """Graph algorithms as repeated joins and aggregations.
 
-``links`` is a stored table ``node, neighbour, weight`` that lists every link in both directions. No step gathers a
-node's neighbours: a hub is combined before the shuffle in aggregations and split by adaptive execution in joins. Every
-pass is written to the shared folder, so a lost executor costs a part of one pass.
+No step gathers a node's neighbours: a hub is combined before the shuffle in aggregations, and salted or split by
+adaptive execution in joins. Every pass is written to the shared folder and replaces the one before, so a lost executor
+costs a part of one pass.
 """
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.operators.joins import join_on, with_group_totals
-from tagtide.sinks.scratch import store
+from tagtide.operators.network import Network
+from tagtide.sinks.scratch import release, store
 
 _RANK_STEPS_PER_PASS = 8
 _HOPS_PER_PASS = 3
@@ -35,63 +36,60 @@ def connected_components(links: DataFrame) -> DataFrame:
     return downhill.union(downhill.select("neighbour", "neighbour").distinct()).toDF("node", "group")
 
 
-def dense_communities(links: DataFrame, resolution: float, min_share: float) -> DataFrame:
+def dense_communities(network: Network, resolution: float = 1.0, min_density: float = 0.2) -> DataFrame:
     """``node, group`` by greedy modularity agglomeration, with all groups choosing at once.
 
-    A group joins the heavier neighbour with which it gains most modularity, if their link is more than ``resolution``
-    times what chance would give and at least ``min_share`` of the group's weight. The second condition keeps unrelated
-    small groups apart in a huge graph, where any link beats chance.
+    A group joins the heavier neighbour with which its summed weight gains most modularity. In a huge graph any link
+    beats chance, so the weight between the two, per product of their volumes, must also be ``min_density`` of the same
+    figure inside each. All parts of a clique pass that, however large it is; a hub or a stray link does not.
 
     A group cannot move and take in others in the same pass. If it could do both it tosses a seeded coin, so that a
     chain of wishes shrinks all along its length rather than from one end.
     """
-    total = links.agg(F.sum("weight")).first()[0]
-    weight, volume, facing = F.col("weight"), F.col("volume"), F.col("facing")
-
-    def best_host(current: DataFrame, seed: int) -> DataFrame:
-        volumes = current.groupBy("node").agg(F.sum(weight).alias("volume"))
-        sized = join_on(join_on(current, volumes, ["node"]), volumes.toDF("neighbour", "facing"), ["neighbour"])
-        gain = weight - resolution * (volume / F.lit(total)) * facing
-        is_close = (F.col("node") != F.col("neighbour")) & (gain > 0) & (weight >= min_share * F.least(volume, facing))
-        is_heavier = (facing > volume) | ((facing == volume) & (F.col("neighbour") > F.col("node")))
-        best = F.max(F.when(is_close, F.struct(gain, is_heavier.alias("is_heavier"), "neighbour")))
-        host = F.when(best["is_heavier"], best["neighbour"]).alias("host")
-        return _grant(sized.groupBy("node").agg(host), seed)
+    total = network.volumes().agg(F.sum("volume")).first()[0]
+    choices, current = [], network
+    while True:
+        volumes = store(current.volumes())
+        wishes = store(_best_hosts(current, volumes, resolution / (total or 1), min_density), replacing=[volumes])
+        if wishes.dropna().isEmpty():
+            break
+        choices.append(store(_grant(wishes, len(choices)), replacing=[wishes]))
+        before, current = current, current.contracted(choices[-1])
+        if before is not network:
+            before.release()
 
-    return _contract(links, best_host)
+    # From the last and smallest table backwards, so that only the final join has a row for every node.
+    groups = wishes.selectExpr("node", "node AS `group`")
+    for earlier in reversed(choices):
+        groups = join_on(earlier.toDF("node", "via"), groups.toDF("via", "group"), ["via"]).drop("via")
+    return store(groups, replacing=[wishes, *choices])
 
 
-def pagerank(
-    links: DataFrame, cliques: DataFrame | None = None, damping: float = 0.85, tolerance: float = 0.01
-) -> DataFrame:
+def pagerank(network: Network, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """``node, weight, score``: each node's total weight and its PageRank, every score within ``tolerance`` of its own.
 
     The iteration ends when no node's equation is off by more than ``tolerance`` times its constant term, which bounds
     the relative error of every score. Symmetric links allow Chebyshev acceleration (Golub and Varga, 1961), which gets
     there in about a third of the steps of plain iteration.
-
-    ``cliques`` (``clique, node, weight``) adds its weight between every two members of a clique without listing them.
     """
-    weights = links.drop("neighbour")
-    if cliques is not None:
-        cliques = store(cliques)
-        weights = weights.union(_within_cliques(cliques.withColumn("share", F.lit(0))).drop("flow"))
-    volumes = weights.groupBy("node").agg(F.sum("weight").alias("volume"))
+    volumes = store(network.volumes().drop("inside"))
     nodes, mean_volume = volumes.agg(F.count("*"), F.avg("volume")).first()
     # A weightless link to itself brings each node its own scores, which saves a second join in every step.
-    edges = store(links.unionByName(volumes.selectExpr("node", "node AS neighbour", "0L AS weight")))
+    edges = store(network.links.unionByName(volumes.selectExpr("node", "node AS neighbour", "0L AS weight")))
 
     # Scores are scaled to a mean of 1 until the end.
     guess = 1 - damping + damping * F.col("volume") / F.lit(mean_volume)
     state, factors = volumes.withColumns({"score": guess, "previous": guess}), _chebyshev_factors(damping)
     is_off = F.abs(F.col("pulled") - F.col("previous")) > tolerance * (1 - damping)
-    # With cliques a step reads the scores more than once, so a chain of steps would multiply the plan.
-    steps = _RANK_STEPS_PER_PASS if cliques is None else 1
+    # With blocks a step reads the scores more than once, so a chain of steps would multiply the plan.
+    steps = _RANK_STEPS_PER_PASS if network.blocks is None else 1
     while True:
+        before = state
         for factor in itertools.islice(factors, steps):
-            state = _rank_step(edges, cliques, state, damping, factor)
-        state = store(state)
+            state = _rank_step(edges, network, state, damping, factor)
+        state = store(state, replacing=[before])
         if state.where(is_off).isEmpty():
+            release(volumes, edges)
             return state.select("node", F.col("volume").alias("weight"), (F.col("pulled") / nodes).alias("score"))
 
 
@@ -141,20 +139,19 @@ def _hop(moving: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _contract(links: DataFrame, choose: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
-    """Merge nodes into the ``node, group`` that ``choose`` gives for each pass, until it moves none."""
-    choices = [store(choose(links, 0))]
-    while not choices[-1].where(F.col("node") != F.col("group")).isEmpty():
-        for end in ("node", "neighbour"):
-            links = join_on(links, choices[-1].toDF(end, "group"), [end]).withColumn(end, F.col("group")).drop("group")
-        links = store(links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
-        choices.append(store(choose(links, len(choices))))
-
-    # From the last and smallest table backwards, so that only the final join has a row for every node.
-    groups = choices.pop()
-    for earlier in reversed(choices):
-        groups = join_on(earlier.toDF("node", "via"), groups.toDF("via", "group"), ["via"]).drop("via")
-    return groups
+def _best_hosts(network: Network, volumes: DataFrame, chance: float, min_density: float) -> DataFrame:
+    """``node, host``: the neighbour that each node wishes to join, or null."""
+    # Of the members of a kind that only a block leads to, the lightest gives the largest gain.
+    links = network.anchored_links(2, ["volume", F.desc("node")], volumes)
+    sized = join_on(join_on(links, volumes, ["node"]), volumes.toDF("neighbour", "facing", "within"), ["neighbour"])
+    weight, volume, facing = F.col("weight"), F.col("volume"), F.col("facing")
+    gain = weight - F.lit(chance) * (volume.cast("double") * facing)
+    suits_node = weight / facing >= min_density * F.col("inside") / volume
+    suits_host = weight / volume >= min_density * F.col("within") / facing
+    is_heavier = (facing > volume) | ((facing == volume) & (F.col("neighbour") > F.col("node")))
+    offer = F.struct(gain, "neighbour", (is_heavier & suits_host).alias("is_open"))
+    best = F.max(F.when((F.col("node") != F.col("neighbour")) & (gain > 0) & suits_node, offer))
+    return sized.groupBy("node").agg(F.when(best["is_open"], best["neighbour"]).alias("host"))
 
 
 def _grant(wishes: DataFrame, seed: int) -> DataFrame:
@@ -175,22 +172,12 @@ def _chebyshev_factors(damping: float) -> Iterator[float]:
         yield factor
 
 
-def _within_cliques(members: DataFrame) -> DataFrame:
-    """``neighbour, weight, flow``: what each member gets from all the others, as their total less its own part."""
-    totals = members.groupBy("clique").agg(F.count("*").alias("size"), F.sum("share").alias("shares"))
-    return join_on(members, totals, ["clique"]).selectExpr(
-        "node AS neighbour", "weight * (size - 1) AS weight", "weight * (shares - share) AS flow"
-    )
-
-
-def _rank_step(
-    edges: DataFrame, cliques: DataFrame | None, state: DataFrame, damping: float, factor: float
-) -> DataFrame:
+def _rank_step(edges: DataFrame, network: Network, state: DataFrame, damping: float, factor: float) -> DataFrame:
     """``pulled`` is the plain PageRank update of the old scores; the new ``score`` overshoots it by ``factor``."""
     state = state.selectExpr("node", "score", "previous", "score / volume AS share")
     flows = join_on(edges, state, ["node"]).selectExpr("*", "weight * share AS flow")
-    if cliques is not None:
-        flows = flows.unionByName(_within_cliques(join_on(cliques, state, ["node"])), allowMissingColumns=True)
+    if network.blocks is not None:
+        flows = flows.unionByName(network.block_flows(state), allowMissingColumns=True)
     pulled = f"{1 - damping}D + {damping}D * sum(flow)"
     score, previous = (f"max(if(node = neighbour, {name}, NULL))" for name in ("score", "previous"))
     return flows.groupBy(F.col("neighbour").alias("node")).agg(

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import TEN_MINUTES
-from tagtide.operators.cooccurrence import JointUse, holders, tag_sets
+from tagtide.operators.cooccurrence import holders, joint_use, tag_sets
 from tagtide.operators.graph import connected_components, dense_communities, pagerank
-from tagtide.operators.joins import join_on
+from tagtide.operators.joins import join_on, with_group_totals
 from tagtide.operators.messages import arrival_period, tag_counts
 from tagtide.operators.ranking import most_used, rank_tags
 from tagtide.settings import DEFAULTS, BoardSettings
@@ -20,16 +20,13 @@ from tagtide.sources.tables import read_messages
 RELATED_PER_TAG = 5
 # Two tags tell one story if at least one in this many of the messages with either tag holds both.
 STORY_ONE_IN = 10
-# Parts of a topic meet this many times more often than chance, so a tag that is sprinkled over everything joins none.
-TOPIC_RESOLUTION = 4.0
-TOPIC_MIN_SHARE = 0.1
 
 
 def related_tags(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
     """For every tag, the five that most often share a message with it, and the share of its messages that they do."""
     sets = _read_sets(spark, data_dir, settings)
-    # Ties go by UTF-8 order, so a crowd's later tags can beat its first ones only if they are also met elsewhere.
-    links = JointUse.of(sets).anchored_links(RELATED_PER_TAG + 1, ["tag"]).toDF("tag", "other", "together")
+    # Ties go by UTF-8 order, so a kind's later tags can beat its first ones only if they are also met elsewhere.
+    links = joint_use(sets).anchored_links(RELATED_PER_TAG + 1, ["node"]).toDF("tag", "other", "together")
     best = rank_tags(links, ["tag"], RELATED_PER_TAG, by="together", item="other")
     confidence = (F.col("together") / F.col("held")).alias("confidence")
     return best.join(holders(sets), "tag").select("tag", "rank", "other", "together", confidence)
@@ -41,20 +38,20 @@ def tag_groups(spark: SparkSession, data_dir: str, settings: BoardSettings = DEF
     A group is named after its first tag in UTF-8 order.
     """
     sets = _read_sets(spark, data_dir, settings)
-    links, held = _connecting_links(sets), holders(sets)
+    held = store(holders(sets).toDF("node", "held"))
+    # A tag with a strong link into a block also has one to the rarest tag there, so those links connect all the rest.
+    links = joint_use(sets).anchored_links(1, ["held", "node"], held)
     for end in ("node", "neighbour"):
         links = join_on(links, held.toDF(end, f"{end}_held"), [end])
     either = F.col("node_held") + F.col("neighbour_held") - F.col("weight")
     strong = links.where(F.col("weight") * STORY_ONE_IN >= either).select("node", "neighbour", "weight")
-    members = store(connected_components(store(strong)).toDF("tag", "group"))
-    groups = members.groupBy("group").agg(F.min("tag").alias("group_tag"), F.count("*").alias("group_size"))
-    return join_on(members, groups, ["group"]).drop("group")
+    members = connected_components(strong).toDF("tag", "group_tag")
+    return with_group_totals(members, ["group_tag"], ["tag"], group_size=F.count("*"))
 
 
 def tag_centrality(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
     """Every linked tag's PageRank ``score``, within 1%, and the total ``weight`` of its links."""
-    links, cliques = JointUse.of(_read_sets(spark, data_dir, settings)).links_and_cliques()
-    return pagerank(store(links), cliques).withColumnRenamed("node", "tag")
+    return pagerank(joint_use(_read_sets(spark, data_dir, settings))).withColumnRenamed("node", "tag")
 
 
 def tag_communities(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
@@ -64,12 +61,10 @@ def tag_communities(spark: SparkSession, data_dir: str, settings: BoardSettings
     that hold the tag itself.
     """
     sets = _read_sets(spark, data_dir, settings)
-    found = dense_communities(store(_connecting_links(sets)), TOPIC_RESOLUTION, TOPIC_MIN_SHARE)
-    members = store(found.toDF("tag", "group").join(holders(sets), "tag"))
-    topics = members.groupBy("group").agg(
-        most_used("tag", "held")["item"].alias("topic"), F.count("*").alias("topic_size")
-    )
-    return join_on(members, topics, ["group"]).select("tag", "topic", "topic_size", F.col("held").alias("messages"))
+    members = store(dense_communities(joint_use(sets)).toDF("tag", "group").join(holders(sets), "tag"))
+    topics = {"topic": most_used("tag", "held")["item"], "topic_size": F.count("*")}
+    named = with_group_totals(members, ["group"], ["tag"], **topics)
+    return named.select("tag", *topics, F.col("held").alias("messages"))
 
 
 def topic_boards(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
@@ -89,8 +84,3 @@ def topic_boards(spark: SparkSession, data_dir: str, settings: BoardSettings = D
 
 def _read_sets(spark: SparkSession, data_dir: str, settings: BoardSettings) -> DataFrame:
     return store(tag_sets(read_messages(spark, data_dir), settings.prefix))
-
-
-def _connecting_links(sets: DataFrame) -> DataFrame:
-    """Two tags that a crowd alone links are each linked at least as strongly to its rarest tag, which connects them."""
-    return JointUse.of(sets).anchored_links(1, ["held", "tag"])

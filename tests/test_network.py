@@ -7,9 +7,10 @@ from itertools import combinations, permutations
 import numpy as np
 import pytest
 
-from tagtide.operators import graph
-from tagtide.operators.cooccurrence import JointUse, tag_sets
+from tagtide.operators import cooccurrence
+from tagtide.operators.cooccurrence import joint_use, tag_sets
 from tagtide.operators.graph import chain_roots, connected_components, dense_communities, pagerank
+from tagtide.operators.network import Network
 from tagtide.plans.network import related_tags, tag_centrality, tag_communities, tag_groups, topic_boards
 from tagtide.sinks.scratch import store
 from tagtide.sources.tables import read_messages
@@ -70,14 +71,14 @@ def test_stuffed_messages_count_in_full(spark, data_folder):
     tag_lists = [chance.sample(pool, size) for size in [2, 3, 16, 17, 17, 64, 65, 200, 200, 300] + [4] * 200]
     deliveries = messages_with(tag_lists + tag_lists[3:7:3])
     sets = store(tag_sets(read_messages(spark, data_folder(messages=deliveries + deliveries[:20]))))
-    assert rows(JointUse.of(sets).anchored_links(1, ["tag"])) == bag(*links_of(deliveries))
+    assert rows(joint_use(sets).anchored_links(len(pool), ["node"])) == bag(*links_of(deliveries))
 
 
 def test_a_message_with_a_billion_pairs_is_never_paired_out(spark, data_folder):
     pool = [f"#{number}" for number in range(50_000)]
     couples = list(zip(pool[::2], pool[1::2]))
     sets = store(tag_sets(read_messages(spark, data_folder(messages=messages_with([pool, *couples])))))
-    assert rows(JointUse.of(sets).anchored_links(1, ["tag"])) == bag(*both_ways((*couple, 2) for couple in couples))
+    assert rows(joint_use(sets).anchored_links(1, ["node"])) == bag(*both_ways((*couple, 2) for couple in couples))
 
 
 @pytest.fixture(scope="module")
@@ -96,13 +97,16 @@ def test_crowds_count_in_full(spark, crowded_dir, query):
     assert_matches_definition(query(spark, crowded_dir).toArrow(), query, crowded_dir)
 
 
-def test_a_repeated_message_with_a_billion_pairs_is_never_paired_out(spark, data_folder):
+@pytest.mark.parametrize("extras", [[[]] * 3, [["#x"], ["#y"], ["#z"]]], ids=["copies", "near-copies"])
+def test_repeated_messages_with_a_billion_pairs_are_never_paired_out(spark, data_folder, extras):
     pool = sorted(f"#{number}" for number in range(50_000))
-    data_dir = data_folder(messages=messages_with([pool] * 3))
+    data_dir = data_folder(messages=messages_with([pool + extra for extra in extras]))
     last = rows(related_tags(spark, data_dir).where(f"tag = '{pool[-1]}'"))
     assert last == bag(*[(pool[-1], rank, other, 3, 1.0) for rank, other in enumerate(pool[:5], 1)])
     scores = [(row["weight"], row["score"]) for row in records(tag_centrality(spark, data_dir))]
     assert scores == [(3 * 49_999, pytest.approx(1 / 50_000))] * 50_000
+    assert rows(tag_groups(spark, data_dir).drop("tag")) == {(pool[0], 50_000): 50_000}
+    assert rows(tag_communities(spark, data_dir).drop("tag")) == {(pool[0], 50_000, 3): 50_000}
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
@@ -114,18 +118,19 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
 
 def test_a_long_chain_falls_into_stretches_in_few_passes(spark, monkeypatch):
     links, steps = stored_links(spark, both_ways((node, node + 1, 2) for node in range(1000))), []
-    monkeypatch.setattr(graph, "store", lambda frame: steps.append(frame) or store(frame))
-    groups = partition(rows(dense_communities(links, 1.0, 0.1)))
+    contracted = Network.contracted
+    monkeypatch.setattr(Network, "contracted", lambda *arguments: steps.append(1) or contracted(*arguments))
+    groups = partition(rows(dense_communities(Network(links))))
     assert sum(map(len, groups)) == 1001
     assert all(1 < len(group) == max(group) - min(group) + 1 for group in groups)
-    assert len(steps) < 40
+    assert len(steps) < 20
 
 
 def test_pagerank_is_within_one_percent_on_graphs_that_converge_slowly(spark):
     chain = [(node, node + 1, 2**node) for node in range(40)]
     star = [(0, leaf, 2) for leaf in range(100, 600)]
     links = both_ways([*chain, *star, (-1, -2, 10**9)])
-    assert_is_pagerank(rows(pagerank(stored_links(spark, links))), links)
+    assert_is_pagerank(rows(pagerank(Network(stored_links(spark, links)))), links)
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "crowded_dir", "sample_dir"])
@@ -159,6 +164,19 @@ def test_a_topic_takes_one_place_on_a_board(spark, planted_topics):
     assert len({topic[:2] for _, _, _, topic, *_ in board[2:]}) == 8
 
 
+@pytest.mark.parametrize("sizes", [(3, 3), (3, 12, 12, 40, 200)])
+def test_each_separate_clique_is_one_topic_and_one_entry(spark, data_folder, sizes):
+    stories = [[f"#{story}-{member:03}" for member in range(size)] for story, size in enumerate(sizes)]
+    board = topic_boards(spark, data_folder(messages=messages_with(stories * 2)))
+    assert rows(board.select("topic", "tags")) == bag(*[(story[0], len(story)) for story in stories])
+
+
+def test_topics_are_the_same_when_every_pair_is_listed(spark, crowded_dir, monkeypatch):
+    with_blocks = rows(tag_communities(spark, crowded_dir))
+    monkeypatch.setattr(cooccurrence, "ORDINARY_TAGS", 1000)
+    assert rows(tag_communities(spark, crowded_dir)) == with_blocks
+
+
 def test_topic_boards_add_up_the_same_topics_every_time(spark, awkward_dir):
     topic = {row["tag"]: row["topic"] for row in records(tag_communities(spark, awkward_dir))}
     deliveries, counts = read_records(awkward_dir), defaultdict(Counter)

@@ -1,8 +1,8 @@
 """What the next minute's global board will look like.
 
 Both models see a tag through its recent "levels": its mean share of all tag use over the last 1 to 32 minutes, times
-the usual traffic. Unlike a plain count, a level does not collapse in an outage or leap with the backlog after it.
-Floods are left out of training, where a single one would outweigh all else; they are predicted like any other minute.
+the usual traffic. Unlike a plain count, a level does not collapse in an outage or leap with the backlog after it. Every
+minute before the cut is trained on. Those around a flood get less weight, or a single one would outweigh all else.
 """
 
 from pyspark.ml.functions import array_to_vector
@@ -24,8 +24,8 @@ LEVEL_MINUTES = (1, 2, 4, 8, 16, 32)
 # The spans, both among those above, that define the usual traffic and the usual count at the foot of the board.
 _USUAL_MINUTES = 16
 _BAR_MINUTES = 8
-# A flood is a minute with more than this many times the usual traffic.
-_FLOOD_FACTOR = 3
+# A minute has half its weight in training if the traffic around it is this many times the median.
+HALF_WEIGHT_TRAFFIC = 3
 
 _LEVELS = [f"level_{span}" for span in LEVEL_MINUTES]
 
@@ -33,7 +33,8 @@ _LEVELS = [f"level_{span}" for span in LEVEL_MINUTES]
 def board_entry_prediction(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
     """For every tag used in a minute of the last hour, the ``probability`` that it is on the next minute's board.
 
-    A logistic regression weighs the tag's levels against the count that it has lately taken to be listed.
+    A logistic regression weighs the tag's levels against the count that it has lately taken to be listed. If no minute
+    before the cut has a known outcome, the prediction is ``on_board``.
     """
     messages = read_messages(spark, data_dir)
     margins = [F.log((F.col(level) + 0.5) / (F.col("bar") + 0.5)) for level in _LEVELS]
@@ -42,7 +43,9 @@ def board_entry_prediction(spark: SparkSession, data_dir: str, settings: BoardSe
     if training.isEmpty():
         predicted = held_out.withColumn("probability", F.col("on_board").cast("double"))
     else:
-        logistic = GeneralizedLinearRegression(family="binomial", predictionCol="probability", regParam=1e-3, tol=0.01)
+        logistic = GeneralizedLinearRegression(
+            family="binomial", weightCol="trust", predictionCol="probability", regParam=1e-3, tol=0.01
+        )
         predicted = logistic.fit(training).transform(held_out)
     return predicted.select("minute_start", "tag", "n", "on_board", "on_next", "probability")
 
@@ -50,15 +53,18 @@ def board_entry_prediction(spark: SparkSession, data_dir: str, settings: BoardSe
 def tag_count_forecast(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
     """For every tag on a minute's board in the last hour, a ``forecast`` of its count ``next_n`` in the next minute.
 
-    A linear regression blends the tag's count and levels. Large counts scatter more, so they get less weight.
+    A linear regression blends the tag's count and levels. Large counts scatter more, so they get less weight. If no
+    minute before the cut has a known outcome, the forecast is ``n``.
     """
     messages = read_messages(spark, data_dir)
-    examples = tag_minutes(messages, settings).where("on_board").withColumn("weight", 1 / (F.col("level_2") + 1))
+    examples = tag_minutes(messages, settings).where("on_board")
     training, held_out = _split(examples, [F.col(name) for name in ("n", *_LEVELS)], Holdout.of(messages))
-    spread = training.agg(F.stddev_pop("next_n")).first()[0]
-    if spread is None:
+    training = training.withColumn("weight", F.col("trust") / (F.col("level_2") + 1))
+    mean, mean_square = training.selectExpr([f"sum(weight * pow(next_n, {p})) / sum(weight)" for p in (1, 2)]).first()
+    if mean is None:
         predicted = held_out.withColumn("prediction", F.col("n"))
     else:
+        spread = max(mean_square - mean**2, 0) ** 0.5
         # The levels are nearly collinear and need a ridge penalty, which Spark takes in the label's units.
         regression = LinearRegression(labelCol="next_n", weightCol="weight", regParam=0.01 * spread, solver="normal")
         predicted = regression.fit(training).transform(held_out)
@@ -70,7 +76,7 @@ def tag_minutes(messages: DataFrame, settings: BoardSettings = DEFAULTS) -> Data
     """One row per minute and tag used in it.
 
     ``n``, ``on_board``, ``bar`` and the levels are known at the minute's end; ``next_n`` and ``on_next`` are what the
-    following minute brought. ``is_ordinary`` says that there is history enough to tell that neither was a flood.
+    following minute brought. ``peak_traffic`` is the largest of both minutes' tag use and the usual one.
     """
     counts = store(tag_counts(messages, arrival_minute(), prefix=settings.prefix))
     boards = rank_tags(counts, ["minute_start"], settings.k).drop("n")
@@ -88,7 +94,8 @@ def tag_minutes(messages: DataFrame, settings: BoardSettings = DEFAULTS) -> Data
         *[f"usual * shares_{span} / minutes_{span} AS level_{span}" for span in LEVEL_MINUTES],
         "next_n",
         "next_rank > 0 AS on_next",
-        "is_ordinary",
+        "all_n",
+        "greatest(all_n, next_all_n, usual) AS peak_traffic",
     )
 
 
@@ -102,18 +109,15 @@ def _traffic(ranked: DataFrame, k: int) -> DataFrame:
         "next_all_n": ("all_n", 1, 1),
     }
     # A geometric mean, which one flood barely moves.
-    history = F.col(f"minutes_{_USUAL_MINUTES}")
-    usual = F.exp(F.col("logs") / history)
-    is_ordinary = (history >= _USUAL_MINUTES // 2) & (F.greatest("all_n", "next_all_n") <= _FLOOD_FACTOR * usual)
-    summed = nearby_sums(minutes, [], "minute_start", MINUTE, sums)
-    return summed.withColumns({"usual": usual, "is_ordinary": is_ordinary})
+    usual = F.exp(F.col("logs") / F.col(f"minutes_{_USUAL_MINUTES}"))
+    return nearby_sums(minutes, [], "minute_start", MINUTE, sums).withColumn("usual", usual)
 
 
 def _split(examples: DataFrame, features: list[Column], holdout: Holdout) -> tuple[DataFrame, DataFrame]:
-    """The examples whose outcome was known at the cut, and those from the cut on that have a following minute."""
+    """The examples whose outcome was known at the cut, with their ``trust``, and the later ones with a next minute."""
     vectors = array_to_vector(F.array([feature.cast("double") for feature in features]))
     examples, minute = store(examples).withColumn("features", vectors), F.col("minute_start")
-    return (
-        examples.where(F.col("is_ordinary") & (shifted(minute, 2 * MINUTE) <= holdout.cut)),
-        examples.where((minute >= holdout.cut) & (minute < holdout.last_minute)),
-    )
+    training = examples.where(shifted(minute, 2 * MINUTE) <= holdout.cut)
+    median = training.select(minute, "all_n").distinct().agg(F.percentile_approx("all_n", 0.5)).first()[0]
+    trust = 1 / (1 + F.pow(F.col("peak_traffic") / F.lit(median) / HALF_WEIGHT_TRAFFIC, 4))
+    return training.withColumn("trust", trust), examples.where((minute >= holdout.cut) & (minute < holdout.last_minute))

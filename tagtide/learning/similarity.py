@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.learning.contexts import tag_contexts
+from tagtide.functions.text import plain_words, tags
 from tagtide.operators.joins import join_on
 from tagtide.operators.neighbours import nearest_neighbours
 from tagtide.settings import DEFAULTS, BoardSettings
@@ -15,7 +15,7 @@ SIMILAR_PER_TAG = 5
 
 
 def similar_tags(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
-    """For every tag that has words around it, the five tags with the nearest vectors and their cosine ``similarity``.
+    """For every tag that shares a message with a word, the five with the nearest vectors and their ``similarity``.
 
     Each distinct text counts once, so that redeliveries and floods of copies teach nothing new.
     """
@@ -25,21 +25,29 @@ def similar_tags(spark: SparkSession, data_dir: str, settings: BoardSettings = D
 
 
 def tag_vectors(messages: DataFrame, prefix: str = "#") -> DataFrame:
-    """``tag, vector``: the words near each tag, weighted by TF-IDF and hashed into a vector of unit length.
+    """``tag, vector``: all words of each tag's messages, weighted by TF-IDF and hashed into a vector of unit length.
 
     Signed feature hashing (Weinberger et al., 2009) keeps cosines unbiased and needs no vocabulary in memory, as
-    Word2Vec would.
+    Word2Vec would. A message's words are summed once and then added to each of its tags, so the work is linear in its
+    length.
     """
-    counts = store(tag_contexts(messages, prefix=prefix).groupBy("tag", "word").count())
-    all_tags = counts.agg(F.count_distinct("tag")).scalar()
-    spread = counts.groupBy("word").agg(F.count("*").alias("tags"))
-    rarity = spread.select("word", F.log((all_tags + 1) / F.col("tags")).alias("rarity"))
+    split = messages.select(
+        F.monotonically_increasing_id().alias("message"),
+        F.array_distinct(tags("text", prefix)).alias("tags"),
+        F.array_distinct(F.transform(plain_words("text", prefix), F.lower)).alias("words"),
+    )
+    split = store(split.where(F.size("tags") > 0))
+    uses = split.select("message", F.explode("words").alias("word"))
+    rarity = uses.groupBy("word").agg(F.log((split.count() + 1) / F.count("*")).alias("rarity"))
 
     code = F.xxhash64("word")
     components = (
-        join_on(counts, rarity, ["word"])
-        .groupBy("tag", F.pmod(code, F.lit(DIMENSIONS)).cast("int").alias("dimension"))
-        .agg(F.sum(F.signum(code) * F.col("count") * F.col("rarity")).alias("value"))
+        join_on(uses, rarity, ["word"])
+        .groupBy("message", F.pmod(code, F.lit(DIMENSIONS)).cast("int").alias("dimension"))
+        .agg(F.sum(F.signum(code) * F.col("rarity")).alias("value"))
+        .join(split.select("message", F.explode("tags").alias("tag")), "message")
+        .groupBy("tag", "dimension")
+        .agg(F.sum("value").alias("value"))
     )
     sparse = components.groupBy("tag").agg(
         F.map_from_entries(F.collect_list(F.struct("dimension", "value"))).alias("values"),

@@ -1,14 +1,16 @@
 """Suggesting tags for a message from its other words.
 
-The model is a table of rules "near this cue, that share of the tags used is this one", where a cue is a word or the
-message's language. It is joined like any other table, so neither the vocabulary nor the tags have to fit in memory.
+The model is a table of rules "with this cue, that share of the tags used is this one", where a cue is any word of a
+message that is no tag, or its language. Every counted pair is a rule. The table is joined like any other, so neither
+the vocabulary nor the tags have to fit in memory.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import plain_words, tags
-from tagtide.learning.contexts import tag_contexts
 from tagtide.learning.holdout import Holdout
 from tagtide.operators.joins import join_on
 from tagtide.operators.messages import first_deliveries
@@ -18,13 +20,16 @@ from tagtide.sinks.scratch import store
 from tagtide.sources.tables import read_messages, use_all_cores
 
 SUGGESTIONS = 5
-# A cue's shares add up to less than 1, so this also means that no cue has more than 50 rules.
-MIN_SHARE = 0.02
-MIN_SUPPORT = 2
 # Shares are reckoned as if the cue had been in this many more messages, so that a rare cue is trusted less.
 PRIOR_MESSAGES = 3
-# Weights are whole millionths: their sums, and with them the ranking, do not depend on the order of addition.
-_WHOLE = 1_000_000
+# A rule that this many messages support has half its weight.
+HALF_SUPPORT = 2
+# Weights are whole billionths: their sums, and with them the ranking, do not depend on the order of addition.
+_WHOLE = 1_000_000_000
+_VOTE = 1_000_000
+# No word is empty, so this can be the cue that every message has.
+_COMMON_CUE = ""
+_FIRST_DEPTH, _DEPTH_FACTOR = 12, 8
 
 
 def tag_suggestion(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
@@ -37,39 +42,80 @@ def tag_suggestion(spark: SparkSession, data_dir: str, settings: BoardSettings =
 
 
 def learn_rules(messages: DataFrame, prefix: str = "#") -> DataFrame:
-    """``cue, tag, weight``. Each message has one vote, which its tags share.
+    """``cue, tag, weight``. Each message has one vote per cue, which its tags share.
 
-    The most held tags are also listed under a null cue, to fill up the suggestions of messages that say little.
+    The most held tags are also listed, without weight, under a cue that all messages have. They fill up the suggestions
+    of messages that say little.
     """
-    voters = messages.withColumn("tags", tags("text", prefix)).where(F.size("tags") > 0)
-    vote = F.ceil(_WHOLE / F.size("tags")).alias("vote")
-    by_word = tag_contexts(voters, vote, prefix=prefix).withColumnRenamed("word", "cue")
-    by_lang = voters.select(vote, F.explode("tags").alias("tag"), _language_cue().alias("cue"))
-    ballots = by_word.unionByName(by_lang)
-    votes = store(ballots.groupBy("cue", "tag").agg(F.sum("vote").alias("votes"), F.count("*").alias("support")))
-
-    totals = votes.groupBy("cue").agg((F.sum("votes") + PRIOR_MESSAGES * _WHOLE).alias("total"))
-    share = F.col("votes") / F.col("total")
-    rules = join_on(votes.where(F.col("support") >= MIN_SUPPORT), totals, ["cue"]).where(share >= MIN_SHARE)
-
-    held = voters.select(F.explode(F.array_distinct("tags")).alias("tag")).groupBy("tag").count()
-    favourites = held.orderBy(F.desc("count"), "tag").limit(SUGGESTIONS).selectExpr("tag", "0L AS weight")
-    weighted = rules.select("cue", "tag", F.floor(share * _WHOLE).alias("weight"))
-    return weighted.unionByName(favourites, allowMissingColumns=True)
+    voters = messages.select(_cues(prefix).alias("cues"), F.array_distinct(tags("text", prefix)).alias("tags"))
+    ballots = voters.select("cues", F.size("tags").alias("size"), F.explode("tags").alias("tag"))
+    votes = store(
+        ballots.withColumn("cue", F.explode("cues"))
+        .groupBy("cue", "tag")
+        .agg(F.sum(F.ceil(_VOTE / F.col("size"))).alias("votes"), F.count("*").alias("support"))
+    )
+    totals = votes.groupBy("cue").agg((F.sum("votes") + PRIOR_MESSAGES * _VOTE).alias("total"))
+    trust = F.col("support") / (F.col("support") + HALF_SUPPORT)
+    weight = F.ceil(_WHOLE * trust * F.col("votes") / F.col("total")).alias("weight")
+    favourites = ballots.groupBy("tag").count().orderBy(F.desc("count"), "tag").limit(SUGGESTIONS)
+    fillers = favourites.select(F.lit(_COMMON_CUE), "tag", F.lit(0))
+    return join_on(votes, totals, ["cue"]).select("cue", "tag", weight).union(fillers)
 
 
 def suggest(messages: DataFrame, rules: DataFrame, prefix: str = "#") -> DataFrame:
-    """``message_id, rank, tag``: the tags whose rules weigh most over the cues of each message."""
-    worded = messages.withColumn("words", plain_words("text", prefix)).where(F.size("words") > 0)
-    own_cues = F.array_append(F.array_distinct(F.transform("words", F.lower)), _language_cue())
-    matches = worded.select("message_id", F.explode(own_cues).alias("cue")).join(rules, "cue").drop("cue")
-
-    favourites = rules.where(F.col("cue").isNull()).agg(F.collect_list(F.struct("tag", "weight"))).scalar()
-    fillers = worded.withColumn("favourites", favourites).select("message_id", F.inline("favourites"))
-    scores = matches.unionByName(fillers).groupBy("message_id", "tag").agg(F.sum("weight").alias("score"))
+    """``message_id, rank, tag``: the tags whose rules weigh most over the cues of each message.
+
+    A common word has a rule for nearly every tag, so the rules are read from the top, ever deeper, until no unread tag
+    can matter to a message (the threshold algorithm; Fagin, Lotem and Naor, 2001). The sums are those over all rules.
+    """
+    worded = messages.where(F.size(plain_words("text", prefix)) > 0)
+    each_cue = F.explode(F.array_append(_cues(prefix), _COMMON_CUE)).alias("cue")
+    cues = waiting = store(worded.select("message_id", each_cue))
+    depth, found = _FIRST_DEPTH, []
+    while True:
+        found.append(_contenders(waiting, rules, depth))
+        unsettled = found[-1].where("tag IS NULL")
+        if unsettled.isEmpty():
+            break
+        waiting, depth = cues.join(unsettled, "message_id", "left_semi"), depth * _DEPTH_FACTOR
+    matches = reduce(DataFrame.union, found).join(cues, "message_id").join(rules, ["cue", "tag"])
+    scores = matches.groupBy("message_id", "tag").agg(F.sum("weight").alias("score"))
     return rank_tags(scores, ["message_id"], SUGGESTIONS, by="score").drop("score")
 
 
-def _language_cue() -> Column:
-    """The leading space keeps a language apart from every word."""
-    return F.concat_ws("", F.lit(" "), "lang")
+def _contenders(cues: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
+    """``message_id, tag``, stored: the tags that can be among a message's best, judged by each cue's first rules.
+
+    No later rule of a cue weighs more than its ``bound``. A message gets a null tag instead if those bounds add up to
+    enough for an unread tag to get in.
+    """
+    firsts = rank_tags(rules, ["cue"], depth + 1, by="weight")
+    bound = F.max(F.when(F.col("rank") > depth, F.col("weight")).otherwise(0)).over(Window.partitionBy("cue"))
+    heads = store(firsts.withColumn("bound", bound).where(F.col("rank") <= depth))
+    seen = (
+        join_on(cues, heads, ["cue"])
+        .repartition("message_id")
+        .groupBy("message_id", "tag")
+        .agg(
+            F.expr("sum(weight) AS sure"),
+            F.expr("sum(weight - bound) AS lead"),
+            F.expr("sum(if(rank = 1, bound, 0)) AS bounds"),
+        )
+    )
+    in_order = Window.partitionBy("message_id").orderBy(F.desc("sure"), "tag")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    judged = seen.withColumns(
+        {
+            "unread": F.sum("bounds").over(whole),
+            "floor": F.zeroifnull(F.nth_value("sure", SUGGESTIONS).over(whole)),
+            "place": F.row_number().over(in_order),
+        }
+    )
+    kept = judged.where("if(unread <= floor, lead + unread >= floor, place = 1)")
+    return store(kept.selectExpr("message_id", "if(unread <= floor, tag, NULL) AS tag"), replacing=[heads])
+
+
+def _cues(prefix: str) -> Column:
+    """A message's distinct words in lower case, and its language. A leading space keeps that apart from every word."""
+    words = F.array_distinct(F.transform(plain_words("text", prefix), F.lower))
+    return F.array_append(words, F.concat_ws("", F.lit(" "), "lang"))

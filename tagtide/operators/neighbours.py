@@ -1,65 +1,115 @@
-"""Approximate nearest neighbours by cosine, with random-hyperplane hashing (Charikar, 2002).
+"""Nearest neighbours by cosine, to a stated recall, with random-hyperplane hashing (Charikar, 2002).
 
-Items are bucketed several times over by the sides of random hyperplanes on which they lie, and compared only within a
-bucket. The number of hyperplanes grows with the number of items, and a crowded bucket is split rather than cut short,
-so every item is compared, the work is linear, and a task never holds more than one small block.
+A *hashing* gives every item a code: the sides of 62 random hyperplanes on which it lies. Items are sorted by code and
+compared within blocks of consecutive ones. The more items crowd together, the more hyperplanes it takes to part them,
+so every task holds one small block whatever the data. The true neighbours of a few probes are worked out exactly, and
+hashings are added until enough of those are found.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.operators.joins import join_on
 from tagtide.operators.ranking import rank_tags
-from tagtide.sinks.scratch import store
+from tagtide.sinks.scratch import release, store
 
+_PAIRS = "item string, other string, similarity double"
+_PROBES = 500
+_HASHINGS_PER_PASS = 8
+_CODE_BITS = 62
+_BLOCKS_PER_TASK = 32
+# Single-precision cosines that differ by less than this are a tie.
+_ROUNDING = 1e-5
 
-def nearest_neighbours(vectors: DataFrame, k: int, hashings: int = 12, block_size: int = 1024) -> DataFrame:
+
+def nearest_neighbours(vectors: DataFrame, k: int, recall: float = 0.93, block_size: int = 2048) -> DataFrame:
     """``item, rank, other, similarity`` from a stored table of a string ``item`` and its ``vector`` of unit length.
 
-    Similarities are exact, but a near neighbour that shares no bucket is missed; more ``hashings`` miss fewer.
+    Similarities are exact. At least the share ``recall`` of the probes' true neighbours is found, which estimates the
+    share for all items to about 0.01. ``block_size`` only trades the work per hashing against their number.
     """
-    bits = max(0, math.ceil(math.log2(max(vectors.count(), 1) * 2 / block_size)))
-    buckets = _buckets(F.col("vector"), hashings, bits) if bits else F.array(F.lit(0))
-    bucketed = store(vectors.withColumn("buckets", buckets))
-    hashed = bucketed.select("item", "vector", F.posexplode("buckets").alias("hashing", "bucket"))
-    crowds = hashed.groupBy("hashing", "bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    blocks = join_on(hashed, crowds, ["hashing", "bucket"]).withColumn(
-        "block", F.pmod(F.xxhash64("hashing", "item"), F.col("blocks"))
-    )
-
-    def best_in_block(block: pa.Table) -> pa.Table:
-        items, own_vectors = (column.combine_chunks() for column in block.select(["item", "vector"]).sort_by("item"))
-        matrix, everyone = own_vectors.flatten().to_numpy().reshape(len(items), -1), np.arange(len(items))
-        cosines = matrix @ matrix.T
-        kept = min(k, len(items) - 1)
-        others, similarities, taken = np.empty((kept, len(items)), int), np.empty((kept, len(items))), everyone
-        for place in range(kept):
-            cosines[everyone, taken] = -np.inf
-            others[place] = taken = cosines.argmax(axis=1)
-            similarities[place] = cosines[everyone, taken].clip(-1, 1)
-        columns = [items.take(np.tile(everyone, kept)), items.take(others.ravel()), similarities.ravel()]
-        return pa.table(columns, ["item", "other", "similarity"])
-
-    found = blocks.groupBy("hashing", "bucket", "block").applyInArrow(
-        best_in_block, "item string, other string, similarity double"
-    )
-    pairs = found.repartition("item").groupBy("item", "other").agg(F.max("similarity").alias("similarity"))
+    if not 0 < recall < 1 or block_size <= k:
+        raise ValueError("recall must lie between 0 and 1, and a block must hold more than k items")
+    blocks = math.ceil(vectors.count() / block_size)
+    # Whole hashings go to a task as long as they are small, so that no block is cut short for nothing.
+    tasks = max(1, math.ceil(blocks * _HASHINGS_PER_PASS / _BLOCKS_PER_TASK))
+    bars = store(_true_bars(vectors, k))
+    wanted = recall * (bars.agg(F.sum("neighbours")).first()[0] or 0)
+    best, passes = None, 0
+    while True:
+        hashed = vectors.select("*", F.posexplode_outer(_codes("vector", passes)).alias("hashing", "code"))
+        order = ["hashing", "code", F.xxhash64(F.lit(passes), "hashing", "item")]
+        in_order = hashed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("code")
+        found = in_order.mapInArrow(lambda batches: _best_in_blocks(batches, k, block_size), _PAIRS)
+        found = found if best is None else found.union(best.drop("rank"))
+        pairs = found.repartition("item").groupBy("item", "other").agg(F.max("similarity").alias("similarity"))
+        best, passes = store(_best(pairs, k), replacing=[] if best is None else [best]), passes + 1
+        if best.join(bars, "item").where(F.col("similarity") >= F.col("bar") - _ROUNDING).count() >= wanted:
+            release(bars)
+            return best
+
+
+def _true_bars(vectors: DataFrame, k: int) -> DataFrame:
+    """``item, bar, neighbours`` for the probes, each held against all items: the lowest similarity among its best."""
+    probes = vectors.orderBy(F.xxhash64("item")).limit(_PROBES).toArrow()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_nearest(probes, pa.table(batch), k) for batch in batches)
+
+    best = _best(vectors.mapInArrow(search, _PAIRS), k)
+    return best.groupBy("item").agg(F.min("similarity").alias("bar"), F.count("*").alias("neighbours"))
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
     return rank_tags(pairs, ["item"], k, by="similarity", item="other")
 
 
-def _buckets(vector: Column, hashings: int, bits: int) -> Column:
-    """For each hashing, the sides of its ``bits`` hyperplanes as one number. A fixed seed gives all tasks the same."""
+def _best_in_blocks(batches: Iterator[pa.RecordBatch], k: int, block_size: int) -> Iterator[pa.RecordBatch]:
+    """Cut sorted rows into blocks of one hashing each, and search within every block."""
+    rows = None
+    for batch in batches:
+        rows = pa.table(batch) if rows is None else pa.concat_tables([rows, pa.table(batch)])
+        while (size := _leading_equals(rows["hashing"][:block_size].to_numpy())) < len(rows):
+            yield _nearest(rows[:size], rows[:size], k)
+            rows = rows[size:]
+    if rows is not None:
+        yield _nearest(rows, rows, k)
+
+
+def _leading_equals(ascending: np.ndarray) -> int:
+    return int(np.searchsorted(ascending, ascending[0], "right"))
+
+
+def _nearest(items: pa.Table, others: pa.Table, k: int) -> pa.RecordBatch:
+    """For each item its ``k`` nearest others, and one more in case it is among them itself; ties go by name."""
+    others = others.sort_by("item")
+    cosines, everyone, found = _matrix(items["vector"]) @ _matrix(others["vector"]).T, np.arange(len(items)), []
+    for _ in range(min(k + 1, len(others))):
+        taken = cosines.argmax(axis=1)
+        similarities = cosines[everyone, taken].astype(np.float64).clip(-1, 1)
+        found.append(pa.table({"item": items["item"], "other": others["item"].take(taken), "similarity": similarities}))
+        cosines[everyone, taken] = -np.inf
+    (pairs,) = pa.concat_tables(found).combine_chunks().to_batches()
+    return pairs.filter(pc.not_equal(pairs["item"], pairs["other"]))
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
+def _codes(vector: str, seed: int) -> Column:
+    """The codes of one pass's hashings. The seed gives all tasks the same hyperplanes."""
 
-    @F.pandas_udf("array<bigint>")
-    def sides(vectors: pd.Series) -> pd.Series:
-        matrix = np.stack(vectors)
-        planes = np.random.default_rng(0).standard_normal((matrix.shape[1], hashings * bits))
-        above = (matrix @ planes > 0).reshape(len(matrix), hashings, bits)
-        return pd.Series(list(above @ (1 << np.arange(bits))))
+    @F.arrow_udf("array<bigint>")
+    def sides(vectors: pa.Array) -> pa.Array:
+        matrix = _matrix(vectors)
+        planes = np.random.default_rng(seed).standard_normal((matrix.shape[1], _HASHINGS_PER_PASS * _CODE_BITS))
+        above = (matrix @ planes > 0).reshape(len(matrix), _HASHINGS_PER_PASS, _CODE_BITS)
+        return pa.array(list(above @ (1 << np.arange(_CODE_BITS))))
 
     return sides(vector)

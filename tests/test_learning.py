@@ -13,7 +13,7 @@ from tagtide.learning.next_minute import board_entry_prediction, tag_count_forec
 from tagtide.learning.pushes import pushed_tag_detection
 from tagtide.learning.shapes import trend_shape_clusters
 from tagtide.learning.similarity import similar_tags
-from tagtide.learning.suggestions import tag_suggestion
+from tagtide.learning.suggestions import learn_rules, suggest, tag_suggestion
 from tagtide.operators.neighbours import nearest_neighbours
 from tagtide.sinks.scratch import store
 from tests.tables import (
@@ -128,6 +128,12 @@ def test_a_feed_that_never_changes_is_predicted_as_such(spark, data_folder, quer
     assert [row[guess] for row in result] == pytest.approx([1] * 60)
 
 
+def test_a_sparse_feed_is_learnt_from_too(spark, data_folder):
+    data_dir = data_folder(messages=[message(number, 300 * number, "#a #a #a") for number in range(40)])
+    assert all(row["forecast"] < 0.5 for row in records(tag_count_forecast(spark, data_dir)))
+    assert all(row["probability"] < 0.2 for row in records(board_entry_prediction(spark, data_dir)))
+
+
 def suggestions_by_message(result):
     suggested = defaultdict(list)
     for message_id, _, tag in sorted(rows(result).elements()):
@@ -151,7 +157,7 @@ def test_suggestions_beat_the_most_held_tags(spark, sample_dir):
 
 
 def test_suggestions_follow_the_words_and_ignore_the_messages_own_tags(spark, data_folder):
-    earlier = ["rain #wet"] * 3 + ["sun #dry"] * 5 + [None, "no tags"]
+    earlier = ["rain " + "padding " * 3000 + "#wet"] * 3 + ["sun #dry"] * 5 + [None, "no tags"]
     later = ["Rain", "#dry #new Rain", "filler " * 3000 + "rain", "unheard", "#wet", None]
     deliveries = [message(number, 0, text) for number, text in enumerate(earlier, 100)]
     deliveries += [message(number, 7200, text, None) for number, text in enumerate(later)]
@@ -160,6 +166,20 @@ def test_suggestions_follow_the_words_and_ignore_the_messages_own_tags(spark, da
     assert suggested == {0: wet_first, 1: wet_first, 2: wet_first, 3: ["#dry", "#wet"]}
 
 
+def test_suggestions_sum_all_rules_however_small(spark):
+    chance, schema = random.Random(5), "message_id bigint, lang string, text string"
+    earlier = [(n, "en", f"w{n % 6} w{chance.randrange(6)} #{chance.randrange(300)}") for n in range(3000)]
+    asked = [(n, None, " ".join(f"w{word}" for word in chance.sample(range(6), 1 + n % 5))) for n in range(20)]
+    rules = store(learn_rules(frame_of(spark, schema, earlier)))
+    weights = {(cue, tag): weight for cue, tag, weight in rows(rules)}
+    assert all(weights[word, text.split()[-1]] > 0 for _, _, text in earlier for word in text.split()[:2])
+
+    suggested = suggestions_by_message(suggest(frame_of(spark, schema, asked), rules))
+    for message_id, _, text in asked:
+        scores = {f"#{tag}": sum(weights.get((word, f"#{tag}"), 0) for word in text.split()) for tag in range(300)}
+        assert [scores[tag] for tag in suggested[message_id]] == [score for _, score in top(scores, 5)]
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 def test_clusters_fit_the_shapes(spark, request, tables, tmp_path):
     data_dir, counts = request.getfixturevalue(tables), defaultdict(lambda: np.zeros(12))
@@ -201,6 +221,23 @@ def test_similar_tags_need_never_be_used_together(spark, data_folder):
     assert all(row["tag"] != row["other"] and row["tag"][:2] == row["other"][:2] for row in result)
 
 
+def test_every_tag_gets_neighbours_however_far_it_stands_from_a_word(spark, data_folder):
+    stuffed = [f"#t{number:02}" for number in range(25)]
+    result = similar_tags(spark, data_folder(messages=[message(1, 0, " ".join(["rain", "storm", *stuffed]))]))
+    assert rows(result.select("tag")) == {(tag,): 5 for tag in stuffed}
+
+
+@pytest.mark.parametrize("count", [1500, 15_000])
+def test_recall_does_not_fall_with_size(spark, count):
+    matrix = np.random.default_rng(count).normal(size=(count, 20))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = frame_of(spark, "item string, vector array<float>", zip(map(str, range(count)), matrix.tolist()))
+    result = rows(nearest_neighbours(store(vectors), 5, block_size=256))
+    found = {(int(item), int(other)) for item, _, other, _ in result}
+    true = {(item, other) for item in range(1500) for other in np.argsort(-matrix @ matrix[item])[1:6]}
+    assert len(found) == 5 * count and len(found & true) >= 0.9 * len(true)
+
+
 def test_hashed_neighbours_are_mostly_the_true_ones_and_a_crowd_loses_nobody(spark):
     chance = np.random.default_rng(4)
     clustered = np.repeat(chance.normal(size=(200, 32)), 10, axis=0) + chance.normal(scale=0.5, size=(2000, 32))

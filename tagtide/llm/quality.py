@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from tagtide.llm.arrays import chunked_udf, flat, mix, owners, row_bytes, utf8
 from tagtide.llm.words import Words
 
-# Every word gives three terms: itself, its shape and its length. The last term counts repeated triples of words.
-_WORD_TERMS, _SHAPE_TERMS, _LENGTH_TERMS = 512, 480, 31
-TERMS = _WORD_TERMS + _SHAPE_TERMS + _LENGTH_TERMS + 1
+# Every word gives three terms: itself, its shape and its length. It gives one more for each of the few words before it
+# that it echoes.
+_WORD_TERMS, _SHAPE_TERMS, _LENGTH_TERMS, _ECHO_TERMS = 512, 480, 28, 4
+TERMS = _WORD_TERMS + _SHAPE_TERMS + _LENGTH_TERMS + _ECHO_TERMS
+_ECHO_DISTANCES = range(1, _ECHO_TERMS + 1)
+# A vote weighs its cosine to this power, so that a few close examples of a rare kind are not outvoted by distant ones.
+SHARPNESS = 8
 
 # A shape keeps punctuation as it is and only the kind of any other byte.
 _KINDS = np.minimum(np.arange(256, dtype=np.uint64), 128)
@@ -77,7 +81,7 @@ class NeighbourClassifier:
         return cls(projection.astype(np.float64), examples, table["label"].to_numpy(), neighbours)
 
     def score(self, spark: SparkSession, text: Column | str) -> Column:
-        """The labels of the ``neighbours`` most similar examples, averaged with their cosines as weights.
+        """The labels of the ``neighbours`` most similar examples, averaged with weights that rise with their cosines.
 
         Examples that tie with the last neighbour vote too. A null or empty text, or one that is like no example, gets
         the mean of all labels, and every text gets 0.5 from a model without examples.
@@ -99,7 +103,7 @@ class NeighbourClassifier:
             cosines = vectors[start : start + _BLOCK_ROWS] @ self.examples.T
             least = np.maximum(np.partition(cosines, last, axis=1)[:, [last]], 1)
             rows, voters = np.divmod(np.flatnonzero(cosines >= least), len(self.labels))
-            weights = cosines[rows, voters]
+            weights = (cosines[rows, voters].astype(np.float64) / _UNIT**2) ** SHARPNESS
             total, ayes = (np.bincount(rows, votes, len(cosines)) for votes in (weights, weights * self.labels[voters]))
             np.divide(ayes, total, out=scores[start : start + _BLOCK_ROWS], where=total > 0)
         return pa.array(scores)
@@ -111,14 +115,12 @@ def term_weights(texts: pa.Array) -> np.ndarray:
     text, hashes, lasts = owners(words.offsets), words.hashes(), words.starts + words.lengths - 1
     first, second, last = (_KINDS[words.data[at]] for at in (words.starts, np.minimum(words.starts + 1, lasts), lasts))
     shapes = mix(first << 16 | second << 8 | last)
-
-    triples = mix(mix(hashes[:-2]) + hashes[1:-1]) + hashes[2:]
-    triples = np.sort((text[2:] << 40 | (triples >> 24).view(np.int64))[text[:-2] == text[2:]])
+    echoes = {back: (hashes[back:] == hashes[:-back]) & (text[back:] == text[:-back]) for back in _ECHO_DISTANCES}
     cells = [
         text * TERMS + (hashes % _WORD_TERMS).view(np.int64),
         text * TERMS + _WORD_TERMS + (shapes % _SHAPE_TERMS).view(np.int64),
         text * TERMS + _WORD_TERMS + _SHAPE_TERMS + np.minimum(words.lengths, _LENGTH_TERMS) - 1,
-        (triples[1:][triples[1:] == triples[:-1]] >> 40) * TERMS + TERMS - 1,
+        *[text[back:][is_echo] * TERMS + TERMS - back for back, is_echo in echoes.items()],
     ]
     counts = np.bincount(np.concatenate(cells), minlength=len(texts) * TERMS).reshape(len(texts), TERMS)
     return np.sqrt(counts / np.maximum(np.diff(words.offsets), 1)[:, None])

@@ -78,7 +78,8 @@ def test_short_notices(spark):
 
 
 def test_base_phrases_in_sample_and_odd_rows(spark, sample_texts, tmp_path):
-    texts = [*ODD_TEXTS, "CC-BY cc_by cc by", "cc\xa0by écc by all rights", f"{prose(0, 200_000)} All\nrights, RESERVED"]
+    texts = [*ODD_TEXTS, "CC-BY cc_by cc by", "cc\xa0by écc by all rights"]
+    texts.append(f"{prose(0, 200_000)} All\nrights, RESERVED")
     rows = [*sample_texts, *enumerate(texts), (None, "cc by"), (None, "cc by")]
     documents(spark, rows, "lang", "source", "n_chars", "scan", "labels").write.parquet(f"{tmp_path}/documents.parquet")
     found = license_labels(spark, str(tmp_path)).collect()

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tagtide.llm.quality import NeighbourClassifier
+from tagtide.llm.quality import SHARPNESS, NeighbourClassifier
 from tagtide.llm.queries import quality_scores
 from tests.llm.corpus import ODD_TEXTS, as_bytes, documents, prose
 
@@ -47,7 +47,7 @@ def test_blocked_votes_equal_plain_ones(model):
     for vector in model.latent_vectors(texts).astype(np.int64):
         cosines = model.examples.astype(np.int64) @ vector
         voters = cosines >= sorted(cosines)[-9]
-        expected.append(np.average(model.labels[voters], weights=cosines[voters]))
+        expected.append(np.average(model.labels[voters], weights=cosines[voters] ** float(SHARPNESS)))
     assert model.vote(texts).to_pylist() == pytest.approx(expected)
 
 
@@ -68,7 +68,7 @@ def test_held_out_labels_are_predicted_and_never_learnt(spark, sample_dir, tmp_p
     truth = dict(zip(labels["doc_id"], labels["quality"]))
     found = {row.doc_id: row for row in quality_scores(spark, sample_dir).collect()}
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in found.items())
-    assert np.mean([found[doc_id].predicted == truth[doc_id] for doc_id in truth if found[doc_id].held_out]) >= 0.9
+    assert np.mean([found[doc_id].predicted == truth[doc_id] for doc_id in truth if found[doc_id].held_out]) >= 0.97
 
     flipped = [1 - truth[doc_id] if found[doc_id].held_out else truth[doc_id] for doc_id in truth]
     pq.write_table(pa.table({"doc_id": list(truth), "quality": flipped}), tmp_path / "labels.parquet")

@@ -3,14 +3,27 @@
 ``from_json`` reads ``"text": 5`` as the string "5", loses a whole list over one mistyped element and ignores anything
 after the first value. Here a document is parsed to a variant and cast to a declared shape whose leaves are variants;
 each leaf then counts only if it has the expected JSON type. Nothing raises: what does not fit is null.
+Of members with the same name, the last counts.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def ready_to_parse(rows: DataFrame) -> DataFrame:
+    """``rows``, after telling their session to accept repeated member names, which JSON allows and Spark refuses.
+
+    Spark has no such option per expression and reads the setting whenever it plans a result, so it is left on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows
+
+
 def parse(document: Column | str, shape: str) -> Column:
-    """``document`` as the SQL type ``shape``; null unless it is exactly one valid JSON value of that kind."""
+    """``document`` as the SQL type ``shape``; null unless it is exactly one valid JSON value of that kind.
+
+    Use it on rows that have been through ``ready_to_parse``.
+    """
     # The parser stops after one value. A marker behind the document shows whether anything else lay between; being
     # the document's own hash, it cannot be forged from inside.
     marker = F.xxhash64(document)

@@ -12,7 +12,6 @@ from tagtide.settings import DEFAULTS, BoardSettings
 from tagtide.sinks.batches import DatedTable
 from tagtide.sinks.scratch import job_folder, store
 from tagtide.sources import relay
-from tagtide.sources.tables import read_table
 
 ENTRY_SCHEMA = (
     "log_id bigint, relay_id bigint, received_at timestamp, element_no int, lang string, rank int, tag string, n bigint"
@@ -55,7 +54,7 @@ def relay_payload_audit(spark: SparkSession, data_dir: str, settings: BoardSetti
 
 def first_idle_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each relay first stops its job for lack of tags, and how many global boards it passed on until then."""
-    rows = read_table(spark, data_dir, "relay_log").select(
+    rows = relay.read_log(spark, data_dir).select(
         "relay_id",
         *relay.ROW_ORDER,
         relay.is_global_board().alias("is_board"),
@@ -77,7 +76,7 @@ def relay_run_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     Stops cut a relay's log into stretches. A stretch holds a run if it has a visit, from the first visit to its end.
     """
     is_visit, is_stop = F.col("event") == relay.VISIT_EVENT, F.col("stop")
-    log = read_table(spark, data_dir, "relay_log").where(F.col("event").isin(relay.GLOBAL_EVENT, relay.VISIT_EVENT))
+    log = relay.read_log(spark, data_dir).where(F.col("event").isin(relay.GLOBAL_EVENT, relay.VISIT_EVENT))
     rows = log.select("relay_id", *relay.ROW_ORDER, "event", relay.emptiness().alias("empty"))
     ruled = store(apply_idle_rule(_in_slices(rows), ["relay_id"], relay.ROW_ORDER))
     is_passed_on = F.col("empty").isNotNull() & ~is_stop

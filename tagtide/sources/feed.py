@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagtide.functions.strict_json import as_integer, as_string, once, parse
+from tagtide.functions.strict_json import as_integer, as_string, once, parse, ready_to_parse
 from tagtide.functions.text import is_blank
 from tagtide.sources.tables import SCHEMAS
 
@@ -21,7 +21,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
     ``kind`` is the first that fits: 'blank' (a keep-alive), 'message' (an integer ``id`` and a string ``text``),
     'delete' (a notice that names ``message_id``), 'limit' (a notice of withheld messages), else 'invalid'. Members
-    that are missing or have the wrong type are null.
+    that are missing or have the wrong type are null, and of a repeated member the last value counts.
     """
     body = F.col("body")
     message_id, text = as_integer(body["id"]), as_string(body["text"])
@@ -41,7 +41,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         "lang": F.when(is_message, as_string(body["lang"])),
         "text": F.when(is_message, text),
     }
-    parsed = lines.withColumn("body", once(parse("line", LINE_SHAPE)))
+    parsed = ready_to_parse(lines).withColumn("body", once(parse("line", LINE_SHAPE)))
     return parsed.withColumn("kind", kind).withColumns(members).drop("body")
 
 

@@ -7,7 +7,7 @@ element, ``[{"lang": ..., "topTags": [...]}, ...]``. Lists are taken as sent: ne
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.strict_json import as_integer, as_string, parse
+from tagtide.functions.strict_json import as_integer, as_string, parse, ready_to_parse
 from tagtide.sources.tables import read_table, use_all_cores
 
 GLOBAL_EVENT = "topTags"
@@ -79,7 +79,7 @@ def decode_lists(log: DataFrame) -> DataFrame:
     ``raw`` is null where an element has no list. Giving types to its members costs more than the parsing, so it is left
     to the caller, for the lists and members that it keeps.
     """
-    return log.select("log_id", "relay_id", "received_at", F.inline(sent_lists()))
+    return ready_to_parse(log).select("log_id", "relay_id", "received_at", F.inline(sent_lists()))
 
 
 def is_global_list() -> Column:
@@ -87,9 +87,14 @@ def is_global_list() -> Column:
     return F.col("element_no") == 0
 
 
+def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's relay log, for use with the expressions above."""
+    return ready_to_parse(read_table(spark, data_dir, "relay_log"))
+
+
 def read_board_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board messages in a data folder's relay log, spread over the cores for decoding."""
-    return use_all_cores(read_table(spark, data_dir, "relay_log").where(is_board_event()))
+    return use_all_cores(read_log(spark, data_dir).where(is_board_event()))
 
 
 def read_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """The few file-system calls that Spark's readers and writers do not offer."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +38,18 @@ class Folder:
         """The values of the ``column=value`` folders directly inside this one."""
         return [name.partition("=")[2] for name in self.names() if name.startswith(f"{column}=")]
 
+    def read_text(self) -> str:
+        """The content of a small file at this path."""
+        with closing(self._fs.open(self._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Make a small file at this path. Readers see all of it or nothing."""
+        staging = Folder(self.spark, f"{self.path.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}")
+        with closing(self._fs.create(staging._hadoop_path, False)) as stream:
+            stream.write(text.encode())
+        staging.move_to(self)
+
     def move_to(self, target: "Folder") -> None:
         if not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot rename {self.path} to {target.path}")

@@ -5,12 +5,13 @@ Readers never see half a batch, and a batch replayed after a failure changes not
 checkpoints, this relies on the file system's atomic rename.
 """
 
+import datetime
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,10 +31,7 @@ class _Table:
 
     def read_paths(self, paths: list[str]) -> DataFrame:
         """The rows in some folders that have this table's columns."""
-        spark = self.folder.spark
-        if not paths:
-            return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema]).limit(0)
-        return spark.read.schema(self._schema).format(self._format).load(paths).select(self._schema.names)
+        return read_folders(self.folder.spark, paths, self._schema, self._format)
 
     def _stage(self, rows: DataFrame, partition_by: str | None = None) -> Folder:
         staging = self.folder / f"_staging-{uuid.uuid4().hex}"
@@ -96,9 +94,19 @@ class DatedTable(_Table):
                 (staging / date).move_to(target)
         staging.remove()
 
-    def replace_dates(self, rows: DataFrame, regroup: bool = False) -> None:
-        """Make ``rows`` the current content of their dates. Other dates stay, and no earlier file is deleted."""
-        self.write(rows, max(self._newest_batches().values(), default=-1) + 1, regroup)
+    def replace_dates(
+        self, rows: DataFrame, regroup: bool = False, within: tuple[datetime.date, datetime.date] | None = None
+    ) -> None:
+        """Make ``rows`` the current content of their dates, and of all dates ``within`` a range even if they have none.
+
+        Other dates stay, and no earlier file is deleted.
+        """
+        earlier = self._newest_batches()
+        batch_id = max(earlier.values(), default=-1) + 1
+        self.write(rows, batch_id, regroup)
+        for name in earlier:
+            if within and f"date={within[0]}" <= name <= f"date={within[1]}":
+                (self.folder / name / f"batch={batch_id}").create()
 
     def read_current(self) -> DataFrame:
         """Each date's newest batch: the table as ``replace_dates`` has left it."""
@@ -110,6 +118,13 @@ class DatedTable(_Table):
         return {date: ids[-1] for date, ids in batches.items() if ids}
 
 
+def read_folders(spark: SparkSession, paths: list[str], schema: StructType, file_format: str = "parquet") -> DataFrame:
+    """The rows in any number of folders of one schema."""
+    if not paths:
+        return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    return spark.read.schema(schema).format(file_format).load(paths).select(schema.names)
+
+
 def write_all(outputs: Mapping[BatchTable | DatedTable, DataFrame], batch_id: int) -> None:
     """Write one batch to several tables at the same time, so that a short batch does not wait for each in turn."""
     with ThreadPoolExecutor(len(outputs)) as pool:

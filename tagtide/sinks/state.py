@@ -1,13 +1,17 @@
 """A Parquet table that numbered batches are merged into."""
 
+import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagtide.folders import Folder
 from tagtide.functions.clock import shifted
-from tagtide.sinks.batches import BatchTable
+from tagtide.sinks.batches import read_folders
+from tagtide.sinks.journal import Journal
 
 Rewrite = Callable[[DataFrame], DataFrame]
 
@@ -21,75 +25,90 @@ def keep_last(seconds: int, time: str) -> Rewrite:
     return lambda rows: rows.where(F.col(time) >= shifted(rows.agg(F.max(time)).scalar(), -seconds))
 
 
+class _Part(NamedTuple):
+    """A folder below the table's own, with the batches after the part before it up to ``last_batch``."""
+
+    path: str
+    last_batch: int
+    size: int
+    is_folded: bool
+
+
 class StateTable:
-    """A snapshot and the batches of changes since, merged when read.
+    """A few parts, merged when read. A journal entry names the current ones, so a read lists no folders of data.
 
     ``merge`` folds the rows of each key into one and must not care in how many stages it is applied. An upsert writes
-    only its own changes. They are folded into a new snapshot, less the rows that ``expire`` drops, once they are many
-    and amount to a fair share of the old one, so the cost of rewriting stays in proportion to what has been added.
+    only its own changes. Every ``compact_every`` of those are folded into one part, together with each older part that
+    is not at least twice as large as all that follows it. Both the number of parts and how often a row is rewritten
+    therefore grow with the logarithm of the table's size, however often its job is restarted.
+
+    A table whose rows ``expire`` stays small and is always folded whole.
     """
 
-    compact_every = 16
-    compact_share = 0.25
+    compact_every = 12
 
     def __init__(self, folder: Folder, schema: str, merge: Rewrite = unchanged, expire: Rewrite = unchanged) -> None:
-        self._changes = BatchTable(folder / "changes", schema)
-        self._snapshots = BatchTable(folder / "snapshots", schema)
+        self._folder = folder
+        self._schema = StructType.fromDDL(schema)
         self._merge = merge
         self._expire = expire
-        self._made_here: list[tuple[int, Folder]] = []
-        self._next_look = 0
+        self._journal = Journal(folder)
+        self._made_here: dict[str, Folder] = {}
+        self._superseded: list[_Part] = []
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Merge a batch in. Numbers must rise, except that the last one may come again and then changes nothing."""
-        self._write(self._changes, self._merge(changes), batch_id)
-        if batch_id >= self._next_look:
-            left = self._compact_if_due(before=batch_id)
-            # Looking costs a call per pending batch, so once there are many it waits for their number to double.
-            self._next_look = batch_id + (self.compact_every - left if left < self.compact_every else left)
+        parts = self._parts()
+        if parts and parts[-1].last_batch == batch_id:
+            # Stateful stream operators commit only when their output is read.
+            changes.write.save(format="noop", mode="append")
+            return
+        # The previous batch stays apart, so that a replay of this one still finds its changes.
+        kept, due = self._split_for_folding(parts[:-1])
+        if due:
+            kept.append(self._write(self._expire(self._read(due)), due[-1].last_batch, is_folded=True))
+        self._journal.write({"parts": [*kept, *parts[-1:], self._write(self._merge(changes), batch_id)]})
+        if due:
+            self._retire(due)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before batch ``before``."""
-        snapshot, pending = self._parts(before)
-        paths = [self._changes.batch_folder(batch_id).path for batch_id in pending]
-        if snapshot >= 0:
-            paths.append(self._snapshots.batch_folder(snapshot).path)
-        rows = self._changes.read_paths(paths)
-        return self._merge(rows) if len(paths) > 1 else rows
+        """The current rows, or the rows as they were before batch ``before``, which must be the last or a later one."""
+        return self._read([part for part in self._parts() if before is None or part.last_batch < before])
 
     def changes(self, batch_id: int) -> DataFrame:
-        """What a recent batch brought; nothing for the one before the first."""
-        return self._changes.read_batch(batch_id) if batch_id >= 0 else self._changes.read_paths([])
+        """What one of the last two batches brought; nothing for the one before the first."""
+        return self._read([part for part in self._parts()[-2:] if part.last_batch == batch_id])
 
     def next_batch_id(self) -> int:
-        return max(self._changes.batch_ids(), default=-1) + 1
-
-    def _parts(self, before: int | None) -> tuple[int, list[int]]:
-        """The number of the newest snapshot (-1 without one) and those of the batches after it."""
-        limit = float("inf") if before is None else before
-        snapshot = max((batch_id for batch_id in self._snapshots.batch_ids() if batch_id < limit), default=-1)
-        return snapshot, [batch_id for batch_id in self._changes.batch_ids() if snapshot < batch_id < limit]
-
-    def _compact_if_due(self, before: int) -> int:
-        """Returns how many batches are still pending. Batch ``before`` stays out, so that it can be replayed."""
-        snapshot, pending = self._parts(before)
-        if len(pending) < self.compact_every or not self._is_worth_folding(snapshot, pending):
-            return len(pending)
-        self._write(self._snapshots, self._expire(self.read(before)), pending[-1])
-        self._remove_own_folders(before=snapshot)
-        return 0
-
-    def _is_worth_folding(self, snapshot: int, pending: list[int]) -> bool:
-        added = sum(self._changes.batch_folder(batch_id).size() for batch_id in pending)
-        return snapshot < 0 or added >= self.compact_share * self._snapshots.batch_folder(snapshot).size()
-
-    def _write(self, table: BatchTable, rows: DataFrame, batch_id: int) -> None:
-        if table.write(rows, batch_id):
-            self._made_here.append((batch_id, table.batch_folder(batch_id)))
-
-    def _remove_own_folders(self, before: int) -> None:
-        """Remove what this run wrote two snapshots ago; readers may still be using anything newer."""
-        for batch_id, folder in self._made_here:
-            if batch_id < before:
+        return max((part.last_batch for part in self._parts()), default=-1) + 1
+
+    def _parts(self) -> list[_Part]:
+        return [_Part(*part) for part in (self._journal.read() or {"parts": []})["parts"]]
+
+    def _read(self, parts: list[_Part]) -> DataFrame:
+        rows = read_folders(self._folder.spark, [f"{self._folder.path}/{part.path}" for part in parts], self._schema)
+        return self._merge(rows) if len(parts) > 1 else rows
+
+    def _write(self, rows: DataFrame, last_batch: int, is_folded: bool = False) -> _Part:
+        folder = self._journal.own_folder() / f"through-{last_batch}-{uuid.uuid4().hex[:8]}"
+        rows.select(self._schema.names).write.parquet(folder.path)
+        path = folder.path.removeprefix(f"{self._folder.path}/")
+        self._made_here[path] = folder
+        return _Part(path, last_batch, folder.size(), is_folded)
+
+    def _split_for_folding(self, parts: list[_Part]) -> tuple[list[_Part], list[_Part]]:
+        """The parts that stay as they are, and the newer ones that are due to be folded, if any."""
+        first = sum(part.is_folded for part in parts)
+        if len(parts) - first < self.compact_every:
+            return parts, []
+        expires = self._expire is not unchanged
+        while first and (expires or parts[first - 1].size < 2 * sum(part.size for part in parts[first:])):
+            first -= 1
+        return parts[:first], parts[first:]
+
+    def _retire(self, parts: list[_Part]) -> None:
+        """Remove what this run wrote and superseded one folding ago; readers may still be using anything newer."""
+        for part in self._superseded:
+            if folder := self._made_here.pop(part.path, None):
                 folder.remove()
-        self._made_here = [(batch_id, folder) for batch_id, folder in self._made_here if batch_id >= before]
+        self._superseded = parts

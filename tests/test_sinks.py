@@ -1,6 +1,8 @@
 """Output tables, state tables and working space."""
 
+import math
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from tagtide.folders import Folder
 from tagtide.sinks import scratch
 from tagtide.sinks.batches import BatchTable, DatedTable, write_all
+from tagtide.sinks.journal import Journal
 from tagtide.sinks.state import StateTable, keep_last
 from tests.tables import at, bag, frame_of, rows
 
@@ -56,16 +59,55 @@ def test_a_state_table_is_right_through_replays_and_compactions(spark, folder, t
         table.upsert(spark.range(2).selectExpr("id AS key", "1L AS n"), batch_id)
         assert rows(table.read()) == bag((0, batch_id + 1), (1, batch_id + 1))
     assert rows(table.read(before=6)) == bag((0, 6), (1, 6))
-    assert not (tmp_path / "changes" / "batch=0").exists()
+    assert not list(tmp_path.glob("run=*/through-0-*"))
 
 
 def test_a_state_table_expires_rows_but_leaves_the_files_of_earlier_runs(spark, folder, tmp_path):
-    for batch_id in range(7):
+    for batch_id in range(8):
         table = StateTable(folder, "time timestamp", expire=keep_last(10, "time"))
         table.compact_every = 2
         table.upsert(frame_of(spark, "time timestamp", [(at(10 * batch_id),)]), batch_id)
-    assert rows(table.read()) == bag((at(40),), (at(50),), (at(60),))
-    assert (tmp_path / "changes" / "batch=0").exists()
+    assert rows(table.read()) == bag((at(40),), (at(50),), (at(60),), (at(70),))
+    assert list(tmp_path.glob("run=*/through-0-*"))
+
+
+def test_a_growing_state_table_keeps_few_parts_across_restarts(spark, folder):
+    for batch_id in range(48):
+        if batch_id % 5 == 0:
+            table = StateTable(folder, "key long")
+            table.compact_every = 2
+        table.upsert(spark.range(0, 1000, 1, 1).select(F.xxhash64("id", F.lit(batch_id)).alias("key")), batch_id)
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3 + math.log2(batch_id + 1)
+    assert table.read().distinct().count() == table.read().count() == 48_000
+
+
+def test_a_journal_finds_its_entry_among_many_runs_without_listing_them(folder, tmp_path, monkeypatch):
+    assert Journal(folder).read() is None
+    for run in range(5000):
+        (tmp_path / f"run={run}").mkdir()
+    first, second = Journal(folder), Journal(folder)
+    for number, writer in enumerate([first] * 9 + [second, first]):
+        writer.write({"number": number})
+    Journal(folder).own_folder()
+
+    looks, exists = [], Folder.exists
+    monkeypatch.setattr(Folder, "exists", lambda self: looks.append(self.path) or exists(self))
+    assert Journal(folder).read() == {"number": 10}
+    assert len(looks) < 30 and folder.path not in looks
+    assert len(list(tmp_path.glob("run=5000/journal/entry=*"))) == 3
+
+
+def test_working_tables_are_freed_when_replaced_or_out_of_scope(spark, tmp_path):
+    def is_there(frame):
+        return Path(urlparse(frame.inputFiles()[0]).path).exists()
+
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    first = scratch.store(given, replacing=[given])
+    with scratch.released_afterwards():
+        second = scratch.store(first, replacing=[first])
+        assert [is_there(frame) for frame in (given, first, second)] == [True, False, True]
+    assert not is_there(second)
 
 
 def test_working_tables_go_to_the_shared_folder(spark):

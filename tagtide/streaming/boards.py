@@ -2,20 +2,21 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import seconds_between, shifted
+from tagtide.functions.clock import shifted
 from tagtide.functions.text import tags
 from tagtide.operators.messages import dating_fault
 from tagtide.operators.pages import without_blocked
+from tagtide.operators.timeline import nearby_sums
 from tagtide.operators.windows import WindowRange
 from tagtide.settings import DEFAULTS, BoardSettings
 from tagtide.sinks.batches import BatchTable
 from tagtide.sinks.state import StateTable, keep_last
 from tagtide.sources.tables import SCHEMAS, read_table
 from tagtide.streaming.job import shared
-from tagtide.streaming.sightings import RemembersKeys, sightings
+from tagtide.streaming.sightings import RemembersKeys, sightings, with_key_marks
 from tagtide.streaming.sliding import BoardJob, SlidingJob
 
 ALERT_SCHEMA = "window_end timestamp, lang string, tag string, rank int, n bigint"
@@ -56,12 +57,16 @@ class DeduplicatedBoards(RemembersKeys, BoardJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         deliveries = stream.select("message_id", "received_at", tags("text", self.settings.prefix).alias("tags"))
+        return with_key_marks(deliveries, "message_id")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         is_new = F.col("is_new")
         # A repeat loses its tags but still moves the clock.
-        return sightings(deliveries, "message_id", ["received_at"]).select(
+        firsts = sightings(batch, "message_id", ["received_at"]).select(
             F.when(is_new, F.col("received_at")).otherwise(F.col("last_seen")).alias("received_at"),
             F.when(is_new, F.col("tags")).alias("tags"),
         )
+        super().process(firsts, batch_id)
 
 
 class UnblockedBoards(BoardJob):
@@ -92,9 +97,10 @@ class BoardEntryAlerts(SlidingJob):
         self._recent_boards.upsert(self.window_boards(panes, self.keys, windows), batch_id)
         window_end = F.col("window_end")
         entries = self._recent_boards.read().where(window_end >= shifted(windows.first_end(), -self.quiet_s))
-        last_listed = F.lag(window_end).over(Window.partitionBy("lang", "tag").orderBy(window_end))
-        is_fresh = F.coalesce(seconds_between(last_listed, window_end) > self.quiet_s, F.lit(True))
-        fresh = entries.withColumn("is_fresh", is_fresh).where(F.col("is_fresh") & (window_end >= windows.first_end()))
+        slide_s = self.settings.slide_s
+        listings = {"listings": (F.lit(1), -(self.quiet_s // slide_s), 0)}
+        counted = nearby_sums(entries, ["lang", "tag"], "window_end", slide_s, listings)
+        fresh = counted.where((F.col("listings") == 1) & (window_end >= windows.first_end()))
         self.alerts.write(fresh, batch_id)
 
     def result(self) -> DataFrame:

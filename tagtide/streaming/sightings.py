@@ -9,24 +9,30 @@ from tagtide.streaming.job import STATE_ON_DISK, StreamJob
 
 
 class RemembersKeys(StreamJob):
-    """The settings of a job that uses ``sightings``: keys are never forgotten, so the state lives on disk."""
+    """The settings of a job that uses ``with_key_marks``: keys are never forgotten, so the state lives on disk."""
 
     output_mode = "update"
     spark_defaults = STATE_ON_DISK
 
 
-def sightings(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """For each key of a batch: its first row ever in ``order``, ``is_new`` and the time it was ``last_seen``.
+def with_key_marks(stream: DataFrame, key: str) -> DataFrame:
+    """The stream, and for each key of a batch one more row that says only whether the key ``is_new``.
 
-    ``dropDuplicates`` would keep an arbitrary row of the batch and send all copies of a hot key to one task. An
-    aggregation keeps the right row and combines copies before the shuffle.
+    The state holds the keys and nothing else of the rows. ``dropDuplicates`` would keep an arbitrary row of the batch
+    and send all copies of a hot key to one task, whereas an aggregation combines them before the shuffle.
     """
-    others = [column for column in stream.columns if column not in (key, *order)]
     # All rows of a batch get the same time, which the checkpoint records, so a replay decides alike.
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(key).agg(
-        F.min(F.struct(*order, *others)).alias("first"),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+    stamped = stream.select(key, F.current_timestamp().alias("batch_time"))
+    marks = stamped.groupBy(key).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return stream.unionByName(marks, allowMissingColumns=True)
+
+
+def sightings(batch: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """For each key of a batch of ``with_key_marks``: its first row in ``order``, ``is_new``, and when ``last_seen``."""
+    others = [column for column in batch.columns if column not in (key, *order, "is_new")]
+    seen = batch.groupBy(key).agg(
+        F.min(F.when(F.col("is_new").isNull(), F.struct(*order, *others))).alias("first"),
+        F.bool_or("is_new").alias("is_new"),
         F.max(order[0]).alias("last_seen"),
     )
     return seen.select(key, "first.*", "is_new", "last_seen")

@@ -13,7 +13,7 @@ from tagtide.settings import DEFAULTS, BoardSettings
 from tagtide.sinks.batches import BatchTable
 from tagtide.sinks.state import StateTable, keep_last
 from tagtide.streaming.job import STATE_ON_DISK, WatermarkJob, shared
-from tagtide.streaming.sightings import RemembersKeys, sightings
+from tagtide.streaming.sightings import RemembersKeys, sightings, with_key_marks
 
 FIRST_USE_SCHEMA = "tag string, first_seen timestamp, message_id bigint, author_id bigint, lang string"
 EPISODE_SCHEMA = "tag string, started_at timestamp, last_at timestamp, n bigint"
@@ -46,13 +46,13 @@ class FirstTagUses(RemembersKeys):
         # Messages without tags stay, under a null tag, because they move the clock too.
         tag = F.explode_outer(tags("text", self.settings.prefix)).alias("tag")
         uses = stream.select(F.col("received_at").alias("first_seen"), "message_id", "author_id", "lang", tag)
-        return sightings(uses, "tag", self._order)
+        return with_key_marks(uses, "tag")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         waiting = self._waiting(before=batch_id)
-        with shared(batch):
-            clock = instant_of(batch, F.max("last_seen"))
-            rivals = batch.where("is_new AND tag IS NOT NULL").union(batch.join(waiting, "tag", "left_semi"))
+        with shared(sightings(batch, "tag", self._order)) as seen:
+            clock = instant_of(seen, F.max("last_seen"))
+            rivals = seen.where("is_new AND tag IS NOT NULL").union(seen.join(waiting, "tag", "left_semi"))
             firsts = first_row(rivals.select(waiting.columns).union(waiting), ["tag"], self._order)
             is_settled = (shifted("first_seen", self.lateness_s) < clock).eqNullSafe(True)
             self._candidates.upsert(firsts.withColumn("is_settled", is_settled), batch_id)
@@ -125,12 +125,12 @@ class RepostTagCredit(RemembersKeys):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         own_tags = tags("text", self.settings.prefix).alias("tags")
-        deliveries = stream.select("message_id", "received_at", "repost_of", own_tags)
-        seen = sightings(deliveries, "message_id", ["received_at"])
-        return seen.where(F.col("is_new") & (F.col("repost_of").isNotNull() | (F.size("tags") > 0)))
+        return with_key_marks(stream.select("message_id", "received_at", "repost_of", own_tags), "message_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._recent.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        seen = sightings(batch, "message_id", ["received_at"])
+        new = seen.where(F.col("is_new") & (F.col("repost_of").isNotNull() | (F.size("tags") > 0)))
+        self._recent.upsert(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         recent, batch_start = self._recent.read(), first_arrival(self._recent.changes(batch_id))
         # A repost can come a batch before its original, so those not older than this batch are tried again.
         reposts = recent.where((F.col("repost_of") != F.col("message_id")) & (F.col("received_at") >= batch_start))

@@ -30,7 +30,7 @@ def ceil_second(time: Column | str) -> Column:
     return floor_time(F.timestamp_micros(F.unix_micros(time) + (MICROS_PER_SECOND - 1)), 1)
 
 
-def shifted(time: Column | str, seconds: int) -> Column:
+def shifted(time: Column | str, seconds: Column | int) -> Column:
     """``time`` moved by a whole number of seconds."""
     return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS_PER_SECOND)
 

@@ -1,16 +1,20 @@
 """Rebuilding the history of boards from stored messages."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.folders import Folder
+from tagtide.functions.clock import DAY
 from tagtide.functions.text import tags
 from tagtide.operators.boards import LANG_BOARD_SCHEMA, pane_boards
 from tagtide.operators.messages import dating_fault, first_deliveries
-from tagtide.operators.windows import pane_counts
+from tagtide.operators.windows import WindowRange, pane_counts
 from tagtide.settings import DEFAULTS, BoardSettings
 from tagtide.sinks.batches import BatchTable, DatedTable
-from tagtide.sinks.scratch import job_folder, store
+from tagtide.sinks.scratch import job_folder, release, store
 from tagtide.sources.tables import read_messages
 
 QUARANTINE_SCHEMA = (
@@ -19,18 +23,31 @@ QUARANTINE_SCHEMA = (
 
 
 def board_history_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoardSettings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: BoardSettings = DEFAULTS,
+    dates: tuple[date, date] | None = None,
 ) -> DataFrame:
     """Rebuild the boards per language by writing time, counting each message once however late it came.
 
     The boards go to ``history``, laid out by the UTC date of the window's end; a rerun replaces the dates that it
     computes and keeps the others. Messages without a usable writing time go to ``quarantine``. Returns the history.
+
+    With ``dates``, the first and the last, only those are computed and replaced, and only their arrivals are
+    quarantined. Of all other messages just the id and the arrival are read, to recognise earlier deliveries.
     """
-    folder = job_folder(spark, output_dir, "board-history")
+    folder, deliveries = job_folder(spark, output_dir, "board-history"), read_messages(spark, data_dir)
+    windows, is_reported = None, F.lit(True)
+    if dates:
+        windows, is_reported = _windows_and_arrivals(dates, settings)
+        is_counted = (F.col("created_at") >= windows.start()) & (F.col("created_at") < windows.last_end())
+        earliest = deliveries.groupBy("message_id").agg(F.min("received_at").alias("received_at"))
+        deliveries = deliveries.where(is_counted | is_reported).join(earliest, earliest.columns, "left_semi")
     fault = dating_fault()
     messages = store(
         first_deliveries(
-            read_messages(spark, data_dir),
+            deliveries,
             "created_at",
             "lang",
             fault.alias("reason"),
@@ -38,15 +55,27 @@ def board_history_backfill(
             F.when(fault.isNotNull(), F.col("text")).alias("text"),
         )
     )
-    BatchTable(folder / "quarantine", QUARANTINE_SCHEMA).add(messages.where(F.col("reason").isNotNull()))
+    BatchTable(folder / "quarantine", QUARANTINE_SCHEMA).add(messages.where(F.col("reason").isNotNull() & is_reported))
 
     uses = messages.where(F.col("reason").isNull()).select("created_at", "lang", F.explode("tags").alias("tag"))
-    boards = pane_boards(pane_counts(uses, ["lang", "tag"], settings, "created_at"), ["lang"], settings)
+    boards = pane_boards(pane_counts(uses, ["lang", "tag"], settings, "created_at"), ["lang"], settings, windows)
     history = history_table(spark, folder.path)
-    history.replace_dates(boards, regroup=True)
+    history.replace_dates(boards, regroup=True, within=dates)
+    release(messages)
     return history.read_current()
 
 
 def history_table(spark: SparkSession, output_dir: str) -> DatedTable:
     """The history that backfills have written to ``output_dir``; ``read_current`` gives its rows."""
     return DatedTable(Folder(spark, output_dir) / "history", LANG_BOARD_SCHEMA, "window_end")
+
+
+def _windows_and_arrivals(dates: tuple[date, date], settings: BoardSettings) -> tuple[WindowRange, Column]:
+    """The windows that end on a range of UTC dates, and whether a message arrived on one of them."""
+    first, last = ((day - date(1970, 1, 1)).days for day in dates)
+    start_s, end_s = first * DAY, (last + 1) * DAY
+    windows = WindowRange(math.ceil(start_s / settings.slide_s), math.ceil(end_s / settings.slide_s) - 1, settings)
+    if not windows:
+        raise ValueError(f"no window ends from {dates[0]} to {dates[1]}")
+    start, end = (F.timestamp_seconds(F.lit(second)) for second in (start_s, end_s))
+    return windows, (F.col("received_at") >= start) & (F.col("received_at") < end)

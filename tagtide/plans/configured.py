@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.clock import tick, tick_time
 from tagtide.functions.text import words
+from tagtide.operators.joins import join_on, with_group_totals
+from tagtide.operators.messages import arrival_period
 from tagtide.operators.ranking import in_parts, rank_tags
 from tagtide.sinks.batches import BatchTable
-from tagtide.sinks.scratch import job_folder
+from tagtide.sinks.scratch import job_folder, store
 from tagtide.sources.tables import SCHEMAS, read_messages, read_table
 
 logger = logging.getLogger(__name__)
@@ -17,23 +19,34 @@ logger = logging.getLogger(__name__)
 SLIDE_GRID_S = 5
 REJECTED_SCHEMA = f"{SCHEMAS['board_specs']}, reason string"
 
+_SHAPE = ["prefix", "window_s", "slide_s", "lang"]
+_SALTS = 64
+
 
 def configured_boards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The boards of all valid specs, each with its own prefix, length, window, slide and language.
 
-    One pass over the messages serves all specs. Invalid specs go to ``rejected_specs`` with the reason.
+    One pass over the messages serves all specs, and those that differ only in length share one board. Invalid specs go
+    to ``rejected_specs`` with the reason.
     """
     specs = read_table(spark, data_dir, "board_specs").withColumn("reason", _rejection_reason())
     is_valid = F.col("reason").isNull()
     report = BatchTable(job_folder(spark, output_dir, "configured-boards") / "rejected_specs", REJECTED_SCHEMA)
     report.add(specs.where(~is_valid))
-    rejected, longest = specs.agg(F.count("reason"), F.max(F.when(is_valid, F.col("k")))).first()
+    shape = F.when(is_valid, F.expr("struct(k, left(prefix, 1) AS initial, length(prefix) AS size)"))
+    rejected, longest, initials, sizes = specs.agg(
+        F.count("reason"), F.max(shape["k"]), F.collect_set(shape["initial"]), F.collect_set(shape["size"])
+    ).first()
     if rejected:
         logger.warning("%d board specs are invalid; see %s", rejected, report.folder.path)
 
-    counts = _window_counts(read_messages(spark, data_dir), specs.where(is_valid))
-    boards = rank_tags(counts, ["spec_id", "window_end"], longest or 1, item="term")
-    return boards.where(F.col("rank") <= F.col("k")).drop("k")
+    valid = with_group_totals(specs.where(is_valid), _SHAPE, ["spec_id"], board=F.min("spec_id"), longest=F.max("k"))
+    valid = store(valid)
+    distinct = valid.where("spec_id = board").select("board", "longest", *_SHAPE)
+    terms = _term_counts(read_messages(spark, data_dir), initials, sizes)
+    boards = rank_tags(_window_counts(terms, distinct), ["board", "window_end"], longest or 1, item="term")
+    copied = join_on(boards.where("rank <= longest"), valid.select("board", "spec_id", "k"), ["board"])
+    return copied.where("rank <= k").select("spec_id", "window_end", "rank", "term", "n")
 
 
 def _rejection_reason() -> Column:
@@ -48,27 +61,39 @@ def _rejection_reason() -> Column:
     return F.coalesce(*[F.when(~holds.eqNullSafe(True), reason) for reason, holds in rules.items()])
 
 
-def _window_counts(messages: DataFrame, specs: DataFrame) -> DataFrame:
-    """``spec_id, k, window_end, term, n`` for every word that a spec counts."""
-    terms = messages.select("received_at", F.col("lang").alias("message_lang"), F.explode(words("text")).alias("term"))
-    term, prefix, lang = F.col("term"), F.col("prefix"), F.col("lang")
-    # Equal first characters make this a hash join, which discards an ordinary word with a single lookup.
-    is_counted = (
-        (term.substr(1, 1) == prefix.substr(1, 1))
-        & term.startswith(prefix)
-        & (lang.isNull() | (lang == F.col("message_lang")))
-    )
+def _term_counts(messages: DataFrame, initials: list[str], sizes: list[int]) -> DataFrame:
+    """``start, message_lang, term, n, prefix``: the words with one of the ``initials``, counted on the grid of slides.
+
+    A count appears once for each of its term's prefixes of the given ``sizes``.
+    """
+    each_word = F.explode(words("text")).alias("term")
+    terms = messages.select(arrival_period(SLIDE_GRID_S, "start"), F.col("lang").alias("message_lang"), each_word)
+    counts = terms.where(F.left("term", F.lit(1)).isin(initials)).groupBy(terms.columns).agg(F.count("*").alias("n"))
+    fitting = F.filter(F.lit(sizes).cast("array<int>"), lambda size: size <= F.length("term"))
+    return counts.withColumn("prefix", F.explode(F.transform(fitting, lambda size: F.left("term", size))))
+
+
+def _window_counts(terms: DataFrame, boards: DataFrame) -> DataFrame:
+    """``board, longest, window_end, term, n`` for every term that a board counts."""
+    # Most terms have the same prefix, so they are spread over salts, and every board goes to all of those.
+    salted = terms.withColumn("salt", F.pmod(F.hash("start", "term"), F.lit(_SALTS)))
+    either_lang = salted.withColumn("lang", F.explode(F.array_distinct(F.array("message_lang", F.lit(None)))))
+    everywhere = boards.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
     slide_s, pane, length, block = F.col("slide_s"), F.col("pane"), F.col("length"), F.col("block")
-    shape = ["spec_id", "k", "slide_s", (F.col("window_s") / slide_s).cast("bigint").alias("length")]
-    panes = terms.join(specs, is_counted).groupBy(*shape, tick("received_at", slide_s).alias("pane"), "term").count()
+    shape = ["board", "longest", "slide_s", (F.col("window_s") / slide_s).cast("bigint").alias("length")]
+    panes = (
+        join_on(either_lang, everywhere, ["prefix", "lang", "salt"])
+        .groupBy(*shape, tick("start", slide_s).alias("pane"), "term")
+        .agg(F.sum("n").alias("count"))
+    )
 
     # As in operators.windows, a pane is shuffled once per block of windows and meets its windows only afterwards.
     own_blocks = F.sequence(F.floor((pane + 1) / length), F.floor((pane + length) / length))
     own_windows = F.sequence(F.greatest(pane + 1, block * length), F.least(pane + 1, block * length) + length - 1)
     return (
-        in_parts(panes.withColumn("block", F.explode(own_blocks)), ["spec_id", "block"], "term")
+        in_parts(panes.withColumn("block", F.explode(own_blocks)), ["board", "block"], "term")
         .withColumn("window", F.explode(own_windows))
-        .groupBy("spec_id", "block", "part", "k", tick_time(F.col("window"), slide_s).alias("window_end"), "term")
+        .groupBy("board", "block", "part", "longest", tick_time(F.col("window"), slide_s).alias("window_end"), "term")
         .agg(F.sum("count").alias("n"))
         .drop("block", "part")
     )

@@ -8,7 +8,8 @@ from tagtide.functions.clock import shifted
 from tagtide.operators.boards import as_lists, message_boards, message_panes, pane_boards
 from tagtide.operators.messages import last_arrival
 from tagtide.operators.pages import console_lines, console_text, in_chart_panels, shown_languages
-from tagtide.operators.ranking import last_row
+from tagtide.operators.ranking import rank_tags
+from tagtide.operators.windows import sliding_distinct
 from tagtide.settings import DEFAULTS, BoardSettings
 from tagtide.sinks.batches import BatchTable
 from tagtide.sinks.scratch import job_folder, store
@@ -34,21 +35,26 @@ def named_board_grids(spark: SparkSession, data_dir: str, settings: BoardSetting
 
 def chart_panel_history(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
     """Every frame that the chart page would draw, with the end of its axis and each bar's share of it."""
-    frames = _chart_frames(read_messages(spark, data_dir), settings)
-    bars = frames.select("window_end", "panel", lists.ranked(F.col("entries")), "axis_max")
+    panes = in_chart_panels(message_panes(read_messages(spark, data_dir), ["lang"], settings))
+    boards = as_lists(pane_boards(panes, ["panel"], settings), ["window_end", "panel"])
+    frames, entries = boards.where(F.size("entries") == settings.k), F.col("entries")
+    bars = frames.select("window_end", "panel", lists.ranked(entries), lists.axis_max(entries).alias("axis_max"))
     return bars.withColumn("bar", F.col("n") / F.col("axis_max"))
 
 
 def messages_to_chart_page(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
     """What the chart page shows once the last message has been published: each panel's newest frame."""
     messages = read_messages(spark, data_dir)
-    is_published = F.col("window_end") <= shifted(last_arrival(messages), settings.slide_s)
-    newest = last_row(_chart_frames(messages, settings).where(is_published), ["panel"], ["window_end"])
-    return newest.select("panel", lists.ranked(F.col("entries")), "window_end", "axis_max")
-
-
-def _chart_frames(messages: DataFrame, settings: BoardSettings) -> DataFrame:
-    """``window_end, panel, entries, axis_max`` of the full boards; the chart ignores shorter ones."""
-    panes = in_chart_panels(message_panes(messages, ["lang"], settings))
-    boards = as_lists(pane_boards(panes, ["panel"], settings), ["window_end", "panel"])
-    return boards.where(F.size("entries") == settings.k).withColumn("axis_max", lists.axis_max(F.col("entries")))
+    panes = in_chart_panels(store(message_panes(messages, ["lang"], settings)))
+    variety = sliding_distinct(panes.withColumnRenamed("pane_start", "received_at"), ["panel"], "tag", "tags", settings)
+    last_published = shifted(last_arrival(messages), settings.slide_s)
+    is_drawn = (F.col("tags") >= settings.k) & (F.col("window_end") <= last_published)
+    newest = variety.where(is_drawn).groupBy("panel").agg(F.max("window_end").alias("window_end"))
+    own_panes = F.transform(
+        F.sequence(F.lit(1), F.lit(settings.panes).cast("bigint")),
+        lambda back: shifted("window_end", -back * settings.slide_s),
+    )
+    shown = panes.join(newest.withColumn("pane_start", F.explode(own_panes)), ["panel", "pane_start"])
+    keys, entries = ["panel", "window_end"], F.col("entries")
+    frames = as_lists(rank_tags(shown.groupBy(*keys, "tag").agg(F.sum("n").alias("n")), keys, settings.k), keys)
+    return frames.select("panel", lists.ranked(entries), "window_end", lists.axis_max(entries).alias("axis_max"))

@@ -13,12 +13,13 @@ from tagtide.plans.pages import console_board_lines
 from tagtide.plans.relay_pages import chart_page_state, table_page_state
 from tagtide.sources.heartbeat import with_heartbeat
 from tagtide.sources.tables import stream_table
-from tagtide.streaming.boards import EventTimeBoards
+from tagtide.streaming.boards import DeduplicatedBoards, EventTimeBoards
 from tagtide.streaming.counts import ArrivalClockCounts
-from tagtide.streaming.feed import FeedIngest, MessageArchive
+from tagtide.streaming.feed import FeedIngest, FeedToBoards, MessageArchive
 from tagtide.streaming.publishers import GlobalBoardPublisher, TrendingBoardsApp
 from tagtide.streaming.relay import RelayForwarding
 from tagtide.streaming.serving import LatestBoards
+from tagtide.streaming.tag_events import RepostTagCredit
 from tests.tables import assert_matches_definition, at, bag, deliver, message, read_records, records, rows
 
 SHORT = BoardSettings(k=2, window_s=20, slide_s=10)
@@ -127,6 +128,21 @@ def test_ingest_sorts_lines_into_tables(spark, data_folder, tmp_path):
     assert counts == bag(("message", 2), ("invalid", 1), ("blank", 1), ("delete", 1))
 
 
+def test_boards_from_raw_lines_keep_the_broken_ones(spark, data_folder):
+    lines = raw_lines('{"id":1,"text":"#a"}', '{"id":2,"text":"#b', "", "<html>")
+    job = FeedToBoards(spark, data_folder(feed_lines=lines))
+    assert rows(job.run().select("tag")) == {("#a",): 12}
+    assert rows(job.quarantine.read()) == bag((1, at(1), '{"id":2,"text":"#b'), (3, at(3), "<html>"))
+
+
+@pytest.mark.parametrize("job_class", [DeduplicatedBoards, RepostTagCredit])
+def test_seen_messages_are_remembered_by_their_id_alone(spark, data_folder, job_class):
+    job = job_class(spark, data_folder(messages=[message(7, 0, "#a #b")]))
+    job.catch_up()
+    (state,) = spark.read.format("statestore").load(job.checkpoint.path).collect()
+    assert state.key == (7,) and all(isinstance(value, datetime) for value in state.value)
+
+
 def test_a_deleted_message_stays_deleted(spark, tmp_path):
     job = MessageArchive(spark, str(tmp_path))
     newer = raw_lines('{"id":1,"text":"one"}', '{"delete":{"id":2}}', '{"id":3,"text":"new"}', start=10)
@@ -160,6 +176,21 @@ def test_a_backfill_replaces_its_dates_and_keeps_the_others(spark, data_folder,
     assert rows(quarantine.select("text", "reason")) == bag(("#undated", "undated"))
 
 
+def test_backfills_day_by_day_equal_one_over_everything(spark, data_folder, tmp_path):
+    across_midnight = [message(1, -500, "#a"), message(2, -20, "#a #b"), message(3, -5, "#c"), message(4, 0, "#b")]
+    late = [message(5, 900, "#late", created_at=at(-400)), message(6, 90_000, "#later", created_at=at(30))]
+    redelivered = [message(7, -3000, "#undated", created_at=None), message(7, 50, "#again"), message(1, 60, "#again")]
+    data_dir, days = data_folder(messages=across_midnight + late + redelivered), [at(-1).date(), at(0).date()]
+    whole = rows(board_history_backfill(spark, data_dir))
+    first = rows(board_history_backfill(spark, data_dir, str(tmp_path), dates=(days[0], days[0])))
+    assert first == bag(*[row for row in whole if row[0] < at(0)])
+    assert rows(board_history_backfill(spark, data_dir, str(tmp_path), dates=(days[1], days[1]))) == whole
+    assert rows(spark.read.parquet(str(tmp_path / "quarantine")).select("text")) == bag(("#undated",))
+
+    only_late = data_folder(messages=late[:1])
+    assert rows(board_history_backfill(spark, only_late, str(tmp_path), dates=(days[1], days[1]))) == first
+
+
 @pytest.mark.parametrize("query", [table_page_state, chart_page_state])
 def test_a_page_takes_its_log_in_pieces_in_any_order_and_again(spark, awkward_dir, data_folder, tmp_path, query):
     log = read_records(awkward_dir, "relay_log")

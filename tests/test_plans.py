@@ -1,13 +1,17 @@
 """Properties of the physical plans that keep the queries fast on a cluster."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tagtide import catalog
-from tagtide.operators.joins import join_on
+from tagtide.operators.joins import join_on, with_group_totals
+from tagtide.plans import backfill
 from tagtide.plans.boards import country_boards, lang_boards
+from tagtide.plans.configured import configured_boards
+from tests.tables import message, rows
 
 
 @pytest.fixture
@@ -48,6 +52,36 @@ def test_work_stays_in_the_jvm_and_joins_have_keys(spark, awkward_dir, plan_of,
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)
 
 
+def test_the_dates_of_a_backfill_reach_the_scan(spark, awkward_dir, plan_of, monkeypatch):
+    plans, store = [], backfill.store
+    monkeypatch.setattr(backfill, "store", lambda frame: plans.append(plan_of(frame, "formatted")) or store(frame))
+    backfill.board_history_backfill(spark, awkward_dir, dates=(date(2025, 3, 1), date(2025, 3, 1)))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(created_at,.*LessThan\(created_at,", plans[0])
+    assert "ReadSchema: struct<message_id:bigint,received_at:timestamp>" in plans[0]
+
+
+def test_equal_specs_are_counted_once_and_only_counts_are_shuffled(spark, data_folder, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    specs = [{"spec_id": n, "prefix": "#", "k": 1 + n % 2, "window_s": 5, "slide_s": 5} for n in range(1000)]
+    boards = configured_boards(session, data_folder(messages=[message(1, 0, "#a #a #b c")], board_specs=specs))
+    plan = plan_of(boards)
+    above_words = re.findall(r"Exchange|partial_count", plan[: plan.index("regexp_extract_all")])
+    assert above_words[-1] == "partial_count"
+    assert not re.search(r"(hashpartitioning|HashAggregate)\(.*(spec_id|substr)", plan)
+    assert rows(boards.select("rank", "term", "n")) == {(1, "#a", 2): 1000, (2, "#b", 1): 500}
+
+
+def test_group_totals_spread_a_hot_group_over_the_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    uses = session.range(9000).withColumn("key", F.when(F.col("id") % 3 == 0, F.col("id")))
+    totalled = rows(with_group_totals(uses, ["key"], ["id"], n=F.count("*")).select("n", F.spark_partition_id()))
+    assert sum(count for (n, _), count in totalled.items() if n == 6000) == 6000
+    assert totalled.total() == 9000 and max(totalled.values()) < 2000
+
+
 def test_a_hot_key_is_split_even_when_joined_to_its_own_totals(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -8,6 +8,7 @@ import signal
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,7 @@ from tagtide.sinks.batches import BatchTable
 from tagtide.sources.heartbeat import with_heartbeat
 from tagtide.sources.tables import stream_table
 from tagtide.streaming.publishers import TrendingBoardsApp
+from tagtide.streaming.sliding import SlidingJob
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -49,19 +51,21 @@ def _check(args: argparse.Namespace, settings: BoardSettings) -> None:
     if settings != DEFAULTS and "settings" not in inspect.signature(catalog.queries()[args.name]).parameters:
         raise ValueError(f"{args.name} takes no board settings")
     if args.command != "stream":
+        if args.dates and "dates" not in inspect.signature(catalog.queries()[args.name]).parameters:
+            raise ValueError(f"{args.name} takes no --dates")
         return
-    if args.stop_when_idle and args.name != TrendingBoardsApp.name:
-        raise ValueError(f"only {TrendingBoardsApp.name} takes --stop-when-idle")
-    if (args.heartbeat, args.lateness_s) != (None, None):
-        if not catalog.stream_jobs()[args.name].follows_clock:
-            raise ValueError(f"{args.name} never waits for the clock, so it takes no --heartbeat or --lateness-s")
-        if args.heartbeat is not None and (args.once or args.files_per_batch):
-            raise ValueError("--heartbeat follows the wall clock, so it does not go with --once or --files-per-batch")
+    job = catalog.stream_jobs()[args.name]
+    if args.stop_when_idle and not issubclass(job, TrendingBoardsApp):
+        raise ValueError(f"{args.name} takes no --stop-when-idle")
+    if (args.heartbeat, args.lateness_s, args.no_heartbeat) != (None, None, False) and not job.follows_clock:
+        raise ValueError(f"{args.name} never waits for the clock, so it takes no heartbeat or lateness")
+    if args.heartbeat is not None and (args.once or args.files_per_batch and not issubclass(job, SlidingJob)):
+        raise ValueError("--heartbeat follows real time, so here it does not go with --once or --files-per-batch")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace, settings: BoardSettings) -> None:
     query = catalog.queries()[args.name]
-    options = {"output_dir": args.output, "settings": settings}
+    options = {"output_dir": args.output, "settings": settings, "dates": args.dates}
     accepted = inspect.signature(query).parameters
     result = query(spark, args.data, **{key: value for key, value in options.items() if key in accepted})
     if args.output:
@@ -79,7 +83,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace, settings: BoardSettin
         job.echo = None if args.quiet else print
         job.on_idle = stop.set if args.stop_when_idle else None
     stream = stream_table(spark, args.data, job.source, args.format, args.files_per_batch)
-    if args.heartbeat is not None:
+    if isinstance(job, SlidingJob):
+        if args.no_heartbeat or args.heartbeat is not None:
+            job.silence_grace_s = args.heartbeat
+    elif args.heartbeat is not None:
         stream = with_heartbeat(stream, args.heartbeat)
 
     if args.once:
@@ -131,13 +138,16 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[common], help="run a query over stored tables")
     run.add_argument("name", choices=catalog.queries(), metavar="QUERY")
     run.add_argument("--output", help="folder for the result and the query's own tables; without it, show some rows")
+    run.add_argument("--dates", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="UTC dates to mend")
 
     stream = commands.add_parser("stream", parents=[common], help="start or resume a streaming job")
     stream.add_argument("name", choices=catalog.stream_jobs(), metavar="JOB")
     stream.add_argument("--output", required=True, help="folder for the job's outputs, state and checkpoint")
     stream.add_argument("--format", default="parquet", choices=("parquet", "json", "orc"), help="input file format")
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog this many files at a time")
-    stream.add_argument("--heartbeat", type=_seconds, help="keep publishing in a silence, this long after the clock")
+    pulse = stream.add_mutually_exclusive_group()
+    pulse.add_argument("--heartbeat", type=_seconds, help="move the clock in a silence after this wait (boards: 5)")
+    pulse.add_argument("--no-heartbeat", action="store_true", help="let only rows move the clock")
     stream.add_argument("--lateness-s", type=_seconds, help="wait this long for rows that come out of order")
     ending = stream.add_mutually_exclusive_group()
     ending.add_argument("--once", action="store_true", help="stop after the input that is there now")

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.folds import states_before
-from tagtide.operators.joins import join_on
+from tagtide.operators.timeline import with_states
 
 PATIENCE = 3
+COUNTER_VALUES = PATIENCE + 2
 
 
 def apply_idle_rule(
@@ -21,35 +21,17 @@ def apply_idle_rule(
     """Add ``stop`` and ``blanks``, the counter after the row, to each key's rows in ``order``.
 
     The column ``empty`` describes each board; it is null for rows that are no board and leave the counter alone.
-    ``counters`` (``keys`` and ``blanks``) continues from an earlier batch.
-
-    The rule is sequential, but the counter has few values. Every ``slice`` (see ``timeline.in_slices``) therefore works
-    out where each of them would lead; chaining those few numbers per key tells every slice its true starting value.
+    ``counters`` (``keys`` and ``blanks``) continues from an earlier batch. The rows need a ``slice``, as from
+    ``timeline.in_slices``, so that a long history runs in many tasks.
     """
-    others = [column for column in rows.columns if column not in (*keys, "slice", *order)]
-    slices = rows.groupBy(*keys, "slice").agg(F.sort_array(F.collect_list(F.struct(*order, *others))).alias("rows"))
-    started = join_on(slices, _starting_counters(slices, keys, counters), [*keys, "slice"])
-    found = states_before(F.col("rows.empty"), F.col("start"), _advance).alias("found")
-    walked = started.select(*keys, "slice", F.inline(F.arrays_zip("rows", found)))
-    return walked.select(*keys, "slice", "rows.*", "found").select(
+    initial = None if counters is None else counters.withColumnRenamed("blanks", "state")
+    return with_states(rows, keys, order, "empty", advance_counter, COUNTER_VALUES, initial).select(
         *rows.columns,
-        (F.col("empty").isNotNull() & (F.col("found") > PATIENCE)).alias("stop"),
-        _advance(F.col("found"), F.col("empty")).alias("blanks"),
+        (F.col("empty").isNotNull() & (F.col("state") > PATIENCE)).alias("stop"),
+        advance_counter(F.col("state"), F.col("empty")).alias("blanks"),
     )
 
 
-def _advance(counter: Column, empty: Column) -> Column:
+def advance_counter(counter: Column, empty: Column) -> Column:
+    """The counter after a row."""
     return F.when(empty.isNull(), counter).when(counter > PATIENCE, 0).otherwise(counter + empty.cast("int"))
-
-
-def _starting_counters(slices: DataFrame, keys: Sequence[str], counters: DataFrame | None) -> DataFrame:
-    """``keys, slice, start``: the counter as each slice finds it."""
-    values = F.sequence(F.lit(0), F.lit(PATIENCE + 1))
-    leads_to = F.transform(values, lambda value: F.aggregate("rows.empty", value, _advance)).alias("leads_to")
-    chains = slices.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("slice", leads_to))).alias("chain"))
-    initial = F.lit(0)
-    if counters is not None:
-        chains, initial = join_on(chains, counters, keys, "left"), F.coalesce("blanks", initial)
-    starts = states_before(F.col("chain.leads_to"), initial, lambda counter, targets: F.get(targets, counter))
-    links = F.arrays_zip(F.col("chain.slice").alias("slice"), starts.alias("start"))
-    return chains.where(F.size("chain") > 0).select(*keys, F.inline(links))

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.clock import DAY, HOUR, MINUTE, shifted, tick
+from tagtide.functions.folds import Step, states_before
+from tagtide.operators.joins import join_on
 from tagtide.sinks.scratch import store
 
 SLICE_ROWS = 1 << 16
@@ -72,6 +74,37 @@ def along_timeline(
     return sliced.withColumns(results).where(F.col("_place") == _OWN).drop("_slice", "_place")
 
 
+def with_states(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    item: str,
+    step: Step,
+    states: int,
+    initial: DataFrame | None = None,
+) -> DataFrame:
+    """Add the ``state`` that each row finds when ``step`` takes the column ``item`` of a key's rows in ``order``.
+
+    A state is a number below ``states``. A key starts at its ``state`` in ``initial``, or at 0. The walk is sequential,
+    but there are few states. Every ``slice`` therefore works out where each of them would lead; chaining those few
+    numbers per key tells every slice its true start.
+    """
+    others, items = [column for column in rows.columns if column not in (*keys, "slice", *order)], F.col("rows")[item]
+    slices = rows.groupBy(*keys, "slice").agg(F.sort_array(F.collect_list(F.struct(*order, *others))).alias("rows"))
+    leads_to = F.transform(F.lit(list(range(states))), lambda state: F.aggregate(items, state, step)).alias("leads_to")
+    chains = slices.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("slice", leads_to))).alias("chain"))
+    if initial is not None and keys:
+        chains = join_on(chains, initial, keys, "left")
+    else:
+        chains = chains.withColumn("state", F.lit(0) if initial is None else initial.agg(F.max("state")).scalar())
+    starts = states_before(F.col("chain.leads_to"), F.zeroifnull("state"), lambda state, leads: F.get(leads, state))
+    links = F.arrays_zip(F.col("chain.slice").alias("slice"), starts.alias("start"))
+    started = join_on(slices, chains.where(F.size("chain") > 0).select(*keys, F.inline(links)), [*keys, "slice"])
+    found = states_before(items, F.col("start"), step).alias("state")
+    walked = started.select(*keys, "slice", F.inline(F.arrays_zip("rows", found)))
+    return walked.select(*keys, "slice", "rows.*", "state").select(*rows.columns, "state")
+
+
 def nearby_sums(
     rows: DataFrame, keys: Sequence[str], time: str, step_s: int, sums: Mapping[str, tuple[Column | str, int, int]]
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.session import defaults_applied, local_defaults
 from tagtide.settings import DEFAULTS, BoardSettings
-from tagtide.sinks.scratch import job_folder
+from tagtide.sinks.scratch import job_folder, released_afterwards
 from tagtide.sources.tables import stream_table
 
 # The number under which ``finish`` writes whatever was still open; no stream reaches it.
@@ -89,7 +89,7 @@ class StreamJob(ABC):
             return (
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)
-                .foreachBatch(self._process_unless_finished)
+                .foreachBatch(self._take_batch)
                 .option("checkpointLocation", self.checkpoint.path)
                 .trigger(**trigger)
                 .start()
@@ -107,17 +107,22 @@ class StreamJob(ABC):
         """Take a batch every slide until ``stop`` is set or the time is up. A running batch gets a while to end."""
         query = self.start(stream, every_s=self.settings.slide_s)
         try:
-            _wait(query, stop.is_set, duration_s)
+            _wait(query, lambda: stop.is_set() or not self.keep_following(query), duration_s)
             _wait(query, lambda: not query.status["isTriggerActive"], _STOP_GRACE_S)
         finally:
             query.stop()
 
+    def keep_following(self, query: StreamingQuery) -> bool:
+        """Called several times a second by ``follow``, for work between the batches. False ends the following."""
+        return True
+
     def finish(self) -> None:
         """Declare, with the query stopped, that the input has ended for good, and write out what is still open."""
-        if self._logged_batch("offsets") != self._logged_batch("commits"):
+        if self._is_within_batch():
             raise RuntimeError(f"the job in {self.folder.path} stopped within a batch; let it catch up first")
         self.end_with(FINAL_BATCH)
-        self.flush(FINAL_BATCH)
+        with released_afterwards():
+            self.flush(FINAL_BATCH)
 
     def run(self) -> DataFrame:
         """Stream the whole stored table through the job, finish it and return the result."""
@@ -133,6 +138,9 @@ class StreamJob(ABC):
         """The batch that ends the job, once that is settled."""
         return min(map(int, self.folder.partition_values("_last_batch")), default=None)
 
+    def _is_within_batch(self) -> bool:
+        return self._logged_batch("offsets") != self._logged_batch("commits")
+
     def _logged_batch(self, log: str) -> int:
         """The newest batch that the checkpoint has down as begun ('offsets') or as done ('commits')."""
         return max((int(name) for name in (self.checkpoint / log).names() if name.isdigit()), default=-1)
@@ -146,10 +154,11 @@ class StreamJob(ABC):
             raise ValueError(f"{self.folder.path} belongs to {others.pop()}, which cannot continue as {own}")
         (self.folder / f"_job={own}").create()
 
-    def _process_unless_finished(self, batch: DataFrame, batch_id: int) -> None:
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.last_batch() not in (None, batch_id):
             raise RuntimeError(f"the job in {self.folder.path} was finished; new input needs a new output folder")
-        self.process(batch, batch_id)
+        with released_afterwards():
+            self.process(batch, batch_id)
 
 
 class WatermarkJob(StreamJob):

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.operators.boards import in_both_scopes
-from tagtide.operators.idle import PATIENCE
 from tagtide.operators.pages import console_lines, console_text, global_messages, lang_messages
 from tagtide.operators.windows import WindowRange
 from tagtide.settings import DEFAULTS, BoardSettings
 from tagtide.sinks.batches import BatchTable, write_all
 from tagtide.sources.relay import GLOBAL_EVENT, LANG_EVENT
+from tagtide.streaming.relay import AttachedRelay
 from tagtide.streaming.sliding import SlidingJob
 
 SCOPED_BOARD_SCHEMA = "window_end timestamp, scope string, lang string, rank int, tag string, n bigint"
@@ -25,15 +25,17 @@ class TrendingBoardsApp(SlidingJob):
 
     It writes the entries to ``boards``, one JSON message per slide to each of ``topTags`` and ``topTagByLangs`` (``[]``
     when there is nothing), and each language's board as two lines of text to ``console``. Set ``echo`` to a function
-    such as ``print`` to see those lines as they are published, and ``on_idle`` to one that is called once the idle rule
-    would have a relay stop this run.
+    such as ``print`` to see those lines as they are published. Set ``on_idle`` to pass the messages through a
+    ``relay``; it is called whenever that writes a stop.
     """
 
     name = "trending_boards_app"
     echo: Callable[[str], None] | None = None
     on_idle: Callable[[], None] | None = None
 
-    _empty_boards = 0
+    @cached_property
+    def relay(self) -> AttachedRelay:
+        return AttachedRelay(self)
 
     @cached_property
     def boards(self) -> BatchTable:
@@ -64,19 +66,17 @@ class TrendingBoardsApp(SlidingJob):
         if self.echo:
             for row in self.console.read_batch(batch_id).toLocalIterator():
                 self.echo(row.value)
-        if self.on_idle and self._has_gone_idle(windows, batch_id):
+        if self.has_relay():
+            self.relay.receive({GLOBAL_EVENT: self.global_messages, LANG_EVENT: self.lang_messages}, batch_id)
+        if self.on_idle and not self.relay.stops.read_batch(batch_id).isEmpty():
             self.on_idle()
 
+    def has_relay(self) -> bool:
+        return self.on_idle is not None
+
     def result(self) -> DataFrame:
         return self.boards.read()
 
-    def _has_gone_idle(self, windows: WindowRange, batch_id: int) -> bool:
-        """Count the batch's empty global boards, and say whether too many came before its last board."""
-        empty = self.global_messages.read_batch(batch_id).where(F.col("entries") == 0)
-        added, before_last = empty.agg(F.count("*"), F.count_if(F.col("window_end") < windows.last_end())).first()
-        earlier, self._empty_boards = self._empty_boards, self._empty_boards + added
-        return earlier + before_last > PATIENCE
-
 
 class GlobalBoardPublisher(SlidingJob):
     """Writes the global board of every slide to ``topTags`` as one JSON message, ``[]`` when there is nothing."""

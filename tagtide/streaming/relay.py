@@ -1,13 +1,16 @@
 """The dashboard servers' job: passing boards on to viewers, and stopping a feed that has gone quiet."""
 
-from functools import cached_property
+from collections.abc import Mapping
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtide.functions.clock import HOUR, tick
+from tagtide.functions.strict_json import ready_to_parse
 from tagtide.operators.idle import apply_idle_rule
 from tagtide.operators.ranking import last_row
-from tagtide.operators.timeline import in_slices
+from tagtide.operators.timeline import along_timeline, in_slices
 from tagtide.sinks.batches import BatchTable, write_all
 from tagtide.sinks.state import StateTable
 from tagtide.sources.relay import GLOBAL_EVENT, ROW_ORDER, is_board_event, is_empty_global_board, is_readable
@@ -53,7 +56,7 @@ class RelayForwarding(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_board_event()).withColumn("readable", is_readable())
+        return ready_to_parse(stream).where(is_board_event()).withColumn("readable", is_readable())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with shared(batch):
@@ -80,6 +83,42 @@ class RelayForwarding(StreamJob):
         return ruled.withColumn("action", F.when(F.col("stop"), "stop").otherwise("forward"))
 
 
+class AttachedRelay(RelayForwarding):
+    """The relay of one publisher, in its ``relay`` folder. It takes the publisher's batches instead of a stream.
+
+    ``log`` records the published messages in the form of the ``relay_log`` table, so every query of that table also
+    runs on this folder.
+    """
+
+    def __init__(self, publisher: StreamJob) -> None:
+        super().__init__(publisher.spark, publisher.data_dir, (publisher.folder / "relay").path)
+
+    @cached_property
+    def log(self) -> BatchTable:
+        return BatchTable(self.folder / "relay_log.parquet", SCHEMAS["relay_log"])
+
+    def receive(self, published: Mapping[str, BatchTable], batch_id: int) -> None:
+        """Record and pass on one batch of the publisher's ``window_end, payload`` tables, which are given by event."""
+        rows = [
+            table.read_batch(batch_id).select(
+                (2 * F.unix_seconds("window_end") + int(event != GLOBAL_EVENT)).alias("log_id"),
+                F.lit(1).cast("bigint").alias("relay_id"),
+                F.col("window_end").alias("received_at"),
+                F.lit(event).alias("event"),
+                "payload",
+            )
+            for event, table in published.items()
+        ]
+        self.log.write(reduce(DataFrame.union, rows), batch_id)
+        self.process(self.transform(self.log.read_batch(batch_id)), batch_id)
+
+    def verdicts(self) -> DataFrame:
+        """``window_end, action, stops``: what became of each global board, and the stops up to and including it."""
+        boards = self.decisions.read().where(F.col("event") == GLOBAL_EVENT)
+        boards, stops = boards.selectExpr("received_at AS window_end", "action"), F.expr("int(action = 'stop')")
+        return along_timeline(boards, [], ["window_end"], tick("window_end", HOUR), totals={"stops": stops})
+
+
 def relay_forwarding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether each board message is passed on or signals a stop, and the relay's count of empty boards after it."""
     return RelayForwarding(spark, data_dir, output_dir).run()

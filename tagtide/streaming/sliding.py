@@ -8,6 +8,8 @@ A window goes out in the very batch that completes it, and a long backlog costs
 
 import logging
 import math
+import threading
+import time
 from abc import abstractmethod
 from collections.abc import Sequence
 from datetime import datetime, timezone
@@ -15,11 +17,15 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tagtide.functions.text import tags
 from tagtide.operators.boards import pane_boards
 from tagtide.operators.windows import WindowRange, pane_counts
+from tagtide.session import defaults_applied, local_defaults
 from tagtide.sinks.batches import BatchTable
+from tagtide.sinks.journal import Journal
+from tagtide.sinks.scratch import released_afterwards
 from tagtide.sinks.state import StateTable, keep_last
 from tagtide.streaming.job import StreamJob
 
@@ -27,14 +33,29 @@ logger = logging.getLogger(__name__)
 
 
 class SlidingJob(StreamJob):
-    """Counts tags per ``keys`` on the clock ``time``. A window is complete once the clock is ``lateness_s`` past it."""
+    """Counts tags per ``keys`` on the clock ``time``. A window is complete once the clock is ``lateness_s`` past it.
+
+    Rows move the clock. When ``follow`` has caught up and no batch has come for ``silence_grace_s`` seconds, the clock
+    goes on by itself from where it stands, at the pace of real time, so boards drain and empty ones follow. Before the
+    first row it stands at the present. Each such move counts as one more batch in the job's tables.
+    """
 
     follows_clock = True
     keys: Sequence[str] = ("lang",)
     time = "received_at"
-
-    # The last batch that this object processed, and the newest pane up to it.
-    _clock: tuple[int, int | None] | None = None
+    # Must cover the gaps between deliveries of input, or their rows are late. None waits for rows for ever.
+    silence_grace_s: float | None = 5
+    # How far the clock may go in one move.
+    max_silent_slides = 720
+
+    def __init__(self, *args, **kwargs) -> None:
+        super().__init__(*args, **kwargs)
+        # The last batch that this object processed, and the newest pane up to it.
+        self._clock: tuple[int, int | None] | None = None
+        # The moment, in real time, that the clock's newest pane stands for.
+        self._clock_set_at = time.time()
+        self._moves = Journal(self.folder / "silent_moves")
+        self._turn = threading.Lock()
 
     @abstractmethod
     def publish(self, panes: DataFrame, windows: WindowRange, batch_id: int) -> None:
@@ -44,18 +65,38 @@ class SlidingJob(StreamJob):
         return stream.select(self.time, *self.keys, tags("text", self.settings.prefix).alias("tags"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        before = self._newest_pane(before=batch_id)
-        self._panes.upsert(self._count_panes(batch), batch_id)
-        touched = WindowRange.holding(self._panes.changes(batch_id), "pane_start", self.settings)
-        newest = before
-        if touched:
-            first = touched.first if before is None else self._complete_through(before) + 1
-            if touched.first < first:
-                self._report_late(WindowRange(touched.first, first - 1, self.settings), batch_id)
-            newest = touched.last_pane if before is None else max(before, touched.last_pane)
-            last = newest + self.closing_windows() if batch_id == self.last_batch() else self._complete_through(newest)
-            self._publish_range(first, last, batch_id)
-        self._clock = (batch_id, newest)
+        self._add_panes(self._count_panes(batch), batch_id)
+
+    def start(self, stream: DataFrame | None = None, every_s: float | None = None) -> StreamingQuery:
+        self._complete_move()
+        self._clock_set_at = time.time()
+        return super().start(stream, every_s)
+
+    def finish(self) -> None:
+        self._complete_move()
+        super().finish()
+
+    def keep_following(self, query: StreamingQuery) -> bool:
+        if self.silence_grace_s is None or not self._turn.acquire(blocking=False):
+            return True
+        try:
+            slides = int((time.time() - self._clock_set_at - self.silence_grace_s) // self.settings.slide_s)
+            if slides < 1 or not _has_caught_up(query) or self._is_within_batch():
+                return True
+            if self.has_ended():
+                return False
+            self._move_clock(min(slides, self.max_silent_slides))
+            return not self.has_ended()
+        finally:
+            self._turn.release()
+
+    def has_ended(self) -> bool:
+        """Whether a silence brings no more output."""
+        return self.last_batch() is not None
+
+    def recent_panes(self) -> DataFrame:
+        """The counts that are still held. Messages without tags have a null tag, and so has the clock, with ``n`` 0."""
+        return self._panes.read()
 
     def flush(self, batch_id: int) -> None:
         newest = self._newest_pane(before=self._panes.next_batch_id())
@@ -85,6 +126,46 @@ class SlidingJob(StreamJob):
         """The counts that came after some of their windows were published. They still count in the others."""
         return BatchTable(self.folder / "late_counts", self._pane_schema())
 
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with self._turn:
+            super()._take_batch(batch, batch_id + self._last_move()["moves"])
+            self._clock_set_at = time.time()
+
+    def _last_move(self) -> dict:
+        return self._moves.read() or {"moves": 0, "is_done": True}
+
+    def _move_clock(self, slides: int) -> None:
+        """The move is recorded first, so that after a crash the same one is made again under the same number."""
+        moves = self._last_move()["moves"] + 1
+        batch_id = self._logged_batch("commits") + moves
+        newest = self._newest_pane(before=batch_id)
+        newest = int(self._clock_set_at // self.settings.slide_s) if newest is None else newest
+        self._moves.write({"moves": moves, "is_done": False, "batch_id": batch_id, "pane": newest + slides})
+        self._clock_set_at += slides * self.settings.slide_s
+        self._complete_move()
+
+    def _complete_move(self) -> None:
+        if not (move := self._last_move())["is_done"]:
+            start = f"timestamp_seconds({move['pane'] * self.settings.slide_s}) AS pane_start"
+            nulls = [f"string(NULL) AS {name}" for name in (*self.keys, "tag")]
+            with defaults_applied(self.spark, local_defaults(self.spark)), released_afterwards():
+                self._add_panes(self.spark.range(0, 1, 1, 1).selectExpr(start, *nulls, "0L AS n"), move["batch_id"])
+            self._moves.write(move | {"is_done": True})
+
+    def _add_panes(self, counts: DataFrame, batch_id: int) -> None:
+        before = self._newest_pane(before=batch_id)
+        self._panes.upsert(counts, batch_id)
+        touched = WindowRange.holding(self._panes.changes(batch_id), "pane_start", self.settings)
+        newest = before
+        if touched:
+            first = touched.first if before is None else self._complete_through(before) + 1
+            if touched.first < first:
+                self._report_late(WindowRange(touched.first, first - 1, self.settings), batch_id)
+            newest = touched.last_pane if before is None else max(before, touched.last_pane)
+            last = newest + self.closing_windows() if batch_id == self.last_batch() else self._complete_through(newest)
+            self._publish_range(first, last, batch_id)
+        self._clock = (batch_id, newest)
+
     def _pane_schema(self) -> str:
         return self.keyed_schema("pane_start", "tag string, n bigint")
 
@@ -136,3 +217,9 @@ class BoardJob(SlidingJob):
 
     def result(self) -> DataFrame:
         return self.boards.read()
+
+
+def _has_caught_up(query: StreamingQuery) -> bool:
+    """Whether the query has looked at its source, and found nothing new the last time."""
+    status = query.status
+    return status["message"].startswith("Waiting") and not status["isDataAvailable"]

@@ -1,12 +1,15 @@
 """Raw lines and payloads. The broken ones here are made up for the tests."""
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from tagtide.plans.relay_log import first_idle_stop, relay_payload_audit, relay_payload_entries
 from tagtide.sources.feed import decode_lines, lines_from_records, messages_from_lines
 from tagtide.sources.relay import entries, read_lists
 from tagtide.sources.tables import read_table
-from tests.tables import at, frame_of, records
+from tagtide.streaming.relay import relay_forwarding
+from tests.tables import assert_matches_definition, at, frame_of, records
 
 
 def decode(spark, data_folder, lines):
@@ -52,6 +55,28 @@ def test_an_unreadable_member_is_null_and_spoils_nothing_else(spark, data_folder
     assert [decoded[damaged][name] for name in members] == ["x", None, None, None]
 
 
+def test_repeated_members_are_accepted_in_a_plain_session_and_the_last_counts(spark, data_folder):
+    expected = {
+        '{"id":3,"text":"#a","ext":{"u":1,"u":1}}': ("message", 3, "#a"),
+        '{"x":1,"delete":{"id":4,"by":1,"by":2},"x":2}': ("delete", 4, None),
+        '{"id":5,"text":"first","id":6,"text":"last"}': ("message", 6, "last"),
+    }
+    decoded = decode(spark.newSession(), data_folder, expected)
+    assert {line: (row["kind"], row["message_id"], row["text"]) for line, row in decoded.items()} == expected
+
+
+@pytest.mark.parametrize("query", [relay_payload_audit, relay_payload_entries, first_idle_stop, relay_forwarding])
+def test_payloads_with_a_repeated_unknown_member_take_part(spark, data_folder, query):
+    board = '[{"tag":"#a","count":2,"x":1,"x":2}]'
+    payloads = {"topTags": board, "topTagByLangs": f'[{{"y":[],"lang":"en","y":{{}},"topTags":{board}}}]'}
+    log = [
+        {"log_id": number, "relay_id": 1, "received_at": at(0), "event": event, "payload": payload}
+        for number, (event, payload) in enumerate(payloads.items())
+    ]
+    data_dir = data_folder(relay_log=log)
+    assert_matches_definition(query(spark.newSession(), data_dir).toArrow(), query, data_dir)
+
+
 def test_broker_records_become_messages(spark):
     values = [(0, 7, b'{"id":5,"text":"#a","lang":"en"}'), (1, 7, b"\xff\xfe"), (1, 8, None)]
     schema = "partition int, offset long, value binary, timestamp timestamp"

@@ -34,7 +34,6 @@ def results(spark, awkward_dir, side_by_side, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(StateTable, "compact_every", 2)
-        patch.setattr(StateTable, "compact_share", 0)
         patch.setattr(timeline, "SLICE_ROWS", 5)
         yield side_by_side(run)
 
@@ -43,6 +42,7 @@ def results(spark, awkward_dir, side_by_side, tmp_path_factory):
     "case",
     [
         "relay_forwarding",
+        "relay_controlled_runs",
         "board_entry_alerts_stream",
         "repost_tag_credit_stream",
         "first_idle_stop",

@@ -29,7 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    root = os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01")
+    return os.path.join(root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

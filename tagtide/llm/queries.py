@@ -115,6 +115,18 @@ def best_segmentations(spark: SparkSession, data_dir: str, n: int = 3, tokenizer
     )
 
 
+REPORTS = (
+    embedding_neighbours,
+    license_labels,
+    quality_scores,
+    packed_pieces,
+    url_verdicts,
+    repeated_passages,
+    near_duplicates,
+    best_segmentations,
+)
+
+
 def quality_scorer(spark: SparkSession, data_dir: str) -> Callable[[Column | str], Column]:
     """The score of a text, learnt from the labelled documents of a corpus folder that are not held out."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~_is_held_out())

@@ -63,6 +63,15 @@ def test_longer_texts_and_ties(model_file, text):
     assert all(sum(map(model.get_score, own["ids"])) == own["score"] for own in found)
 
 
+@pytest.mark.parametrize("text", ["Segmentation of ordinary words,\nwith naïve guesses.", "unbelievably", prose(2, 12)])
+def test_the_librarys_own_search_agrees_when_it_reads_the_model_as_a_unigram_one(model_file, text):
+    # Appended to a serialised model, these bytes set its trainer's model type to "unigram".
+    as_unigram = Path(model_file).read_bytes() + bytes([0x12, 0x02, 0x18, 0x01])
+    model = SentencePieceProcessor(model_proto=as_unigram)
+    (found,) = Segmenter(as_unigram, N).encode(as_bytes([text])).to_pylist()
+    assert [own["ids"] for own in found] == model.nbest_encode(text, nbest_size=N)
+
+
 def test_every_segmentation_decodes_to_its_text(spark, model_file):
     texts = [*ODD_TEXTS, *ODD_TEXTS[:4], prose(1, 100_000), "語" * 20_000 + "end"]
     encoded = documents(spark, list(enumerate(texts))).select("text", F.inline(encode_n_best("text", model_file, 2)))

@@ -5,7 +5,8 @@ from itertools import count, product
 import pyarrow.parquet as pq
 import pytest
 
-from tagtide.llm.queries import URL_RULES, url_verdicts
+from tagtide.llm.__main__ import main
+from tagtide.llm.queries import URL_RULES
 from tagtide.llm.url_rules import BROADCAST_BYTES, judge_urls
 from tests.llm.corpus import bag
 
@@ -58,7 +59,8 @@ def test_no_rules_or_no_pages(spark):
     assert judge_urls(pages.limit(0), spark.createDataFrame(list(URL_RULES), RULES)).collect() == []
 
 
-def test_the_sample_pages(spark, sample_dir):
+def test_the_sample_pages_from_the_command_line(spark, sample_dir, tmp_path):
     pages = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
     expected = [(page["page_id"], *brute_force(page["url"], URL_RULES, "allow")) for page in pages]
-    assert bag(url_verdicts(spark, sample_dir).collect()) == bag(expected)
+    main(["url_verdicts", "--data", sample_dir, "--output", f"{tmp_path}/out"])
+    assert bag(spark.read.parquet(f"{tmp_path}/out").collect()) == bag(expected)

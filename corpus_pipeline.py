@@ -7,6 +7,8 @@ The order matters. Poor documents go first, so that none can stand for a group o
 repeated passages are cut, since a document and its copy would otherwise erase each other.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tagtide.llm.minhash import ShingleMatcher, drop_near_duplicates
 from tagtide.llm.queries import QUALITY_THRESHOLD, quality_scorer, training_pieces
 from tagtide.llm.repeats import remove_repeats
 from tagtide.llm.tables import COLUMNS, read_corpus_table
+from tagtide.session import build_session
 from tagtide.sinks.scratch import store
 
 DOCUMENT_COLUMNS = COLUMNS["documents"]
@@ -57,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), replacing=[docs])
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="folder with the documents and labels tables")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)

@@ -1,4 +1,7 @@
-"""A pulse that keeps a live stream's clock moving while its feed is silent."""
+"""A pulse that keeps a live stream's clock moving while its feed is silent.
+
+It is for the jobs that rely on Spark's watermark. The sliding-window jobs move their own clock.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -26,6 +26,8 @@ RUN_LENGTHS = (1, 3, 5)
 # The model has this many weights per listed language, whatever the size of the vocabulary.
 BUCKET_BITS = 16
 SMOOTHING = 0.01
+# Bounds the model, which is collected and broadcast, at 128 MiB.
+MAX_LANGUAGES = 512
 
 _BUCKETS = 1 << BUCKET_BITS
 # The multiplier of Fibonacci hashing: 2 ** 64 divided by the golden ratio.
@@ -61,6 +63,8 @@ class LanguageModel:
     @classmethod
     def fit(cls, examples: DataFrame) -> "LanguageModel":
         """Learn from ``lang, text`` rows. Spark adds the counts up; only the model's own cells are collected."""
+        if (count := examples.select("lang").distinct().count()) > MAX_LANGUAGES:
+            raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages, but the examples have {count}")
         texts = examples.select("lang", _own_words("text"))
         partial = texts.mapInPandas(_count_runs, "lang string, bucket int, n bigint")
         cells = partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()

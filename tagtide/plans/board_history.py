@@ -1,9 +1,9 @@
 """How the boards per language change over time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import HOUR, seconds_between, tick
+from tagtide.functions.clock import DAY, HOUR, seconds_between, tick
 from tagtide.operators.boards import board_changes, message_boards
 from tagtide.operators.timeline import along_timeline
 from tagtide.settings import DEFAULTS, BoardSettings
@@ -17,14 +17,12 @@ def board_diff(spark: SparkSession, data_dir: str, settings: BoardSettings = DEF
 
 
 def tag_board_spells(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
-    """Every unbroken stay of a tag on a language's board, with its length, best rank and highest count.
-
-    A tag has at most one entry per slide and language, however much it is used, so no group grows with the traffic.
-    """
-    boards = message_boards(read_messages(spark, data_dir), ["lang"], settings)
-    appearance = F.row_number().over(Window.partitionBy("lang", "tag").orderBy("window_end"))
+    """Every unbroken stay of a tag on a language's board, with its length, best rank and highest count."""
+    boards = store(message_boards(read_messages(spark, data_dir), ["lang"], settings))
+    day = tick("window_end", DAY)
+    counted = along_timeline(boards, ["lang", "tag"], ["window_end"], day, totals={"listed": F.lit(1)})
     # The number of windows missed so far stays the same exactly as long as a spell lasts.
-    spells = boards.withColumn("missed", tick("window_end", settings.slide_s) - appearance)
+    spells = counted.withColumn("missed", tick("window_end", settings.slide_s) - F.col("listed"))
     return (
         spells.groupBy("lang", "tag", "missed")
         .agg(

@@ -38,7 +38,7 @@ def build_session(app_name: str = "tagtide", config: Mapping[str, str] | None =
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all executors share this machine and its disk."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def local_defaults(spark: SparkSession) -> dict[str, str]:

@@ -9,11 +9,11 @@ A window goes out in the very batch that completes it, and a long backlog costs
 import logging
 import math
 import threading
-import time
 from abc import abstractmethod
 from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import cached_property
+from time import time as real_time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +53,7 @@ class SlidingJob(StreamJob):
         # The last batch that this object processed, and the newest pane up to it.
         self._clock: tuple[int, int | None] | None = None
         # The moment, in real time, that the clock's newest pane stands for.
-        self._clock_set_at = time.time()
+        self._clock_set_at = real_time()
         self._moves = Journal(self.folder / "silent_moves")
         self._turn = threading.Lock()
 
@@ -69,7 +69,7 @@ class SlidingJob(StreamJob):
 
     def start(self, stream: DataFrame | None = None, every_s: float | None = None) -> StreamingQuery:
         self._complete_move()
-        self._clock_set_at = time.time()
+        self._clock_set_at = real_time()
         return super().start(stream, every_s)
 
     def finish(self) -> None:
@@ -80,7 +80,7 @@ class SlidingJob(StreamJob):
         if self.silence_grace_s is None or not self._turn.acquire(blocking=False):
             return True
         try:
-            slides = int((time.time() - self._clock_set_at - self.silence_grace_s) // self.settings.slide_s)
+            slides = int((real_time() - self._clock_set_at - self.silence_grace_s) // self.settings.slide_s)
             if slides < 1 or not _has_caught_up(query) or self._is_within_batch():
                 return True
             if self.has_ended():
@@ -129,7 +129,7 @@ class SlidingJob(StreamJob):
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         with self._turn:
             super()._take_batch(batch, batch_id + self._last_move()["moves"])
-            self._clock_set_at = time.time()
+            self._clock_set_at = real_time()
 
     def _last_move(self) -> dict:
         return self._moves.read() or {"moves": 0, "is_done": True}

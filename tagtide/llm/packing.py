@@ -27,7 +27,7 @@ from tagtide.llm.arrays import flat, slices, split_ranges, utf8
 from tagtide.llm.token_ids import TokenEncoder
 
 _PLACEMENT = ["start", "length", "doc_tokens", "sequence_id", "offset", "window", "step_id", "device"]
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 20
 # What a row costs a shard besides its text.
 _ROW_BYTES = 256
 _ROWS_PER_BATCH = 1024
@@ -62,7 +62,7 @@ def pack_documents(
     devices: int = 8,
     id_column: str = "doc_id",
     text_column: str = "text",
-    shard_bytes: int = 48 << 20,
+    shard_bytes: int = 24 << 20,
 ) -> DataFrame:
     """One row per piece of a document. Its tokens are those of its text, then ``end_id``; each lies in just one piece.
 

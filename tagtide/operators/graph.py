@@ -47,22 +47,22 @@ def dense_communities(network: Network, resolution: float = 1.0, min_density: fl
     chain of wishes shrinks all along its length rather than from one end.
     """
     total = network.volumes().agg(F.sum("volume")).first()[0]
-    choices, current = [], network
+    choices, own_tables, current = [], [], network
     while True:
         volumes = store(current.volumes())
         wishes = store(_best_hosts(current, volumes, resolution / (total or 1), min_density), replacing=[volumes])
         if wishes.dropna().isEmpty():
             break
         choices.append(store(_grant(wishes, len(choices)), replacing=[wishes]))
-        before, current = current, current.contracted(choices[-1])
-        if before is not network:
-            before.release()
+        current = current.contracted(choices[-1])
+        release(*own_tables)
+        own_tables = current.tables()
 
     # From the last and smallest table backwards, so that only the final join has a row for every node.
     groups = wishes.selectExpr("node", "node AS `group`")
     for earlier in reversed(choices):
         groups = join_on(earlier.toDF("node", "via"), groups.toDF("via", "group"), ["via"]).drop("via")
-    return store(groups, replacing=[wishes, *choices])
+    return store(groups, replacing=[wishes, *choices, *own_tables])
 
 
 def pagerank(network: Network, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:

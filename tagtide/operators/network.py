@@ -92,9 +92,8 @@ class Network:
         release(parts)
         return contracted
 
-    def release(self) -> None:
-        """Free the tables."""
-        release(*[table for table in (self.links, self.members, self.blocks) if table is not None])
+    def tables(self) -> list[DataFrame]:
+        return [table for table in (self.links, self.members, self.blocks) if table is not None]
 
 
 def set_name(*columns: str) -> Column:

@@ -7,7 +7,7 @@ verifies the candidates of a *tile*, skips those that it has already connected,
 * Documents that are equal for the matcher are folded into one before banding.
 * A large neighbourhood is cut into tiles that overlap a little. That connects a flood of near copies in linear time.
 * If it still holds several groups after that, whoever is outside its largest group meets everyone else, tile by tile,
-  so no link is lost by the cutting.
+  so no link is lost by the cutting. Members that provably match nobody are spared that.
 """
 
 from abc import ABC, abstractmethod
@@ -32,6 +32,8 @@ TILE_ROWS = 1024
 _BYTES_PER_ROW = 2048
 # One in so many members of a large neighbourhood also goes to a second tile.
 _OVERLAP_ONE_IN = 8
+# Up to so many tiles are cheaper to hold against each other than to search for hopeless members.
+_FEW_TILES = 8
 
 
 class Matcher(ABC):
@@ -79,12 +81,15 @@ def link_groups(texts: DataFrame, sketches: DataFrame, matcher: Matcher, tile_ro
 
     links = _link_tiles(_overlapping_tiles(members), candidates, matcher).union(copies.select("id", "first"))
     groups = connected_components(links).toDF("id", "group")
-    large = members.where("tiles > 1")
-    if not large.isEmpty():
-        unsettled = _unsettled(large, groups, candidates, matcher)
-        links = _link_tiles(_crossing_tiles(unsettled), candidates, matcher).union(groups)
-        groups = connected_components(links).toDF("id", "group")
-        release(unsettled)
+    most_tiles = members.agg(F.max("tiles")).first()[0] or 0
+    if most_tiles > 1:
+        unsettled = store(_mixed_neighbourhoods(members.where("tiles > 1"), groups))
+        if most_tiles > _FEW_TILES:
+            hopeless = matcher.hopeless(candidates.join(unsettled, "handle", "left_semi").select("handle", "text"))
+            unsettled = store(unsettled.join(hopeless, "handle", "left_anti"), replacing=[unsettled])
+        links = store(_link_tiles(_crossing_tiles(unsettled), candidates, matcher), replacing=[unsettled])
+        if not links.isEmpty():
+            groups = connected_components(links.union(groups)).toDF("id", "group")
     release(candidates, members)
     return groups
 
@@ -105,13 +110,11 @@ def _overlapping_tiles(members: DataFrame) -> DataFrame:
     return placed.select(F.xxhash64("leader", "number").alias("tile"), "id", "handle", F.col("id").alias("group"))
 
 
-def _unsettled(members: DataFrame, groups: DataFrame, candidates: DataFrame, matcher: Matcher) -> DataFrame:
-    """The members, with their group so far, of neighbourhoods that hold several groups. Stored."""
+def _mixed_neighbourhoods(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members, with their group so far, of neighbourhoods that hold several groups."""
     grouped = members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     marked = with_group_totals(grouped, ["leader"], ["handle"], is_mixed=F.min("group") != F.max("group"))
-    mixed = store(marked.where("is_mixed").select("leader", "id", "handle", "group", "load"))
-    hopeless = matcher.hopeless(candidates.join(mixed, "handle", "left_semi").select("handle", "text"))
-    return store(mixed.join(hopeless, "handle", "left_anti"), replacing=[mixed])
+    return marked.where("is_mixed").select("leader", "id", "handle", "group", "load")
 
 
 def _crossing_tiles(members: DataFrame) -> DataFrame:

@@ -75,7 +75,9 @@ def link_groups(texts: DataFrame, sketches: DataFrame, matcher: Matcher, tile_ro
     neighbours = store(_neighbourhoods(distinct, matcher))
     wanted = distinct.join(neighbours, "handle", "left_semi")
     candidates = store(texts.dropDuplicates(["id", "handle"]).join(wanted, ["id", "handle"]), replacing=[distinct])
-    loads = candidates.select("id", "handle", ((1 + F.length("text") / _BYTES_PER_ROW) / tile_rows).alias("load"))
+    # A document's share of a tile. However long they are, two must fit.
+    load = F.least((1 + F.length("text") / _BYTES_PER_ROW) / tile_rows, F.lit(0.5))
+    loads = candidates.select("id", "handle", load.alias("load"))
     sized = with_group_totals(neighbours.join(loads, "handle"), ["leader"], ["handle"], tiles=F.ceil(F.sum("load")))
     members = store(sized, replacing=[neighbours])
 

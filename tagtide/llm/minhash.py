@@ -57,7 +57,19 @@ class ShingleMatcher(Matcher):
 
     def sketch(self, text: Column) -> Column:
         """``n_shingles, digest, sketch`` of a text's bytes. The digest names the set and is null if that is empty."""
-        return chunked_udf(self._sketch_chunk, _SKETCH, _CHUNK_BYTES)(text)
+        return chunked_udf(self.sketch_chunk, _SKETCH, _CHUNK_BYTES)(text)
+
+    def sketch_chunk(self, texts: pa.Array) -> pa.Array:
+        """The same for some texts at hand. Each hash function multiplies the scrambled shingles by an odd number."""
+        sets = self._hashed_sets(texts)
+        sizes = np.array([len(own) for own in sets])
+        shingles, starts = np.concatenate(sets).astype(np.uint32) | 1, offsets_of(sizes)[:-1][sizes > 0]
+        lowest, permuted = np.zeros((len(sets), len(self._multipliers)), np.uint64), np.empty_like(shingles)
+        lowest[sizes > 0] = np.transpose(
+            [np.minimum.reduceat(np.multiply(shingles, factor, out=permuted), starts) for factor in self._multipliers]
+        )
+        digests = pa.array([xxhash.xxh3_128_digest(own) if len(own) else None for own in sets], pa.binary())
+        return pa.StructArray.from_arrays([sizes, digests, row_bytes(mix(lowest).astype(np.uint8))], _SKETCH.names)
 
     def screen(self, sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
         alive, agreeing = np.arange(len(others)), np.zeros(len(others), np.int64)
@@ -112,17 +124,6 @@ class ShingleMatcher(Matcher):
             hashes = mix(hashes[:-1]) + words[later:]
         return [_distinct(own) for own in np.split(mix(hashes[starts]), offsets[1:-1])]
 
-    def _sketch_chunk(self, texts: pa.Array) -> pa.Array:
-        sets = self._hashed_sets(texts)
-        sizes = np.array([len(own) for own in sets])
-        shingles, starts = np.concatenate(sets).astype(np.uint32) | 1, offsets_of(sizes)[:-1][sizes > 0]
-        lowest, permuted = np.zeros((len(sets), len(self._multipliers)), np.uint64), np.empty_like(shingles)
-        lowest[sizes > 0] = np.transpose(
-            [np.minimum.reduceat(np.multiply(shingles, factor, out=permuted), starts) for factor in self._multipliers]
-        )
-        digests = pa.array([xxhash.xxh3_128_digest(own) if len(own) else None for own in sets], pa.binary())
-        return pa.StructArray.from_arrays([sizes, digests, row_bytes(mix(lowest).astype(np.uint8))], _SKETCH.names)
-
 
 def least_agreeing(compared: int, agreement: float, risk: float) -> int:
     """How many of ``compared`` hashes must agree for a true rate of ``agreement`` or more to keep a chance of ``risk``.

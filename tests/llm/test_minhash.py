@@ -5,9 +5,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tagtide.llm.arrays import flat
 from tagtide.llm.minhash import ShingleMatcher, drop_near_duplicates, least_agreeing, near_duplicate_groups
 from tagtide.llm.queries import near_duplicates
-from tests.llm.corpus import ODD_TEXTS, bag, components, documents, prose, reworded
+from tests.llm.corpus import ODD_TEXTS, as_bytes, bag, components, documents, prose, reworded
 
 
 def shingles(text):
@@ -49,6 +50,18 @@ def test_screening_keeps_pairs_at_the_threshold_and_drops_distant_ones(similarit
     assert least <= len(survivors) / len(others) <= most
 
 
+def test_signatures_behave_like_independent_hashes_and_miss_no_pair_at_the_threshold():
+    matcher, pairs = ShingleMatcher(0.85), 10_000
+    texts = as_bytes([numbered(30 * pair, 30 * pair + words) for words in (24, 21) for pair in range(pairs)])
+    first, second = flat(matcher.sketch_chunk(texts).field("sketch"))[0].reshape(2, pairs, -1)
+    agreeing, rate = (first == second).sum(axis=1), 0.85 + 0.15 / 256
+    assert agreeing.mean() == pytest.approx(256 * rate, abs=0.3)
+    assert agreeing.var() == pytest.approx(256 * rate * (1 - rate), rel=0.1)
+    bands = (first == second)[:, : matcher.bands * matcher.band_bytes].reshape(pairs, matcher.bands, -1)
+    assert bands.all(axis=2).any(axis=1).all()
+    assert len(matcher.screen(np.zeros(256, np.uint8), first ^ second)) == pairs
+
+
 def test_odd_rows_exact_threshold_and_chains(spark):
     long = prose("long", 50_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE two three", "É a b c d e", "é a b c d e", long, reworded(long, 9, 0)]
@@ -68,7 +81,7 @@ def test_large_groups_lose_no_link_when_cut_into_tiles(spark):
     texts += [reworded(text, 2, 1000 + seed) for seed, text in enumerate(texts[:80])]
     texts += [f"{template} {prose(seed, 5 + seed % 40)}" for seed in range(100)]
     rows = list(enumerate(reversed(texts)))
-    assert bag(near_duplicate_groups(documents(spark, rows), tile_rows=24).collect()) == bag(brute_force(rows, 80))
+    assert bag(near_duplicate_groups(documents(spark, rows), tile_rows=16).collect()) == bag(brute_force(rows, 80))
 
 
 def test_pages_that_share_only_a_template_are_hopeless(spark):

@@ -4,8 +4,8 @@ A document is routed to the shortest window, or *tier*, that holds it. Tiers are
 gaps in their windows are filled from the shorter tiers. Sequences of one tier and of like attention cost then form
 training steps, so that no device waits for another.
 
-The corpus is dealt evenly into shards that are packed independently, each leaving at most one sequence that is not
-full.
+The corpus is dealt evenly over the tasks. Each packs a shard of bounded size at a time and hands its last sequence on
+to the next shard, so it leaves at most one sequence that is not full.
 """
 
 import math
@@ -13,7 +13,7 @@ import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, islice
 from pathlib import Path
 from typing import NamedTuple
 
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from tagtide.llm.arrays import flat, slices, split_ranges, utf8
 from tagtide.llm.token_ids import TokenEncoder
@@ -33,6 +34,11 @@ _ROW_BYTES = 256
 _ROWS_PER_BATCH = 1024
 
 
+class _Document(NamedTuple):
+    id: object
+    tokens: np.ndarray
+
+
 class Piece(NamedTuple):
     """``length`` tokens of a document from ``start`` on. Pieces sort by length."""
 
@@ -77,36 +83,34 @@ def pack_documents(
     if not tiers or min(*tiers, devices) < 1:
         raise ValueError("there must be at least one tier and one device, and windows must be positive")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    size = docs.agg(F.sum(F.length(utf8(text_column)) + _ROW_BYTES)).first()[0] or 1
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(size / shard_bytes), min(cores, math.ceil(size / _CHUNK_BYTES)))
+    texts = docs.select(F.col(id_column).alias("id"), utf8(F.make_valid_utf8(text_column)).alias("text"))
+    numbers = [(name, pa.int64()) for name in _PLACEMENT]
+    schema = pa.schema([("id", to_arrow_type(texts.schema["id"].dataType)), *numbers, ("token_ids", pa.binary())])
 
-    def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        ids, tokens = _read_shard(batches, TokenEncoder(definition), end_id)
-        lengths = np.array([len(own) for own in tokens], np.int64)
-        rows = list(_placements(lengths, tiers, devices, first_id=TaskContext.get().partitionId() << 32))
-        for at in range(0, len(rows), _ROWS_PER_BATCH):
-            part = rows[at : at + _ROWS_PER_BATCH]
-            pieces = [tokens[doc][start : start + length].tobytes() for doc, start, length, *_ in part]
-            owners, *placement = np.array(part).T
-            columns = [pa.chunked_array(ids).take(owners).combine_chunks(), *placement, pa.array(pieces)]
-            yield pa.record_batch(columns, ["id", *_PLACEMENT, "token_ids"])
+        first_id, unfinished = TaskContext.get().partitionId() << 36, []
+        for shard, is_last in _tokenised_shards(batches, TokenEncoder(definition), end_id, shard_bytes):
+            carried = [piece._replace(doc=number) for number, (piece, _) in enumerate(unfinished, len(shard))]
+            sequences = pack_tiers(np.array([len(doc.tokens) for doc in shard], np.int64), tiers, carried)
+            shard += [doc for _, doc in unfinished]
+            unfinished = [] if is_last else [(piece, shard[piece.doc]) for piece in sequences.pop().pieces]
+            rows = _piece_rows(shard, balance_steps(sequences, max(tiers), devices), first_id)
+            while part := list(islice(rows, _ROWS_PER_BATCH)):
+                yield pa.record_batch(list(zip(*part)), schema)
+            first_id += len(sequences)
 
-    texts = docs.select(F.col(id_column).alias("id"), utf8(F.make_valid_utf8(text_column)).alias("text"))
-    numbers = ", ".join(f"`{name}` bigint" for name in _PLACEMENT)
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, {numbers}, token_ids binary"
     # The order is fixed so that a task which is run again packs the same sequences.
-    dealt = texts.repartition(shards).sortWithinPartitions("id", "text")
-    return dealt.mapInArrow(pack_shard, schema).withColumnRenamed("id", id_column)
+    dealt = texts.repartition(_count_tasks(docs, text_column, shard_bytes)).sortWithinPartitions("id", "text")
+    return dealt.mapInArrow(pack_shards, from_arrow_schema(schema)).withColumnRenamed("id", id_column)
 
 
-def pack_tiers(lengths: np.ndarray, tiers: Sequence[int]) -> list[Packed]:
-    """Sequences for documents of the given lengths, longest window first. All but the last are exactly full."""
+def pack_tiers(lengths: np.ndarray, tiers: Sequence[int], carried: Sequence[Piece] = ()) -> list[Packed]:
+    """Sequences for documents of these lengths and for ``carried`` pieces. All but the last are exactly full."""
     windows = sorted(set(tiers), reverse=True)
     docs, starts, sizes = split_ranges(np.zeros_like(lengths), lengths, windows[0])
-    waiting = sorted(map(Piece, sizes.tolist(), docs.tolist(), starts.tolist()))
+    waiting = sorted([*map(Piece, sizes.tolist(), docs.tolist(), starts.tolist()), *carried])
     sequences = []
     for window, next_window in zip(windows, [*windows[1:], 0]):
         while waiting and waiting[-1].length > next_window:
@@ -139,28 +143,39 @@ def _fill(gap: int, waiting: list[Piece]) -> list[Piece]:
     return pieces
 
 
-def _read_shard(
-    batches: Iterator[pa.RecordBatch], encoder: TokenEncoder, end_id: int
-) -> tuple[list[pa.Array], list[np.ndarray]]:
-    """The ids of a shard's documents, in batches, and the tokens of each."""
-    ids, tokens = [], []
+def _count_tasks(docs: DataFrame, text_column: str, shard_bytes: int) -> int:
+    """A task per shard, but enough to use the cores and no more than the session gives any other shuffle."""
+    size, spark = docs.agg(F.sum(F.length(utf8(text_column)) + _ROW_BYTES)).first()[0] or 1, docs.sparkSession
+    fewest = min(math.ceil(size / _CHUNK_BYTES), spark.sparkContext.defaultParallelism)
+    return max(fewest, min(math.ceil(size / shard_bytes), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def _tokenised_shards(
+    batches: Iterator[pa.RecordBatch], encoder: TokenEncoder, end_id: int, shard_bytes: int
+) -> Iterator[tuple[list[_Document], bool]]:
+    """A task's documents shard by shard, and whether the shard is the last, which may be empty."""
+    shard, size = [], 0
     for batch in batches:
-        # A copy, which does not keep the batch's texts alive.
-        ids.append(batch["id"].take(np.arange(batch.num_rows)))
-        for rows in slices(np.diff(flat(batch["text"])[1]), _CHUNK_BYTES):
+        sizes = np.diff(flat(batch["text"])[1]) + _ROW_BYTES
+        for rows in slices(sizes, min(_CHUNK_BYTES, shard_bytes)):
             found, offsets = encoder.encode(batch["text"][rows])
             ended = np.insert(found, offsets[1:], end_id).astype("<u4", copy=False)
-            tokens += np.split(ended, (offsets + np.arange(len(offsets)))[1:-1])
-    return ids, tokens
+            tokens = np.split(ended, (offsets + np.arange(len(offsets)))[1:-1])
+            shard += map(_Document, batch["id"][rows].to_pylist(), tokens)
+            if (size := size + sizes[rows].sum()) >= shard_bytes:
+                yield shard, False
+                shard, size = [], 0
+    yield shard, True
 
 
-def _placements(lengths: np.ndarray, tiers: Sequence[int], devices: int, first_id: int) -> Iterator[tuple[int, ...]]:
-    """For every piece, the number of its document and then the values of ``_PLACEMENT``."""
+def _piece_rows(docs: list[_Document], steps: Iterator[list[tuple[int, Packed]]], first_id: int) -> Iterator[tuple]:
+    """For every piece: its document's id, the values of ``_PLACEMENT``, and its tokens."""
     sequence_id = first_id
-    for step_id, step in enumerate(balance_steps(pack_tiers(lengths, tiers), max(tiers), devices), first_id):
+    for step_id, step in enumerate(steps, first_id):
         for device, sequence in step:
             offset = 0
-            for length, doc, start in sequence.pieces:
-                yield doc, start, length, lengths[doc], sequence_id, offset, sequence.window, step_id, device
+            for length, number, start in sequence.pieces:
+                doc, place = docs[number], (sequence_id, offset, sequence.window, step_id, device)
+                yield doc.id, start, length, len(doc.tokens), *place, doc.tokens[start : start + length].tobytes()
                 offset += length
             sequence_id += 1

@@ -90,6 +90,16 @@ def test_odd_rows_come_back_from_their_pieces(spark, tokenizer_dir):
     assert sum(length != window for (_, window), length in sequence_lengths(pieces).items()) <= 3
 
 
+def test_a_task_packs_shard_after_shard(spark, tokenizer_dir):
+    rows = [(n, prose(n, 200)) for n in range(600)]
+    file = f"{tokenizer_dir}/byte_bpe_50k.json"
+    pieces = pack_documents(documents(spark, rows), file, end_id=1, shard_bytes=30_000).collect()
+    packed = b"".join(piece.token_ids for piece in sorted(pieces))
+    assert packed == b"".join(tokens_of(tokenizer_dir, text).tobytes() for _, text in rows)
+    assert sum(length != window for (_, window), length in sequence_lengths(pieces).items()) <= 8
+    assert len({(piece.step_id, piece.window) for piece in pieces}) == len({piece.step_id for piece in pieces})
+
+
 def test_no_documents(spark, tokenizer_dir):
     assert pack_documents(documents(spark, []), f"{tokenizer_dir}/byte_bpe_50k.json", end_id=1).collect() == []
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.arrays import chunked_udf, flat, mix, owners, row_bytes, utf8
 from tagtide.llm.words import Words
+from tagtide.sinks.scratch import release, store
 
 # Every word gives three terms: itself, its shape and its length. It gives one more for each of the few words before it
 # that it echoes.
@@ -66,8 +67,10 @@ class NeighbourClassifier:
         given = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label"))
         texts = docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
         known = given.where("label BETWEEN 0 AND 1").groupBy("id").agg(F.avg("label").alias("label"))
-        present = known.join(texts.select("id").distinct(), "id")
-        sample = present.orderBy(F.xxhash64("id"), "id").limit(max_examples)
+        present = store(known.join(texts.select("id").distinct(), "id").withColumn("draw", F.xxhash64("id") / 2.0**64))
+        # Draws lie evenly between -0.5 and 0.5, so only a few times more rows than are wanted need to be ranked.
+        lowest = present.where(F.col("draw") + 0.5 <= (2 * max_examples + 100) / max(present.count(), 1))
+        sample = lowest.orderBy("draw", "id").limit(max_examples)
 
         def packed_terms(chunk: pa.Array) -> pa.Array:
             return row_bytes(term_weights(chunk).astype(np.float16))
@@ -75,6 +78,7 @@ class NeighbourClassifier:
         terms = chunked_udf(packed_terms, pa.binary(), _CHUNK_BYTES)("text").alias("terms")
         rows = texts.join(F.broadcast(sample), "id").select("id", "label", terms)
         table = rows.groupBy("id", "label").agg(F.max("terms").alias("terms")).toArrow().sort_by("id")
+        release(present)
         weights = np.frombuffer(b"".join(table["terms"].to_pylist()), np.float16).reshape(-1, TERMS).astype(np.float32)
         projection = _latent_projection(weights, dimensions)
         examples = _quantised(weights @ projection)

@@ -1,20 +1,15 @@
-"""The tables of a corpus folder, each ``<name>.parquet``, and the columns that are read from them."""
+"""The tables of a corpus folder, each of which is ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.sources.tables import use_all_cores
 
-COLUMNS = {
-    "documents": ("doc_id", "text", "lang", "source", "n_chars"),
-    "labels": ("doc_id", "quality"),
-    "embeddings": ("vec_id", "embedding"),
-    "pages": ("page_id", "url", "html"),
-}
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a corpus folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*COLUMNS[name])
+    """``documents``, ``labels``, ``embeddings`` or ``pages``."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:

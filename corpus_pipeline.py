@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 from tagtide.llm.minhash import ShingleMatcher, drop_near_duplicates
 from tagtide.llm.queries import QUALITY_THRESHOLD, quality_scorer, training_pieces
 from tagtide.llm.repeats import remove_repeats
-from tagtide.llm.tables import COLUMNS, read_corpus_table
+from tagtide.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
 from tagtide.session import build_session
 from tagtide.sinks.scratch import store
 
-DOCUMENT_COLUMNS = COLUMNS["documents"]
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. It learns from the corpus folder's labelled ones."""

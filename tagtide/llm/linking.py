@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tagtide.llm.arrays import flat, utf8
 from tagtide.llm.groups import map_whole_groups
 from tagtide.operators.graph import connected_components
-from tagtide.operators.joins import join_on, with_group_totals
+from tagtide.operators.joins import broadcast_if_few, join_on, with_group_totals
 from tagtide.sinks.scratch import release, store
 
 TILE_ROWS = 1024
@@ -85,11 +85,7 @@ def link_groups(texts: DataFrame, sketches: DataFrame, matcher: Matcher, tile_ro
     groups = connected_components(links).toDF("id", "group")
     most_tiles = members.agg(F.max("tiles")).first()[0] or 0
     if most_tiles > 1:
-        unsettled = store(_mixed_neighbourhoods(members.where("tiles > 1"), groups))
-        if most_tiles > _FEW_TILES:
-            hopeless = matcher.hopeless(candidates.join(unsettled, "handle", "left_semi").select("handle", "text"))
-            unsettled = store(unsettled.join(hopeless, "handle", "left_anti"), replacing=[unsettled])
-        links = store(_link_tiles(_crossing_tiles(unsettled), candidates, matcher), replacing=[unsettled])
+        links = _remaining_links(members.where("tiles > 1"), groups, candidates, matcher, most_tiles > _FEW_TILES)
         if not links.isEmpty():
             groups = connected_components(links.union(groups)).toDF("id", "group")
     release(candidates, members)
@@ -112,11 +108,17 @@ def _overlapping_tiles(members: DataFrame) -> DataFrame:
     return placed.select(F.xxhash64("leader", "number").alias("tile"), "id", "handle", F.col("id").alias("group"))
 
 
-def _mixed_neighbourhoods(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members, with their group so far, of neighbourhoods that hold several groups."""
+def _remaining_links(
+    members: DataFrame, groups: DataFrame, candidates: DataFrame, matcher: Matcher, spare_hopeless: bool
+) -> DataFrame:
+    """The links, stored, between different ``groups`` within neighbourhoods that were cut into several tiles."""
     grouped = members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     marked = with_group_totals(grouped, ["leader"], ["handle"], is_mixed=F.min("group") != F.max("group"))
-    return marked.where("is_mixed").select("leader", "id", "handle", "group", "load")
+    mixed = store(marked.where("is_mixed").select("leader", "id", "handle", "group", "load"))
+    concerned, hopeful = candidates.join(broadcast_if_few(mixed.select("handle")), "handle", "left_semi"), mixed
+    if spare_hopeless:
+        hopeful = store(mixed.join(matcher.hopeless(concerned.select("handle", "text")), "handle", "left_anti"))
+    return store(_link_tiles(_crossing_tiles(hopeful), concerned, matcher), replacing=[mixed, hopeful])
 
 
 def _crossing_tiles(members: DataFrame) -> DataFrame:

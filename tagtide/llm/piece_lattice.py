@@ -5,7 +5,8 @@ backward A* search uses those scores as its heuristic. They are exact, so it fin
 expands only positions that lie on one (Soong and Huang, 1991; Nagata, 1994).
 """
 
-import heapq
+from array import array
+from bisect import insort
 from collections.abc import Iterator
 from itertools import count
 
@@ -18,6 +19,8 @@ from tagtide.llm.arrays import offsets_of
 _CHARACTER_BITS = 21
 # As in SentencePiece, a character that is no piece scores this much below the worst piece.
 _UNKNOWN_PENALTY = 10.0
+# Few words are longer than this, and one step through arrays is too costly for so few.
+_LOCKSTEP_LENGTH = 128
 
 
 class Vocabulary:
@@ -26,17 +29,17 @@ class Vocabulary:
     def __init__(self, model: SentencePieceProcessor) -> None:
         numbers = range(model.get_piece_size())
         special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
-        self.numbers = {model.id_to_piece(n): n for n in numbers if not any(is_kind(n) for is_kind in special)}
+        self._numbers = {model.id_to_piece(n): n for n in numbers if not any(is_kind(n) for is_kind in special)}
         self.scores = np.array([model.get_score(n) for n in numbers])
-        self.unknown_score = self.scores[list(self.numbers.values())].min() - _UNKNOWN_PENALTY
-        self.longest = max(map(len, self.numbers))
+        self.unknown_score = self.scores[list(self._numbers.values())].min().item() - _UNKNOWN_PENALTY
+        self._longest = max(map(len, self._numbers))
         self._unknown = model.unk_id()
         self._bytes = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
 
-        prefixes = list({piece[:end] for piece in self.numbers for end in range(1, len(piece) + 1)})
+        prefixes = list({piece[:end] for piece in self._numbers for end in range(1, len(piece) + 1)})
         nodes = {prefix: node for node, prefix in enumerate(prefixes)} | {"": -1}
         self._steps = pd.Index([nodes[prefix[:-1]] << _CHARACTER_BITS | ord(prefix[-1]) for prefix in prefixes])
-        self.piece_at = np.array([self.numbers.get(prefix, -1) for prefix in prefixes])
+        self.piece_at = np.array([self._numbers.get(prefix, -1) for prefix in prefixes])
         self._joints = pd.Index(list({ord(p[-2]) << _CHARACTER_BITS | ord(p[-1]) for p in prefixes if len(p) > 1}))
 
     def step(self, nodes: np.ndarray, characters: np.ndarray) -> np.ndarray:
@@ -47,6 +50,14 @@ class Vocabulary:
         """For each two neighbours, whether no piece holds them side by side, so that every path parts them."""
         return self._joints.get_indexer(characters[:-1].astype(np.int64) << _CHARACTER_BITS | characters[1:]) < 0
 
+    def ending_at(self, spelling: str, end: int) -> Iterator[tuple[int, int, float]]:
+        """The start, number and score of every piece that ends at one position of a word, shortest first."""
+        for start in range(end - 1, max(end - self._longest, 0) - 1, -1):
+            if (piece := self._numbers.get(spelling[start:end])) is not None:
+                yield start, piece, self.scores.item(piece)
+            elif start == end - 1:
+                yield start, ~ord(spelling[start]), self.unknown_score
+
     def spell_out(self, pieces: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Lists of pieces with each unknown character replaced by its byte pieces, or else by the unknown piece."""
         unknown = np.flatnonzero(pieces < 0)
@@ -67,7 +78,10 @@ class Lattice:
         self._vocabulary, self._characters, self._offsets = vocabulary, characters, offsets
         self._best, self._runner_up = np.full((2, len(characters)), -np.inf)
         self._last_piece, self._last_length = np.zeros((2, len(characters)), np.int32)
-        self._forward()
+        is_long = np.diff(offsets) > _LOCKSTEP_LENGTH
+        self._forward_in_lockstep(offsets[:-1][~is_long])
+        for word in np.flatnonzero(is_long):
+            self._forward_alone(word)
         self.scores = self._best[offsets[1:] - 1]
         # By how much each word's best path leads its second; infinite if it has no other.
         self.margins = self.scores - self._runner_up[offsets[1:] - 1]
@@ -82,40 +96,58 @@ class Lattice:
             firsts, places = firsts[places >= firsts], places[places >= firsts]
         return self._vocabulary.spell_out(self._last_piece[ends_piece], offsets_of(ends_piece)[self._offsets])
 
-    def paths(self, words: list[int]) -> Iterator[tuple[float, list[list[int]]]]:
-        """The paths through some words in a row, best first: how far each is behind the best, and its pieces by word.
+    def paths(self, words: list[int], n: int) -> Iterator[tuple[float, list[list[int]]]]:
+        """The ``n`` best paths through some words in a row: how far each is behind the best, and its pieces by word.
 
         A hypothesis is a path from some position to the end. Its score plus the forward score of that position is what
-        its best completion scores. Of equal hypotheses the newest goes first, so ties do not fan out.
+        its best completion scores, so only the ``n`` best can matter. Of equal ones the newest goes first, so that ties
+        do not fan out.
         """
-        edges = [self._edges(word) for word in words]
+        spellings = [self._spelling(word) for word in words]
+        forwards = [[0.0, *self._best[self._span(word)].tolist()] for word in words]
         ages = count(0, -1)
         agenda = [(0.0, next(ages), len(words), 0, None)]
         while agenda:
-            behind, _, word, position, tail = heapq.heappop(agenda)
-            if not position and word:
-                word, position = word - 1, len(edges[word - 1]) - 1
-            if position:
-                for loss, start, piece in edges[word][position]:
-                    heapq.heappush(agenda, (behind + loss, next(ages), word, start, (word, piece, tail)))
+            behind, _, word, end, tail = agenda.pop(0)
+            if not end and word:
+                word, end = word - 1, len(spellings[word - 1])
+            if end:
+                forward = forwards[word]
+                for start, piece, score in self._vocabulary.ending_at(spellings[word], end):
+                    loss = forward[end] - (forward[start] + score)
+                    insort(agenda, (behind + loss, next(ages), word, start, (word, piece, tail)))
             else:
-                pieces = [[] for _ in words]
+                pieces, n = [[] for _ in words], n - 1
                 while tail:
                     word, piece, tail = tail
                     pieces[word].append(piece)
                 yield behind, pieces
-
-    def _edges(self, word: int) -> "_Edges":
-        own = slice(self._offsets[word], self._offsets[word + 1])
-        spelling = self._characters[own].tobytes().decode("utf-32-le")
-        return _Edges(self._vocabulary, spelling, [0.0, *self._best[own].tolist()])
-
-    def _forward(self) -> None:
-        """Step through all words at once, carrying every piece that has begun and could still go on."""
+            del agenda[n:]
+
+    def _span(self, word: int) -> slice:
+        return slice(self._offsets[word], self._offsets[word + 1])
+
+    def _spelling(self, word: int) -> str:
+        return self._characters[self._span(word)].tobytes().decode("utf-32-le")
+
+    def _forward_alone(self, word: int) -> None:
+        """The same recurrence as ``_relax``, position by position. Of equal paths, the longest last piece wins."""
+        spelling, span = self._spelling(word), self._span(word)
+        best, runner_up = array("d", [0.0]), array("d", [-np.inf])
+        for end, place in enumerate(range(span.start, span.stop), 1):
+            edges = self._vocabulary.ending_at(spelling, end)
+            *losers, (start, piece, score) = sorted(edges, key=lambda edge: best[edge[0]] + edge[2])
+            best.append(best[start] + score)
+            runner_up.append(max([runner_up[start] + score, *[best[at] + own for at, _, own in losers[-1:]]]))
+            self._last_piece[place], self._last_length[place] = piece, end - start
+        self._best[span], self._runner_up[span] = best[1:], runner_up[1:]
+
+    def _forward_in_lockstep(self, fresh: np.ndarray) -> None:
+        """Step through the words that start at ``fresh``, carrying every piece that has begun and could still go on."""
         vocabulary = self._vocabulary
         is_last = np.zeros(len(self._characters), bool)
         is_last[self._offsets[1:] - 1] = True
-        fresh, fresh_scores = self._offsets[:-1], np.zeros(len(self._offsets) - 1)
+        fresh_scores = np.zeros(len(fresh))
         places, nodes, lengths, before = *np.zeros((3, 0), np.int64), np.zeros(0)
         while len(fresh):
             places, before = np.concatenate([fresh, places]), np.concatenate([fresh_scores, before])
@@ -143,21 +175,3 @@ class Lattice:
         self._last_piece[at] = np.where(pieces[won] >= 0, pieces[won], ~self._characters[at].astype(np.int64))
         totals[won] = np.where(is_last[previous], -np.inf, self._runner_up[previous] + own[won])
         np.maximum.at(self._runner_up, places, totals)
-
-
-class _Edges:
-    """By position in one word, the pieces that end there: what each loses against the best, its start, its number."""
-
-    def __init__(self, vocabulary: Vocabulary, spelling: str, forward: list[float]) -> None:
-        self._vocabulary, self._spelling, self._forward = vocabulary, spelling, forward
-
-    def __len__(self) -> int:
-        return len(self._forward)
-
-    def __getitem__(self, end: int) -> Iterator[tuple[float, int, int]]:
-        vocabulary, forward = self._vocabulary, self._forward
-        for start in range(end - 1, max(end - vocabulary.longest, 0) - 1, -1):
-            if (piece := vocabulary.numbers.get(self._spelling[start:end])) is not None:
-                yield forward[end] - (forward[start] + vocabulary.scores.item(piece)), start, piece
-            elif start == end - 1:
-                yield forward[end] - (forward[start] + vocabulary.unknown_score), start, ~ord(self._spelling[start])

@@ -13,7 +13,7 @@ from tagtide.llm.minhash import ShingleMatcher, near_duplicate_groups
 from tagtide.llm.packing import pack_documents
 from tagtide.llm.quality import NeighbourClassifier
 from tagtide.llm.repeats import remove_repeats
-from tagtide.llm.segmentation import decode_pieces, encode_n_best
+from tagtide.llm.segmentation import encode_n_best
 from tagtide.llm.tables import read_corpus_table, read_texts
 from tagtide.llm.top_k import top_inner_products
 from tagtide.llm.url_rules import judge_urls, rule_table
@@ -100,19 +100,10 @@ def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85)
 
 
 def best_segmentations(spark: SparkSession, data_dir: str, n: int = 3, tokenizer_dir: str | None = None) -> DataFrame:
-    """The ``n`` best segmentations of each document by ``rank``: score, pieces, and whether they decode to its text."""
+    """The ``n`` best segmentations of each document by ``rank``: score, ids, and whether they decode to its text."""
     model = _tokenizer_file(tokenizer_dir, "piece_bpe_32k.model")
-    encoded = read_texts(spark, data_dir).select(
-        "doc_id", F.xxhash64(utf8("text")).alias("text_hash"), F.posexplode_outer(encode_n_best("text", model, n))
-    )
-    return encoded.select(
-        "doc_id",
-        (F.col("pos") + 1).alias("rank"),
-        "col.score",
-        F.size("col.ids").cast("bigint").alias("n_pieces"),
-        F.xxhash64("col.ids").alias("ids_hash"),
-        (F.xxhash64(utf8(decode_pieces("col.ids", model))) == F.col("text_hash")).alias("round_trip"),
-    )
+    encoded = read_texts(spark, data_dir).select("doc_id", F.posexplode_outer(encode_n_best("text", model, n)))
+    return encoded.selectExpr("doc_id", "pos + 1 AS rank", "bigint(size(col.ids)) AS n_pieces", "col.*")
 
 
 REPORTS = (

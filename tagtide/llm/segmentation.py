@@ -5,31 +5,33 @@ scores of a BPE model are merge ranks, so the best one favours early merges but
 """
 
 import heapq
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from sentencepiece import SentencePieceProcessor
 
-from tagtide.llm.arrays import byte_strings, code_points, flat, offsets_of, ranges, streaming_udf, utf8
+from tagtide.llm.arrays import byte_strings, code_points, flat, offsets_of, owners, ranges, streaming_udf, utf8
 from tagtide.llm.piece_lattice import Lattice, Vocabulary
 
 SPACE_SIGN = "\u2581"
-_SEGMENTATION = pa.struct([("score", pa.float64()), ("ids", pa.list_(pa.int32()))])
+_SEGMENTATION = pa.struct([("score", pa.float64()), ("ids", pa.list_(pa.int32())), ("round_trip", pa.bool_())])
 
 
 def encode_n_best(text: Column | str, model_file: str, n: int = 1) -> Column:
-    """The ``n`` best segmentations of a whole text, or all if it has fewer, as ``score, ids`` with the best first.
+    """The ``n`` best segmentations of a whole text, or all if it has fewer, with the best first.
 
-    The model's normaliser is applied first. A character that is no piece is spelt in byte pieces if the model has them.
-    A null or empty text has one segmentation, without pieces. Ties fall the same way in every run.
+    Each has its ``score``, its ``ids``, and as ``round_trip`` whether those decode to exactly the text. The model's
+    normaliser is applied first. A character that is no piece is spelt in byte pieces if the model has them. A null or
+    empty text has one segmentation, without pieces. Ties fall the same way in every run.
     """
     if n < 1:
         raise ValueError(f"n must be at least 1, got {n}")
     model = Path(model_file).read_bytes()
-    return streaming_udf(lambda: Segmenter(model, n).encode, pa.list_(_SEGMENTATION), 2 << 20)(utf8(text))
+    return streaming_udf(lambda: Segmenter(model, n).encode, pa.list_(_SEGMENTATION), 1 << 20)(utf8(text))
 
 
 def decode_pieces(ids: Column | str, model_file: str) -> Column:
@@ -52,6 +54,7 @@ class Segmenter:
     def __init__(self, model: bytes, n: int) -> None:
         self._model = SentencePieceProcessor(model_proto=model)
         self._vocabulary = Vocabulary(self._model)
+        self._decoder = Decoder(model)
         self._n = n
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -74,8 +77,10 @@ class Segmenter:
         ]
         scores, lists = zip(*[variant for variants in found for variant in variants])
         ids = pa.LargeListArray.from_arrays(offsets_of([len(own) for own in lists]), np.concatenate(lists))
-        segmentations = pa.StructArray.from_arrays([np.array(scores), ids], _SEGMENTATION.names)
-        return pa.LargeListArray.from_arrays(offsets_of([len(variants) for variants in found]), segmentations)
+        per_text = offsets_of([len(variants) for variants in found])
+        is_whole = pc.equal(self._decoder.decode(ids).cast(texts.type), texts.take(owners(per_text)))
+        segmentations = pa.StructArray.from_arrays([np.array(scores), ids, is_whole], _SEGMENTATION.names)
+        return pa.LargeListArray.from_arrays(per_text, segmentations)
 
     def _variants(
         self, lattice: Lattice, words: np.ndarray, best: np.ndarray, places: np.ndarray
@@ -85,7 +90,7 @@ class Segmenter:
         bounds = [places[0], *[places[word + side] for word in varied for side in (0, 1)], places[-1]]
         parts = [None] * (2 * len(varied) + 1)
         parts[::2] = [best[start:stop] for start, stop in zip(bounds[::2], bounds[1::2])]
-        for behind, pieces in islice(lattice.paths(words[varied].tolist()), self._n):
+        for behind, pieces in lattice.paths(words[varied].tolist(), self._n):
             parts[1::2] = pieces
             ids, _ = self._vocabulary.spell_out(np.concatenate(parts, dtype=np.int32), np.zeros(0, np.int64))
             variants.append((top_score - behind, ids))

@@ -80,6 +80,11 @@ def test_every_segmentation_decodes_to_its_text(spark, model_file):
     assert all(row.decoded == loaded(model_file)[0].decode(row.ids) == (row.text or "") for row in rows)
 
 
+def test_a_text_that_cannot_come_back_is_flagged(model_file):
+    found = segmenter(model_file).encode(as_bytes(["a b", "a\u2581b", None])).to_pylist()
+    assert [{own["round_trip"] for own in variants} for variants in found] == [{True}, {False}, {True}]
+
+
 def test_odd_id_lists(spark, model_file):
     model = loaded(model_file)[0]
     lists = [None, [], [1, *model.encode("two words"), 2], [None, -1, 10**6], [model.piece_to_id("<0xC3>")]]
@@ -98,4 +103,4 @@ def test_the_sample_corpus(spark, sample_dir, sample_texts):
     assert all(row.round_trip for row in rows)
     assert {doc_id for doc_id, rank in scores if rank == 1} == {doc_id for doc_id, _ in sample_texts}
     assert all(score <= scores[doc_id, rank - 1] for (doc_id, rank), score in scores.items() if rank > 1)
-    assert len({(row.doc_id, row.ids_hash) for row in rows}) == len(rows)
+    assert len({(row.doc_id, tuple(row.ids)) for row in rows}) == len(rows)

@@ -21,8 +21,9 @@ from tagtide.llm.linking import TILE_ROWS, Matcher, keyed_texts, link_groups
 from tagtide.sinks.scratch import store
 
 _SHIFT_BITS = 14
-_CHUNK_BYTES = 16 << 20
-_COMPARISON = pa.struct([("first", pa.binary()), ("second", pa.binary()), ("is_match", pa.bool_())])
+_CHUNK_BYTES = 24 << 20
+_OTHER = pa.struct([("fingerprint", pa.binary()), ("likeness", pa.float64()), ("is_match", pa.bool_())])
+_COMPARISON = pa.struct([("fingerprint", pa.binary()), ("others", pa.list_(_OTHER))])
 
 
 class EditMatcher(Matcher):
@@ -44,32 +45,27 @@ class EditMatcher(Matcher):
         """The fingerprint of a whole text, as bytes. It is all zeros for a null or empty text."""
         return chunked_udf(self.fingerprint_chunk, pa.binary(), _CHUNK_BYTES)(utf8(text))
 
-    def likeness(self, first: Column, second: Column) -> Column:
-        """For two fingerprints, the share of equal samples in the walk that has most; 0 if either is null.
+    def compare(self, text: Column | str, *others: Column | str) -> Column:
+        """A text's ``fingerprint``, and for each of the ``others`` its ``fingerprint, likeness, is_match``.
 
-        It is 1 for equal texts, about a half if their first halves are equal, and near 0 for unrelated ones.
+        The likeness is the share of equal samples in the walk that has most: 1 for equal texts, about a half if their
+        first halves are equal, and near 0 for unrelated ones. A match takes a shared band, and then an edit distance
+        within the limit. Null texts are empty.
         """
 
-        def equal_samples(walk: Column) -> Column:
-            places = F.sequence(walk * self.samples + 1, (walk + 1) * self.samples)
-            return F.size(F.filter(places, lambda at: F.substring(first, at, 1) == F.substring(second, at, 1)))
-
-        return F.array_max(F.transform(F.lit(list(range(self.walks))), equal_samples)) / self.samples
-
-    def compare(self, first: Column | str, second: Column | str) -> Column:
-        """For a given pair of texts, their fingerprints ``first`` and ``second``, and whether the pair ``is_match``.
-
-        That takes a shared band, and then an edit distance within the limit. Null texts are empty.
-        """
-
-        def compare_chunk(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-            texts, pairs = pa.concat_arrays([firsts, seconds]), len(firsts)
+        def compare_chunk(*columns: pa.Array) -> pa.Array:
+            texts, rows = pa.concat_arrays(columns), len(columns[0])
             prints, verify = self.fingerprint_chunk(texts), self.verifier(texts)
-            share_band = np.equal(*flat(prints)[0].reshape(2, pairs, self.bands, -1)).all(axis=2).any(axis=1)
-            matches = [shares and verify(pair, pairs + pair) for pair, shares in enumerate(share_band.tolist())]
-            return pa.StructArray.from_arrays([prints[:pairs], prints[pairs:], pa.array(matches)], _COMPARISON.names)
+            facing = np.arange(rows, len(texts)).reshape(-1, rows).T.ravel()
+            matrix = flat(prints)[0].reshape(len(texts), self.bands, -1)
+            equal = matrix[facing % rows] == matrix[facing]
+            candidates = zip(facing.tolist(), equal.all(axis=2).any(axis=1).tolist())
+            matches = pa.array([shares_band and verify(other % rows, other) for other, shares_band in candidates])
+            found = pa.StructArray.from_arrays([prints.take(facing), self._likeness(equal), matches], _OTHER.names)
+            lists = pa.FixedSizeListArray.from_arrays(found, len(columns) - 1)
+            return pa.StructArray.from_arrays([prints[:rows], lists], _COMPARISON.names)
 
-        return chunked_udf(compare_chunk, _COMPARISON, _CHUNK_BYTES)(utf8(first), utf8(second))
+        return chunked_udf(compare_chunk, _COMPARISON, _CHUNK_BYTES)(*map(utf8, (text, *others)))
 
     def screen(self, sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
         return np.argsort(-self._likeness(others == sketch), kind="stable")
@@ -78,8 +74,13 @@ class EditMatcher(Matcher):
         return lambda *pair: within_edits(*[_characters(texts[number].as_py()) for number in pair], self.max_edits)
 
     def fingerprint_chunk(self, texts: pa.Array) -> pa.Array:
+        """The fingerprints of some texts, given as bytes."""
+        distinct = texts.dictionary_encode()
+        return self._walk(distinct.dictionary).take(distinct.indices)
+
+    def _walk(self, texts: pa.Array) -> pa.Array:
         """Walk over many texts in lockstep. They are sorted by length, so those still being read stay in front."""
-        symbols = [_symbols(_characters(text)) for text in texts.to_pylist()]
+        symbols = [_symbols(_characters(text.as_py())) for text in texts]
         data, offsets = np.concatenate(symbols), offsets_of([len(own) for own in symbols])
         order = np.argsort(-np.diff(offsets))
         places, ends = np.repeat(offsets[order], self.walks), offsets[order + 1]

@@ -45,9 +45,9 @@ def test_likeness_falls_with_the_edits_anywhere_in_a_long_text(spark):
     text, other, matcher = prose(0, 8000), prose(1, 8000), EditMatcher()
     middle = len(text) // 2
     seconds = [text, f"shifted {text}", edited(text, 40, 0), text[:middle] + other[middle:], other, None]
-    pairs = documents(spark, list(enumerate(seconds))).select("doc_id", matcher.compare(F.lit(text), "text").alias("p"))
-    alike = matcher.likeness(F.col("p.first"), F.col("p.second"))
-    found = sorted(pairs.select("doc_id", alike, "p.is_match").collect())
+    compared = spark.range(1).select(matcher.compare(*[F.lit(own).cast("string") for own in (text, *seconds)]))
+    fingerprint, found = compared.first()[0]
+    assert fingerprint == found[0].fingerprint
     same, shifted, scattered, half, unrelated, empty = (likeness for _, likeness, _ in found)
     assert same == 1 and shifted > 0.95 and scattered > 0.8 and 0.4 < half < 0.75 and unrelated < 0.3 and empty < 0.1
     assert [is_match for *_, is_match in found] == [True, True, False, False, False, False]

@@ -32,8 +32,9 @@ TILE_ROWS = 1024
 _BYTES_PER_ROW = 2048
 # One in so many members of a large neighbourhood also goes to a second tile.
 _OVERLAP_ONE_IN = 8
-# Up to so many tiles are cheaper to hold against each other than to search for hopeless members.
-_FEW_TILES = 8
+# Up to so many pairs of tiles are cheaper to go through than to search for hopeless members first.
+_FEW_TILE_PAIRS = 32
+_FIRST_TRIES = 8
 
 
 class Matcher(ABC):
@@ -83,9 +84,9 @@ def link_groups(texts: DataFrame, sketches: DataFrame, matcher: Matcher, tile_ro
 
     links = _link_tiles(_overlapping_tiles(members), candidates, matcher).union(copies.select("id", "first"))
     groups = connected_components(links).toDF("id", "group")
-    most_tiles = members.agg(F.max("tiles")).first()[0] or 0
-    if most_tiles > 1:
-        links = _remaining_links(members.where("tiles > 1"), groups, candidates, matcher, most_tiles > _FEW_TILES)
+    cut = members.where("tiles > 1")
+    if tile_pairs := cut.agg(F.sum(F.col("load") * F.col("tiles") / 2)).first()[0]:
+        links = _remaining_links(cut, groups, candidates, matcher, spare_hopeless=tile_pairs > _FEW_TILE_PAIRS)
         if not links.isEmpty():
             groups = connected_components(links.union(groups)).toDF("id", "group")
     release(candidates, members)
@@ -162,11 +163,18 @@ def _connect(known: np.ndarray, sketches: np.ndarray, texts: pa.Array, matcher:
     banded = sketches[:, : matcher.bands * matcher.band_bytes].reshape(len(sketches), matcher.bands, -1)
     bands = banded @ (256 ** np.arange(matcher.band_bytes, dtype=np.uint64))
     verifier = cache(lambda: matcher.verifier(texts))
+
+    def try_partners(member: int, start: int, stop: int) -> None:
+        others = start + np.flatnonzero(roots[start:stop] != roots[member])
+        if len(others):
+            others = others[(bands[others] == bands[member]).any(axis=1)]
+            for other in others[matcher.screen(sketches[member], sketches[others])].tolist():
+                if roots[other] != roots[member] and verifier()(member, other):
+                    low, high = sorted((roots[other], roots[member]))
+                    roots[roots == high] = low
+
     for member in range(1, len(roots)):
-        others = np.flatnonzero(roots[:member] != roots[member])
-        others = others[(bands[others] == bands[member]).any(axis=1)]
-        for other in others[matcher.screen(sketches[member], sketches[others])].tolist():
-            if roots[other] != roots[member] and verifier()(member, other):
-                low, high = sorted((roots[other], roots[member]))
-                roots[roots == high] = low
+        # Among near copies one of the first few is a match, which spares a look at all the others of its group.
+        try_partners(member, 0, min(member, _FIRST_TRIES))
+        try_partners(member, _FIRST_TRIES, member)
     return roots

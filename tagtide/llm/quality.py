@@ -79,10 +79,11 @@ class NeighbourClassifier:
         rows = texts.join(F.broadcast(sample), "id").select("id", "label", terms)
         table = rows.groupBy("id", "label").agg(F.max("terms").alias("terms")).toArrow().sort_by("id")
         release(present)
-        weights = np.frombuffer(b"".join(table["terms"].to_pylist()), np.float16).reshape(-1, TERMS).astype(np.float32)
-        projection = _latent_projection(weights, dimensions)
-        examples = _quantised(weights @ projection)
-        return cls(projection.astype(np.float64), examples, table["label"].to_numpy(), neighbours)
+        weights = flat(table["terms"].combine_chunks())[0].view(np.float16).reshape(-1, TERMS)
+        blocks = np.array_split(weights, len(weights) // 1024 + 1)
+        projection = _latent_projection(blocks, max(1, min(dimensions, len(weights))))
+        examples = np.concatenate([_quantised(block @ projection) for block in blocks])
+        return cls(projection, examples, table["label"].to_numpy(), neighbours)
 
     def score(self, spark: SparkSession, text: Column | str) -> Column:
         """The labels of the ``neighbours`` most similar examples, averaged with weights that rise with their cosines.
@@ -130,12 +131,12 @@ def term_weights(texts: pa.Array) -> np.ndarray:
     return np.sqrt(counts / np.maximum(np.diff(words.offsets), 1)[:, None])
 
 
-def _latent_projection(weights: np.ndarray, dimensions: int) -> np.ndarray:
-    """Inverse document frequencies, followed by the leading right singular vectors of the examples' term matrix."""
-    rarity = 1 + np.log((1 + len(weights)) / (1 + np.count_nonzero(weights, axis=0))).astype(np.float32)
-    rows = _unit_rows(weights * rarity)
-    _, axes = np.linalg.eigh(rows.T @ rows)
-    return rarity[:, None] * axes[:, -max(1, min(dimensions, len(rows))) :]
+def _latent_projection(blocks: list[np.ndarray], dimensions: int) -> np.ndarray:
+    """Inverse document frequencies, followed by the leading right singular vectors of a term matrix in blocks."""
+    holders = sum(np.count_nonzero(block, axis=0) for block in blocks)
+    rarity = 1 + np.log((1 + sum(map(len, blocks))) / (1 + holders))
+    _, axes = np.linalg.eigh(sum(rows.T @ rows for rows in (_unit_rows(block * rarity) for block in blocks)))
+    return rarity[:, None] * axes[:, -dimensions:]
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:

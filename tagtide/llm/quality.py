@@ -92,7 +92,7 @@ class NeighbourClassifier:
         the mean of all labels, and every text gets 0.5 from a model without examples.
         """
         shared = spark.sparkContext.broadcast(astuple(self))
-        voter = chunked_udf(lambda texts: NeighbourClassifier(*shared.value).vote(texts), pa.float64(), _CHUNK_BYTES)
+        voter = chunked_udf(lambda texts: _vote(texts, *shared.value), pa.float64(), _CHUNK_BYTES)
         return voter(utf8(text))
 
     def latent_vectors(self, texts: pa.Array) -> np.ndarray:
@@ -100,18 +100,7 @@ class NeighbourClassifier:
 
     def vote(self, texts: pa.Array) -> pa.Array:
         """The scores of some texts, given as bytes."""
-        if not len(self.labels):
-            return pa.array(np.full(len(texts), 0.5))
-        vectors, scores = self.latent_vectors(texts), np.full(len(texts), self.labels.mean())
-        last = max(len(self.labels) - self.neighbours, 0)
-        for start in range(0, len(texts), _BLOCK_ROWS):
-            cosines = vectors[start : start + _BLOCK_ROWS] @ self.examples.T
-            least = np.maximum(np.partition(cosines, last, axis=1)[:, [last]], 1)
-            rows, voters = np.divmod(np.flatnonzero(cosines >= least), len(self.labels))
-            weights = (cosines[rows, voters].astype(np.float64) / _UNIT**2) ** SHARPNESS
-            total, ayes = (np.bincount(rows, votes, len(cosines)) for votes in (weights, weights * self.labels[voters]))
-            np.divide(ayes, total, out=scores[start : start + _BLOCK_ROWS], where=total > 0)
-        return pa.array(scores)
+        return _vote(texts, self.projection, self.examples, self.labels, self.neighbours)
 
 
 def term_weights(texts: pa.Array) -> np.ndarray:
@@ -131,6 +120,21 @@ def term_weights(texts: pa.Array) -> np.ndarray:
     return np.sqrt(counts / np.maximum(np.diff(words.offsets), 1)[:, None])
 
 
+def _vote(texts: pa.Array, projection: np.ndarray, examples: np.ndarray, labels: np.ndarray, voting: int) -> pa.Array:
+    if not len(labels):
+        return pa.array(np.full(len(texts), 0.5))
+    vectors, scores = _quantised(term_weights(texts) @ projection), np.full(len(texts), labels.mean())
+    last = max(len(labels) - voting, 0)
+    for start in range(0, len(texts), _BLOCK_ROWS):
+        cosines = vectors[start : start + _BLOCK_ROWS] @ examples.T
+        least = np.maximum(np.partition(cosines, last, axis=1)[:, [last]], 1)
+        rows, voters = np.divmod(np.flatnonzero(cosines >= least), len(labels))
+        weights = (cosines[rows, voters].astype(np.float64) / _UNIT**2) ** SHARPNESS
+        total, ayes = (np.bincount(rows, votes, len(cosines)) for votes in (weights, weights * labels[voters]))
+        np.divide(ayes, total, out=scores[start : start + _BLOCK_ROWS], where=total > 0)
+    return pa.array(scores)
+
+
 def _latent_projection(blocks: list[np.ndarray], dimensions: int) -> np.ndarray:
     """Inverse document frequencies, followed by the leading right singular vectors of a term matrix in blocks."""
     holders = sum(np.count_nonzero(block, axis=0) for block in blocks)

@@ -36,7 +36,7 @@ def corpus_dir(spark, tmp_path_factory):
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, corpus_dir):
     docs = read_corpus_table(spark, corpus_dir, "documents")
-    schema = docs.dtypes
+    schema = spark.createDataFrame([], DOCUMENTS).dtypes
     for (_, stage), expected in zip(corpus_pipeline.STAGES, [CLEAN | COPIES | QUOTING, CLEAN | QUOTING, EXPECTED]):
         docs = store(stage(spark, docs.selectExpr("*", "1 AS kept"), corpus_dir))
         rows = docs.collect()

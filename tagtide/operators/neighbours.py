@@ -6,7 +6,6 @@ so every task holds one small block whatever the data. The true neighbours of a
 hashings are added until enough of those are found.
 """
 
-import math
 import sys
 from collections.abc import Iterator
 
@@ -14,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.operators.ranking import rank_tags
@@ -27,7 +26,6 @@ _PAIRS = "item string, other string, similarity double"
 _PROBES = 500
 _HASHINGS_PER_PASS = 8
 _CODE_BITS = 62
-_BLOCKS_PER_TASK = 32
 # Single-precision cosines that differ by less than this are a tie.
 _ROUNDING = 1e-5
 
@@ -36,24 +34,21 @@ def nearest_neighbours(vectors: DataFrame, k: int, recall: float = 0.93, block_s
     """``item, rank, other, similarity`` from a stored table of a string ``item`` and its ``vector`` of unit length.
 
     Similarities are exact. At least the share ``recall`` of the probes' true neighbours is found, which estimates the
-    share for all items to about 0.01. ``block_size`` only trades the work per hashing against their number.
+    share for all items to about 0.01. ``block_size`` only trades the work per hashing against their number. The
+    result does not depend on how the vectors are partitioned.
     """
     if not 0 < recall < 1 or block_size <= k:
         raise ValueError("recall must lie between 0 and 1, and a block must hold more than k items")
-    blocks = math.ceil(vectors.count() / block_size)
-    # Whole hashings go to a task as long as they are small, so that no block is cut short for nothing.
-    tasks = max(1, math.ceil(blocks * _HASHINGS_PER_PASS / _BLOCKS_PER_TASK))
     bars = store(_true_bars(vectors, k))
     wanted = recall * (bars.agg(F.sum("neighbours")).first()[0] or 0)
     best, passes = None, 0
     while True:
-        hashed = vectors.select("*", F.posexplode_outer(_codes("vector", passes)).alias("hashing", "code"))
-        order = ["hashing", "code", F.xxhash64(F.lit(passes), "hashing", "item")]
-        in_order = hashed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("code")
-        found = in_order.mapInArrow(lambda batches: _best_in_blocks(batches, k, block_size), _PAIRS)
+        placed = store(_sorted_by_codes(vectors, seed=passes))
+        blocks = _in_blocks(placed, block_size).join(vectors, "item").groupBy("hashing", "block")
+        found = blocks.applyInArrow(lambda block: pa.table(_nearest(block, block, k)), _PAIRS)
         found = found if best is None else found.union(best.drop("rank"))
         pairs = found.repartition("item").groupBy("item", "other").agg(F.max("similarity").alias("similarity"))
-        best, passes = store(_best(pairs, k), replacing=[] if best is None else [best]), passes + 1
+        best, passes = store(_best(pairs, k), replacing=[placed] if best is None else [placed, best]), passes + 1
         if best.join(bars, "item").where(F.col("similarity") >= F.col("bar") - _ROUNDING).count() >= wanted:
             release(bars)
             return best
@@ -74,25 +69,26 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     return rank_tags(pairs, ["item"], k, by="similarity", item="other")
 
 
-def _best_in_blocks(batches: Iterator[pa.RecordBatch], k: int, block_size: int) -> Iterator[pa.RecordBatch]:
-    """Cut sorted rows into blocks of one hashing each, and search within every block."""
-    rows = None
-    for batch in batches:
-        rows = pa.table(batch) if rows is None else pa.concat_tables([rows, pa.table(batch)])
-        while (size := _leading_equals(rows["hashing"][:block_size].to_numpy())) < len(rows):
-            yield _nearest(rows[:size], rows[:size], k)
-            rows = rows[size:]
-    if rows is not None:
-        yield _nearest(rows, rows, k)
+def _sorted_by_codes(vectors: DataFrame, seed: int) -> DataFrame:
+    """``item, hashing, part, place``: places rise with the codes, and without gaps within a part."""
+    hashed = vectors.select("item", F.posexplode_outer(_codes("vector", seed)).alias("hashing", "code"))
+    in_order = hashed.orderBy("hashing", "code", F.xxhash64(F.lit(seed), "hashing", "item"))
+    part, place = F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")
+    return in_order.select("item", "hashing", part, place)
 
 
-def _leading_equals(ascending: np.ndarray) -> int:
-    return int(np.searchsorted(ascending, ascending[0], "right"))
+def _in_blocks(placed: DataFrame, block_size: int) -> DataFrame:
+    """``item, hashing, block``. Blocks are cut by rank in the whole hashing, so wherever the sort parted it."""
+    parts = placed.groupBy("hashing", "part").agg(F.count("*").alias("size"), F.max("place").alias("last"))
+    last_rank = F.sum("size").over(Window.partitionBy("hashing").orderBy("part")) - 1
+    shifts = parts.select("hashing", "part", (last_rank - F.col("last")).alias("shift"))
+    ranked = placed.join(shifts, ["hashing", "part"])
+    return ranked.selectExpr("item", "hashing", f"(place + shift) div {block_size} AS block")
 
 
 def _nearest(items: pa.Table, others: pa.Table, k: int) -> pa.RecordBatch:
     """For each item its ``k`` nearest others, and one more in case it is among them itself; ties go by name."""
-    others = others.sort_by("item")
+    items, others = items.sort_by("item"), others.sort_by("item")
     cosines, everyone, found = _matrix(items["vector"]) @ _matrix(others["vector"]).T, np.arange(len(items)), []
     for _ in range(min(k + 1, len(others))):
         taken = cosines.argmax(axis=1)

@@ -238,6 +238,14 @@ def test_recall_does_not_fall_with_size(spark, count):
     assert len(found) == 5 * count and len(found & true) >= 0.9 * len(true)
 
 
+def test_neighbours_do_not_depend_on_how_the_vectors_are_partitioned(spark):
+    matrix = np.random.default_rng(5).normal(size=(3000, 12))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = frame_of(spark, "item string, vector array<float>", zip(map(str, range(len(matrix))), matrix.tolist()))
+    first, second = (rows(nearest_neighbours(store(vectors.repartition(n)), 5, block_size=256)) for n in (1, 7))
+    assert first == second
+
+
 def test_hashed_neighbours_are_mostly_the_true_ones_and_a_crowd_loses_nobody(spark):
     chance = np.random.default_rng(4)
     clustered = np.repeat(chance.normal(size=(200, 32)), 10, axis=0) + chance.normal(scale=0.5, size=(2000, 32))

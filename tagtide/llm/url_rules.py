@@ -41,7 +41,8 @@ def judge_urls(
 
     ``rules`` has ``verdict, host, path``. A rule fits its host and all subdomains if the URL's path starts with its
     own. The longest wins, then the one with the longer host, then ``block`` before ``allow``. Without a rule, ``rule``
-    is null and the verdict is ``default``. Rules without a host or verdict are ignored, and a null path fits any.
+    is null and the verdict is ``default``. Rules without a host or verdict are ignored, and a null path fits any. No
+    URL fits a rule with a slash in its host, or with a non-empty path that does not begin with a slash.
 
     Every row keeps its place, also with a null or repeated id. Other columns pass through, but for the four new names.
     """
@@ -82,7 +83,9 @@ def judge_urls(
 
 
 def _hashed_rules(rules: DataFrame) -> DataFrame:
-    usable = rules.where("host <> '' AND verdict IS NOT NULL")
+    # An expression is host and path in one string, which is unambiguous only if its first slash begins the path.
+    is_possible = "NOT contains(host, '/') AND left(coalesce(path, ''), 1) IN ('', '/')"
+    usable = rules.where("host <> '' AND verdict IS NOT NULL").where(is_possible)
     place = _lower_ascii(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path")
     strictest = F.max(F.struct(F.col("verdict") == "block", "verdict"))["verdict"].alias("verdict")
     return usable.groupBy(*place).agg(strictest).select(

@@ -53,6 +53,15 @@ def test_an_equal_hash_prefix_is_not_enough(spark):
     assert bag(judged.select("page_id", "verdict").collect()) == bag([(1, "block"), (2, "allow")])
 
 
+def test_a_rule_is_not_read_across_the_end_of_its_host(spark):
+    pages = spark.createDataFrame([(1, "http://a.test/"), (2, "http://b.test/c/d")], PAGES)
+    rules = spark.createDataFrame([("block", "a.te", "st/"), ("block", "b.test/c", "/")], RULES)
+    assert bag(judge_urls(pages, rules).select("rule", "verdict").collect()) == bag([(None, "allow")] * 2)
+    wider = rules.union(spark.createDataFrame([("allow", "test", "/"), ("allow", "b.test", "/c/")], RULES))
+    judged = judge_urls(pages, wider).select("rule", "verdict")
+    assert bag(judged.collect()) == bag([("test/", "allow"), ("b.test/c/", "allow")])
+
+
 def test_no_rules_or_no_pages(spark):
     pages, no_rules = spark.createDataFrame([(1, "http://a.test/b")], PAGES), spark.createDataFrame([], RULES)
     assert bag(judge_urls(pages, no_rules).drop("url").collect()) == bag([(1, "a.test", "/b", None, "allow")])

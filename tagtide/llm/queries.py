@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.llm.arrays import utf8
+from tagtide.llm.edit_fingerprints import EditMatcher, edit_groups
 from tagtide.llm.license_templates import BASE_PHRASES
 from tagtide.llm.licenses import scan_licenses
 from tagtide.llm.minhash import ShingleMatcher, near_duplicate_groups
@@ -99,6 +100,12 @@ def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85)
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def edited_copies(spark: SparkSession, data_dir: str, max_edits: int = 8) -> DataFrame:
+    """Per document: its edit fingerprint, its group of texts a few characters apart, and whether it is the one kept."""
+    groups = edit_groups(read_texts(spark, data_dir), EditMatcher(max_edits))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("group_id")))
+
+
 def best_segmentations(spark: SparkSession, data_dir: str, n: int = 3, tokenizer_dir: str | None = None) -> DataFrame:
     """The ``n`` best segmentations of each document by ``rank``: score, ids, and whether they decode to its text."""
     model = _tokenizer_file(tokenizer_dir, "piece_bpe_32k.model")
@@ -114,6 +121,7 @@ REPORTS = (
     url_verdicts,
     repeated_passages,
     near_duplicates,
+    edited_copies,
     best_segmentations,
 )
 

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 from hypothesis import given, settings
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tagtide.llm.arrays import code_points
 from tagtide.llm.edit_fingerprints import EditMatcher, edit_groups, within_edits
-from tests.llm.corpus import ODD_TEXTS, as_bytes, bag, documents, prose
+from tagtide.llm.queries import edited_copies
+from tests.llm.corpus import ODD_TEXTS, as_bytes, bag, components, documents, prose
 
 
 def edit_distance(first, second):
@@ -66,6 +68,17 @@ def test_groups_hold_the_close_copies_and_nothing_else(spark):
     assert {groups[3000 + n] for n in range(150)} == {0}
 
 
+def test_the_report_finds_the_groups_that_comparing_all_pairs_finds(spark, sample_texts, tmp_path):
+    rows = [(doc_id, text) for doc_id, text in sample_texts if len(text or "") >= 200]
+    rows += [(-1 - n, edited(text, 1 + n % 4, n)) for n, (_, text) in enumerate(rows[::5])]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    texts = {doc_id: code_points(text) for doc_id, text in rows}
+    like_length = [(a, b) for a, b in combinations(texts, 2) if abs(len(texts[a]) - len(texts[b])) <= 8]
+    groups = components(texts, [(a, b) for a, b in like_length if within_edits(texts[a], texts[b], 8)])
+    found = edited_copies(spark, str(tmp_path)).drop("fingerprint")
+    assert bag(found.collect()) == bag((doc_id, group, doc_id == group) for doc_id, group in groups.items())
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "some text"), (3, "some text"), (4, "some text"), (None, "some text")]
     found = edit_groups(documents(spark, rows, "id", "sketch", "group_id")).select("doc_id", "group_id")

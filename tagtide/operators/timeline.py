@@ -16,6 +16,7 @@ from tagtide.operators.joins import join_on
 from tagtide.sinks.scratch import store
 
 SLICE_ROWS = 1 << 16
+SPAN_SLICES = 1 << 14
 
 _BEFORE, _OWN, _AFTER = -1, 0, 1
 
@@ -86,23 +87,23 @@ def with_states(
     """Add the ``state`` that each row finds when ``step`` takes the column ``item`` of a key's rows in ``order``.
 
     A state is a number below ``states``. A key starts at its ``state`` in ``initial``, or at 0. The walk is sequential,
-    but there are few states. Every ``slice`` therefore works out where each of them would lead; chaining those few
-    numbers per key tells every slice its true start.
+    but there are few states. Every ``slice`` therefore works out where each of them would lead, and so does every span
+    of ``SPAN_SLICES`` slices. A key chains only its spans, about 32 for a year of minutes. That tells every span its
+    true start, and the span tells its slices.
     """
-    others, items = [column for column in rows.columns if column not in (*keys, "slice", *order)], F.col("rows")[item]
-    slices = rows.groupBy(*keys, "slice").agg(F.sort_array(F.collect_list(F.struct(*order, *others))).alias("rows"))
-    leads_to = F.transform(F.lit(list(range(states))), lambda state: F.aggregate(items, state, step)).alias("leads_to")
-    chains = slices.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("slice", leads_to))).alias("chain"))
+    others = [column for column in rows.columns if column not in (*keys, "slice", *order)]
+    span = F.call_function("div", F.col("slice"), F.lit(SPAN_SLICES)).alias("span")
+    slices = _gathered(rows, [*keys, "slice"], [*order, *others])
+    spans = _gathered(slices, [*keys, span], ["slice", _leads_to(states, item, step)])
+    whole = _gathered(spans, keys, ["span", _leads_to(states)]).where(F.size("rows") > 0)
     if initial is not None and keys:
-        chains = join_on(chains, initial, keys, "left")
+        whole = join_on(whole, initial, keys, "left")
     else:
-        chains = chains.withColumn("state", F.lit(0) if initial is None else initial.agg(F.max("state")).scalar())
-    starts = states_before(F.col("chain.leads_to"), F.zeroifnull("state"), lambda state, leads: F.get(leads, state))
-    links = F.arrays_zip(F.col("chain.slice").alias("slice"), starts.alias("start"))
-    started = join_on(slices, chains.where(F.size("chain") > 0).select(*keys, F.inline(links)), [*keys, "slice"])
-    found = states_before(items, F.col("start"), step).alias("state")
-    walked = started.select(*keys, "slice", F.inline(F.arrays_zip("rows", found)))
-    return walked.select(*keys, "slice", "rows.*", "state").select(*rows.columns, "state")
+        whole = whole.withColumn("state", F.lit(0) if initial is None else initial.agg(F.max("state")).scalar())
+    span_starts = _walked(whole.withColumn("state", F.zeroifnull("state")), keys).drop("leads_to")
+    slice_starts = _walked(join_on(spans, span_starts, [*keys, "span"]), keys).drop("leads_to")
+    walked = _walked(join_on(slices, slice_starts, [*keys, "slice"]), [*keys, "slice"], item, step)
+    return walked.select(*rows.columns, "state")
 
 
 def nearby_sums(
@@ -135,3 +136,24 @@ def every_second(rows: DataFrame, first: Column, last: Column, name: str) -> Dat
     start = F.col("_from")
     seconds = hours.withColumn(name, F.explode(F.sequence(start, F.least(start + (HOUR - 1), last))))
     return seconds.withColumn(name, F.timestamp_seconds(name)).drop("_from")
+
+
+def _gathered(rows: DataFrame, groups: Sequence[Column | str], fields: Sequence[Column | str]) -> DataFrame:
+    """One row per group, with the ``fields`` of its members as the sorted list ``rows``."""
+    return rows.groupBy(*groups).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("rows"))
+
+
+def _follow(state: Column, leads_to: Column) -> Column:
+    return F.get(leads_to, state)
+
+
+def _leads_to(states: int, item: str = "leads_to", step: Step = _follow) -> Column:
+    """For every state, the one that a group's gathered rows take it to."""
+    ends = F.transform(F.lit(list(range(states))), lambda state: F.aggregate(F.col("rows")[item], state, step))
+    return ends.alias("leads_to")
+
+
+def _walked(groups: DataFrame, kept: Sequence[str], item: str = "leads_to", step: Step = _follow) -> DataFrame:
+    """The gathered rows again, each with the ``state`` that it finds if its group starts at ``state``."""
+    found = states_before(F.col("rows")[item], F.col("state"), step).alias("state")
+    return groups.select(*kept, F.inline(F.arrays_zip("rows", found))).select(*kept, "rows.*", "state")

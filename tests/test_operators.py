@@ -97,6 +97,13 @@ def test_the_idle_rule_does_not_depend_on_its_slices(spark, slice_s):
     assert rows(ruled.drop("slice")) == bag(*expected)
 
 
+def test_the_idle_rule_carries_its_counter_across_spans_of_slices(spark):
+    first, stop = -2 * timeline.SPAN_SLICES, 2 * timeline.SPAN_SLICES + 3
+    boards = spark.range(first, stop).selectExpr("id AS slice", "id AS number", "true AS empty")
+    stops = apply_idle_rule(boards, [], ["number"]).where("stop").select("number")
+    assert rows(stops) == Counter((number,) for number in range(first + 4, stop, 5))
+
+
 def test_a_crowded_instant_is_cut_into_bounded_slices(spark):
     crowd = spark.range(3 * timeline.SLICE_ROWS).selectExpr("1 AS key", "timestamp_seconds(0) AS time", "-id AS id")
     slices = in_slices(crowd, ["key"], ["time", "id"]).groupBy("slice").agg(F.min("id"), F.max("id"), F.count("*"))

@@ -1,5 +1,10 @@
 """Tags that mean the same, judged by the words around them rather than by being used together."""
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +15,12 @@ from tagtide.settings import DEFAULTS, BoardSettings
 from tagtide.sinks.scratch import store
 from tagtide.sources.tables import read_messages
 
+# The helper below travels with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DIMENSIONS = 128
 SIMILAR_PER_TAG = 5
+_TAGS_PER_GROUP = 20_000
 
 
 def similar_tags(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
@@ -37,24 +46,30 @@ def tag_vectors(messages: DataFrame, prefix: str = "#") -> DataFrame:
         F.array_distinct(F.transform(plain_words("text", prefix), F.lower)).alias("words"),
     )
     split = store(split.where(F.size("tags") > 0))
-    uses = split.select("message", F.explode("words").alias("word"))
-    rarity = uses.groupBy("word").agg(F.log((split.count() + 1) / F.count("*")).alias("rarity"))
+    count, tag_uses = split.agg(F.count("*"), F.sum(F.size("tags"))).first()
+    uses = split.select("message", F.explode("words").alias("word")).withColumn("word", F.xxhash64("word"))
+    rarity = uses.groupBy("word").agg(F.log((count + 1) / F.count("*")).alias("rarity"))
 
-    code = F.xxhash64("word")
     components = (
-        join_on(uses, rarity, ["word"])
-        .groupBy("message", F.pmod(code, F.lit(DIMENSIONS)).cast("int").alias("dimension"))
-        .agg(F.sum(F.signum(code) * F.col("rarity")).alias("value"))
-        .join(split.select("message", F.explode("tags").alias("tag")), "message")
+        join_on(uses, rarity.hint("shuffle_hash"), ["word"])
+        .selectExpr("message", f"int(pmod(word, {DIMENSIONS})) AS dimension", "signum(word) * rarity AS value")
+        .repartition("message")
+        .groupBy("message", "dimension")
+        .agg(F.sum("value").alias("value"))
+        .join(split.select("message", F.explode("tags").alias("tag")).hint("shuffle_hash"), "message")
         .groupBy("tag", "dimension")
         .agg(F.sum("value").alias("value"))
     )
-    sparse = components.groupBy("tag").agg(
-        F.map_from_entries(F.collect_list(F.struct("dimension", "value"))).alias("values"),
-        F.sqrt(F.sum(F.col("value") ** 2)).alias("length"),
-    )
-    vector = F.transform(
-        F.sequence(F.lit(0), F.lit(DIMENSIONS - 1)),
-        lambda dimension: (F.zeroifnull(F.try_element_at("values", dimension)) / F.col("length")).cast("float"),
-    )
-    return sparse.where(F.col("length") > 0).select("tag", vector.alias("vector"))
+    group = F.pmod(F.xxhash64("tag"), F.lit(1 + (tag_uses or 0) // _TAGS_PER_GROUP)).alias("group")
+    return components.select("*", group).groupBy("group").applyInArrow(_unit_vectors, "tag string, vector array<float>")
+
+
+def _unit_vectors(components: pa.Table) -> pa.Table:
+    """``tag, vector`` from ``tag, dimension, value``, without the tags whose words cancel out."""
+    names = components["tag"].combine_chunks().dictionary_encode()
+    matrix = np.zeros((len(names.dictionary), DIMENSIONS))
+    matrix[names.indices.to_numpy(), components["dimension"].to_numpy()] = components["value"].to_numpy()
+    lengths = np.linalg.norm(matrix, axis=1)
+    kept = np.flatnonzero(lengths)
+    vectors = (matrix[kept] / lengths[kept, None]).astype(np.float32)
+    return pa.table({"tag": names.dictionary.take(kept), "vector": pa.array(list(vectors), pa.list_(pa.float32()))})

@@ -1,11 +1,12 @@
-"""Nearest neighbours by cosine, to a stated recall, with random-hyperplane hashing (Charikar, 2002).
+"""Nearest neighbours by cosine, to a stated recall, with an inverted file (Sivic and Zisserman, 2003).
 
-A *hashing* gives every item a code: the sides of 62 random hyperplanes on which it lies. Items are sorted by code and
-compared within blocks of consecutive ones. The more items crowd together, the more hyperplanes it takes to part them,
-so every task holds one small block whatever the data. The true neighbours of a few probes are worked out exactly, and
-hashings are added until enough of those are found.
+Centres are fitted by k-means to a bounded sample, and every item lives at its nearest centre. A crowded centre has
+several blocks, so a task holds one small block whatever the data. Items search their own block and then visit the
+nearest other ones, where guests and hosts keep only what is as good as their best so far. The true neighbours of a few
+probes are worked out exactly, and more blocks are visited until enough of those are found.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -13,9 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.operators.joins import broadcast_if_few
 from tagtide.operators.ranking import rank_tags
 from tagtide.sinks.scratch import release, store
 
@@ -23,45 +25,60 @@ from tagtide.sinks.scratch import release, store
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PAIRS = "item string, other string, similarity double"
+# A vector travels as one bit per component and the values of those that are not zero.
+_PACKED = "item string, width int, filled binary, values binary"
 _PROBES = 500
-_HASHINGS_PER_PASS = 8
-_CODE_BITS = 62
+_FEWEST_CENTRES, _MOST_CENTRES, _FEWEST_PER_CENTRE = 512, 4096, 64
+_SAMPLE_PER_CENTRE, _LARGEST_SAMPLE, _FITTING_STEPS = 64, 131_072, 8
+_FIRST_VISITS = 16
+_VISITORS_PER_TURN = 65_536
+_ROWS_PER_PRODUCT = 512
+# Unit vectors in whole multiples of one part in this many have exact products, in whichever batch they are taken.
+_GRID = 2048
 # Single-precision cosines that differ by less than this are a tie.
 _ROUNDING = 1e-5
+_NO_BAR = -2.0
 
 
 def nearest_neighbours(vectors: DataFrame, k: int, recall: float = 0.93, block_size: int = 2048) -> DataFrame:
     """``item, rank, other, similarity`` from a stored table of a string ``item`` and its ``vector`` of unit length.
 
     Similarities are exact. At least the share ``recall`` of the probes' true neighbours is found, which estimates the
-    share for all items to about 0.01. ``block_size`` only trades the work per hashing against their number. The
+    share for all items to about 0.01. ``block_size`` only trades the work per visit against their number. The
     result does not depend on how the vectors are partitioned.
     """
     if not 0 < recall < 1 or block_size <= k:
         raise ValueError("recall must lie between 0 and 1, and a block must hold more than k items")
-    bars = store(_true_bars(vectors, k))
+    count = vectors.count()
+    if not count:
+        return _best(vectors.sparkSession.createDataFrame([], _PAIRS), k)
+    centres = _fit_centres(vectors, count, _centre_count(count, block_size))
+    items = store(vectors.mapInArrow(lambda batches: (_packed(b, centres) for b in batches), f"{_PACKED}, centre long"))
+    sizes = dict(items.groupBy("centre").count().collect())
+    blocks = np.array([math.ceil(sizes.get(centre, 0) / block_size) for centre in range(len(centres))])
+    residents = items.withColumn("block", _own_block(blocks)).drop("centre")
+
+    bars = store(_true_bars(items, k))
     wanted = recall * (bars.agg(F.sum("neighbours")).first()[0] or 0)
-    best, passes = None, 0
-    while True:
-        placed = store(_sorted_by_codes(vectors, seed=passes))
-        blocks = _in_blocks(placed, block_size).join(vectors, "item").groupBy("hashing", "block")
-        found = blocks.applyInArrow(lambda block: pa.table(_nearest(block, block, k)), _PAIRS)
-        found = found if best is None else found.union(best.drop("rank"))
-        pairs = found.repartition("item").groupBy("item", "other").agg(F.max("similarity").alias("similarity"))
-        best, passes = store(_best(pairs, k), replacing=[placed] if best is None else [placed, best]), passes + 1
+    best = store(_best(residents.groupBy("block").applyInArrow(lambda block: _nearest(block, block, k), _PAIRS), k))
+    visited = 1
+    while visited < blocks.sum():
+        reach = min(max(3 * visited // 2, _FIRST_VISITS, k + 1), blocks.sum())
+        best, visited = _after_visits(residents, best, k, _route(centres, blocks, visited, reach)), reach
         if best.join(bars, "item").where(F.col("similarity") >= F.col("bar") - _ROUNDING).count() >= wanted:
-            release(bars)
-            return best
+            break
+    release(items, bars)
+    return best
 
 
-def _true_bars(vectors: DataFrame, k: int) -> DataFrame:
+def _true_bars(items: DataFrame, k: int) -> DataFrame:
     """``item, bar, neighbours`` for the probes, each held against all items: the lowest similarity among its best."""
-    probes = vectors.orderBy(F.xxhash64("item")).limit(_PROBES).toArrow()
+    probes = items.orderBy(F.xxhash64("item")).limit(_PROBES).toArrow()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_nearest(probes, pa.table(batch), k) for batch in batches)
+        return (found for batch in batches for found in _nearest(probes, pa.table(batch), k).to_batches())
 
-    best = _best(vectors.mapInArrow(search, _PAIRS), k)
+    best = _best(items.mapInArrow(search, _PAIRS), k)
     return best.groupBy("item").agg(F.min("similarity").alias("bar"), F.count("*").alias("neighbours"))
 
 
@@ -69,48 +86,146 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     return rank_tags(pairs, ["item"], k, by="similarity", item="other")
 
 
-def _sorted_by_codes(vectors: DataFrame, seed: int) -> DataFrame:
-    """``item, hashing, part, place``: places rise with the codes, and without gaps within a part."""
-    hashed = vectors.select("item", F.posexplode_outer(_codes("vector", seed)).alias("hashing", "code"))
-    in_order = hashed.orderBy("hashing", "code", F.xxhash64(F.lit(seed), "hashing", "item"))
-    part, place = F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")
-    return in_order.select("item", "hashing", part, place)
+def _centre_count(count: int, block_size: int) -> int:
+    """So few that the first visits reach every block, if the items allow it. Otherwise enough to tell items apart."""
+    if count <= block_size * _FIRST_VISITS // 2:
+        return math.ceil(count / block_size)
+    return min(max(math.isqrt(2 * count), _FEWEST_CENTRES), math.ceil(count / _FEWEST_PER_CENTRE), _MOST_CENTRES)
 
 
-def _in_blocks(placed: DataFrame, block_size: int) -> DataFrame:
-    """``item, hashing, block``. Blocks are cut by rank in the whole hashing, so wherever the sort parted it."""
-    parts = placed.groupBy("hashing", "part").agg(F.count("*").alias("size"), F.max("place").alias("last"))
-    last_rank = F.sum("size").over(Window.partitionBy("hashing").orderBy("part")) - 1
-    shifts = parts.select("hashing", "part", (last_rank - F.col("last")).alias("shift"))
-    ranked = placed.join(shifts, ["hashing", "part"])
-    return ranked.selectExpr("item", "hashing", f"(place + shift) div {block_size} AS block")
+def _fit_centres(vectors: DataFrame, count: int, wanted: int) -> np.ndarray:
+    """Spherical k-means over a sample that the items' hashes choose and order."""
+    code = F.xxhash64(F.lit("sample"), "item")
+    sample = vectors.where(F.pmod(code, F.lit(count)) < min(wanted * _SAMPLE_PER_CENTRE, _LARGEST_SAMPLE))
+    points = _matrix(sample.select("vector", code.alias("code")).toArrow().sort_by("code")["vector"])
+    centres = points[:wanted].copy()
+    for _ in range(_FITTING_STEPS):
+        nearest = _nearest_centres(points, centres)
+        sums = np.stack([np.bincount(nearest, column, len(centres)) for column in points.T], axis=1)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        np.divide(sums, lengths, out=centres, where=lengths > 0)
+    return centres
 
 
-def _nearest(items: pa.Table, others: pa.Table, k: int) -> pa.RecordBatch:
-    """For each item its ``k`` nearest others, and one more in case it is among them itself; ties go by name."""
-    items, others = items.sort_by("item"), others.sort_by("item")
-    cosines, everyone, found = _matrix(items["vector"]) @ _matrix(others["vector"]).T, np.arange(len(items)), []
-    for _ in range(min(k + 1, len(others))):
-        taken = cosines.argmax(axis=1)
-        similarities = cosines[everyone, taken].astype(np.float64).clip(-1, 1)
-        found.append(pa.table({"item": items["item"], "other": others["item"].take(taken), "similarity": similarities}))
-        cosines[everyone, taken] = -np.inf
-    (pairs,) = pa.concat_tables(found).combine_chunks().to_batches()
-    return pairs.filter(pc.not_equal(pairs["item"], pairs["other"]))
+def _nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.concatenate([closeness.argmax(axis=1) for _, closeness in _closeness(points, centres)])
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+def _closeness(points: np.ndarray, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    grid = np.rint(centres * _GRID).T
+    return ((rows, np.rint(points[rows] * _GRID) @ grid) for rows in _slices(len(points)))
+
+
+def _own_block(blocks: np.ndarray) -> Column:
+    """One of the blocks of an item's centre, given how many ``blocks`` each centre has."""
+    first, own = (F.lit(per_centre)[F.col("centre").cast("int")] for per_centre in (blocks.cumsum() - blocks, blocks))
+    return (first + F.pmod(F.xxhash64("item"), own)).cast("int")
+
+
+def _route(centres: np.ndarray, blocks: np.ndarray, start: int, stop: int) -> Column:
+    """Those from ``start`` up to ``stop`` of the blocks in an item's order: its own, then the nearest first."""
+
+    @F.arrow_udf("array<int>")
+    def route(items: pa.Array) -> pa.Array:
+        table, stops = pa.Table.from_struct_array(items), np.empty((len(items), stop), np.int32)
+        stops[:, 0] = table["block"].to_numpy()
+        for rows, closeness in _closeness(_unpacked(table), centres):
+            closeness = closeness.take(np.repeat(np.arange(len(centres)), blocks), axis=1)
+            for place in range(1, stop):
+                closeness[np.arange(len(closeness)), stops[rows, place - 1]] = -np.inf
+                stops[rows, place] = closeness.argmax(axis=1)
+        return pa.array(list(stops[:, start:]))
+
+    return route(F.struct("block", "width", "filled", "values"))
 
 
-def _codes(vector: str, seed: int) -> Column:
-    """The codes of one pass's hashings. The seed gives all tasks the same hyperplanes."""
+def _after_visits(residents: DataFrame, best: DataFrame, k: int, route: Column) -> DataFrame:
+    """``best``, replaced, once every item has gone its ``route``. A block's many visitors come in several turns."""
+    bars = best.where(F.col("rank") == k).select("item", (F.col("similarity") - _ROUNDING).alias("bar"))
+    routes = store(residents.withColumn("route", route).join(bars.hint("shuffle_hash"), "item", "left"))
+    visits = routes.withColumn("block", F.explode("route"))
+    loads = store(visits.groupBy("block").agg(F.ceil(F.count("*") / _VISITORS_PER_TURN).alias("turn")))
+    turns = broadcast_if_few(loads)
+    guests = visits.join(turns, "block").withColumn("turn", F.pmod(F.xxhash64("block", "item"), "turn"))
+    hosts = routes.join(turns, "block").withColumn("turn", F.expr("explode(sequence(0L, turn - 1))"))
+    guests, hosts = (_renewed(side.drop("route")).groupBy("block", "turn") for side in (guests, hosts))
+    found = guests.cogroup(hosts).applyInArrow(lambda came, block: _nearest(came, block, k, both_ways=True), _PAIRS)
+    pairs = found.union(best.drop("rank")).repartition("item").groupBy("item", "other")
+    return store(_best(pairs.agg(F.max("similarity").alias("similarity")), k), replacing=[best, routes, loads])
 
-    @F.arrow_udf("array<bigint>")
-    def sides(vectors: pa.Array) -> pa.Array:
-        matrix = _matrix(vectors)
-        planes = np.random.default_rng(seed).standard_normal((matrix.shape[1], _HASHINGS_PER_PASS * _CODE_BITS))
-        above = (matrix @ planes > 0).reshape(len(matrix), _HASHINGS_PER_PASS, _CODE_BITS)
-        return pa.array(list(above @ (1 << np.arange(_CODE_BITS))))
 
-    return sides(vector)
+def _renewed(rows: DataFrame) -> DataFrame:
+    """The same columns as new ones, which keeps two sides of a cogroup apart when they come from one table."""
+    return rows.toDF(*rows.columns)
+
+
+def _nearest(items: pa.Table, others: pa.Table, k: int, both_ways: bool = False) -> pa.Table:
+    """For each item its ``k`` nearest others, as far as they reach its ``bar`` if it has one; ties go by name.
+
+    ``both_ways`` adds at least the same for each of the others, from the same products.
+    """
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    items, others = items.sort_by("item"), others.sort_by("item")
+    if len(items) and len(others):
+        itself = pc.index_in(items["item"], others["item"].combine_chunks()).fill_null(-1).to_numpy()
+        ours, theirs = np.split(np.arange(len(items) + len(others)), [len(items)])
+        bars, facing = np.concatenate([_bars(items), _bars(others)]), _unpacked(others).T
+        products = np.empty((_ROWS_PER_PRODUCT, len(others)), np.float32)
+        for rows in _slices(len(items)):
+            among = itself[rows] >= 0
+            cosines = np.matmul(_unpacked(items[rows]), facing, out=products[: len(among)])
+            cosines[among, itself[rows][among]] = -np.inf
+            found += _largest(cosines, ours[rows], theirs, bars, k)
+            if both_ways:
+                found += _largest(cosines.T, theirs, ours[rows], bars, k)
+    item, other, similarity = map(np.concatenate, zip(*found))
+    names = pa.concat_tables([items.select(["item"]), others.select(["item"])])["item"]
+    return pa.table({"item": names.take(item), "other": names.take(other), "similarity": similarity.clip(-1, 1)})
+
+
+def _bars(items: pa.Table) -> np.ndarray:
+    return items["bar"].fill_null(_NO_BAR).to_numpy() if "bar" in items.column_names else np.full(len(items), _NO_BAR)
+
+
+def _largest(cosines: np.ndarray, rows: np.ndarray, columns: np.ndarray, bars: np.ndarray, k: int) -> list[tuple]:
+    """``row, column, cosine`` of up to ``k`` per row that reach its bar. After ``k``, the bar rises above the last."""
+    found, good = [], cosines.max(axis=1) >= bars[rows]
+    while good.any() and len(found) < k:
+        rows, cosines = rows[good], cosines[good]
+        places, taken = np.arange(len(rows)), cosines.argmax(axis=1)
+        largest, cosines[places, taken] = cosines[places, taken], -np.inf
+        good = largest >= bars[rows]
+        found.append((rows[good], columns[taken[good]], largest[good]))
+    if len(found) == k:
+        bars[rows[good]] = np.nextafter(largest[good], np.inf)
+    return found
+
+
+def _slices(count: int) -> Iterator[slice]:
+    return (slice(start, start + _ROWS_PER_PRODUCT) for start in range(0, count, _ROWS_PER_PRODUCT))
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().astype(np.float32, copy=False).reshape(len(vectors), -1)
+
+
+def _packed(batch: pa.RecordBatch, centres: np.ndarray) -> pa.RecordBatch:
+    matrix = _matrix(batch["vector"])
+    filled = matrix != 0
+    return pa.record_batch(
+        {
+            "item": batch["item"],
+            "width": np.full(len(matrix), matrix.shape[1], np.int32),
+            "filled": [bits.tobytes() for bits in np.packbits(filled, axis=1)],
+            "values": [vector[own].tobytes() for vector, own in zip(matrix, filled)],
+            "centre": _nearest_centres(matrix, centres),
+        }
+    )
+
+
+def _unpacked(items: pa.Table) -> np.ndarray:
+    bits, values = (b"".join(items[name].to_numpy()) for name in ("filled", "values"))
+    filled = np.unpackbits(np.frombuffer(bits, np.uint8).reshape(len(items), -1), 1, items["width"][0].as_py())
+    matrix = np.zeros(filled.shape, np.float32)
+    matrix.put(np.flatnonzero(filled.view(bool)), np.frombuffer(values, np.float32))
+    return matrix

@@ -1,7 +1,9 @@
 """Building small input tables and reading results back."""
 
 import re
+import uuid
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -113,3 +115,20 @@ def assert_matches_definition(result, query, data_dir):
             difference = f"SELECT {columns} FROM {left} EXCEPT ALL SELECT {columns} FROM {right}"
             examples = db.execute(f"SELECT extra::VARCHAR FROM ({difference}) extra LIMIT 5").fetchall()
             assert not examples, f"only in {left}: {examples}"
+
+
+@contextmanager
+def work_done(spark):
+    """Gives a counter that, after the block, holds the ``rows_shuffled`` and ``bytes_collected`` by its jobs."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(stage):
+            metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
+            work.update(rows_shuffled=metrics.shuffleWriteRecords(), bytes_collected=metrics.resultSize())

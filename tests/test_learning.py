@@ -28,6 +28,7 @@ from tests.tables import (
     tags_of,
     top,
     words_of,
+    work_done,
 )
 
 MINUTE = timedelta(minutes=1)
@@ -238,6 +239,25 @@ def test_recall_does_not_fall_with_size(spark, count):
     assert len(found) == 5 * count and len(found & true) >= 0.9 * len(true)
 
 
+def test_the_rows_shuffled_per_item_stay_few_among_many_blocks(spark):
+    chance, count = np.random.default_rng(6), 20_000
+    matrix = np.zeros((count, 64))
+    np.put_along_axis(matrix, chance.integers(64, size=(count, 4)), chance.normal(size=(count, 4)), axis=1)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = store(frame_of(spark, "item string, vector array<float>", zip(map(str, range(count)), matrix.tolist())))
+    with work_done(spark) as work:
+        result = rows(nearest_neighbours(vectors, 5, block_size=128))
+    found = {(int(item), int(other)) for item, _, other, _ in result}
+    true = {(item, other) for item in range(500) for other in np.argsort(-(matrix @ matrix[item]))[1:6]}
+    assert len(found) == 5 * count and len(found & true) >= 0.9 * len(true)
+    assert work["rows_shuffled"] < 50 * count
+
+
+@pytest.mark.parametrize("texts", [[], ["#wordless"], ["rain #alone"]])
+def test_fewer_than_two_vectors_have_no_neighbours(spark, data_folder, texts):
+    assert not rows(similar_tags(spark, data_folder(messages=[message(1, 0, text) for text in texts])))
+
+
 def test_neighbours_do_not_depend_on_how_the_vectors_are_partitioned(spark):
     matrix = np.random.default_rng(5).normal(size=(3000, 12))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)

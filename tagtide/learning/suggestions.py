@@ -5,20 +5,31 @@ message that is no tag, or its language. Every counted pair is a rule. The table
 the vocabulary nor the tags have to fit in memory.
 """
 
+import sys
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from tagtide.functions.text import plain_words, tags
 from tagtide.learning.holdout import Holdout
-from tagtide.operators.joins import join_on
+from tagtide.operators.joins import possible_matches
 from tagtide.operators.messages import first_deliveries
 from tagtide.operators.ranking import rank_tags
 from tagtide.settings import DEFAULTS, BoardSettings
-from tagtide.sinks.scratch import store
+from tagtide.sinks.scratch import release, store
 from tagtide.sources.tables import read_messages, use_all_cores
 
+# The helpers below travel with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SUGGESTIONS = 5
 # Shares are reckoned as if the cue had been in this many more messages, so that a rare cue is trusted less.
 PRIOR_MESSAGES = 3
@@ -29,7 +40,21 @@ _WHOLE = 1_000_000_000
 _VOTE = 1_000_000
 # No word is empty, so this can be the cue that every message has.
 _COMMON_CUE = ""
-_FIRST_DEPTH, _DEPTH_FACTOR = 12, 8
+# These only choose how the work is done.
+_FIRST_DEPTH, _DEPTH_FACTOR = 32, 8
+_RULES_PER_BATCH, _RULES_PER_STEP = 1 << 24, 1 << 17
+_FAMILIES = 256
+_BUSIEST_CUES = 100_000
+
+_CONTENDERS = (
+    StructType()
+    .add("message_id", "long")
+    .add("family", "long")
+    .add("rank", "integer")
+    .add("tag", "string")
+    .add("sure", "long")
+    .add("cues", ArrayType(StringType()))
+)
 
 
 def tag_suggestion(spark: SparkSession, data_dir: str, settings: BoardSettings = DEFAULTS) -> DataFrame:
@@ -48,71 +73,153 @@ def learn_rules(messages: DataFrame, prefix: str = "#") -> DataFrame:
     of messages that say little.
     """
     voters = messages.select(_cues(prefix).alias("cues"), F.array_distinct(tags("text", prefix)).alias("tags"))
-    ballots = voters.select("cues", F.size("tags").alias("size"), F.explode("tags").alias("tag"))
-    votes = store(
+    voters = store(voters.where(F.size("tags") > 0)).withColumn("share", F.ceil(_VOTE / F.size("tags")))
+    ballots = voters.select("cues", "share", F.explode("tags").alias("tag"))
+    votes = (
         ballots.withColumn("cue", F.explode("cues"))
         .groupBy("cue", "tag")
-        .agg(F.sum(F.ceil(_VOTE / F.col("size"))).alias("votes"), F.count("*").alias("support"))
+        .agg(F.sum("share").alias("votes"), F.count("*").alias("support"))
     )
-    totals = votes.groupBy("cue").agg((F.sum("votes") + PRIOR_MESSAGES * _VOTE).alias("total"))
+    cast = voters.selectExpr("cues", "share * size(tags) AS votes").withColumn("cue", F.explode("cues"))
+    totals = store(cast.groupBy("cue").agg((F.sum("votes") + PRIOR_MESSAGES * _VOTE).alias("total")))
+    # Most rules belong to a few busy cues. Their totals come to the rules, so only the other rules are shuffled again.
+    busiest = F.broadcast(store(totals.orderBy(F.desc("total"), "cue").limit(_BUSIEST_CUES)))
+    totalled = votes.join(busiest, "cue").union(votes.join(busiest, "cue", "left_anti").join(totals, "cue"))
     trust = F.col("support") / (F.col("support") + HALF_SUPPORT)
     weight = F.ceil(_WHOLE * trust * F.col("votes") / F.col("total")).alias("weight")
     favourites = ballots.groupBy("tag").count().orderBy(F.desc("count"), "tag").limit(SUGGESTIONS)
     fillers = favourites.select(F.lit(_COMMON_CUE), "tag", F.lit(0))
-    return join_on(votes, totals, ["cue"]).select("cue", "tag", weight).union(fillers)
+    return totalled.select("cue", "tag", weight).union(fillers)
 
 
 def suggest(messages: DataFrame, rules: DataFrame, prefix: str = "#") -> DataFrame:
-    """``message_id, rank, tag``: the tags whose rules weigh most over the cues of each message.
+    """``message_id, rank, tag``: the tags whose rules weigh most over the cues of each message, given once each.
 
     A common word has a rule for nearly every tag, so the rules are read from the top, ever deeper, until no unread tag
-    can matter to a message (the threshold algorithm; Fagin, Lotem and Naor, 2001). The sums are those over all rules.
+    can matter to a message (the threshold algorithm; Fagin, Lotem and Naor, 2001). A tag's other rules are looked up
+    only where they could change its place. The order is that of the sums over all rules.
     """
-    worded = messages.where(F.size(plain_words("text", prefix)) > 0)
-    each_cue = F.explode(F.array_append(_cues(prefix), _COMMON_CUE)).alias("cue")
-    cues = waiting = store(worded.select("message_id", each_cue))
+    worded = messages.where(F.col("message_id").isNotNull() & (F.size(plain_words("text", prefix)) > 0))
+    family = F.pmod(F.xxhash64("lang"), F.lit(_FAMILIES)).alias("family")
+    waiting = store(worded.select("message_id", family, F.array_append(_cues(prefix), _COMMON_CUE).alias("cues")))
     depth, found = _FIRST_DEPTH, []
     while True:
         found.append(_contenders(waiting, rules, depth))
-        unsettled = found[-1].where("tag IS NULL")
-        if unsettled.isEmpty():
+        waiting = store(found[-1].where("tag IS NULL").select(waiting.columns), replacing=[waiting])
+        if waiting.isEmpty():
             break
-        waiting, depth = cues.join(unsettled, "message_id", "left_semi"), depth * _DEPTH_FACTOR
-    matches = reduce(DataFrame.union, found).join(cues, "message_id").join(rules, ["cue", "tag"])
-    scores = matches.groupBy("message_id", "tag").agg(F.sum("weight").alias("score"))
-    return rank_tags(scores, ["message_id"], SUGGESTIONS, by="score").drop("score")
-
-
-def _contenders(cues: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
-    """``message_id, tag``, stored: the tags that can be among a message's best, judged by each cue's first rules.
-
-    No later rule of a cue weighs more than its ``bound``. A message gets a null tag instead if those bounds add up to
-    enough for an unread tag to get in.
+        depth *= _DEPTH_FACTOR
+    contenders = reduce(DataFrame.union, found).where("tag IS NOT NULL")
+    lookups = contenders.select("message_id", "tag", F.explode("cues").alias("cue"))
+    matches = lookups.join(possible_matches(rules, lookups, ["cue", "tag"]), ["cue", "tag"])
+    terms = contenders.where("rank IS NULL").selectExpr("message_id", "tag", "sure AS weight")
+    terms = terms.union(matches.select(terms.columns)).repartition("message_id")
+    scores = terms.groupBy("message_id", "tag").agg(F.sum("weight").alias("score"))
+    looked_up = rank_tags(scores, ["message_id"], SUGGESTIONS, by="score").drop("score")
+    release(waiting)
+    return looked_up.union(contenders.where("rank IS NOT NULL").select(looked_up.columns))
+
+
+def _contenders(messages: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
+    """Stored: the tags that can be among a message's best, and their ``sure`` weight in each cue's first rules.
+
+    A message whose order is certain has its ``rank`` filled in; otherwise the tags in doubt carry the ``cues`` that may
+    add to them. It gets a null tag instead if an unread tag could get in. Messages of a language share most cues, so
+    they are judged in batches, and a cue's first rules travel once per batch rather than once per message.
     """
-    firsts = rank_tags(rules, ["cue"], depth + 1, by="weight")
-    bound = F.max(F.when(F.col("rank") > depth, F.col("weight")).otherwise(0)).over(Window.partitionBy("cue"))
-    heads = store(firsts.withColumn("bound", bound).where(F.col("rank") <= depth))
-    seen = (
-        join_on(cues, heads, ["cue"])
-        .repartition("message_id")
-        .groupBy("message_id", "tag")
-        .agg(
-            F.expr("sum(weight) AS sure"),
-            F.expr("sum(weight - bound) AS lead"),
-            F.expr("sum(if(rank = 1, bound, 0)) AS bounds"),
-        )
+    sizes = messages.groupBy("family").agg(F.ceil(F.sum(F.size("cues")) * depth / _RULES_PER_BATCH).alias("batches"))
+    batch = F.expr(f"family + {_FAMILIES} * pmod(xxhash64(message_id), batches) AS batch")
+    batched = messages.join(F.broadcast(sizes), "family").select(*messages.columns, batch)
+    needs = store(batched.select(F.col("batch").alias("needed_by"), F.explode("cues").alias("cue")).distinct())
+    firsts = rank_tags(possible_matches(rules, needs, ["cue"]), ["cue"], depth + 1, by="weight")
+    heads = firsts.groupBy("cue").agg(
+        F.expr(f"collect_list(struct(tag, int(weight) AS weight)) FILTER (WHERE rank <= {depth}) AS head"),
+        F.expr(f"max(if(rank > {depth}, weight, 0)) AS bound"),
+        F.expr(f"max(if(rank = {SUGGESTIONS}, weight, 0)) AS least"),
     )
-    in_order = Window.partitionBy("message_id").orderBy(F.desc("sure"), "tag")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    judged = seen.withColumns(
+    sent = needs.join(heads.select("cue", "head.tag", "head.weight", "bound", "least"), "cue")
+    batches = batched.groupBy("batch").cogroup(sent.groupBy("needed_by"))
+    return store(batches.applyInArrow(_judge_batch, _CONTENDERS), replacing=[needs])
+
+
+def _judge_batch(messages: pa.Table, heads: pa.Table) -> pa.Table:
+    """The contenders of one batch. Tags are numbered in UTF-8 order, so that their numbers break ties."""
+    if not len(heads):
+        return to_arrow_schema(_CONTENDERS).empty_table()
+    listed = pc.list_flatten(heads["tag"])
+    names = listed.unique().sort()
+    tag, weight = pc.index_in(listed, names).to_numpy(), pc.list_flatten(heads["weight"]).to_numpy()
+    length = pc.list_value_length(heads["tag"]).to_numpy()
+    end, bound, least = length.cumsum(), heads["bound"].to_numpy(), heads["least"].to_numpy()
+
+    known = pc.index_in(pc.list_flatten(messages["cues"]), heads["cue"].combine_chunks())
+    owner = pc.list_parent_indices(messages["cues"]).filter(known.is_valid()).to_numpy()
+    cue = known.drop_null().to_numpy()
+    # No unread tag weighs more than ``unread``, and the last suggestion weighs at least ``floor``.
+    unread, floor = np.zeros((2, len(messages)), np.int64)
+    np.add.at(unread, owner, bound[cue])
+    np.maximum.at(floor, owner, least[cue])
+
+    steps = np.unique(np.searchsorted(owner, owner[:: max(1, _RULES_PER_STEP // int(length.max()))]))
+    seen = []
+    for owners, cues in zip(np.split(owner, steps[1:]), np.split(cue, steps[1:])):
+        counts = length[cues]
+        rule = _ranges(end[cues], counts)
+        pair = np.repeat(owners * len(names), counts) + tag[rule]
+        order = pair.argsort()
+        starts = np.flatnonzero(np.diff(pair[order], prepend=-1))
+        message, own = np.divmod(pair[order[starts]], len(names))
+        sure = np.add.reduceat(weight[rule[order]], starts, dtype=np.int64)
+        most = sure + unread[message] - np.add.reduceat(np.repeat(bound[cues], counts)[order], starts)
+        kept = np.flatnonzero(most >= floor[message])
+        seen.append(_shortlist(message, own, sure, most, kept[np.lexsort((-sure[kept], message[kept]))], unread))
+    message, own, sure, rank, in_doubt = map(np.concatenate, zip(*seen))
+
+    counts = np.bincount(owner)[message] * in_doubt
+    row = np.repeat(np.arange(len(message)), counts)
+    cues = cue[_ranges(np.searchsorted(owner, message, "right"), counts)]
+    is_read = np.isin(cues * np.int64(len(names)) + own[row], np.arange(len(heads)).repeat(length) * len(names) + tag)
+    is_open = (own[row] < 0) | ((bound[cues] > 0) & ~is_read)
+    offsets = np.searchsorted(row[is_open], np.arange(len(message) + 1))
+    return pa.table(
         {
-            "unread": F.sum("bounds").over(whole),
-            "floor": F.zeroifnull(F.nth_value("sure", SUGGESTIONS).over(whole)),
-            "place": F.row_number().over(in_order),
+            "message_id": messages["message_id"].take(message),
+            "family": messages["family"].take(message),
+            "rank": pa.array(rank, pa.int32(), mask=np.isin(message, message[in_doubt])),
+            "tag": names.take(pa.array(own, mask=own < 0)),
+            "sure": sure,
+            "cues": pa.ListArray.from_arrays(offsets, heads["cue"].take(cues[is_open]).combine_chunks()),
         }
     )
-    kept = judged.where("if(unread <= floor, lead + unread >= floor, place = 1)")
-    return store(kept.selectExpr("message_id", "if(unread <= floor, tag, NULL) AS tag"), replacing=[heads])
+
+
+def _ranges(ends: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The ``counts`` numbers before each of ``ends``, in one array."""
+    return np.arange(counts.sum()) + np.repeat(ends - counts.cumsum(), counts)
+
+
+def _shortlist(
+    message: np.ndarray, tag: np.ndarray, sure: np.ndarray, most: np.ndarray, order: np.ndarray, unread: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """``message, tag, sure, rank, in_doubt`` of those rows in ``order`` that can be among their message's best.
+
+    A tag weighs between ``sure`` and ``most``. It is in doubt if that is a range, and one that meets another tag's. A
+    message that must read deeper keeps one row, with tag -1.
+    """
+    first = np.searchsorted(message[order], message[order])
+    rank = np.arange(1, len(order) + 1) - first
+    floor = np.zeros(len(order), np.int64)
+    floor[first[rank == SUGGESTIONS]] = sure[order[rank == SUGGESTIONS]]
+    is_deep = unread[message[order]] <= floor[first]
+    can_rise = (most[order] >= floor[first]) & (most[order] > sure[order])
+    kept = np.where(is_deep, (rank <= SUGGESTIONS) | can_rise, rank == 1)
+    message, tag, sure, most = (column[order[kept]] for column in (message, tag, sure, most))
+    rank, is_deep = rank[kept], is_deep[kept]
+
+    following = pd.Series(np.roll(np.where(rank > 1, most, -1), -1)[::-1])
+    best_later = following.groupby(message[::-1]).cummax().to_numpy()[::-1]
+    meets = (best_later >= sure) | ((rank > 1) & (most >= np.roll(sure, 1)))
+    return message, np.where(is_deep, tag, -1), sure, rank, ~is_deep | (meets & (most > sure))
 
 
 def _cues(prefix: str) -> Column:

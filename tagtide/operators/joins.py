@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALTS = 64
+_FILTER_WORDS = 1 << 19
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,6 +33,19 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[
     return join_on(salted, groups.select(*keys, *totals, salts), [*keys, "_salt"]).drop("_salt")
 
 
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose ``keys`` occur in ``wanted``, and by chance some others, without a shuffle of ``rows``.
+
+    Each wanted key sets one bit of a filter that is broadcast. Its size is fixed, so more keys only make it less sharp.
+    """
+    code = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(code, 6), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, F.lit(64)).cast("int"))
+    bits = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bits), is_set, "left_semi")
+
+
 def broadcast_if_few(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Stored rows of a small, fixed width as a join side: broadcast if they are counted to be few, else shuffled."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows

@@ -181,6 +181,23 @@ def test_suggestions_sum_all_rules_however_small(spark):
         assert [scores[tag] for tag in suggested[message_id]] == [score for _, score in top(scores, 5)]
 
 
+def test_suggestions_are_exact_without_shuffling_rules_for_every_message(spark):
+    chance, schema, words = random.Random(9), "message_id bigint, lang string, text string", range(40)
+    weights = {
+        (f"w{word}", f"#{tag}"): 1 + 10**6 // place**2
+        for word in words
+        for place, tag in enumerate(chance.sample(range(200), 150), 1)
+    }
+    rules = store(frame_of(spark, "cue string, tag string, weight long", [(*key, n) for key, n in weights.items()]))
+    asked = [(n, "en", " ".join(f"w{word}" for word in chance.sample(words, 8))) for n in range(1000)]
+    with work_done(spark) as work:
+        suggested = suggestions_by_message(suggest(frame_of(spark, schema, asked), rules))
+    for message_id, _, text in asked:
+        scores = {f"#{tag}": sum(weights.get((word, f"#{tag}"), 0) for word in text.split()) for tag in range(200)}
+        assert suggested[message_id] == [tag for tag, _ in top(scores, 5)]
+    assert work["rows_shuffled"] < 70 * len(asked)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 def test_clusters_fit_the_shapes(spark, request, tables, tmp_path):
     data_dir, counts = request.getfixturevalue(tables), defaultdict(lambda: np.zeros(12))

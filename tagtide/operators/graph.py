@@ -175,7 +175,8 @@ def _chebyshev_factors(damping: float) -> Iterator[float]:
 def _rank_step(edges: DataFrame, network: Network, state: DataFrame, damping: float, factor: float) -> DataFrame:
     """``pulled`` is the plain PageRank update of the old scores; the new ``score`` overshoots it by ``factor``."""
     state = state.selectExpr("node", "score", "previous", "score / volume AS share")
-    flows = join_on(edges, state, ["node"]).selectExpr("*", "weight * share AS flow")
+    # Left to itself, the planner would broadcast the links or the scores, through the driver, again in every pass.
+    flows = join_on(edges, state.hint("shuffle_hash"), ["node"]).selectExpr("*", "weight * share AS flow")
     if network.blocks is not None:
         flows = flows.unionByName(network.block_flows(state), allowMissingColumns=True)
     pulled = f"{1 - damping}D + {damping}D * sum(flow)"

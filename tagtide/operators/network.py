@@ -36,16 +36,19 @@ class Network:
         return weights.groupBy("node").agg(F.sum("weight").alias("volume"), F.sum("inside").alias("inside"))
 
     def block_flows(self, shares: DataFrame) -> DataFrame:
-        """``neighbour, weight, flow``: a member's weight in blocks, and the weighted ``share`` that they bring it."""
-        own = self.members.join(shares.select("node", "share"), "node")
+        """``neighbour, weight, flow``: a member's weight in blocks, and the weighted ``share`` that they bring it.
+
+        Iterations ask for this in every step, so no side of its joins is broadcast through the driver.
+        """
+        own = self.members.join(shares.select("node", "share").hint("shuffle_hash"), "node")
         totals = own.groupBy("kind").agg(F.count("*"), F.sum("share")).toDF("other_kind", "n", "shares")
-        facing = join_on(self.blocks, totals, ["other_kind"]).groupBy("kind")
+        facing = join_on(self.blocks, totals.hint("shuffle_hash"), ["other_kind"]).groupBy("kind")
         per_kind = facing.agg(
             F.expr("sum(weight * n) AS weight"),
             F.expr("sum(weight * shares) AS flow"),
             F.expr("sum(if(kind = other_kind, weight, 0)) AS with_itself"),
         )
-        return join_on(own, per_kind, ["kind"]).selectExpr(
+        return join_on(own, per_kind.hint("shuffle_hash"), ["kind"]).selectExpr(
             "node AS neighbour", "weight - with_itself AS weight", "flow - with_itself * share AS flow"
         )
 

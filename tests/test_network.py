@@ -27,6 +27,7 @@ from tests.tables import (
     rows,
     tags_of,
     top,
+    work_done,
 )
 
 
@@ -133,6 +134,17 @@ def test_pagerank_is_within_one_percent_on_graphs_that_converge_slowly(spark):
     assert_is_pagerank(rows(pagerank(Network(stored_links(spark, links)))), links)
 
 
+def test_pagerank_collects_neither_links_nor_scores(spark):
+    def collected(nodes):
+        ring = f"stack(2, id, (id + 1) % {nodes}, (id + 1) % {nodes}, id) AS (node, neighbour)"
+        links = store(spark.range(nodes).selectExpr(ring, "2L AS weight"))
+        with work_done(spark) as work:
+            assert pagerank(Network(links)).where(f"abs(score * {nodes} - 1) < 0.01").count() == nodes
+        return work["bytes_collected"]
+
+    assert collected(100_000) < collected(1000) + 1_000_000
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "crowded_dir", "sample_dir"])
 def test_centrality_solves_its_equations(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

Shuffle narrow pane counts in distinct_author_boards

Symptom: distinct_author_boards shuffled 253 MB for 0.06 GB of messages.
Evidence: Each use was copied into two blocks of windows, and rows of 12 or 24 sums then crossed three shuffles (83, 75 and 56 MB) while hardly combining, since most tags are rare.
Fix: Shuffle counts per 5-second pane that note how many windows already count the author, add the windows up only in the ranking tasks, and drop tags there that cannot reach a board. That takes five narrow shuffles instead of four; hot tags and flooding accounts are still combined first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 576 -> 545 s, shuffle 1.95 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 604 -> 268 MB; at 6 GB of input CPU 2179 -> 1593 s, shuffle 10.54 -> 8.11 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 3.05 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 906 -> 604 MB; with hot keys, at 1 GB of input CPU 484 -> 539 s, shuffle 1.88 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 638 -> 268 MB.

@@ -29,15 +29,17 @@ def top_k(
     return cut(rows, keys)
 
 
-def in_parts(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
+def in_parts(rows: DataFrame, keys: Sequence[str], item: str, partitions: int | None = None) -> DataFrame:
     """Shuffle each group of pre-aggregated rows into a few parts by ``item``, numbered in the column ``part``.
 
     A limit before the shuffle cuts nothing while a group is scattered over thousands of tasks. In a sixteenth as many
-    parts as there are tasks it is cut well, and a hot group is still spread widely.
+    parts as there are tasks it is cut well, and a hot group is still spread widely. The parts go to the given
+    number of ``partitions``, by default to as many as any other shuffle gets.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part = F.pmod(F.xxhash64(item), F.lit(max(_FEWEST_PARTS, tasks // _TASKS_PER_PART)))
-    return rows.withColumn("part", part).repartition(*keys, "part")
+    parted = rows.withColumn("part", part)
+    return parted.repartition(partitions, *keys, "part") if partitions else parted.repartition(*keys, "part")
 
 
 def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtide.functions.clock import floor_time, tick, tick_time
+from tagtide.functions.clock import DAY, floor_time, tick, tick_time
 from tagtide.operators.ranking import in_parts, most_used
 from tagtide.settings import BoardSettings
 
@@ -116,28 +116,41 @@ def sliding_contenders(
 
     placed = in_parts(blocks.place(panes, tagged, measures, "pane_start"), ["_block", *keys], "tag")
     sums, leading = blocks.sums(placed, [*tagged, "part"], measures), next(iter(measures))
-    steadiest_first = Window.partitionBy("_block", *keys, "part").orderBy(F.desc("_least"))
-    level = F.nth_value("_least", settings.k).over(steadiest_first.rowsBetween(Window.unboundedPreceding, 0))
-    levelled = sums.withColumn("_least", F.array_min(leading)).withColumn("_level", level)
-    contenders = levelled.where(F.col("_level").isNull() | (F.array_max(leading) >= F.col("_level")))
-    return blocks.windows(contenders, tagged, list(measures))
+    return blocks.windows(blocks.contenders(sums, keys, leading), tagged, list(measures))
 
 
 def sliding_distinct(
-    rows: DataFrame, keys: Sequence[str], member: str, name: str, settings: BoardSettings, ranked: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    member: str,
+    name: str,
+    settings: BoardSettings,
+    ranked: str | None = None,
+    contenders_only: bool = False,
 ) -> DataFrame:
     """``window_end``, ``keys``, the number of distinct ``member`` values as ``name``, and the number of rows ``n``.
 
-    If one of the keys is going to be ``ranked``, naming it lays the rows out for that.
+    If one of the keys is going to be ``ranked``, naming it lays the rows out for that, and ``contenders_only`` drops
+    values of it that cannot be among the first ``k`` by ``name``. Such a key has many rare values, whose wide block
+    rows would hardly combine, so narrow pane counts are shuffled and the blocks are added up only afterwards.
     """
-    blocks, each, one = _Blocks(settings), [*keys, member], {"n": F.lit(1)}
+    blocks = _Blocks(settings)
+    if ranked:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        board, counts = [key for key in keys if key != ranked], {name: F.col(name), "n": F.col("n")}
+        panes = _pane_members(rows, keys, member, name, settings)
+        placed = blocks.place(panes, [*keys, "_overlap"], counts, "pane_start")
+        # Each of these tasks adds up, prunes and ranks, so it takes a third of the usual share of rows.
+        parts = in_parts(placed, ["_block", *board], ranked, partitions=3 * tasks)
+        sums = blocks.sums(parts, [*keys, "part"], counts, after_overlap=name)
+        return blocks.windows(blocks.contenders(sums, board, name) if contenders_only else sums, keys, [name, "n"])
+
+    each, one = [*keys, member], {"n": F.lit(1)}
     per_member = blocks.sums(blocks.place(rows, each, one, "received_at"), each, one)
     per_key = per_member.groupBy("_block", *keys).agg(
         _array_of([f"count_if(n[{slot}] > 0)" for slot in range(blocks.width)]).alias(name),
         _array_of([f"sum(n[{slot}])" for slot in range(blocks.width)]).alias("n"),
     )
-    if ranked:
-        per_key = in_parts(per_key, ["_block", *[key for key in keys if key != ranked]], ranked)
     return blocks.windows(per_key, keys, [name, "n"])
 
 
@@ -151,6 +164,24 @@ def sliding_peaks(panes: DataFrame, keys: Sequence[str], settings: BoardSettings
     return peaks.groupBy(*keys).agg(best["n"].alias("peak_n"), best["item"].alias("peak_end"))
 
 
+def _pane_members(rows: DataFrame, keys: Sequence[str], member: str, name: str, settings: BoardSettings) -> DataFrame:
+    """The number of members, as ``name``, and of rows ``n`` by ``pane_start``, ``keys`` and ``_overlap``.
+
+    ``_overlap`` is how many of the pane's windows also hold the member's previous pane, and so count it already. A
+    member's rows are first counted by pane, so that a flood of them never meets in one task. Its panes are then walked
+    one day at a time, with those near midnight lent to the next day.
+    """
+    pane, panes_a_day = F.col("_pane"), max(DAY // settings.slide_s, settings.panes)
+    day, last_day = F.floor(pane / panes_a_day), F.floor((pane + settings.panes) / panes_a_day)
+    panes = rows.groupBy(*keys, member, tick("received_at", settings.slide_s).alias("_pane"))
+    lent = panes.agg(F.count("*").alias("n")).select(F.explode(F.sequence(day, last_day)).alias("_day"), "*")
+    previous = F.lag(pane).over(Window.partitionBy(*keys, member, "_day").orderBy(pane))
+    overlap = F.greatest(previous + settings.panes - pane, F.lit(0))
+    own = lent.withColumn("_overlap", overlap).where(F.col("_day") == day)
+    counts = own.groupBy(*keys, "_pane", "_overlap").agg(F.count("*").alias(name), F.sum("n").alias("n"))
+    return counts.withColumn("pane_start", tick_time(pane, settings.slide_s)).drop("_pane")
+
+
 class _Blocks:
     """Windows in blocks of ``width``, counted from the window ``origin``. A place in a block is a slot."""
 
@@ -170,12 +201,27 @@ class _Blocks:
         blocks = f"explode(sequence(floor(({first}) / {self.width}), floor(({last}) / {self.width}))) AS _block"
         return placed.selectExpr("*", blocks).selectExpr("*", f"int(_pane - _block * {self.width}) AS _offset")
 
-    def sums(self, placed: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
-        """``_block``, ``keys`` and, for each measure, an array with its sum in each slot."""
-        in_slot = [f"_offset >= {slot - self.settings.panes} AND _offset < {slot}" for slot in range(self.width)]
-        sums = [_array_of([f"sum(if({held}, `{name}`, 0))" for held in in_slot]).alias(name) for name in measures]
+    def sums(
+        self, placed: DataFrame, keys: Sequence[str], measures: Mapping[str, Column], after_overlap: str | None = None
+    ) -> DataFrame:
+        """``_block``, ``keys`` and, for each measure, an array with its sum in each slot.
+
+        The measure named ``after_overlap`` is left out of each row's first ``_overlap`` windows.
+        """
+        sums = []
+        for name in measures:
+            start = "_offset + _overlap" if name == after_overlap else "_offset"
+            in_slot = [f"_offset >= {slot - self.settings.panes} AND {start} < {slot}" for slot in range(self.width)]
+            sums.append(_array_of([f"sum(if({held}, `{name}`, 0))" for held in in_slot]).alias(name))
         return placed.groupBy("_block", *keys).agg(*sums)
 
+    def contenders(self, sums: DataFrame, keys: Sequence[str], leading: str) -> DataFrame:
+        """The rows of each ``part`` whose ``leading`` measure reaches the level that ``k`` of them hold throughout."""
+        steadiest_first = Window.partitionBy("_block", *keys, "part").orderBy(F.desc("_least"))
+        level = F.nth_value("_least", self.settings.k).over(steadiest_first.rowsBetween(Window.unboundedPreceding, 0))
+        levelled = sums.withColumn("_least", F.array_min(leading)).withColumn("_level", level)
+        return levelled.where(F.col("_level").isNull() | (F.array_max(leading) >= F.col("_level")))
+
     def windows(self, sums: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
         """One row per slot in which the first measure is positive."""
         leading, *others = measures

@@ -52,7 +52,9 @@ def distinct_author_boards(spark: SparkSession, data_dir: str, settings: BoardSe
     """Boards per language ranked by the number of accounts that use a tag, which one account cannot flood."""
     messages = read_messages(spark, data_dir).where(F.col("author_id").isNotNull())
     uses = tag_uses(messages, "received_at", "lang", "author_id", prefix=settings.prefix)
-    counts = sliding_distinct(uses, ["lang", "tag"], "author_id", "authors", settings, ranked="tag")
+    counts = sliding_distinct(
+        uses, ["lang", "tag"], "author_id", "authors", settings, ranked="tag", contenders_only=True
+    )
     return rank_tags(counts, ["window_end", "lang"], settings.k, by="authors")
 
 

@@ -38,6 +38,23 @@ def test_sliding_aggregates_equal_sparks_own_windows(spark, window_s, slide_s):
     assert rows(sliding_distinct(uses, ["tag"], "author", "authors", settings)) == rows(direct)
 
 
+@pytest.mark.parametrize("k, window_s, slide_s", [(1, 60, 5), (3, 35, 7), (2, 300, 4), (3, 10, 10)])
+def test_distinct_counts_for_a_ranking_are_exact_with_nulls_repeats_and_across_midnight(spark, k, window_s, slide_s):
+    uses = spark.range(-3000, 3000).selectExpr(
+        "timestamp_millis(nullif(id, 7) * 100) AS received_at",
+        "nullif(pmod(id, 2), 0) AS lang",
+        "nullif(int(300 / (1 + pmod(hash(id), 300))), 2) AS tag",
+        "nullif(pmod(hash(id, 1), 40), 0) AS author",
+    )
+    uses, keys, settings = uses.union(uses.where("author < 9")), ["lang", "tag"], BoardSettings(k, window_s, slide_s)
+    window_end = F.window("received_at", f"{window_s} seconds", f"{slide_s} seconds")["end"].alias("window_end")
+    direct = uses.groupBy(window_end, *keys).agg(F.count_distinct(F.struct("author")).alias("authors"), F.count("*"))
+    assert rows(sliding_distinct(uses, keys, "author", "authors", settings, ranked="tag")) == rows(direct)
+    contenders = sliding_distinct(uses, keys, "author", "authors", settings, ranked="tag", contenders_only=True)
+    boards = [rows(rank_tags(counts, ["window_end", "lang"], k, by="authors")) for counts in (contenders, direct)]
+    assert boards[0] == boards[1]
+
+
 @pytest.mark.parametrize("first, last", [(3, 3), (-2, 4), (-7, 30), (5, 4)])
 def test_adding_up_only_some_windows_gives_the_same_sums(spark, first, last):
     uses = spark.range(-200, 200).selectExpr("timestamp_seconds(id) AS received_at", "pmod(hash(id), 9) AS tag")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tagtide import catalog
 from tagtide.operators.joins import join_on, with_group_totals
 from tagtide.plans import backfill
-from tagtide.plans.boards import country_boards, lang_boards
+from tagtide.plans.boards import country_boards, distinct_author_boards, lang_boards
 from tagtide.plans.configured import configured_boards
 from tests.tables import message, rows
 
@@ -29,6 +29,22 @@ def test_a_board_reads_once_combines_before_its_first_shuffle_and_is_cut_before_
     assert steps == ["FileScan", "partial_count", "Exchange", "Exchange", "Partial", "Exchange"]
 
 
+def test_author_boards_combine_first_and_shuffle_no_sums_per_window(spark, sample_dir, plan_of):
+    plan = plan_of(distinct_author_boards(spark, sample_dir))
+    steps = re.findall(r"FileScan|Exchange|partial_count|(?<=\[)partial_sum|Partial$", plan, re.MULTILINE)[::-1]
+    assert steps[:3] == ["FileScan", "partial_count", "Exchange"]
+    assert steps[steps.index("partial_sum") :] == ["partial_sum", "Partial", "Exchange"]
+
+
+def test_author_boards_of_null_repeated_and_no_rows(spark, data_folder):
+    # These messages are made up for the test.
+    flood = [message(1, -1, "#a #a", None)] * 3 + [message(2, 1, "#a", None, author_id=1)]
+    odd = [message(3, 1, "#b", author_id=None), message(4, 1, None), message(5, 1, "")]
+    boards = distinct_author_boards(spark, data_folder(messages=flood + odd)).drop("window_end")
+    assert rows(boards) == {(None, 1, "#a", 1, 6): 1, (None, 1, "#a", 1, 7): 11, (None, 1, "#a", 1, 1): 1}
+    assert not rows(distinct_author_boards(spark, data_folder()))
+
+
 def test_columns_and_filters_reach_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(country_boards(spark, sample_dir), "formatted")
     assert "ReadSchema: struct<received_at:timestamp,text:string,place:struct<country:string>>" in plan

Compute each step of relay_forwarding once per batch

Symptom: relay_forwarding read 962,136 rows and shuffled 50 MB for a log of 200,000 rows.
Evidence: Spark reused no shuffle above the cached batch, so the idle rule gathered the same rows three times. The written decisions were read back three times, and all payloads were shuffled (36 MB) to take out 1,471 stops.
Fix: Store the idle rule's narrow input so that its uses share one shuffle, keep the decisions until the batch ends, and join the payloads to the written stops, which Spark broadcasts only while they are small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 382 -> 374 s, shuffle 0.14 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 8.79 -> 6.00 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 959 -> 898 s, shuffle 3.63 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 52.95 -> 36.12 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 1 GB of input CPU 396 -> 341 s, shuffle 0.17 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 8.81 -> 6.01 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -11,7 +11,9 @@ from tagtide.functions.strict_json import ready_to_parse
 from tagtide.operators.idle import apply_idle_rule
 from tagtide.operators.ranking import last_row
 from tagtide.operators.timeline import along_timeline, in_slices
+from tagtide.session import defaults_applied
 from tagtide.sinks.batches import BatchTable, write_all
+from tagtide.sinks.scratch import store
 from tagtide.sinks.state import StateTable
 from tagtide.sources.relay import GLOBAL_EVENT, ROW_ORDER, is_board_event, is_empty_global_board, is_readable
 from tagtide.sources.tables import SCHEMAS
@@ -19,6 +21,9 @@ from tagtide.streaming.job import StreamJob, shared
 
 POSITION_SCHEMA = "log_id bigint, relay_id bigint, received_at timestamp"
 
+# Without this, a cached result keeps every shuffle partition, and a short batch would be written as many tiny files.
+_COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 class RelayForwarding(StreamJob):
     """Applies the idle rule to the board messages of every relay.
@@ -59,14 +64,17 @@ class RelayForwarding(StreamJob):
         return ready_to_parse(stream).where(is_board_event()).withColumn("readable", is_readable())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with shared(batch):
-            readable = batch.where("readable")
-            self.decisions.write(self._decide(readable, batch_id), batch_id)
-            decisions = self.decisions.read_batch(batch_id)
-            stops = decisions.where(F.col("action") == "stop")
+        readable = batch.where("readable")
+        with (
+            defaults_applied(batch.sparkSession, _COALESCE_CACHED),
+            shared(batch),
+            shared(self._decide(readable, batch_id)) as decisions,
+        ):
+            self.decisions.write(decisions, batch_id)
+            # Once the stops are written their size is known, so the payloads are not shuffled for a few of them.
+            self.stops.write(decisions.where(F.col("action") == "stop"), batch_id)
             outputs = {
-                self.forwarded: readable.join(stops, "log_id", "left_anti"),
-                self.stops: stops,
+                self.forwarded: readable.join(self.stops.read_batch(batch_id), "log_id", "left_anti"),
                 self.quarantine: batch.where("NOT readable"),
             }
             write_all(outputs, batch_id)
@@ -79,8 +87,11 @@ class RelayForwarding(StreamJob):
         empty = F.when(F.col("event") == GLOBAL_EVENT, is_empty_global_board()).alias("empty")
         rows = messages.select("relay_id", *ROW_ORDER, "event", empty)
         counters = self.counters.read(before=batch_id).select("relay_id", "blanks")
-        ruled = apply_idle_rule(in_slices(rows, ["relay_id"], ROW_ORDER), ["relay_id"], ROW_ORDER, counters)
-        return ruled.withColumn("action", F.when(F.col("stop"), "stop").otherwise("forward"))
+        # The rule uses its rows three times. Spark shares one shuffle among those uses, but not above a cached batch.
+        sliced = store(in_slices(rows, ["relay_id"], ROW_ORDER))
+        ruled = apply_idle_rule(sliced, ["relay_id"], ROW_ORDER, counters)
+        action = F.when(F.col("stop"), "stop").otherwise("forward").alias("action")
+        return ruled.select("relay_id", *ROW_ORDER, "event", action, "blanks")
 
 
 class AttachedRelay(RelayForwarding):

@@ -119,7 +119,7 @@ def assert_matches_definition(result, query, data_dir):
 
 @contextmanager
 def work_done(spark):
-    """Gives a counter that, after the block, holds the ``rows_shuffled`` and ``bytes_collected`` by its jobs."""
+    """Gives a counter that, after the block, holds its jobs' ``rows_read``, ``rows_shuffled``, ``bytes_collected``."""
     context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -132,3 +132,4 @@ def work_done(spark):
         if tracker.getStageInfo(stage):
             metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
             work.update(rows_shuffled=metrics.shuffleWriteRecords(), bytes_collected=metrics.resultSize())
+            work.update(rows_read=metrics.inputRecords())

@@ -12,7 +12,7 @@ from tagtide.plans.configured import configured_boards
 from tagtide.plans.pages import console_board_lines
 from tagtide.plans.relay_pages import chart_page_state, table_page_state
 from tagtide.sources.heartbeat import with_heartbeat
-from tagtide.sources.tables import stream_table
+from tagtide.sources.tables import read_table, stream_table
 from tagtide.streaming.boards import DeduplicatedBoards, EventTimeBoards
 from tagtide.streaming.counts import ArrivalClockCounts
 from tagtide.streaming.feed import FeedIngest, FeedToBoards, MessageArchive
@@ -20,7 +20,7 @@ from tagtide.streaming.publishers import GlobalBoardPublisher, TrendingBoardsApp
 from tagtide.streaming.relay import RelayForwarding
 from tagtide.streaming.serving import LatestBoards
 from tagtide.streaming.tag_events import RepostTagCredit
-from tests.tables import assert_matches_definition, at, bag, deliver, message, read_records, records, rows
+from tests.tables import assert_matches_definition, at, bag, deliver, message, read_records, records, rows, work_done
 
 SHORT = BoardSettings(k=2, window_s=20, slide_s=10)
 
@@ -167,6 +167,31 @@ def test_a_relay_forwards_everything_but_the_message_that_stops_it(spark, data_f
     assert records(job.quarantine.read()) == [log[4]]
 
 
+def global_board(log_id, relay_id, payload="[]"):
+    return {"log_id": log_id, "relay_id": relay_id, "received_at": at(log_id), "event": "topTags", "payload": payload}
+
+
+def test_a_relay_neither_reads_its_decisions_back_nor_shuffles_its_payloads(spark, data_folder):
+    log = [global_board(number, number % 3) for number in range(3000)]
+    job = RelayForwarding(spark, data_folder(relay_log=log))
+    with work_done(spark) as work:
+        job.process(job.transform(read_table(spark, job.data_dir, "relay_log")), 0)
+    assert job.stops.read().count() == 600
+    assert len(log) <= work["rows_read"] < 2.5 * len(log)
+    assert work["rows_shuffled"] < len(log) / 6
+
+
+def test_a_relay_takes_null_repeated_and_no_rows(spark, data_folder):
+    log = [global_board(number, None) for number in (0, 1, 1, 2, 3, 3, 4)] + [global_board(5, 1, None)]
+    job = RelayForwarding(spark, data_folder(relay_log=log))
+    assert rows(job.run().select("log_id", "blanks")) == bag((0, 1), (1, 2), (1, 3), (2, 4), (3, 0), (3, 1), (4, 2))
+    assert rows(job.stops.read()) == bag((3, None, at(3)))
+    assert rows(job.forwarded.read().select("log_id")) == bag((0,), (1,), (1,), (2,), (4,))
+    assert rows(job.counters.read().select("relay_id", "blanks")) == bag((None, 2))
+    assert records(job.quarantine.read()) == log[-1:]
+    assert not rows(RelayForwarding(spark, data_folder()).run())
+
+
 def test_a_backfill_replaces_its_dates_and_keeps_the_others(spark, data_folder, tmp_path):
     first = [message(1, -500, "#kept"), message(2, 500, "#replaced"), message(3, 0, "#undated", created_at=None)]
     board_history_backfill(spark, data_folder(messages=first), str(tmp_path))
